@@ -25,6 +25,10 @@ class Period:
     def starting_earlier(self, days: int) -> "Period":
         return Period(self.first - timedelta(days=days), self.last)
 
+    def preceding(self) -> "Period":
+        """The period of the same length that ends the day before this one starts."""
+        return Period(self.first - timedelta(days=self.n_days), self.first - timedelta(days=1))
+
     def holds(self, column: str) -> Column:
         return F.col(column).between(self.first, self.last)
 

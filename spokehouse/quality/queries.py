@@ -7,10 +7,17 @@ from spokehouse.quality import audits, bookings, repair
 from spokehouse.quality.conform import write_conformed
 from spokehouse.schemas import CUSTOMER, PRODUCT
 from spokehouse.sources.datasets import read_bookings, read_feeds, read_shop
-from spokehouse.sources.feed_files import write_all_feed_files
+from spokehouse.sources.feed_files import read_feed_files, write_all_feed_files, write_feed_files
 from spokehouse.sources.folders import work_folder
 
 
+def customer_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the archived customer feed as files, and read them as the loads do."""
+    source = work_folder(spark, "delivered")
+    write_feed_files(read_feeds(spark, data_dir).customers, source, CUSTOMER)
+    return read_feed_files(spark, source).customers
+
+
 def conform_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_feeds(spark, data_dir).customers
     return money_as_double(write_conformed(feed, CUSTOMER, work_folder(spark, "conformed")))

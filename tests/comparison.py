@@ -13,14 +13,16 @@ import duckdb
 from pyspark.sql import DataFrame
 
 import spokehouse
+from spokehouse import adhoc
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def all_queries() -> dict[str, Callable]:
-    """The public functions of every package's ``queries`` module, by name."""
+    """The public functions of the ``queries`` modules and of the ``adhoc`` package, by name."""
     packages = [found.name for found in pkgutil.iter_modules(spokehouse.__path__) if found.ispkg]
     names = [f"spokehouse.{package}.queries" for package in packages]
+    names += [f"spokehouse.adhoc.{found.name}" for found in pkgutil.iter_modules(adhoc.__path__)]
     modules = [importlib.import_module(name) for name in names if find_spec(name)]
     return {
         name: function
