@@ -51,7 +51,9 @@ def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(share_of_total(revenue, "revenue", "revenue_pct", places=2))
 
 
-def daily_parking(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEARS) -> DataFrame:
+def daily_parking(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEARS
+) -> DataFrame:
     """The parking spaces that confirmed stays need on every day of the period."""
     weights = {"n_spaces": F.col("car_parking_space")}
     needed = stays.nightly_totals(read_bookings(spark, data_dir), weights, period)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import month_start
 from spokehouse.functions.numbers import money_as_double, or_zero, ratio
+from spokehouse.operators.intervals import calendar
 from spokehouse.operators.ranking import nth_per_group
 from spokehouse.operators.stacking import stack_labelled
 from spokehouse.periods import AS_OF, REPORTING_YEARS, Period
@@ -102,13 +103,13 @@ def daily_cancellers(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.agg(F.count_distinct(canceller).alias("n_cancellers"))
 
 
-def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day from the first order through the last, with its number of orders."""
-    orders = read_shop(spark, data_dir).orders
-    counts = orders.groupBy(F.col("order_date").alias("calendar_dt")).count()
-    span = counts.agg(F.sequence(F.min("calendar_dt"), F.max("calendar_dt")).alias("days"))
-    days = span.select(F.explode("days").alias("calendar_dt")).join(counts, "calendar_dt", "left")
-    return days.select("calendar_dt", or_zero("count").alias("n_orders"))
+def trading_calendar(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEARS
+) -> DataFrame:
+    """Every day of the period with its number of orders, 0 included."""
+    days = read_shop(spark, data_dir).orders.groupBy(F.col("order_date").alias("calendar_dt"))
+    counts = days.agg(F.count("*").alias("n_orders")).filter(period.holds("calendar_dt"))
+    return calendar(spark, period).join(counts, "calendar_dt", "left").fillna(0)
 
 
 def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
-select customer_id, count(*) as n_orders, count(*) filter (order_status = 'Cancelled') as n_cancelled
+select customer_id, count(*) as n_orders,
+    count(*) filter (order_status = 'Cancelled') as n_cancelled
 from shop_orders
 where customer_id is not null
 group by all

@@ -1,5 +1,3 @@
-with span as (select min(order_date) as first_day, max(order_date) as last_day from shop_orders),
-days as (select first_day + unnest(range(last_day - first_day + 1))::int as calendar_dt from span)
 select calendar_dt, count(order_id) as n_orders
-from days left join shop_orders on order_date = calendar_dt
+from ${reporting_days} left join shop_orders on order_date = calendar_dt
 group by all

@@ -15,7 +15,7 @@ from spokehouse.periods import REPORTING_YEARS, Period
 
 
 def daily_guests(bookings: DataFrame, period: Period) -> DataFrame:
-    """``total_guests`` of confirmed stays for every day of the period, 0 when the hotel is empty."""
+    """``total_guests`` of confirmed stays for every day of the period, 0 on empty days."""
     covered = stays.nightly_totals(bookings, {"total_guests": stays.guests()}, period)
     return calendar(bookings.sparkSession, period).join(covered, "calendar_dt", "left").fillna(0)
 

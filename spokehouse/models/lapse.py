@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 from spokehouse.models.training import classifier_quality, fit_and_score
 from spokehouse.periods import Period
 from spokehouse.retail import sales
+from spokehouse.sources.datasets import Shop
 from spokehouse.sources.parquet import write_table
 
 SECOND_HALF_OF_2018 = Period(date(2018, 7, 1), date(2018, 12, 31))
 
 
 def customer_lapse_model(
-    orders: DataFrame, target: str, *, horizon: Period = SECOND_HALF_OF_2018
+    shop: Shop, target: str, *, horizon: Period = SECOND_HALF_OF_2018
 ) -> DataFrame:
     """``p_lapse`` for everyone who ordered before ``horizon``, and whether they ``lapsed`` in it.
 
     The model learns from the equally long period just before the horizon, so no order of the
     horizon influences it. Writes ``model``, ``scores`` and ``quality`` into ``target``.
     """
-    orders = sales.attributed_orders(orders)
+    orders = sales.attributed_orders(shop.orders)
     stages = [
         VectorAssembler(inputCols=list(_features()), outputCol="features"),
         LogisticRegression(family="binomial", regParam=1e-2, tol=1e-4),
@@ -39,7 +40,8 @@ def customer_lapse_model(
 
 def _histories(orders: DataFrame, horizon: Period) -> DataFrame:
     """One row per customer, with features from before ``horizon`` and the outcome within it."""
-    age = F.when(F.col("order_date") < horizon.first, F.datediff(F.lit(horizon.first), "order_date"))
+    days_before = F.datediff(F.lit(horizon.first), "order_date")
+    age = F.when(days_before > 0, days_before)
     return (
         orders.groupBy("customer_id")
         .agg(

@@ -25,7 +25,7 @@ def occupancy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
     target = work_folder(spark, "customer_lapse_model")
-    return lapse.customer_lapse_model(read_shop(spark, data_dir).orders, target)
+    return lapse.customer_lapse_model(read_shop(spark, data_dir), target)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,9 +111,8 @@ def _suggested_unbought(
     """What each customer's anchors suggest: one row per anchor and product."""
     n_buyers = F.col("n_buyers")
     # Bought often by this customer, not bought by everyone, and yet known well enough.
-    telling = (
-        F.col("times") * F.log(customers.count() / n_buyers) * n_buyers / (n_buyers + ANCHOR_SUPPORT)
-    )
+    rarity, support = F.log(customers.count() / n_buyers), n_buyers / (n_buyers + ANCHOR_SUPPORT)
+    telling = F.col("times") * rarity * support
     described = lookup(history, products, "product_id", spread_by="customer_id")
     anchors = top_k_per_group(
         described, ["customer_id"], [telling.desc(), "product_id"], ANCHORS_PER_CUSTOMER
@@ -150,5 +149,6 @@ def _suggested_unbought(
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:
-    best = top_k_per_group(candidates, ["customer_id"], [F.desc("score"), "product_id"], k, "rec_rank")
+    order = [F.desc("score"), "product_id"]
+    best = top_k_per_group(candidates, ["customer_id"], order, k, "rec_rank")
     return best.select("customer_id", "rec_rank", "product_id", "score")

@@ -4,18 +4,22 @@ All functions take *members*: one row per distinct ``basket`` and ``item``, with
 ``size``. Pairing up a basket of n items costs n * n rows, so one bulk order could outweigh all
 others. Two things prevent that, and neither changes a result:
 
-* Each item sets its largest baskets aside and looks for no partners in them. What those baskets
-  add is worked out by counting. This is the prefix filter of set-similarity joins (Chaudhuri et
-  al., "A Primitive Operator for Similarity Joins in Data Cleaning", 2006).
+* Each item sets its few largest baskets aside and looks for no partners in them. What they add is
+  worked out by counting. This is the prefix filter of set-similarity joins (Chaudhuri et al.,
+  "A Primitive Operator for Similarity Joins in Data Cleaning", 2006).
 * Where an item does look for partners, it meets them in blocks of bounded size, which Spark
   spreads over its tasks.
 """
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions.numbers import or_zero
 from spokehouse.operators.ranking import top_k_per_group
 from spokehouse.operators.skew import lookup
+from spokehouse.operators.stacking import stack
 from spokehouse.sources.parquet import materialize
 
 BLOCK_SIZE = 32
@@ -23,8 +27,8 @@ BLOCK_SIZE = 32
 
 def basket_members(rows: DataFrame, basket: str, item: str) -> DataFrame:
     """Materialize the members that ``rows`` describe. Nulls and repeats are left out."""
-    distinct = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
-    members = materialize(distinct.distinct(), "members")
+    named = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
+    members = materialize(named.distinct(), "members")
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     return materialize(lookup(members, sizes, "basket", spread_by="item"), "members")
 
@@ -36,86 +40,91 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK
     are dropped first. The others set aside ``min_baskets - 1`` baskets, so a frequent pair still
     meets in the smallest basket that it shares.
     """
-    set_aside = (
-        _largest_baskets(members, min_baskets - 1, block_size)
-        .groupBy("item")
-        .agg(F.collect_list("basket").alias("set_aside"))
-    )
     frequent = members.groupBy("item").count().filter(F.col("count") >= min_baskets)
+    set_aside = _set_aside(members, min_baskets - 1, block_size)
     items = materialize(frequent.join(set_aside, "item", "left"), "items")
-
-    candidates = lookup(members.filter(F.col("size") > 1), items, "item", spread_by="basket")
-    candidates = candidates.withColumn(
-        "is_aside", F.coalesce(F.array_contains("set_aside", F.col("basket")), F.lit(False))
-    )
-    meetings = _meetings(candidates.filter(~F.col("is_aside")), candidates, block_size)
-
-    seeker, partner = F.col("seeker"), F.col("partner")
-    in_order = seeker["item"] < partner["item"]
-    a, b = F.when(in_order, seeker).otherwise(partner), F.when(in_order, partner).otherwise(seeker)
-    both_set_aside = F.array_size(F.array_intersect(seeker["set_aside"], partner["set_aside"]))
     return (
-        meetings.filter(in_order | partner["is_aside"])
-        .groupBy(a["item"].alias("item_a"), b["item"].alias("item_b"))
+        _meetings(lookup(members, items, "item", spread_by="basket"), block_size)
+        .groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
         .agg(
-            (F.count("*") + F.coalesce(F.max(both_set_aside), F.lit(0))).alias("n_shared"),
-            F.max(a["count"]).alias("n_a"),
-            F.max(b["count"]).alias("n_b"),
+            (F.count("*") + F.max("n_both_aside")).alias("n_shared"),
+            F.max("a.count").alias("n_a"),
+            F.max("b.count").alias("n_b"),
         )
         .filter(F.col("n_shared") >= min_baskets)
     )
 
 
-def neighbour_counts(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def neighbour_counts(
+    members: DataFrame, block_size: int = BLOCK_SIZE, n_aside: int = 4
+) -> DataFrame:
     """``n_neighbours``: how many other items share a basket with each ``item``, if any does.
 
-    An item's largest basket is counted by its size. Only partners from its other baskets are
-    listed, and those that the largest basket holds too are struck out.
+    Neighbours that set the same basket aside are counted without being listed. All others meet.
     """
-    members = members.filter(F.col("size") > 1)
-    largest = materialize(_largest_baskets(members, 1, block_size), "largest")
-    seekers = lookup(
-        members,
-        largest.select("item", F.col("basket").alias("set_aside")),
-        "item",
-        "left",
-        spread_by="basket",
-    ).filter(~F.col("basket").eqNullSafe(F.col("set_aside")))
-    already_counted = members.filter(F.col("size") > block_size).select(
-        F.col("basket").alias("set_aside"), F.col("item").alias("neighbour")
-    )
-    listed = (
-        _meetings(seekers, members, block_size)
-        .select("seeker.item", "seeker.set_aside", F.col("partner.item").alias("neighbour"))
-        .filter(F.col("item") != F.col("neighbour"))
+    set_aside = materialize(_set_aside(members, n_aside, block_size), "set_aside")
+    met = (
+        _meetings(lookup(members, set_aside, "item", "left", spread_by="basket"), block_size)
+        .filter(F.col("n_both_aside") == 0)
+        .select(F.col("a.item").alias("a"), F.col("b.item").alias("b"))
         .distinct()
-        .join(already_counted, ["set_aside", "neighbour"], "left_anti")
-    )
-    return (
-        listed.select("item", F.lit(1).alias("n"))
-        .unionByName(largest.select("item", (F.col("size") - 1).alias("n")))
-        .groupBy("item")
-        .agg(F.sum("n").alias("n_neighbours"))
+        .select(F.explode(F.array("a", "b")).alias("item"), F.lit(1).alias("n"))
     )
+    itself = set_aside.select("item", F.lit(-1).alias("n"))
+    terms = stack([met, _inclusion_exclusion(set_aside, n_aside), itself])
+    return terms.groupBy("item").agg(F.sum("n").alias("n_neighbours"))
 
 
-def _largest_baskets(members: DataFrame, n: int, block_size: int) -> DataFrame:
+def _set_aside(members: DataFrame, n: int, block_size: int) -> DataFrame:
     """Each item's ``n`` largest baskets, among those that are larger than one block."""
     large = members.filter(F.col("size") > block_size)
-    return top_k_per_group(large, ["item"], [F.desc("size"), "basket"], n).drop("rank")
+    largest = top_k_per_group(large, ["item"], [F.desc("size"), "basket"], n)
+    return largest.groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("set_aside"))
+
 
+def _meetings(members: DataFrame, block_size: int) -> DataFrame:
+    """One row per basket and pair ``a < b`` in it, unless both items have set the basket aside.
 
-def _meetings(seekers: DataFrame, partners: DataFrame, block_size: int) -> DataFrame:
-    """Each ``seeker`` beside each ``partner`` of its basket, joined one block at a time."""
+    ``n_both_aside`` is the number of baskets that are left out for the pair in this way.
+    """
+    is_aside = F.array_contains("set_aside", F.col("basket")).eqNullSafe(True)
+    members = members.filter(F.col("size") > 1).withColumn("is_aside", is_aside)
+    member = F.struct(*members.drop("basket", "size").columns)
     n_blocks = F.ceil(F.col("size") / block_size)
-    visits = seekers.select(
-        "basket",
-        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"),
-        F.struct(*seekers.drop("basket", "size").columns).alias("seeker"),
+    seekers = members.filter(~F.col("is_aside")).select(
+        "basket", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"), member.alias("one")
+    )
+    blocks = members.select(
+        "basket", F.pmod(F.hash("item"), n_blocks).alias("block"), member.alias("other")
     )
-    blocks = partners.select(
-        "basket",
-        F.pmod(F.hash("item"), n_blocks).alias("block"),
-        F.struct(*partners.drop("basket", "size").columns).alias("partner"),
+
+    one, other = F.col("one"), F.col("other")
+    in_order = one["item"] < other["item"]
+    both_aside = F.array_intersect(one["set_aside"], other["set_aside"])
+    # A broadcast would leave all blocks of a basket in the task that read it.
+    return (
+        seekers.join(blocks.hint("merge"), ["basket", "block"])
+        .filter(in_order | other["is_aside"])
+        .select(
+            F.when(in_order, one).otherwise(other).alias("a"),
+            F.when(in_order, other).otherwise(one).alias("b"),
+            or_zero(F.array_size(both_aside)).alias("n_both_aside"),
+        )
     )
-    return visits.join(blocks.hint("merge"), ["basket", "block"])
+
+
+def _inclusion_exclusion(set_aside: DataFrame, n_aside: int) -> DataFrame:
+    """Signed terms ``n`` that sum to the number of items with a set-aside basket in common."""
+    subsets = [
+        F.struct(
+            F.concat_ws(",", *[F.get("set_aside", place) for place in places]).alias("subset"),
+            F.lit(places[-1]).alias("last_place"),
+            F.lit(1 if length % 2 else -1).alias("sign"),
+        )
+        for length in range(1, n_aside + 1)
+        for places in combinations(range(n_aside), length)
+    ]
+    terms = set_aside.select("item", "set_aside", F.inline(F.array(*subsets)))
+    terms = terms.filter(F.col("last_place") < F.array_size("set_aside"))
+    counted = lookup(terms, terms.groupBy("subset").count(), "subset", spread_by="item")
+    return counted.select("item", (F.col("sign") * F.col("count")).alias("n"))

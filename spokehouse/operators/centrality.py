@@ -1,26 +1,83 @@
-"""PageRank over items that are linked by the baskets they share."""
+"""PageRank over items that are linked by the baskets they share.
 
-from pyspark.sql import DataFrame
+The links are never listed. An item passes an equal *offer* along each of them, so what it receives
+from a basket is the sum of the basket's offers less its own. An iteration therefore costs one row
+per member (see :mod:`spokehouse.operators.baskets`) instead of one per pair.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.operators.skew import lookup
+from spokehouse.operators.skew import fits_broadcast, frequent_keys, lookup, salted_join
 from spokehouse.sources.parquet import materialize
 
+# A larger basket is split into parts of about this size, so that no task holds all of it.
+PART_SIZE = 10_000
+
+ITERATIONS_PER_CHECKPOINT = 4
+
+_PART = ["basket", "part"]
+
+
+def basket_pagerank(
+    members: DataFrame, iterations: int, damping: float, part_size: int = PART_SIZE
+) -> DataFrame:
+    """The ``score`` of each linked ``item`` after ``iterations`` steps from equal scores."""
+    linked = members.filter(F.col("size") > 1)
+    items = linked.groupBy("item").agg(
+        F.sum(F.col("size") - 1).alias("n_links"), F.max("size").alias("widest")
+    )
+    items = materialize(items, "items")
+    n_items, widest = items.agg(F.count("*"), F.max("widest")).first()
+    scores = items.withColumn("score", F.lit(1 / max(n_items, 1)))
+    if n_items == 0:
+        return scores.select("item", "score")
 
-def basket_pagerank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
-    members = members.filter(F.col("size") > 1)
-    items = materialize(
-        members.groupBy("item").agg(
-            F.count("*").alias("n_baskets"), F.sum(F.col("size") - 1).alias("weight")
-        ),
-        "items",
+    parts = (
+        lookup(linked, items.drop("widest"), "item", spread_by="basket")
+        .withColumn("n_parts", F.ceil(F.col("size") / part_size))
+        .withColumn("part", F.pmod(F.hash("item"), F.col("n_parts")))
     )
-    n_items = max(items.count(), 1)
-    scores = items.withColumn("score", F.lit(1 / n_items))
-    for _ in range(iterations):
-        offers = scores.select("item", (F.col("score") / F.col("weight")).alias("offer"))
-        pools = lookup(members, offers, "item", spread_by="basket").groupBy("basket").agg(F.sum("offer").alias("pool"))
-        got = members.join(pools, "basket").groupBy("item").agg(F.sum("pool").alias("got"))
-        own = F.col("n_baskets") * F.col("score") / F.col("weight")
-        scores = materialize(scores.join(got, "item").withColumn("score", (1 - damping) / n_items + damping * (F.col("got") - own)).drop("got"), "scores")
+    cached, with_offers = _prepare_join(parts.drop("size"), items)
+    any_split = widest > part_size
+    offer = (F.col("score") / F.col("n_links")).alias("offer")
+    score = (1 - damping) / n_items + damping * F.sum(F.col("pool") - F.col("offer"))
+    try:
+        for remaining in reversed(range(iterations)):
+            pooled = _with_pools(with_offers(scores.select("item", offer)), any_split)
+            scores = pooled.groupBy("item", "n_links").agg(score.alias("score"))
+            # Split baskets use the scores twice, which would double the plan with every step.
+            if any_split or remaining % ITERATIONS_PER_CHECKPOINT == 0:
+                scores = materialize(scores, "scores")
+    finally:
+        cached.unpersist()
     return scores.select("item", "score")
+
+
+def _prepare_join(
+    parts: DataFrame, items: DataFrame
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Cache the members, and choose once how to join them to a table the size of ``items``."""
+    if fits_broadcast(items):
+        parts = parts.repartition(*_PART).sortWithinPartitions(*_PART).persist()
+        return parts, lambda offers: parts.join(F.broadcast(offers), "item")
+    hot = frequent_keys(parts.persist(), "item")
+    return parts, lambda offers: salted_join(parts, offers, "item", hot, spread_by="basket")
+
+
+def _with_pools(offered: DataFrame, any_split: bool) -> DataFrame:
+    """Add ``pool``, the sum of all offers in the row's basket."""
+    own_part = F.sum("offer").over(Window.partitionBy(*_PART))
+    if not any_split:
+        return offered.withColumn("pool", own_part)
+    whole_baskets = (
+        offered.filter(F.col("n_parts") > 1)
+        .groupBy("basket", "n_parts")
+        .agg(F.sum("offer").alias("whole_basket"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        .drop("n_parts")
+    )
+    pooled = offered.join(whole_baskets, _PART, "left")
+    return pooled.withColumn("pool", F.coalesce("whole_basket", own_part))

@@ -23,7 +23,7 @@ def above_group_average(rows: DataFrame, group: str, value: str, key: str) -> Da
 def share_of_total(
     rows: DataFrame, value: str, name: str, places: int, among: DataFrame | None = None
 ) -> DataFrame:
-    """Add each row's percentage of the sum of ``value`` over ``among``, by default over ``rows``."""
+    """Add each row's percentage of the sum of ``value`` over ``among``, or else ``rows``."""
     total = (rows if among is None else among).agg(F.sum(value)).scalar()
     return (
         rows.withColumn("_total", total)

@@ -34,31 +34,49 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row, or a few, per ``key``.
 
-    A table that passes the size check is broadcast. Otherwise the rows of frequent and null keys
-    are salted over all partitions, and the table's rows for those keys are copied to each salt.
-    Both sides are then shuffled afresh, which lets Spark's adaptive skew join split any lesser
-    skew. Finding the frequent keys runs one job over the key column when this is called.
+    A table that passes the size check is broadcast. Otherwise one job over the key column finds
+    the frequent keys, right away, and :func:`salted_join` spreads them.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        spread_by: A column of ``rows`` that varies within a key, such as the row's id. The salt
-            is its hash, so a retried task sends every row to the same place.
+        spread_by: A column of ``rows`` that varies within a key, such as the row's id.
         where: A further join condition.
         keys_from: A frame with the keys of ``rows`` that is cheaper to scan, for instance the
             table that ``rows`` was joined from.
     """
-    table = table.withColumnRenamed(key, "_key")
-    match = F.col(key) == F.col("_key")
-    if where is not None:
-        match &= where
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), match, how).drop("_key")
-
+        small = F.broadcast(table.withColumnRenamed(key, "_key"))
+        return rows.join(small, _match(key, where), how).drop("_key")
     hot = frequent_keys(rows if keys_from is None else keys_from, key)
+    return salted_join(rows, table, key, hot, how, spread_by=spread_by, where=where)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    hot: list,
+    how: str = "inner",
+    *,
+    spread_by: Column | str,
+    where: Column | None = None,
+) -> DataFrame:
+    """Join with the rows of the ``hot`` and the null keys spread over all partitions.
+
+    The table's rows for those keys are copied to each salt. The salt is a hash of ``spread_by``,
+    so a retried task sends every row to the same place. Both sides are shuffled afresh, which lets
+    Spark's adaptive skew join split whatever lesser skew remains.
+    """
     n_salts = 4 * shuffle_partitions(rows.sparkSession)
-    salt = F.when(F.col(key).isin(hot) | F.col(key).isNull(), F.pmod(F.hash(spread_by), n_salts))
-    last_salt = F.when(F.col("_key").isin(hot), n_salts - 1).otherwise(0)
+    salt = F.when(F.col(key).isin(hot) | F.isnull(key), F.pmod(F.hash(spread_by), n_salts))
+    last_salt = F.when(F.col(key).isin(hot), n_salts - 1).otherwise(0)
     salted = rows.withColumn("_salt", salt.otherwise(0))
     copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt)))
-    joined = salted.join(copies, match & (F.col("_salt") == F.col("_copy")), how)
+    match = _match(key, where) & (F.col("_salt") == F.col("_copy"))
+    joined = salted.join(copies.withColumnRenamed(key, "_key"), match, how)
     return joined.drop("_key", "_salt", "_copy")
+
+
+def _match(key: str, where: Column | None) -> Column:
+    same_key = F.col(key) == F.col("_key")
+    return same_key if where is None else same_key & where

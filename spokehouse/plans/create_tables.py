@@ -33,8 +33,8 @@ def create_tables(spark: SparkSession, export: Shop, location: str, database: st
     for table in RETAIL_TABLES:
         name = f"{database}.{table.name}"
         if not spark.catalog.tableExists(name):
-            path = warehouse.table(table).path
-            spark.catalog.createTable(name, path, "parquet", table.schema, recursiveFileLookup="true")
+            path, options = warehouse.table(table).path, {"recursiveFileLookup": "true"}
+            spark.catalog.createTable(name, path, "parquet", table.schema, **options)
 
 
 def describe_tables(spark: SparkSession, database: str) -> DataFrame:

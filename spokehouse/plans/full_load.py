@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.stacking import stack_labelled
-from spokehouse.operators.versions import latest_lines
-from spokehouse.plans.warehouse import Warehouse, count_row
-from spokehouse.quality.conform import CheckedLines, conform_all, with_orphan_reason
-from spokehouse.schemas import RETAIL_TABLES, RETAIL_TIERS, RetailTable
+from spokehouse.plans.warehouse import Warehouse, count_row, judge_parents_first
+from spokehouse.quality.conform import CheckedLines, conform_all, latest_with_orphan_reason
+from spokehouse.schemas import RETAIL_TABLES, RetailTable
 from spokehouse.session import for_each, side_by_side
 from spokehouse.sources.feed_files import read_feed_files
-from spokehouse.sources.parquet import materialize, write_table
+from spokehouse.sources.parquet import write_table
 
 
 def load_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -25,34 +24,24 @@ def load_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
     written to ``load_report``.
     """
     checked = conform_all(spark, read_feed_files(spark, source), RETAIL_TABLES)
-    judged: dict[str, DataFrame] = {}
 
-    def judge(table: RetailTable) -> DataFrame:
-        valid = checked[table.name].valid
-        parents = {name: _accepted(lines) for name, lines in judged.items()}
-        lines = with_orphan_reason(latest_lines(valid, table.key), table, parents, keys_from=valid)
-        return materialize(lines, table.name)
-
-    for tier in RETAIL_TIERS:
-        judged.update(zip([table.name for table in tier], for_each(spark, judge, tier)))
+    def judge(table: RetailTable, parents: dict[str, DataFrame]) -> DataFrame:
+        return latest_with_orphan_reason(checked[table.name], parents)
 
+    judged = judge_parents_first(spark, judge)
     warehouse = Warehouse(spark, target)
     counts = for_each(spark, lambda name: _publish(warehouse, checked[name], judged[name]), judged)
     report = stack_labelled(dict(zip(judged, counts)), "table_name")
     return write_table(report, f"{target}/load_report")
 
 
-def _accepted(judged: DataFrame) -> DataFrame:
-    return judged.filter(F.isnull("reason"))
-
-
 def _publish(warehouse: Warehouse, checked: CheckedLines, judged: DataFrame) -> DataFrame:
     """Write one table and its quarantine, and count the outcomes of its lines."""
     table = warehouse.table(checked.table)
     refused, every = F.isnotnull("reason"), F.lit(True)
     side_by_side(
         warehouse.spark,
-        lambda: table.replace(_accepted(judged)),
+        lambda: table.replace(judged.filter(~refused)),
         lambda: warehouse.quarantine(checked, judged.filter(refused), keep_other_days=False),
     )
     return count_row(

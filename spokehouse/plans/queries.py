@@ -88,7 +88,8 @@ def retail_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotel_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "hotel_load")
     write_booking_files(read_booking_csv_lines(spark, data_dir), f"{folder}/delivered")
-    return money_as_double(reports.load_bookings(spark, f"{folder}/delivered", f"{folder}/bookings"))
+    bookings = reports.load_bookings(spark, f"{folder}/delivered", f"{folder}/bookings")
+    return money_as_double(bookings)
 
 
 def hotel_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,9 +90,10 @@ def check_schema(spark: SparkSession, folder: str, table: RetailTable) -> None:
     """Fail early on a missing column, which a read under the declared schema would turn to null."""
     stored = spark.read.parquet(table_path(spark, folder, table)).schema
     types = {field.name: field.dataType for field in stored}
-    wrong = [f"{f.name} {f.type.simpleString()}" for f in table.fields if types.get(f.name) != f.type]
+    wrong = [field for field in table.fields if types.get(field.name) != field.type]
     if wrong:
-        raise SchemaError(f"table {table.name} must have the columns {', '.join(wrong)}")
+        declared = ", ".join(f"{field.name} {field.type.simpleString()}" for field in wrong)
+        raise SchemaError(f"table {table.name} must have the columns {declared}")
 
 
 def load_bookings(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -43,9 +43,12 @@ def split(shop: Shop) -> Snowflake:
     becomes a transaction.
     """
     customers = _with_numeric_postcode(shop.customers)
+    first_residents = nth_per_group(
+        customers.dropna(subset="postcode"), ["postcode"], ["customer_id"], 1
+    )
     deceased = F.col("deceased_indicator")
     sources = {
-        "place": nth_per_group(customers.dropna(subset="postcode"), ["postcode"], ["customer_id"], 1),
+        "place": first_residents.withColumn("property_valuation", F.round("property_valuation")),
         "customer": customers.withColumn(
             "deceased_indicator", F.when(deceased.isin("Y", "N"), deceased == "Y")
         ),
@@ -101,4 +104,5 @@ def transactions_with_place(tables: Snowflake) -> DataFrame:
 
 def _with_numeric_postcode(customers: DataFrame) -> DataFrame:
     text = F.col("postcode")
-    return customers.withColumn("postcode", F.when(matches(text, "[0-9]{1,18}"), text.try_cast("long")))
+    number = F.when(matches(text, "[0-9]{1,18}"), text.try_cast("long"))
+    return customers.withColumn("postcode", number)

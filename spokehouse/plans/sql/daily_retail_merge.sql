@@ -9,7 +9,8 @@ known_orders as (
     union select order_id from shop_orders
 ), keys (table_name, accepted, is_new, is_same) as (
     select 'customer', true, stored.customer_id is null, line is not distinct from stored
-    from customer as line left join shop_customers as stored on line.customer_id = stored.customer_id
+    from customer as line
+    left join shop_customers as stored on line.customer_id = stored.customer_id
     union all
     select 'product', true, stored.product_id is null, line is not distinct from stored
     from product as line left join shop_products as stored on line.product_id = stored.product_id

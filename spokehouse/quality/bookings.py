@@ -7,6 +7,7 @@ from spokehouse.functions.dates import days_later
 from spokehouse.hotel import stays
 from spokehouse.operators.skew import lookup
 from spokehouse.schemas import BOOKINGS
+from spokehouse.session import side_by_side
 from spokehouse.sources.parquet import materialize, write_table
 
 
@@ -46,7 +47,11 @@ def flag_bookings(bookings: DataFrame) -> DataFrame:
 
 
 def clean_bookings(bookings: DataFrame, target: str) -> DataFrame:
-    """Write the flagged bookings to ``verdict=clean`` and ``verdict=quarantine``; return both."""
-    verdict = F.when(F.isnull("problem"), "clean").otherwise("quarantine")
-    flagged = flag_bookings(bookings).withColumn("verdict", verdict)
-    return write_table(flagged, target, partition_by=["verdict"])
+    """Write the usable bookings to ``clean`` and the others to ``quarantine``; return them all."""
+    flagged = flag_bookings(bookings)
+    clean, quarantined = side_by_side(
+        bookings.sparkSession,
+        lambda: write_table(flagged.filter(F.isnull("problem")).drop("problem"), f"{target}/clean"),
+        lambda: write_table(flagged.filter(F.isnotnull("problem")), f"{target}/quarantine"),
+    )
+    return clean.unionByName(quarantined, allowMissingColumns=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.fields import fault, parsed
 from spokehouse.operators.skew import lookup
+from spokehouse.operators.versions import latest_lines
 from spokehouse.schemas import LINE_COLUMNS, RetailTable
 from spokehouse.session import for_each, side_by_side
 from spokehouse.sources.datasets import Shop
@@ -98,18 +99,17 @@ def conform_all(
     return {lines.table.name: lines for lines in checked}
 
 
-def with_orphan_reason(
-    lines: DataFrame, table: RetailTable, parents: dict[str, DataFrame], keys_from: DataFrame
-) -> DataFrame:
-    """Add a ``reason`` to lines with a foreign key that is neither null nor in its parent table.
+def latest_with_orphan_reason(checked: CheckedLines, parents: dict[str, DataFrame]) -> DataFrame:
+    """The latest valid line of each key, with a ``reason`` if it points to a missing parent.
 
-    ``parents`` holds the accepted rows by table name. ``keys_from`` is passed on to ``lookup``.
+    ``parents`` holds the known keys by table name, each once. A null foreign key is legal.
     """
-    missing = {}
+    table, valid = checked.table, checked.valid
+    lines, missing = latest_lines(valid, table.key), {}
     for key in table.foreign_keys:
         found = f"found_{key.name}"
         known = parents[key.parent].select(key.name, F.lit(True).alias(found))
-        lines = lookup(lines, known, key.name, "left", spread_by=table.key, keys_from=keys_from)
+        lines = lookup(lines, known, key.name, "left", spread_by=table.key, keys_from=valid)
         missing[key.name] = F.when(F.isnotnull(key.name) & F.isnull(found), "missing_parent")
     return lines.select(*LINE_COLUMNS, *table.columns, _reason(missing).alias("reason"))
 

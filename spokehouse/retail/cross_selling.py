@@ -11,6 +11,7 @@ from spokehouse.operators.baskets import basket_members, frequent_pairs, neighbo
 from spokehouse.operators.centrality import basket_pagerank
 from spokehouse.operators.skew import lookup
 from spokehouse.retail import sales
+from spokehouse.session import side_by_side
 from spokehouse.sources.datasets import Shop
 from spokehouse.sources.parquet import materialize
 
@@ -30,11 +31,17 @@ def products_bought_together(shop: Shop, *, min_orders: int = 3) -> DataFrame:
     )
 
 
-def product_copurchase_rank(shop: Shop, *, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def product_copurchase_rank(
+    shop: Shop, *, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """The PageRank of each product among those it is bought with, weighted by shared baskets."""
     members = _product_baskets(shop)
-    scores = basket_pagerank(members, iterations, damping)
-    return neighbour_counts(members).join(scores, "item").withColumnRenamed("item", "product_id")
+    neighbours, scores = side_by_side(
+        members.sparkSession,
+        lambda: materialize(neighbour_counts(members), "neighbours"),
+        lambda: basket_pagerank(members, iterations, damping),
+    )
+    return neighbours.join(scores, "item").withColumnRenamed("item", "product_id")
 
 
 def frequent_brand_sets(

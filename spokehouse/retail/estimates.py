@@ -31,7 +31,7 @@ def approx_brand_buyers(shop: Shop) -> DataFrame:
 
 
 def daily_buyer_sketches(shop: Shop) -> DataFrame:
-    """One row per day with its approved orders and a sketch of its ``buyers``, meant for storing."""
+    """One row to store per day, with its approved orders and a sketch of its ``buyers``."""
     return (
         sales.attributed_orders(shop.orders)
         .groupBy("order_date")

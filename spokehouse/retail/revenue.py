@@ -100,8 +100,8 @@ def product_abc_classes(shop: Shop, *, a_pct: int = 80, b_pct: int = 95) -> Data
         .groupBy("product_id")
         .agg(F.sum(sales.line_revenue()).alias("revenue"))
     )
-    catalogue = shop.products.join(sold, "product_id", "left")
-    products = materialize(catalogue.select("product_id", or_zero("revenue").alias("revenue")), "abc")
+    catalogue = shop.products.select("product_id").join(sold, "product_id", "left")
+    products = materialize(catalogue.withColumn("revenue", or_zero("revenue")), "revenue")
 
     revenue, through, total = F.col("revenue"), F.col("through"), F.col("total")
     earners = products.filter(revenue > 0)

@@ -11,7 +11,8 @@ select product_line, day as calendar_dt,
     coalesce(sum(amount) filter (sold.calendar_dt = day), 0)::double as revenue,
     coalesce(sum(amount) filter (day - sold.calendar_dt between 0 and 6), 0)::double / 7
         as revenue_7d_avg,
-    coalesce(sum(amount) filter (sold.calendar_dt between date_trunc('year', day) and day), 0)::double
-        as revenue_ytd
+    coalesce(sum(amount) filter (
+        sold.calendar_dt between date_trunc('year', day) and day
+    ), 0)::double as revenue_ytd
 from days left join sold using (product_line)
 group by product_line, day

@@ -17,7 +17,11 @@ _COUNTED_IDS = f"order_date date, kind string, id long, {BATCH_ID} long"
 
 # What is kept of an order's first and last line, by the name it is stored under. The position in
 # the feed leads, so that these compare in delivery order.
-_FIRST = {"first_file_date": "file_date", "first_line_id": "line_id", "first_status": "order_status"}
+_FIRST = {
+    "first_file_date": "file_date",
+    "first_line_id": "line_id",
+    "first_status": "order_status",
+}
 _LAST = {
     "last_file_date": "file_date",
     "last_line_id": "line_id",

@@ -12,7 +12,8 @@ from spokehouse.retail import sales
 from spokehouse.retail.revenue import MONTH_AND_INDUSTRY, orders_by_month_and_industry
 from spokehouse.schemas import BOOKINGS, ORDER_ITEMS, Table
 from spokehouse.sources.datasets import Shop
-from spokehouse.sources.parquet import materialize
+from spokehouse.sources.folders import work_folder
+from spokehouse.sources.keyed_table import KeyedTable
 from spokehouse.streaming.batches import StreamRun
 
 _MONTHLY_REVENUE = (
@@ -27,15 +28,18 @@ def track_monthly_revenue(run: StreamRun, shop: Shop) -> DataFrame:
     """Keep approved revenue per month and industry in ``monthly_revenue`` as order lines arrive.
 
     The shop's orders and customers stand still, and are joined once per run. Each batch is summed
-    per order before it meets them. No line is too late.
+    per order, and meets only the orders whose ids lie near its own. No line is too late.
     """
-    orders = materialize(orders_by_month_and_industry(shop), "orders")
+    groups = orders_by_month_and_industry(shop)
+    path = f"{work_folder(run.spark, 'orders')}/groups"
+    orders = KeyedTable(run.spark, path, groups.schema, "order_id")
+    orders.replace(groups)
 
     def add(lines: DataFrame, batch_id: int) -> None:
         per_order = lines.groupBy("order_id").agg(
             F.count("*").alias("n_lines"), F.sum(sales.line_revenue()).alias("total_revenue")
         )
-        increments = per_order.join(orders, "order_id").drop("order_id")
+        increments = per_order.join(orders.read_near(lines), "order_id").drop("order_id")
         run.add_to_totals("monthly_revenue", increments, MONTH_AND_INDUSTRY, batch_id)
 
     run.drain(_parquet_stream(run, ORDER_ITEMS), add)
@@ -87,6 +91,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     unset = [key for key in defaults if spark.conf.get(key, None) is None]

@@ -1,37 +1,15 @@
 """Comparing a Spark result with the SQL definition of its query."""
 
-import importlib
-import inspect
 import math
-import pkgutil
 import re
-from collections.abc import Callable
-from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-import spokehouse
-from spokehouse import adhoc
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
-def all_queries() -> dict[str, Callable]:
-    """The public functions of the ``queries`` modules and of the ``adhoc`` package, by name."""
-    packages = [found.name for found in pkgutil.iter_modules(spokehouse.__path__) if found.ispkg]
-    names = [f"spokehouse.{package}.queries" for package in packages]
-    names += [f"spokehouse.adhoc.{found.name}" for found in pkgutil.iter_modules(adhoc.__path__)]
-    modules = [importlib.import_module(name) for name in names if find_spec(name)]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each table of an export folder."""
     database = duckdb.connect()
@@ -40,13 +18,15 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Names, types and rows must agree, and so must the order if the statement fixes one."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """Names, types, rows and any order that ``sql`` fixes must agree. Returns the row count."""
     expected = connect(data_dir).sql(sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
     is_ordered = re.search(r"^order by .*\n(limit \d+\n)?\Z", sql, re.MULTILINE) is not None
-    assert_same_rows(result.collect(), expected.fetchall(), ordered=is_ordered)
+    wanted = expected.fetchall()
+    assert_same_rows(result.collect(), wanted, ordered=is_ordered)
+    return len(wanted)
 
 
 def assert_same_rows(actual, expected, ordered: bool = False) -> None:
