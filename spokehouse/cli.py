@@ -45,7 +45,7 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "source": {"help": "folder of delivered files"},
     "tables": {"help": "folder of stored Parquet tables"},
-    "target": {"help": "folder to write to"},
+    "target": {"help": "folder in which the job keeps its tables"},
     "progress": {"help": "folder in which the job remembers what it has read"},
     "database": {"help": "name under which the tables are registered"},
     "table": {"choices": _TABLES},
@@ -176,7 +176,7 @@ def learn(spark, model, tables, target):
 def query(spark, name, tables, target=None):
     """Run a ready-made query on an export folder, and write the result if a target is given."""
     result = all_queries()[name](spark, tables)
-    return write_table(result, target) if target else result
+    return write_table(result, f"{target}/{name}") if target else result
 
 
 _COMMANDS = (

@@ -12,8 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.hotel import stays
-from spokehouse.models.training import classifier_quality, fit_and_score, regression_quality
-from spokehouse.sources.parquet import write_table
+from spokehouse.models.training import (
+    Learner,
+    classifier_quality,
+    fit_and_score,
+    regression_quality,
+)
+from spokehouse.sources.parquet import materialize, write_table
 
 N_FEATURES = 1 << 14
 
@@ -22,13 +27,13 @@ def cancellation_model(bookings: DataFrame, target: str, *, learn_through: int =
     """``p_cancel`` for each later booking, by logistic regression on the earlier ones."""
     features = {
         **_common_features(),
-        "price": _clipped(F.col("avg_room_price"), 1_000).cast("double") / 100,
+        "price": F.floor(_clipped(F.col("avg_room_price").cast("double"), 1_000) / 25),
         "cancelled_before": _category(F.col("previous_cancellations"), 2),
         "stayed_before": _category(F.col("previous_bookings_not_canceled"), 3),
     }
     outcome = F.when(stays.is_decided(), stays.is_cancelled())
     learner = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4)
-    scored = _score(bookings, features, outcome, learner, learn_through, target, fallback=0.5)
+    scored = _score(bookings, features, outcome, learner, learn_through, target)
 
     scores = scored.select("booking_id", "status", F.col("estimate").alias("p_cancel"))
     scores = write_table(scores, f"{target}/scores")
@@ -49,7 +54,7 @@ def room_price_model(bookings: DataFrame, target: str, *, learn_through: int = 2
     }
     price = F.col("avg_room_price")
     learner = LinearRegression(solver="l-bfgs", regParam=0.1, tol=1e-3)
-    scored = _score(bookings, features, price, learner, learn_through, target, fallback=0.0)
+    scored = _score(bookings, features, price, learner, learn_through, target)
 
     predicted = F.greatest("estimate", F.lit(0.0)).alias("predicted_price")
     scores = write_table(scored.select("booking_id", price, predicted), f"{target}/scores")
@@ -61,22 +66,28 @@ def _score(
     bookings: DataFrame,
     features: dict[str, Column],
     label: Column,
-    learner: LogisticRegression | LinearRegression,
+    learner: Learner,
     learn_through: int,
     target: str,
-    fallback: float,
 ) -> DataFrame:
-    described = bookings.withColumns(features)
+    """Learn from the earlier bookings and score the later ones.
+
+    All features are coarse, so many bookings look alike. They are merged into one weighted row,
+    and the passes of the fit run over those rows instead of over every booking.
+    """
+    described = bookings.withColumns({**features, "label": label.cast("double")})
     is_earlier = F.col("arrival_year") <= learn_through
-    training = described.filter(is_earlier & label.isNotNull())
+    labelled = described.filter(is_earlier).dropna(subset="label")
+    weight = F.count("*").alias("weight")
+    if isinstance(learner, LogisticRegression):
+        alike = labelled.groupBy(*features, "label").agg(weight)
+    else:
+        alike = labelled.groupBy(*features).agg(weight, F.avg("label").alias("label"))
+
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=N_FEATURES)
-    return fit_and_score(
-        [hasher, learner],
-        training.select(*features, label.cast("double").alias("label")),
-        described.filter(~is_earlier),
-        f"{target}/model",
-        fallback,
-    )
+    training = hasher.transform(materialize(alike, "training")).drop(*features)
+    unseen = hasher.transform(described.filter(~is_earlier).drop("label"))
+    return fit_and_score(learner.setWeightCol("weight"), training, unseen, f"{target}/model")
 
 
 def _common_features() -> dict[str, Column]:
@@ -85,8 +96,7 @@ def _common_features() -> dict[str, Column]:
         "segment": F.col("market_segment"),
         "meals": F.col("meal_plan"),
         "month": F.col("arrival_month").cast("string"),
-        "lead": _clipped(F.col("lead_time"), 730) / 100,
-        "nights": _category(stays.nights(), 8),
+        "lead_weeks": F.floor(_clipped(F.col("lead_time"), 730) / 7),
         "adults": _category(F.col("n_adults"), 4),
         "children": _category(F.col("n_children"), 3),
         "requests": _category(F.col("special_requests"), 4),

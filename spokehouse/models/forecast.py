@@ -21,6 +21,9 @@ YEARLY_HARMONICS = 2
 # A day with less than this share of its fitted guests is taken for part of a closure.
 CLOSURE_SHARE = 0.5
 
+# A trend fitted to a few days can run away, so no forecast exceeds the record by more than this.
+MAX_GROWTH = 3.0
+
 
 def occupancy_forecast(
     bookings: DataFrame,
@@ -42,14 +45,16 @@ def occupancy_forecast(
     open_days = days.filter(learn_from.holds("calendar_dt") & (F.col("total_guests") > 0))
     coming = days.filter(horizon.holds("calendar_dt"))
 
-    if open_days.isEmpty():
+    record = open_days.agg(F.max("total_guests")).first()[0]
+    if record is None:
         coming = coming.withColumn("forecast_guests", F.lit(0.0))
     else:
         learner = LinearRegression(solver="normal", regParam=1e-3)
         rough = learner.fit(open_days).transform(open_days)
         usual_days = rough.filter(F.col("label") - F.col("prediction") > math.log(CLOSURE_SHARE))
         model = learner.fit(usual_days.drop("prediction"))
-        coming = model.transform(coming).withColumn("forecast_guests", F.exp("prediction"))
+        guests = F.least(F.exp("prediction"), F.lit(MAX_GROWTH * record))
+        coming = model.transform(coming).withColumn("forecast_guests", guests)
 
     forecast = coming.select("calendar_dt", "total_guests", "forecast_guests")
     forecast = write_table(forecast, f"{target}/forecast")

@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +11,7 @@ from spokehouse.models.training import classifier_quality, fit_and_score
 from spokehouse.periods import Period
 from spokehouse.retail import sales
 from spokehouse.sources.datasets import Shop
-from spokehouse.sources.parquet import write_table
+from spokehouse.sources.parquet import materialize, write_table
 
 SECOND_HALF_OF_2018 = Period(date(2018, 7, 1), date(2018, 12, 31))
 
@@ -25,12 +25,10 @@ def customer_lapse_model(
     horizon influences it. Writes ``model``, ``scores`` and ``quality`` into ``target``.
     """
     orders = sales.attributed_orders(shop.orders)
-    stages = [
-        VectorAssembler(inputCols=list(_features()), outputCol="features"),
-        LogisticRegression(family="binomial", regParam=1e-2, tol=1e-4),
-    ]
-    training, unseen = _histories(orders, horizon.preceding()), _histories(orders, horizon)
-    scored = fit_and_score(stages, training, unseen, f"{target}/model", fallback=0.5)
+    learner = LogisticRegression(family="binomial", regParam=1e-2, tol=1e-4)
+    training = _histories(orders, horizon.preceding()).select("features", "label")
+    unseen = _histories(orders, horizon)
+    scored = fit_and_score(learner, materialize(training, "training"), unseen, f"{target}/model")
 
     scores = scored.select("customer_id", "lapsed", F.col("estimate").alias("p_lapse"))
     scores = write_table(scores, f"{target}/scores")
@@ -49,23 +47,17 @@ def _histories(orders: DataFrame, horizon: Period) -> DataFrame:
             F.max(age).alias("since_first"),
             F.count(age).alias("n_orders"),
             F.count_if(age <= 90).alias("n_last_quarter"),
-            F.count_if(age <= 180).alias("n_last_half_year"),
+            F.count_if(age <= 180).alias("n_last_half"),
             (~F.bool_or(horizon.holds("order_date"))).alias("lapsed"),
         )
         .filter(F.col("n_orders") > 0)
-        .withColumns({**_features(), "label": F.col("lapsed").cast("double")})
+        .withColumns({"features": _features(), "label": F.col("lapsed").cast("double")})
     )
 
 
-def _features() -> dict[str, Column]:
+def _features() -> Column:
     since_last, since_first, n_orders = map(F.col, ("since_last", "since_first", "n_orders"))
     # A month is added to the active span, so that a single order implies a finite pace.
-    orders_per_day = n_orders / (since_first - since_last + 30)
-    return {
-        "silence": F.log1p(since_last),
-        "tenure": F.log1p(since_first),
-        "frequency": F.log1p(n_orders),
-        "last_quarter": F.log1p("n_last_quarter"),
-        "last_half_year": F.log1p("n_last_half_year"),
-        "orders_missed": F.log1p(orders_per_day * since_last),
-    }
+    orders_missed = since_last * n_orders / (since_first - since_last + 30)
+    figures = [since_last, since_first, n_orders, "n_last_quarter", "n_last_half", orders_missed]
+    return array_to_vector(F.array(*map(F.log1p, figures)))

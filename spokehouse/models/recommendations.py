@@ -15,7 +15,7 @@ from spokehouse.operators.ranking import global_row_number, top_k_per_group
 from spokehouse.operators.skew import lookup
 from spokehouse.operators.stacking import stack, stack_labelled
 from spokehouse.retail import sales
-from spokehouse.session import side_by_side
+from spokehouse.session import shuffle_partitions, side_by_side
 from spokehouse.sources.datasets import Shop
 from spokehouse.sources.parquet import materialize, write_table
 
@@ -56,15 +56,15 @@ def product_recommendations(
     popular, learned = side_by_side(
         spark,
         lambda: materialize(_popular_unbought(history, products, customers, k), "popular"),
-        lambda: _suggested_unbought(history, products, customers, k),
+        lambda: _suggestions(history, products, customers, k),
     )
 
     blended = stack([learned, popular]).groupBy(*_PAIR).agg(F.sum("score").alias("score"))
-    recommendations = write_table(_best(blended, k), f"{target}/recommendations")
+    recommendations = write_table(_best_unbought(blended, history, k), f"{target}/recommendations")
     later = purchases.filter(F.col("times") == 0)
     hits = {
         name: offers.join(later, _PAIR, "left_semi").agg(F.count("*").alias("n_hits"))
-        for name, offers in {"model": recommendations, "baseline": _best(popular, k)}.items()
+        for name, offers in {"model": recommendations, "baseline": popular}.items()
     }
     write_table(stack_labelled(hits, "method"), f"{target}/hits")
     return recommendations
@@ -84,7 +84,7 @@ def _customer_breadth(history: DataFrame) -> DataFrame:
 def _popular_unbought(
     history: DataFrame, products: DataFrame, customers: DataFrame, k: int
 ) -> DataFrame:
-    """Each customer's most popular unbought products: at least ``k``, if that many exist.
+    """Each customer's ``k`` most popular unbought products.
 
     They lie among the first ``k + n_bought`` ranks. Those are listed in blocks, so that no single
     task lists all ranks for an account that bought much of the catalogue.
@@ -95,17 +95,15 @@ def _popular_unbought(
         customers.withColumn(
             "first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_BLOCK)))
         )
-        .repartition("customer_id", "first_rank")
+        .repartition(shuffle_partitions(history.sparkSession), "customer_id", "first_rank")
         .select("customer_id", F.explode(ranks).alias("popularity_rank"))
     )
-    return (
-        lookup(wanted, products, "popularity_rank", spread_by="customer_id")
-        .select(*_PAIR, (POPULARITY_WEIGHT * F.col("share")).alias("score"))
-        .join(history, _PAIR, "left_anti")
-    )
+    listed = lookup(wanted, products, "popularity_rank", spread_by="customer_id")
+    scored = listed.withColumn("score", POPULARITY_WEIGHT * F.col("share"))
+    return _best_unbought(scored, history, k)
 
 
-def _suggested_unbought(
+def _suggestions(
     history: DataFrame, products: DataFrame, customers: DataFrame, k: int
 ) -> DataFrame:
     """What each customer's anchors suggest: one row per anchor and product."""
@@ -144,11 +142,11 @@ def _suggested_unbought(
         ),
         "suggestions",
     )
-    suggested = lookup(anchors, suggestions, "anchor", spread_by="customer_id")
-    return suggested.select(*_PAIR, "score").join(history, _PAIR, "left_anti")
+    return lookup(anchors, suggestions, "anchor", spread_by="customer_id").select(*_PAIR, "score")
 
 
-def _best(candidates: DataFrame, k: int) -> DataFrame:
+def _best_unbought(candidates: DataFrame, history: DataFrame, k: int) -> DataFrame:
+    unbought = candidates.join(history, _PAIR, "left_anti")
     order = [F.desc("score"), "product_id"]
-    best = top_k_per_group(candidates, ["customer_id"], order, k, "rec_rank")
+    best = top_k_per_group(unbought, ["customer_id"], order, k, "rec_rank")
     return best.select("customer_id", "rec_rank", "product_id", "score")

@@ -52,7 +52,7 @@ def _with_axes(figures: DataFrame) -> DataFrame:
     moments = figures.agg(*[F.array(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
     return figures.withColumns(
         {
-            axis: (log - mean) / spread if spread else F.lit(0.0)
+            axis: (log - mean) / spread if spread and spread > 1e-12 else F.lit(0.0)
             for axis, log, (mean, spread) in zip(_AXES, logs, moments)
         }
     )

@@ -2,38 +2,40 @@
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.session import cached
+
 logger = logging.getLogger(__name__)
 
+Learner = LogisticRegression | LinearRegression
+
 # Probabilities that agree in this many decimals count as tied in the area under the ROC curve.
 ROC_DECIMALS = 4
 
 
-def fit_and_score(
-    stages: list, training: DataFrame, unseen: DataFrame, path: str, fallback: float
-) -> DataFrame:
-    """Fit ``stages`` to the ``label`` of ``training``, and add an ``estimate`` to ``unseen``.
+def fit_and_score(learner: Learner, training: DataFrame, unseen: DataFrame, path: str) -> DataFrame:
+    """Fit the ``features`` of ``training`` to its ``label``, and add an ``estimate`` to ``unseen``.
 
     The model is saved at ``path`` and the saved copy does the scoring, so what is stored is known
-    to work. A classifier's estimate is the probability of label 1. With nothing to learn from,
-    no model is saved and every estimate is ``fallback``.
+    to work. A classifier's estimate is the probability of label 1. With nothing to learn from, no
+    model is saved, and the estimate is an even chance or 0.
     """
-    training = training.persist()
-    try:
+    is_classifier = isinstance(learner, LogisticRegression)
+    with cached(training):
         if training.count() == 0:
-            logger.warning("no training rows for %s; every estimate is %s", path, fallback)
-            return unseen.withColumn("estimate", F.lit(fallback))
-        Pipeline(stages=stages).fit(training).write().overwrite().save(path)
-    finally:
-        training.unpersist()
-    scored = PipelineModel.load(path).transform(unseen)
-    is_classifier = "probability" in scored.columns
-    estimate = vector_to_array("probability")[1] if is_classifier else F.col("prediction")
-    return scored.withColumn("estimate", estimate)
+            logger.warning("no training rows for %s; the estimates say nothing", path)
+            return unseen.withColumn("estimate", F.lit(0.5 if is_classifier else 0.0))
+        learner.fit(training).write().overwrite().save(path)
+    if is_classifier:
+        scored = LogisticRegressionModel.load(path).transform(unseen)
+        return scored.withColumn("estimate", vector_to_array("probability")[1])
+    scored = LinearRegressionModel.load(path).transform(unseen)
+    return scored.withColumnRenamed("prediction", "estimate")
 
 
 def classifier_quality(scored: DataFrame, outcome: Column, probability: Column) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators.skew import fits_broadcast, frequent_keys, lookup, salted_join
+from spokehouse.session import cached
 from spokehouse.sources.parquet import materialize
 
 # A larger basket is split into parts of about this size, so that no task holds all of it.
@@ -40,30 +41,28 @@ def basket_pagerank(
         .withColumn("n_parts", F.ceil(F.col("size") / part_size))
         .withColumn("part", F.pmod(F.hash("item"), F.col("n_parts")))
     )
-    cached, with_offers = _prepare_join(parts.drop("size"), items)
+    parts, with_offers = _prepare_join(parts.drop("size"), items, keys_from=members)
     any_split = widest > part_size
     offer = (F.col("score") / F.col("n_links")).alias("offer")
     score = (1 - damping) / n_items + damping * F.sum(F.col("pool") - F.col("offer"))
-    try:
+    with cached(parts):
         for remaining in reversed(range(iterations)):
             pooled = _with_pools(with_offers(scores.select("item", offer)), any_split)
             scores = pooled.groupBy("item", "n_links").agg(score.alias("score"))
             # Split baskets use the scores twice, which would double the plan with every step.
             if any_split or remaining % ITERATIONS_PER_CHECKPOINT == 0:
                 scores = materialize(scores, "scores")
-    finally:
-        cached.unpersist()
     return scores.select("item", "score")
 
 
 def _prepare_join(
-    parts: DataFrame, items: DataFrame
+    parts: DataFrame, items: DataFrame, keys_from: DataFrame
 ) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """Cache the members, and choose once how to join them to a table the size of ``items``."""
+    """Choose once how to lay out the members and join them to a table the size of ``items``."""
     if fits_broadcast(items):
-        parts = parts.repartition(*_PART).sortWithinPartitions(*_PART).persist()
+        parts = parts.repartition(*_PART).sortWithinPartitions(*_PART)
         return parts, lambda offers: parts.join(F.broadcast(offers), "item")
-    hot = frequent_keys(parts.persist(), "item")
+    hot = frequent_keys(keys_from, "item")
     return parts, lambda offers: salted_join(parts, offers, "item", hot, spread_by="basket")
 
 

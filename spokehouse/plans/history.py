@@ -15,7 +15,7 @@ TRACKED = ["address", "postcode", "job_industry_category", "wealth_segment"]
 
 
 def update_customer_history(stored: DataFrame, feed: DataFrame, target: str) -> DataFrame:
-    """Apply the feed to the dated history of the tracked values at ``target``, and return it.
+    """Apply the feed to the dated versions in ``<target>/customer_history``, and return them.
 
     A new history starts from the ``stored`` customers, whose versions have a null ``valid_from``.
     A customer's last valid line of a day opens a version if a tracked value differs from the one
@@ -26,7 +26,8 @@ def update_customer_history(stored: DataFrame, feed: DataFrame, target: str) ->
     """
     observed = daily_versions(conform(feed, CUSTOMER).valid, "customer_id")
     from_start = _versions(stack([stored, observed]))
-    history = KeyedTable(stored.sparkSession, target, from_start.schema, "customer_id")
+    path = f"{target}/customer_history"
+    history = KeyedTable(stored.sparkSession, path, from_start.schema, "customer_id")
     if not history.exists():
         history.replace(from_start)
         return history.read()

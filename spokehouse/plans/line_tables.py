@@ -43,8 +43,8 @@ def order_line_facts(shop: Shop) -> DataFrame:
 
 
 def publish_order_line_facts(shop: Shop, target: str) -> DataFrame:
-    """Replace the fact table at ``target``, with one folder per month and exact money."""
-    return write_table(order_line_facts(shop), target, partition_by=["month_start"])
+    """Replace ``<target>/order_line_facts``, with one folder per month and exact money."""
+    return write_table(order_line_facts(shop), f"{target}/order_line_facts", ["month_start"])
 
 
 def lines_with_customer_stats(shop: Shop, stats: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def normalize_retail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    shop, target = read_shop(spark, data_dir), f"{work_folder(spark, 'facts')}/order_line_facts"
+    shop, target = read_shop(spark, data_dir), work_folder(spark, "facts")
     return money_as_double(line_tables.publish_order_line_facts(shop, target))
 
 
@@ -65,8 +65,7 @@ def lines_with_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, feed = read_shop(spark, data_dir).customers, read_feeds(spark, data_dir).customers
-    target = f"{work_folder(spark, 'history')}/customer_history"
-    return history.update_customer_history(stored, feed, target)
+    return history.update_customer_history(stored, feed, work_folder(spark, "history"))
 
 
 def orders_with_segment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +75,7 @@ def orders_with_segment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, feeds = read_shop(spark, data_dir), read_feeds(spark, data_dir)
-    target = f"{work_folder(spark, 'summary')}/monthly_revenue"
+    target = work_folder(spark, "summary")
     revenue_summary.create_summary(spark, stored, target)
     return money_as_double(revenue_summary.refresh_summary(spark, stored, feeds, target))
 
@@ -88,8 +87,7 @@ def retail_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotel_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "hotel_load")
     write_booking_files(read_booking_csv_lines(spark, data_dir), f"{folder}/delivered")
-    bookings = reports.load_bookings(spark, f"{folder}/delivered", f"{folder}/bookings")
-    return money_as_double(bookings)
+    return money_as_double(reports.load_bookings(spark, f"{folder}/delivered", folder))
 
 
 def hotel_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:

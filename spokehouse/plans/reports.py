@@ -17,9 +17,9 @@ from spokehouse.hotel import revenue as hotel_revenue
 from spokehouse.operators.intervals import calendar
 from spokehouse.operators.stacking import stack_labelled
 from spokehouse.periods import AS_OF, REPORTING_YEARS, Period
-from spokehouse.retail import audiences, brands, loyalty, revenue, spending
+from spokehouse.retail import audiences, brands, loyalty, revenue, sales, spending
 from spokehouse.schemas import RETAIL_TABLES, RetailTable
-from spokehouse.session import for_each
+from spokehouse.session import cached, for_each
 from spokehouse.sources.booking_files import read_booking_files
 from spokehouse.sources.datasets import Shop, read_shop, table_path
 from spokehouse.sources.parquet import write_table
@@ -81,7 +81,9 @@ def run_retail_reports(
 
     shop = read_shop(spark, source)
     chosen = {name: partial(reports[name], shop) for name in names or reports}
-    written = _publish(spark, chosen, target)
+    # Six reports start from the amount of each order; Spark serves them all from this cache.
+    with cached(sales.order_amounts(shop.lines)):
+        written = _publish(spark, chosen, target)
     counts = {name: rows.agg(F.count("*").alias("n_rows")) for name, rows in written.items()}
     return stack_labelled(counts, "report_name")
 
@@ -97,9 +99,9 @@ def check_schema(spark: SparkSession, folder: str, table: RetailTable) -> None:
 
 
 def load_bookings(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Replace the typed bookings table at ``target`` by the CSV files in ``source``."""
+    """Replace the typed table ``<target>/bookings`` by the CSV files in ``source``."""
     bookings = read_booking_files(spark, source).withColumn("booked_total_nights", stays.nights())
-    return write_table(bookings, target)
+    return write_table(bookings, f"{target}/bookings")
 
 
 def run_hotel_analysis(
@@ -110,7 +112,7 @@ def run_hotel_analysis(
     The cancellation ranking covers the period's last year. Returns each report's row count and a
     control total of its main measure, by which two runs can be compared.
     """
-    bookings = load_bookings(spark, source, f"{target}/bookings")
+    bookings = load_bookings(spark, source, target)
     reports = {
         "average_stay": lambda: demand.average_stay(bookings),
         "top_cancellation_months": lambda: demand.top_cancellation_months(

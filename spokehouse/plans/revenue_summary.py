@@ -33,7 +33,7 @@ _SUMMARY = (
 
 
 def create_summary(spark: SparkSession, stored: Shop, target: str) -> None:
-    """Summarize the stored orders at ``target``, one folder per month, unless that is done."""
+    """Write ``<target>/monthly_revenue``, with one folder per month, unless it exists."""
     months = _monthly_figures(stored.orders, stored.lines).toDF("month_start", *_BEFORE)
     _summary(spark, target).create(months.withColumns(dict(zip(_AFTER, map(F.col, _BEFORE)))))
 
@@ -63,7 +63,11 @@ def refresh_summary(spark: SparkSession, stored: Shop, feeds: Shop, target: str)
 
 def _summary(spark: SparkSession, target: str) -> KeyedTable:
     return KeyedTable(
-        spark, target, _SUMMARY, "month_start", lambda month: F.year(month) * 100 + F.month(month)
+        spark,
+        f"{target}/monthly_revenue",
+        _SUMMARY,
+        key="month_start",
+        range_of=lambda month: F.year(month) * 100 + F.month(month),
     )
 
 

@@ -50,7 +50,7 @@ def postcode_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = f"{work_folder(spark, 'clean_bookings')}/bookings"
+    target = work_folder(spark, "clean_bookings")
     return bookings.clean_bookings(read_bookings(spark, data_dir), target).select(
         "booking_id", "status", "n_copies", "arrival_date", "departure_date", "booked_on", "problem"
     )

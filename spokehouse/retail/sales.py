@@ -48,13 +48,16 @@ def attributed_orders(orders: DataFrame) -> DataFrame:
     return orders.filter(is_approved()).dropna(subset=["customer_id", "order_date"])
 
 
+def order_amounts(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("order_id").agg(F.sum(line_revenue()).alias("order_amount"))
+
+
 def with_amounts(orders: DataFrame, lines: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``order_amount``, null if no line has one. An inner join drops orders without lines.
 
     Lines are summed before the join, so an order of any size reaches it as one row.
     """
-    amounts = lines.groupBy("order_id").agg(F.sum(line_revenue()).alias("order_amount"))
-    return orders.join(amounts, "order_id", how)
+    return orders.join(order_amounts(lines), "order_id", how)
 
 
 def with_customers(orders: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:

@@ -8,10 +8,12 @@ from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from spokehouse import schemas
-from spokehouse.schemas import RetailTable
+from spokehouse.schemas import BOOKING_CSV_LINES, BOOKINGS, RetailTable
 from spokehouse.sources import folders
+from spokehouse.sources.parquet import read_table
 
 
 class Shop:
@@ -56,29 +58,21 @@ def table_path(spark: SparkSession, folder: str, table: RetailTable) -> str:
 
 def read_shop(spark: SparkSession, folder: str) -> Shop:
     """The typed retail tables of an export, or those that a load or a merge has written."""
-    return Shop(
-        lambda table: spark.read.schema(table.schema)
-        .option("recursiveFileLookup", True)
-        .parquet(table_path(spark, folder, table))
-    )
+    return Shop(lambda table: read_table(spark, table_path(spark, folder, table), table.schema))
 
 
 def read_feeds(spark: SparkSession, folder: str) -> Shop:
     """The raw feed lines that an export folder keeps for each retail table."""
-    return Shop(
-        lambda table: spark.read.schema(table.feed_schema).parquet(
-            f"{folder}/{table.feed_name}.parquet"
-        )
-    )
+    return Shop(lambda table: _read_exported(spark, folder, table.feed_name, table.feed_schema))
 
 
 def read_bookings(spark: SparkSession, folder: str) -> DataFrame:
-    return _read_exported(spark, folder, schemas.BOOKINGS)
+    return _read_exported(spark, folder, BOOKINGS.name, BOOKINGS.schema)
 
 
 def read_booking_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _read_exported(spark, folder, schemas.BOOKING_CSV_LINES)
+    return _read_exported(spark, folder, BOOKING_CSV_LINES.name, BOOKING_CSV_LINES.schema)
 
 
-def _read_exported(spark: SparkSession, folder: str, table: schemas.Table) -> DataFrame:
-    return spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
+def _read_exported(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    return read_table(spark, f"{folder}/{name}.parquet", schema)

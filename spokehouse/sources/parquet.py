@@ -9,8 +9,9 @@ from spokehouse.sources import folders
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read under a declared schema, with the columns in its order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    """Read the declared columns in their order, however the table is partitioned."""
+    rows = spark.read.schema(schema).parquet(path)
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite: str) -> DataFrameWriter:

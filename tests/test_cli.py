@@ -16,11 +16,11 @@ COMMANDS = {
     "daily-report --source {feeds} --run-date 2019-01-13 --through 2019-01-14": "",
     "retail-reports --tables {export} --as-of 2018-06-30 --only max_order_gap": "max_order_gap",
     "normalize --tables {export}": "place",
-    "line-facts --tables {export}": "month_start=2018-01-01",
+    "line-facts --tables {export}": "order_line_facts",
     "line-stats --tables {export}": "lines",
-    "customer-history --tables {export} --source {feeds}": "",
-    "monthly-summary --tables {export} --source {feeds}": "",
-    "hotel-load --source {hotel}": "",
+    "customer-history --tables {export} --source {feeds}": "customer_history",
+    "monthly-summary --tables {export} --source {feeds}": "monthly_revenue",
+    "hotel-load --source {hotel}": "bookings",
     "hotel-clean --source {bookings}": "clean",
     "hotel-analysis --source {hotel}": "calendar",
     "stream-files --source {feeds} --progress {progress} --table product": "lines",
@@ -30,7 +30,7 @@ COMMANDS = {
     "stream-revenue --tables {export} --source {lines} --progress {progress}": "monthly_revenue",
     "stream-occupancy --source {bookings} --progress {progress}": "occupancy",
     "learn --model occupancy --tables {export}": "forecast",
-    "query --name customer_ages --tables {export}": "",
+    "query --name customer_ages --tables {export}": "customer_ages",
 }
 
 
@@ -45,10 +45,14 @@ def inputs(spark, samples, tmp_path_factory):
 
 
 @pytest.mark.parametrize("command", COMMANDS, ids=lambda command: command.split()[0])
-def test_command_writes_its_table(spark, inputs, tmp_path, command):
+def test_command_writes_its_table_and_leaves_other_files(spark, inputs, tmp_path, command):
+    bystander = tmp_path / "target" / ".notes"
+    bystander.parent.mkdir()
+    bystander.touch()
     words = [word.format(progress=tmp_path / "progress", **inputs) for word in command.split()]
     cli.main([*words, "--target", f"{tmp_path}/target"])
     assert not spark.read.parquet(f"{tmp_path}/target/{COMMANDS[command]}").isEmpty()
+    assert bystander.exists()
 
 
 @pytest.mark.parametrize("words", [[], ["load", "--source", "x"], ["query", "--name", "profit"]])

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from spokehouse.models import queries
@@ -51,7 +51,7 @@ def test_cancellations(spark, sample, tmp_path):
 
     written = spark.read.parquet(f"{tmp_path}/quality").first()
     assert written.auc == pytest.approx(auc(cancelled, labelled.p_cancel), abs=1e-4)
-    assert PipelineModel.load(f"{tmp_path}/model").stages
+    assert LogisticRegressionModel.load(f"{tmp_path}/model").coefficients.numNonzeros()
     blind = cancellation_model(without_later(bookings, "status"), str(tmp_path))
     assert values(blind, "p_cancel") == pytest.approx(sorted(scores.p_cancel))
 

@@ -156,9 +156,9 @@ def test_snowflake_reports_what_its_keys_would_refuse(spark, build, tmp_path):
 
 
 def test_one_month_of_facts_can_be_read_alone(spark, stored, tmp_path):
-    line_tables.publish_order_line_facts(stored, f"{tmp_path}/facts")
-    assert line_tables.publish_order_line_facts(stored, f"{tmp_path}/facts").count() == 2
-    october = spark.read.parquet(f"{tmp_path}/facts/month_start=2018-10-01")
+    line_tables.publish_order_line_facts(stored, str(tmp_path))
+    assert line_tables.publish_order_line_facts(stored, str(tmp_path)).count() == 2
+    october = spark.read.parquet(f"{tmp_path}/order_line_facts/month_start=2018-10-01")
     assert [str(amount) for amount in values(october, "revenue")] == ["70.0000"]
 
 
@@ -185,7 +185,7 @@ def test_history_is_the_same_in_one_go_in_steps_and_repeated(spark, awkward_expo
 def test_refresh_rewrites_only_months_that_move(spark, stored, feeds, tmp_path):
     target = f"{tmp_path}/summary"
     revenue_summary.create_summary(spark, stored, target)
-    october = data_files(f"{target}/key_range=201810")
+    october = data_files(f"{target}/monthly_revenue/key_range=201810")
     summary = bag(revenue_summary.refresh_summary(spark, stored, feeds, target))
     assert summary == [
         (day("2018-10-01"), 1, 1, 70, 70, False),
