@@ -1,4 +1,8 @@
-"""The rules by which a raw text field of a feed becomes a typed value."""
+"""The rules by which a raw text field of a feed becomes a typed value.
+
+The expressions are kept lean on purpose. Spark compiles those of all fields into one method, and
+the JVM stops optimizing a method of more than 8,000 bytes, which makes a load several times slower.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +18,7 @@ _SHAPES = {
     MONEY: r"[+-]?[0-9]+(\.[0-9]+)?",
 }
 
-_FAULTS = {
+FAULT_NAMES = {
     TEXT: "too_long",
     DATE: "bad_date",
     FLAG: "bad_boolean",
@@ -35,14 +39,16 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def parsed(raw: Column, field: Field) -> Column:
-    """The typed value; null if the field is blank or does not fit its declaration."""
-    text = F.trim(raw)
+    """The typed value of a field that is not faulty; null if it is blank."""
     if field.type == TEXT:
-        return F.when(F.length(text).between(1, field.max_length), text)
+        return trimmed(raw)
+    text = F.trim(raw)
     value = F.substring_index(text, ".", 1) if field.type == INT else text
     return F.when(matches(text, _SHAPES[field.type]), value.try_cast(field.type))
 
 
-def fault(raw: Column, value: Column, field: Field) -> Column:
-    """Why ``raw`` gave no parsed ``value``; null if it gave one or was blank."""
-    return F.when(value.isNull() & (F.trim(raw) != ""), _FAULTS[field.type])
+def is_faulty(raw: Column, value: Column, field: Field) -> Column:
+    """True if ``raw``, which parsed as ``value``, does not fit its column; else false or null."""
+    if field.type == TEXT:
+        return F.length(F.trim(raw)) > field.max_length
+    return value.isNull() & (F.trim(raw) != "")

@@ -9,6 +9,7 @@ from spokehouse.plans.warehouse import Warehouse
 from spokehouse.schemas import RETAIL_TABLES, RetailTable
 from spokehouse.session import for_each
 from spokehouse.sources.datasets import Shop
+from spokehouse.sources.folders import qualified
 
 
 class PrimaryKeyError(ValueError):
@@ -22,14 +23,13 @@ def create_tables(spark: SparkSession, export: Shop, location: str, database: st
     merge can take ``location`` as their target. A table that exists is left as it is; one whose
     filling was cut short is filled again. If any key is broken, nothing is written.
     """
-    if not database.isidentifier():
-        raise ValueError(f"{database!r} is not a plain database name")
+    location = qualified(spark, location)
+    create_database(spark, database, location)
     warehouse = Warehouse(spark, location)
     absent = [table for table in RETAIL_TABLES if not warehouse.table(table).exists()]
     for_each(spark, lambda table: _require_primary_key(export[table], table), absent)
     for_each(spark, lambda table: warehouse.table(table).replace(export[table]), absent)
 
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{path}}", path=location)
     for table in RETAIL_TABLES:
         name = f"{database}.{table.name}"
         if not spark.catalog.tableExists(name):
@@ -37,6 +37,12 @@ def create_tables(spark: SparkSession, export: Shop, location: str, database: st
             spark.catalog.createTable(name, path, "parquet", table.schema, **options)
 
 
+def create_database(spark: SparkSession, database: str, location: str) -> None:
+    if not database.isidentifier():
+        raise ValueError(f"{database!r} is not a plain database name")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{path}}", path=location)
+
+
 def describe_tables(spark: SparkSession, database: str) -> DataFrame:
     """One row per column of the four tables, with its position and its counts of rows and nulls."""
     tables = {t.name: _describe(spark.table(f"{database}.{t.name}")) for t in RETAIL_TABLES}

@@ -55,47 +55,46 @@ def revenue_as_known(feeds: Shop, run_dates: Sequence[date]) -> DataFrame:
     """Approved orders and their revenue per industry, from the lines delivered up to each date.
 
     A run knows each key's latest valid line. An order line counts once its order and that order's
-    customer are known. Any number of dates takes one pass over the feeds: versions are joined with
-    the span in which they hold, and are expanded into dates only afterwards.
+    customer are known. Any number of dates takes one pass over the feeds: order lines are summed
+    and shuffled with the span in which they hold, and are expanded into dates only afterwards.
     """
     span = Period(min(run_dates), max(run_dates))
+    revenue = F.sum("total_revenue").alias("total_revenue")
     amounts = (
         _versions(feeds, ORDER_ITEMS, span)
-        .groupBy("order_id", "order_items_from", "order_items_to")
+        .groupBy("order_id", "valid_from", "valid_to")
         .agg(F.sum(sales.line_revenue()).alias("total_revenue"))
-    )
-    revenue = F.sum("total_revenue").alias("total_revenue")
-    per_customer = (
-        amounts.join(_versions(feeds, ORDERS, span).filter(sales.is_approved()), "order_id")
+        .repartition("order_id")
         .withColumn("run_date", F.explode(F.lit(list(run_dates))))
-        .filter(_holds(ORDER_ITEMS) & _holds(ORDERS))
-        .groupBy("order_id", "customer_id", "run_date")
+        .filter(_holds_on_run_date())
+        .groupBy("order_id", "run_date")
         .agg(revenue)
+    )
+    per_customer = (
+        amounts.join(_versions(feeds, ORDERS, span), "order_id")
+        .filter(_holds_on_run_date() & sales.is_approved())
         .groupBy("customer_id", "run_date")
         .agg(F.count("*").alias("n_orders"), revenue)
     )
     return (
         per_customer.join(_versions(feeds, CUSTOMER, span), "customer_id")
-        .filter(_holds(CUSTOMER))
+        .filter(_holds_on_run_date())
         .groupBy("run_date", INDUSTRY)
         .agg(F.sum("n_orders").alias("n_orders"), revenue)
     )
 
 
 def _versions(feeds: Shop, table: RetailTable, span: Period) -> DataFrame:
-    """A feed's versions within ``span``, from ``<table>_from`` until before ``<table>_to``.
+    """The versions of each key that hold at some time within ``span``.
 
     All that came before the span collapses into one version, so a key has at most one per day of
     the span, and just one in a daily run.
     """
     known = conform(feeds[table].filter(F.col("file_date") <= span.last), table).valid
     dated = known.withColumn("valid_from", F.greatest("file_date", F.lit(span.first)))
-    versions = with_valid_to(latest_lines(dated, table.key, "valid_from"), table.key)
-    return versions.drop("line_id", "file_date").withColumnsRenamed(
-        {"valid_from": f"{table.name}_from", "valid_to": f"{table.name}_to"}
-    )
+    return with_valid_to(latest_lines(dated, table.key, "valid_from"), table.key)
 
 
-def _holds(table: RetailTable) -> Column:
-    day, end = F.col("run_date"), F.col(f"{table.name}_to")
-    return (F.col(f"{table.name}_from") <= day) & (end.isNull() | (day < end))
+def _holds_on_run_date() -> Column:
+    day, end = F.col("run_date"), F.col("valid_to")
+    return (F.col("valid_from") <= day) & (end.isNull() | (day < end))

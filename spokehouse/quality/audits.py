@@ -7,26 +7,16 @@ from spokehouse.functions.fields import trimmed
 from spokehouse.functions.numbers import or_zero
 from spokehouse.operators.keys import broken_keys, orphans
 from spokehouse.operators.stacking import stack, stack_labelled
-from spokehouse.quality.conform import faults, with_typed_fields
+from spokehouse.quality.conform import faults, is_invalid, with_typed_fields
 from spokehouse.schemas import BOOKINGS, RETAIL_TABLES, RetailTable
 from spokehouse.sources.datasets import Shop
 
 
 def field_faults(lines: DataFrame, table: RetailTable) -> DataFrame:
     """One row per faulty field of a feed, with the reason and the text as delivered."""
-    found = [
-        F.when(
-            reason.isNotNull(),
-            F.struct(
-                F.lit(name).alias("column_name"),
-                reason.alias("reason"),
-                (F.lit(None) if name == table.key else F.col(f"raw.{name}")).alias("raw_value"),
-            ),
-        )
-        for name, reason in faults(table).items()
-    ]
-    fields = with_typed_fields(lines, table).select("line_id", F.inline(F.array(*found)))
-    return fields.dropna(subset="reason")
+    invalid = with_typed_fields(lines, table).filter(is_invalid(table))
+    entries = F.array(*[F.when(fault.applies, fault.as_struct()) for fault in faults(table)])
+    return invalid.select("line_id", F.inline(F.array_compact(entries)))
 
 
 def feed_rejects(feeds: Shop) -> DataFrame:

@@ -1,37 +1,72 @@
 """Turning raw feed lines into typed rows, and setting aside those that do not fit."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache, reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.fields import fault, parsed
+from spokehouse.functions.fields import FAULT_NAMES, is_faulty, parsed
 from spokehouse.operators.skew import lookup
 from spokehouse.operators.versions import latest_lines
-from spokehouse.schemas import LINE_COLUMNS, RetailTable
+from spokehouse.schemas import LINE_COLUMNS, Field, RetailTable
 from spokehouse.session import for_each, side_by_side
 from spokehouse.sources.datasets import Shop
 from spokehouse.sources.feed_files import UNPARSED
 from spokehouse.sources.parquet import materialize, write_table
 
 
+class Fault(NamedTuple):
+    """One way in which a line can be wrong, and the delivered text that shows it."""
+
+    column: str
+    reason: str
+    applies: Column
+    raw_value: Column | None = None
+
+    def as_struct(self, *more: Column) -> Column:
+        """``column_name``, ``reason`` and ``raw_value``. The reason is null unless it applies."""
+        return F.struct(
+            F.lit(self.column).alias("column_name"),
+            F.when(self.applies, self.reason).alias("reason"),
+            F.lit(self.raw_value).cast("string").alias("raw_value"),
+            *more,
+        )
+
+
 def with_typed_fields(lines: DataFrame, table: RetailTable) -> DataFrame:
-    """Replace each raw field by its parsed value, and keep the text in the struct ``raw``."""
+    """Replace each raw field by its parsed value; :func:`delivered` still gives its text."""
     if UNPARSED not in lines.columns:
         lines = lines.withColumn(UNPARSED, F.lit(None).cast("string"))
-    raw = F.struct(*[field.name for field in table.raw_fields], UNPARSED)
-    typed = {field.name: parsed(F.col(field.name), field) for field in table.raw_fields}
-    return lines.withColumns({"raw": raw, **typed}).drop(UNPARSED)
+    return lines.withColumns(_typed_fields(table))
+
+
+def delivered(name: str) -> Column:
+    return F.col(f"raw_{name}")
+
 
+@cache
+def faults(table: RetailTable) -> tuple[Fault, ...]:
+    """All that can make a line invalid, as tests on the rows of :func:`with_typed_fields`."""
 
-def faults(table: RetailTable) -> dict[str, Column]:
-    """For the rows of :func:`with_typed_fields`, each column's fault, or null if it has none."""
-    return {
-        UNPARSED: F.when(F.col(f"raw.{UNPARSED}").isNotNull(), "malformed"),
-        table.key: F.when(F.col(table.key).isNull(), "null_key"),
-        **{f.name: fault(F.col(f"raw.{f.name}"), F.col(f.name), f) for f in table.raw_fields},
-    }
+    def misfit(field: Field) -> Fault:
+        raw = delivered(field.name)
+        applies = is_faulty(raw, F.col(field.name), field)
+        return Fault(field.name, FAULT_NAMES[field.type], applies, raw)
+
+    return (
+        Fault(UNPARSED, "malformed", F.isnotnull(UNPARSED), F.col(UNPARSED)),
+        Fault(table.key, "null_key", F.isnull(table.key)),
+        *map(misfit, table.raw_fields),
+    )
+
+
+def is_invalid(table: RetailTable) -> Column:
+    """Whether any of the table's :func:`faults` applies; never null."""
+    return reduce(or_, [fault.applies for fault in faults(table)]).eqNullSafe(True)
 
 
 @dataclass(frozen=True)
@@ -67,17 +102,10 @@ def conform(lines: DataFrame, table: RetailTable) -> CheckedLines:
 
     A line is valid if its own key is not null and each field is blank or fits its column.
     """
-    return CheckedLines(
-        table,
-        with_typed_fields(lines, table)
-        .withColumn("reason", _reason(faults(table)))
-        .select(
-            *LINE_COLUMNS,
-            *table.columns,
-            "reason",
-            F.when(F.isnotnull("reason"), F.col("raw")).alias("raw"),
-        ),
-    )
+    checked = with_typed_fields(lines, table).withColumn("reason", _reason(faults(table)))
+    texts = F.struct(*[delivered(f.name).alias(f.name) for f in table.raw_fields], UNPARSED)
+    raw = F.when(F.isnotnull("reason"), texts).alias("raw")
+    return CheckedLines(table, checked.select(*LINE_COLUMNS, *table.columns, "reason", raw))
 
 
 def write_conformed(lines: DataFrame, table: RetailTable, target: str) -> DataFrame:
@@ -105,16 +133,22 @@ def latest_with_orphan_reason(checked: CheckedLines, parents: dict[str, DataFram
     ``parents`` holds the known keys by table name, each once. A null foreign key is legal.
     """
     table, valid = checked.table, checked.valid
-    lines, missing = latest_lines(valid, table.key), {}
+    lines, missing = latest_lines(valid, table.key), []
     for key in table.foreign_keys:
         found = f"found_{key.name}"
         known = parents[key.parent].select(key.name, F.lit(True).alias(found))
         lines = lookup(lines, known, key.name, "left", spread_by=table.key, keys_from=valid)
-        missing[key.name] = F.when(F.isnotnull(key.name) & F.isnull(found), "missing_parent")
+        missing.append(Fault(key.name, "missing_parent", F.isnotnull(key.name) & F.isnull(found)))
     return lines.select(*LINE_COLUMNS, *table.columns, _reason(missing).alias("reason"))
 
 
-def _reason(faults_by_column: dict[str, Column]) -> Column:
-    """Text such as 'gender: too_long; dob: bad_date', or null if there is no fault."""
-    parts = [F.concat(F.lit(f"{name}: "), cause) for name, cause in faults_by_column.items()]
+@cache
+def _typed_fields(table: RetailTable) -> dict[str, Column]:
+    raw = {f"raw_{field.name}": F.col(field.name) for field in table.raw_fields}
+    return raw | {field.name: parsed(F.col(field.name), field) for field in table.raw_fields}
+
+
+def _reason(possible: Iterable[Fault]) -> Column:
+    """Text such as 'gender: too_long; dob: bad_date', or null if no fault applies."""
+    parts = [F.when(fault.applies, f"{fault.column}: {fault.reason}") for fault in possible]
     return F.nullif(F.concat_ws("; ", *parts), F.lit(""))

@@ -7,10 +7,10 @@ impossible date, half a unit, an over-long text or an amount like '1,249' stays
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.fields import matches, parsed
+from spokehouse.functions.fields import is_faulty, matches, parsed
 from spokehouse.operators.stacking import stack_labelled
-from spokehouse.quality.conform import conform, faults, with_typed_fields
-from spokehouse.schemas import DATE, INT, MONEY, RETAIL_TABLES, Field, RetailTable
+from spokehouse.quality.conform import Fault, delivered, faults, is_invalid, with_typed_fields
+from spokehouse.schemas import DATE, INT, LINE_COLUMNS, MONEY, RETAIL_TABLES, Field, RetailTable
 from spokehouse.session import for_each
 from spokehouse.sources.feed_files import UNPARSED, read_feed_files, write_feed_files
 from spokehouse.sources.parquet import materialize, write_table
@@ -37,10 +37,12 @@ def repair_files(
     placeholder, or ``left``. A line that cannot be split into its fields is ``withheld``: it is
     found in the log alone.
     """
+    if source.rstrip("/") == target.rstrip("/"):
+        raise ValueError("the mended files must not replace the delivered ones")
     feeds = read_feed_files(spark, source)
 
     def repair(table: RetailTable) -> tuple[str, DataFrame]:
-        lines, log = repair_lines(materialize(feeds[table], "raw"), table, day_first=day_first)
+        lines, log = repair_lines(feeds[table], table, day_first=day_first)
         write_feed_files(lines, target, table, mode="overwrite")
         return table.feed_name, log
 
@@ -52,47 +54,46 @@ def repair_lines(
     lines: DataFrame, table: RetailTable, *, day_first: bool = True
 ) -> tuple[DataFrame, DataFrame]:
     """The raw lines of one feed after mending, and the log of their faulty fields."""
-    ids = ["line_id", "file_date", *table.id_columns]
-    reasons = faults(table)
-    sound = with_typed_fields(lines, table).filter(F.coalesce(*reasons.values()).isNull())
-
-    candidates = {f"new_{f.name}": _candidate(f, day_first) for f in table.raw_fields}
-    faulty = with_typed_fields(conform(lines, table).rejected, table).withColumns(candidates)
-    faulty = materialize(faulty, "faulty")
-
-    texts = {UNPARSED: F.col(f"raw.{UNPARSED}"), table.key: F.lit(None)}
-    outcomes = {UNPARSED: F.lit("withheld"), table.key: F.lit("left")}
-    repaired = {}
-    for field in table.raw_fields:
-        raw, candidate = F.col(f"raw.{field.name}"), F.col(f"new_{field.name}")
+    ids, fields = [*LINE_COLUMNS, *table.id_columns], {f.name: f for f in table.raw_fields}
+    checked = with_typed_fields(lines, table)
+    sound = checked.filter(~is_invalid(table)).select(*ids, *map(delivered, fields))
+
+    entries = [_log_entry(fault, fields.get(fault.column)) for fault in faults(table)]
+    # Gathering the few invalid lines first keeps the bulky repair rules out of the full scan.
+    faulty = materialize(
+        checked.filter(is_invalid(table))
+        .hint("rebalance")
+        .withColumns({f"new_{name}": _candidate(fields[name], day_first) for name in fields})
+        .select(*ids, F.struct(*entries).alias("entry")),
+        "faulty",
+    )
+    readable = faulty.filter(F.isnull(f"entry.{UNPARSED}.reason"))
+    mended = readable.select(*ids, *[f"entry.{name}.repaired_value" for name in fields])
+    log = faulty.select("line_id", F.inline(F.array("entry.*"))).dropna(subset="reason")
+    return sound.union(mended).toDF(*ids, *fields), log
+
+
+def _log_entry(fault: Fault, field: Field | None) -> Column:
+    """What becomes of one column of an invalid line. Only text fields can be mended."""
+    if field is None:
+        outcome, repaired = F.lit("withheld" if fault.column == UNPARSED else "left"), F.lit(None)
+    else:
+        raw, candidate = fault.raw_value, F.col(f"new_{field.name}")
+        value = parsed(candidate, field)
+        fits = value.isNotNull() & ~is_faulty(candidate, value, field)
         outcome = (
-            F.when(reasons[field.name].isNull(), "left")
-            .when(parsed(candidate, field).isNotNull(), "mended")
-            .when(F.lower(F.trim(raw)).isin(*PLACEHOLDERS), "cleared")
+            F.when(fault.applies & fits, "mended")
+            .when(fault.applies & F.lower(F.trim(raw)).isin(*PLACEHOLDERS), "cleared")
             .otherwise("left")
         )
-        texts[field.name], outcomes[field.name] = raw, outcome
-        repaired[field.name] = F.when(outcome == "mended", candidate).when(outcome == "left", raw)
-
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            reason.alias("reason"),
-            texts[name].alias("raw_value"),
-            repaired.get(name, F.lit(None)).alias("repaired_value"),
-            outcomes[name].alias("outcome"),
-        )
-        for name, reason in reasons.items()
-    ]
-    log = faulty.select("line_id", F.inline(F.array(*entries))).dropna(subset="reason")
-    mended = faulty.filter(texts[UNPARSED].isNull()).withColumns(repaired)
-    columns = table.feed_schema.names
-    return sound.select(*ids, "raw.*").select(*columns).union(mended.select(*columns)), log
+        repaired = F.when(outcome == "mended", candidate).when(outcome == "left", raw)
+    result = repaired.cast("string").alias("repaired_value"), outcome.alias("outcome")
+    return fault.as_struct(*result).alias(fault.column)
 
 
 def _candidate(field: Field, day_first: bool) -> Column:
     """What the field's text would be in the feed's own notation, or null if there is no telling."""
-    text = F.lower(F.trim(f"raw.{field.name}"))
+    text = F.lower(F.trim(delivered(field.name)))
     readings = [_translated(text, CODES.get(field.name, {}))]
     if field.type == DATE:
         readings.append(_iso_date(text, day_first))
@@ -133,6 +134,6 @@ def _plain_amount(text: Column) -> Column:
 
 def _unswapped(name: str) -> Column:
     """The field's value if gender and birthday were entered in each other's place."""
-    gender, dob = F.trim("raw.gender"), F.trim("raw.dob")
+    gender, dob = F.trim(delivered("gender")), F.trim(delivered("dob"))
     swapped = dob.isin("F", "M", "U") & parsed(gender, Field("dob", DATE)).isNotNull()
     return F.when(swapped, dob if name == "gender" else gender)

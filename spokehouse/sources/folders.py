@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full form of a path. The catalog would resolve a relative one against another folder."""
+    file_system, location = _open(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def entries(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of what lies directly inside ``path``; none if it does not exist."""
     file_system, location = _open(spark, path)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import age_years, date_from_parts, days_later
-from spokehouse.functions.fields import fault, parsed
+from spokehouse.functions.fields import FAULT_NAMES, is_faulty, parsed
 from spokehouse.functions.numbers import rounded_ratio
 from spokehouse.periods import Period
 from spokehouse.schemas import DATE, FLAG, INT, MONEY, TEXT, Field
@@ -91,11 +91,11 @@ def test_field_rules(build, field, accepted, refused, reason):
     blank = [None, "", "   "]
     texts = build.frame("raw string", [(text,) for text in [*accepted, *refused, *blank]])
     value = parsed(F.col("raw"), field)
-    assert rows(texts.select(value, fault(F.col("raw"), value, field))) == (
-        [(typed, None) for typed in accepted.values()]
-        + [(None, reason)] * len(refused)
-        + [(None, None)] * len(blank)
-    )
+    faulty = is_faulty(F.col("raw"), value, field).eqNullSafe(True)
+    assert rows(texts.filter(faulty)) == [(text,) for text in refused]
+    kept = rows(texts.filter(~faulty).select(value))
+    assert kept == [(typed,) for typed in accepted.values()] + [(None,)] * len(blank)
+    assert FAULT_NAMES[field.type] == reason
 
 
 def test_periods():

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from spokehouse.catalog import all_queries
 from spokehouse.operators.skew import lookup
+from spokehouse.plans.colocation import colocate_orders
 from spokehouse.plans.line_tables import order_line_facts
 from spokehouse.plans.reports import retail_reports
+from spokehouse.quality.conform import conform
 from spokehouse.retail import loyalty, revenue, spending
-from spokehouse.sources.datasets import Shop, read_shop
+from spokehouse.schemas import CUSTOMER
+from spokehouse.sources.datasets import Shop, read_feeds, read_shop
 from spokehouse.sources.parquet import write_table
 from tests.builders import bag, values
 from tests.conftest import settings
@@ -65,6 +68,13 @@ def test_filters_and_projections_reach_the_scans(spark, sample):
     assert "struct<customer_id:bigint,job_industry_category:string>" in text
 
 
+def test_field_checks_compile_to_code_that_the_jvm_optimizes(spark, sample):
+    checked = conform(read_feeds(spark, sample).customers, CUSTOMER)
+    for rows in (checked.rows, checked.valid):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen"))
+        assert 0 < max(map(int, sizes)) < 8_000
+
+
 def test_an_export_partitioned_by_status_is_pruned(spark, sample, tmp_path):
     shop = read_shop(spark, sample)
     write_table(shop.orders, f"{tmp_path}/shop_orders.parquet", ["order_status"])
@@ -81,6 +91,17 @@ def test_ranked_groups_are_cut_down_before_their_shuffle(spark, sample, without_
     assert len(re.findall(r"WindowGroupLimit .*Partial", text)) == text.count("Window [") > 0
 
 
+def test_colocated_orders_and_lines_meet_without_a_shuffle(
+    spark, sample, without_broadcasts, tmp_path
+):
+    shop = read_shop(spark, sample)
+    plain = spending.customer_stats(shop)
+    colocated = spending.customer_stats(colocate_orders(spark, shop, str(tmp_path), "near", 8))
+    assert plan(plain).count("hashpartitioning(order_id") == 2
+    assert plan(colocated).count("hashpartitioning(order_id") == 0
+    assert bag(colocated) == bag(plain)
+
+
 @pytest.mark.parametrize("key", [1, None])
 def test_lookup_spreads_a_hot_key(spark, sample, many_tasks, key):
     shop = read_shop(spark, sample)
