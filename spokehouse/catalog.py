@@ -23,3 +23,8 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def purposes() -> dict[str, str]:
+    """What each query answers, in one line."""
+    return {name: inspect.getdoc(query).splitlines()[0] for name, query in all_queries().items()}

@@ -6,12 +6,13 @@ A command is a function of the session. The names of its other parameters pick i
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.catalog import all_queries
+from spokehouse.catalog import all_queries, purposes
 from spokehouse.models import bookings, forecast, lapse, recommendations, segments
 from spokehouse.periods import AS_OF, Period
 from spokehouse.plans import history, line_tables, reports, revenue_summary, snowflake
@@ -19,18 +20,18 @@ from spokehouse.plans.create_tables import create_tables, describe_tables
 from spokehouse.plans.daily_report import publish_daily_reports
 from spokehouse.plans.full_load import load_tables
 from spokehouse.plans.merge import merge_feeds
+from spokehouse.plans.scheduled_merge import PATIENCE_DAYS, merge_through
 from spokehouse.quality.bookings import clean_bookings
 from spokehouse.quality.repair import repair_files
-from spokehouse.schemas import BOOKINGS, ORDER_ITEMS, RETAIL_TABLES
+from spokehouse.schemas import BOOKINGS, ORDER_ITEMS, RETAIL_BY_NAME
 from spokehouse.session import session_builder
 from spokehouse.sources.datasets import read_bookings, read_shop
 from spokehouse.sources.feed_files import read_feed_files
 from spokehouse.sources.parquet import read_table, write_table
+from spokehouse.sources.views import register_views
 from spokehouse.streaming import file_load, line_match, orders, totals
 from spokehouse.streaming.batches import StreamRun
 
-_TABLES = {table.name: table for table in RETAIL_TABLES}
-
 # Each model with the function that reads its input from an export folder.
 _MODELS = {
     "cancellation": (bookings.cancellation_model, read_bookings),
@@ -48,142 +49,179 @@ _OPTIONS = {
     "target": {"help": "folder in which the job keeps its tables"},
     "progress": {"help": "folder in which the job remembers what it has read"},
     "database": {"help": "name under which the tables are registered"},
-    "table": {"choices": _TABLES},
+    "table": {"choices": RETAIL_BY_NAME},
     "model": {"choices": _MODELS},
-    "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": all_queries(), "metavar": "NAME", "help": "see the list command"},
+    "statement": {"help": "SQL over customer, product, orders, order_items, bookings, calendar"},
     "only": {"nargs": "+", "metavar": "REPORT", "help": "write these reports instead of all"},
     "as_of": {**_DAY, "help": "the day from which ages and lapses are counted"},
-    "run_date": {**_DAY, "help": "the day to publish; without it, all days still missing"},
+    "run_date": {**_DAY, "help": "the day to run for; reports default to all that are missing"},
     "through": {**_DAY, "help": "the last day of a range that starts at the run date"},
+    "patience": {"type": int, "metavar": "DAYS", "help": "how long a line waits for its parent"},
     "month_first": {"action": "store_true", "help": "read 03/01/2019 as March 1"},
     "ended": {"action": "store_true", "help": "no more files will come: publish waiting lines"},
 }
 
 
-def create(spark, tables, target, database="retail"):
+def create(spark: SparkSession, tables: str, target: str, database: str = "retail") -> DataFrame:
     """Set up the four retail tables from an export, unless they exist."""
     create_tables(spark, read_shop(spark, tables), target, database)
     return describe_tables(spark, database)
 
 
-def repair(spark, source, target, month_first=False):
+def repair(spark: SparkSession, source: str, target: str, month_first: bool = False) -> DataFrame:
     """Write mended copies of the feed files."""
     return repair_files(spark, source, target, day_first=not month_first)
 
 
-def load(spark, source, target):
+def load(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replace the four retail tables by the content of the feed files."""
     return load_tables(spark, source, target)
 
 
-def merge(spark, source, target, tables=None):
+def merge(spark: SparkSession, source: str, target: str, tables: str | None = None) -> DataFrame:
     """Merge the feed files into the retail tables, which start from the stored ones if absent."""
-    stored = read_shop(spark, tables or target)
+    stored = read_shop(spark, tables) if tables else None
     return merge_feeds(spark, stored, read_feed_files(spark, source), target)
 
 
-def daily_report(spark, source, target, run_date=None, through=None):
+def merge_day(
+    spark: SparkSession, source: str, target: str, run_date: date, patience: int = PATIENCE_DAYS
+) -> DataFrame:
+    """Merge what was delivered since the last run, and try the waiting orphans again."""
+    feeds = read_feed_files(spark, source)
+    return merge_through(spark, feeds, target, run_date, patience_days=patience)
+
+
+def daily_report(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    run_date: date | None = None,
+    through: date | None = None,
+) -> DataFrame:
     """Publish revenue by industry as known on each day of delivery."""
     days = Period(run_date or date.min, through or run_date) if run_date or through else None
     return publish_daily_reports(spark, read_feed_files(spark, source), target, days)
 
 
-def retail_reports(spark, tables, target, as_of=AS_OF, only=None):
+def retail_reports(
+    spark: SparkSession,
+    tables: str,
+    target: str,
+    as_of: date = AS_OF,
+    only: Sequence[str] | None = None,
+) -> DataFrame:
     """Publish the standard retail reports."""
     return reports.run_retail_reports(spark, tables, target, as_of=as_of, names=only)
 
 
-def normalize(spark, tables, target):
+def normalize(spark: SparkSession, tables: str, target: str) -> DataFrame:
     """Split the retail tables into place, customer, product and transaction."""
     return snowflake.normalize(spark, read_shop(spark, tables), target)["transaction"]
 
 
-def line_facts(spark, tables, target):
+def line_facts(spark: SparkSession, tables: str, target: str) -> DataFrame:
     """Publish the wide table of order lines, stored by month."""
     return line_tables.publish_order_line_facts(read_shop(spark, tables), target)
 
 
-def line_stats(spark, tables, target):
+def line_stats(spark: SparkSession, tables: str, target: str) -> DataFrame:
     """Publish each order line beside its customer's figures, and reconcile them."""
     return line_tables.publish_lines_with_customer_stats(read_shop(spark, tables), target)
 
 
-def customer_history(spark, tables, source, target):
+def customer_history(spark: SparkSession, tables: str, source: str, target: str) -> DataFrame:
     """Apply the customer files to the dated customer history."""
     stored, feeds = read_shop(spark, tables), read_feed_files(spark, source)
     return history.update_customer_history(stored.customers, feeds.customers, target)
 
 
-def monthly_summary(spark, tables, source, target):
+def monthly_summary(spark: SparkSession, tables: str, source: str, target: str) -> DataFrame:
     """Create the monthly revenue summary if need be, and refresh it from the feed files."""
     stored = read_shop(spark, tables)
     revenue_summary.create_summary(spark, stored, target)
     return revenue_summary.refresh_summary(spark, stored, read_feed_files(spark, source), target)
 
 
-def hotel_load(spark, source, target):
+def hotel_load(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replace the typed bookings table by the hotel's CSV files."""
     return reports.load_bookings(spark, source, target)
 
 
-def hotel_clean(spark, source, target):
+def hotel_clean(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Split a typed bookings table into usable and quarantined bookings."""
     return clean_bookings(read_table(spark, source, BOOKINGS.schema), target)
 
 
-def hotel_analysis(spark, source, target):
+def hotel_analysis(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Load the hotel's CSV files and publish the six standard reports."""
     return reports.run_hotel_analysis(spark, source, target)
 
 
-def stream_files(spark, source, target, progress, table=ORDER_ITEMS.name):
+def stream_files(
+    spark: SparkSession, source: str, target: str, progress: str, table: str = ORDER_ITEMS.name
+) -> DataFrame:
     """Append the feed files that are new to a typed table."""
-    return file_load.load_new_files(StreamRun(spark, source, target, progress), _TABLES[table])
+    run = StreamRun(spark, source, target, progress)
+    return file_load.load_new_files(run, RETAIL_BY_NAME[table])
 
 
-def stream_online_orders(spark, source, target, progress):
+def stream_online_orders(spark: SparkSession, source: str, target: str, progress: str) -> DataFrame:
     """Bring the daily counts of online orders up to date."""
     return orders.count_online_orders(StreamRun(spark, source, target, progress))
 
 
-def stream_order_status(spark, source, target, progress):
+def stream_order_status(spark: SparkSession, source: str, target: str, progress: str) -> DataFrame:
     """Bring the current state of every order up to date."""
     return orders.track_order_status(StreamRun(spark, source, target, progress))
 
 
-def stream_line_match(spark, source, target, progress, ended=False):
+def stream_line_match(
+    spark: SparkSession, source: str, target: str, progress: str, ended: bool = False
+) -> DataFrame:
     """Match newly delivered order lines with their orders."""
     return line_match.match_order_lines(StreamRun(spark, source, target, progress), ended=ended)
 
 
-def stream_revenue(spark, tables, source, target, progress):
+def stream_revenue(
+    spark: SparkSession, tables: str, source: str, target: str, progress: str
+) -> DataFrame:
     """Add new Parquet files of order lines to the monthly revenue by industry."""
     run = StreamRun(spark, source, target, progress)
     return totals.track_monthly_revenue(run, read_shop(spark, tables))
 
 
-def stream_occupancy(spark, source, target, progress):
+def stream_occupancy(spark: SparkSession, source: str, target: str, progress: str) -> DataFrame:
     """Add new Parquet files of bookings to the occupancy per night and room type."""
     return totals.track_occupancy(StreamRun(spark, source, target, progress))
 
 
-def learn(spark, model, tables, target):
+def learn(spark: SparkSession, model: str, tables: str, target: str) -> DataFrame:
     """Learn a model, and write its scores and quality figures."""
     job, read = _MODELS[model]
     return job(read(spark, tables), target)
 
 
-def query(spark, name, tables, target=None):
+def query(spark: SparkSession, name: str, tables: str, target: str | None = None) -> DataFrame:
     """Run a ready-made query on an export folder, and write the result if a target is given."""
     result = all_queries()[name](spark, tables)
     return write_table(result, f"{target}/{name}") if target else result
 
 
+def sql(spark: SparkSession, statement: str, tables: str, target: str | None = None) -> DataFrame:
+    """Answer a Spark SQL query over the tables, and write the result if a target is given."""
+    register_views(spark, tables)
+    result = spark.sql(statement)
+    return write_table(result, f"{target}/result") if target else result
+
+
 _COMMANDS = (
     create,
     repair,
     load,
     merge,
+    merge_day,
     daily_report,
     retail_reports,
     normalize,
@@ -202,12 +240,14 @@ _COMMANDS = (
     stream_occupancy,
     learn,
     query,
+    sql,
 )
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("spokehouse", description="Retail and hotel data jobs.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    commands.add_parser("list", help="Say what each ready-made query answers.")
     for command in _COMMANDS:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         options = commands.add_parser(name, help=summary, description=summary)
@@ -225,7 +265,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     options = vars(build_parser().parse_args(argv))
-    command = options.pop("command")
+    command = options.pop("command", None)
+    if command is None:
+        print("\n".join(f"{name:<32} {purpose}" for name, purpose in purposes().items()))
+        return
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("spokehouse").setLevel(logging.INFO)
     spark = session_builder(f"spokehouse {command.__name__}").getOrCreate()
-    result: DataFrame = command(spark, **options)
-    result.show(40, truncate=40)
+    command(spark, **options).show(40, truncate=40)

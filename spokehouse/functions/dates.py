@@ -15,9 +15,8 @@ def day_number(day: date) -> int:
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     """The day that three integers name, or null unless it is a day of the years 1 to 9999."""
-    zero = F.lit(0)
-    midnight = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
-    return F.when(year.between(date.min.year, date.max.year), midnight.cast("date"))
+    first = F.make_date(_within(year, date.max.year), _within(month, 12), F.lit(1))
+    return F.date_add(first, _within(day, F.dayofmonth(F.last_day(first))) - 1)
 
 
 def days_later(day: Column, days: Column) -> Column:
@@ -35,3 +34,7 @@ def age_years(born: Column, as_of: date) -> Column:
 
 def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
+
+
+def _within(number: Column, highest: Column | int) -> Column:
+    return F.when(number.between(1, highest), number)

@@ -8,60 +8,75 @@ from spokehouse.sources.datasets import read_bookings
 
 
 def average_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean nights booked per arrival month, of confirmed bookings and of all."""
     return demand.average_stay(read_bookings(spark, data_dir))
 
 
 def average_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days ahead confirmed and cancelled stays were booked, per arrival month."""
     return demand.average_lead_time(read_bookings(spark, data_dir))
 
 
 def daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bookings that start on each day, against the hotel's 400 places."""
     return demand.daily_arrivals(read_bookings(spark, data_dir))
 
 
 def top_cancellation_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three months of 2018 in which the largest share of bookings was cancelled."""
     return demand.top_cancellation_months(read_bookings(spark, data_dir))
 
 
 def top_confirmed_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three months of 2018 with most confirmed bookings, as a share of all bookings."""
     return demand.top_confirmed_months(read_bookings(spark, data_dir))
 
 
 def cancellation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellations and the revenue they cost, by market segment and lead time."""
     return money_as_double(demand.cancellation_breakdown(read_bookings(spark, data_dir)))
 
 
 def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a confirmed stay brings on average, one row per month and market segment."""
     return revenue.segment_revenue(read_bookings(spark, data_dir))
 
 
 def segment_revenue_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a confirmed stay brings on average per month, one column per market segment."""
     return revenue.segment_revenue_pivot(read_bookings(spark, data_dir))
 
 
 def cancelled_price_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly prices of cancelled bookings, summed per month and market segment."""
     return money_as_double(revenue.cancelled_price_by_segment(read_bookings(spark, data_dir)))
 
 
 def top_repeat_guests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most valuable stays of repeat guests, and their share of all such stays."""
     return money_as_double(revenue.top_repeat_guests(read_bookings(spark, data_dir)))
 
 
 def top_price_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five confirmed bookings with the highest nightly price, and their share."""
     return money_as_double(revenue.top_price_bookings(read_bookings(spark, data_dir)))
 
 
 def hotel_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nights, revenue and the mean rate for each month of stay and room type."""
     return money_as_double(revenue.monthly_kpis(read_bookings(spark, data_dir)))
 
 
 def daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many guests are in the house on every day of 2017 and 2018, and how full it is."""
     return occupancy.daily_occupancy(read_bookings(spark, data_dir))
 
 
 def peak_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of days with over a quarter more guests than the mean."""
     return occupancy.peak_periods(read_bookings(spark, data_dir))
 
 
 def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rooms of each night were on the books 0, 7, 30 and 90 days before it."""
     return occupancy.booking_pace(read_bookings(spark, data_dir))

@@ -9,7 +9,7 @@ from spokehouse.functions.dates import month_start
 from spokehouse.functions.numbers import ratio, rounded_mean
 from spokehouse.hotel import stays
 from spokehouse.hotel.stays import ARRIVAL_MONTH
-from spokehouse.operators.comparisons import share_of_total
+from spokehouse.operators.comparisons import largest_shares
 from spokehouse.periods import REPORTING_YEARS, Period
 
 MARKET_SEGMENTS = ("Online", "Offline", "Corporate", "Groups", "Courtesy")
@@ -60,12 +60,12 @@ def top_repeat_guests(bookings: DataFrame, *, k: int = 5) -> DataFrame:
     """The ``k`` confirmed stays of repeat guests with most revenue, and their share of all such."""
     repeat = bookings.filter(stays.is_confirmed() & (F.col("repeated_guest") == 1))
     priced = repeat.withColumn("stay_revenue", stays.stay_revenue())
-    return _largest_shares(priced, "stay_revenue", "revenue_pct", k)
+    return _top_bookings(priced, "stay_revenue", "revenue_pct", k)
 
 
 def top_price_bookings(bookings: DataFrame, *, k: int = 5) -> DataFrame:
     """The ``k`` confirmed bookings with the highest nightly price, and their share of all such."""
-    return _largest_shares(bookings.filter(stays.is_confirmed()), "avg_room_price", "price_pct", k)
+    return _top_bookings(bookings.filter(stays.is_confirmed()), "avg_room_price", "price_pct", k)
 
 
 def monthly_kpis(bookings: DataFrame, *, period: Period = REPORTING_YEARS) -> DataFrame:
@@ -90,7 +90,7 @@ def monthly_kpis(bookings: DataFrame, *, period: Period = REPORTING_YEARS) -> Da
     )
 
 
-def _largest_shares(bookings: DataFrame, amount: str, share: str, k: int) -> DataFrame:
-    amounts = bookings.select("booking_id", amount).dropna(subset=amount)
-    largest = amounts.orderBy(F.desc(amount), F.asc_nulls_last("booking_id")).limit(k)
-    return share_of_total(largest, amount, share, places=5, among=amounts)
+def _top_bookings(bookings: DataFrame, amount: str, share: str, k: int) -> DataFrame:
+    amounts = bookings.select("booking_id", amount).filter(F.isnotnull(amount))
+    lower_id = F.asc_nulls_last("booking_id")
+    return largest_shares(amounts, amount, share, places=5, k=k, ties=lower_id)

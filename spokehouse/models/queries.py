@@ -9,30 +9,36 @@ from spokehouse.sources.folders import work_folder
 
 
 def cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each booking from 2018 on is to be cancelled, learned from earlier ones."""
     target = work_folder(spark, "cancellation_model")
     return bookings.cancellation_model(read_bookings(spark, data_dir), target)
 
 
 def room_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual nightly price of each booking from 2018 on, learned from earlier ones."""
     target = work_folder(spark, "room_price_model")
     return money_as_double(bookings.room_price_model(read_bookings(spark, data_dir), target))
 
 
 def occupancy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The guests expected on each day of the last quarter of 2018, beside the true number."""
     target = work_folder(spark, "occupancy_forecast")
     return forecast.occupancy_forecast(read_bookings(spark, data_dir), target)
 
 
 def customer_lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each customer is to order nothing in the second half of 2018."""
     target = work_folder(spark, "customer_lapse_model")
     return lapse.customer_lapse_model(read_shop(spark, data_dir), target)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's place in one of five groups with similar buying habits."""
     target = work_folder(spark, "customer_segments")
     return money_as_double(segments.customer_segments(read_shop(spark, data_dir), target))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each customer that they lack and are likely to buy."""
     target = work_folder(spark, "product_recommendations")
     return recommendations.product_recommendations(read_shop(spark, data_dir), target)

@@ -1,36 +1,39 @@
 """Products that a customer has not bought yet and is likely to buy.
 
-A customer's taste is described by a few *anchors*: the purchases that say most about them. The
-model learns what else is bought by all who share an anchor, and blends that with overall
-popularity. Each purchase meets a fixed number of anchors, so the work grows with the purchases and
-not with their pairs, and no customer is scored against the whole catalogue.
+A customer's taste is described by a few *anchors*: the purchases that say most about them. For each
+anchor the model learns what else its customers buy. A product scores the highest share that it has
+under one of the customer's anchors or, discounted, among all purchases.
+
+Each purchase meets a fixed number of anchors, so the work grows with the purchases and not with
+their pairs. The best products are found exactly, without scoring the whole catalogue for anyone.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.ranking import global_row_number, top_k_per_group
-from spokehouse.operators.skew import lookup
+from spokehouse.operators.ranking import list_heads, top_k_per_group
+from spokehouse.operators.skew import lookup, measured
 from spokehouse.operators.stacking import stack, stack_labelled
 from spokehouse.retail import sales
-from spokehouse.session import shuffle_partitions, side_by_side
+from spokehouse.session import side_by_side
 from spokehouse.sources.datasets import Shop
 from spokehouse.sources.parquet import materialize, write_table
 
 ANCHORS_PER_CUSTOMER = 3
 
-# With this many buyers a product is half as good an anchor as it would be with very many.
-ANCHOR_SUPPORT = 20
+# A product is half as good an anchor as a bestseller if this share of the customers bought it, and
+# at least this many. A fixed number alone would pick ever rarer anchors as the shop grows.
+ANCHOR_SUPPORT_SHARE = 0.005
+MIN_ANCHOR_SUPPORT = 20
 
-# Added to the evidence behind an anchor, so that one with few followers suggests weakly.
-SHRINKAGE = 50
+# Added to the evidence behind an anchor, so that one with few customers suggests weakly.
+SHRINKAGE = 200
 
 POPULARITY_WEIGHT = 0.3
 
 _PAIR = ["customer_id", "product_id"]
-_RANKS_PER_BLOCK = 1_000
 
 
 def product_recommendations(
@@ -42,26 +45,21 @@ def product_recommendations(
     the cutoff, beside the same figure for simply offering the most popular unbought products.
     """
     spark = shop.orders.sparkSession
-    orders = sales.attributed_orders(shop.orders).select("order_id", "customer_id", "order_date")
-    purchases = materialize(
-        sales.with_orders(shop.lines.dropna(subset="product_id"), orders)
-        .groupBy(*_PAIR)
-        .agg(F.count_if(F.col("order_date") <= cutoff).alias("times")),
-        "purchases",
-    )
-    history = purchases.filter(F.col("times") > 0)
+    purchases = materialize(_purchases(shop, cutoff), "purchases")
+    history, later = purchases.filter(F.col("times") > 0), purchases.filter(F.col("times") == 0)
     products, customers = side_by_side(
-        spark, lambda: _product_popularity(history), lambda: _customer_breadth(history)
+        spark,
+        lambda: materialize(_counted(history, "product_id", "n_buyers"), "products"),
+        lambda: materialize(_counted(history, "customer_id", "n_bought"), "customers"),
     )
     popular, learned = side_by_side(
         spark,
-        lambda: materialize(_popular_unbought(history, products, customers, k), "popular"),
-        lambda: _suggestions(history, products, customers, k),
+        lambda: _popular_unbought(history, products, customers, k),
+        lambda: _suggestions(history, _anchors(history, products, customers), k),
     )
+    best = _best_unbought(stack([learned, popular]), history, k)
+    recommendations = write_table(best, f"{target}/recommendations")
 
-    blended = stack([learned, popular]).groupBy(*_PAIR).agg(F.sum("score").alias("score"))
-    recommendations = write_table(_best_unbought(blended, history, k), f"{target}/recommendations")
-    later = purchases.filter(F.col("times") == 0)
     hits = {
         name: offers.join(later, _PAIR, "left_semi").agg(F.count("*").alias("n_hits"))
         for name, offers in {"model": recommendations, "baseline": popular}.items()
@@ -70,83 +68,69 @@ def product_recommendations(
     return recommendations
 
 
-def _product_popularity(history: DataFrame) -> DataFrame:
-    buyers = history.groupBy("product_id").agg(F.count("*").alias("n_buyers"))
-    ranked = global_row_number(buyers, [F.desc("n_buyers"), "product_id"], "popularity_rank")
-    share = F.col("n_buyers") / history.agg(F.count("*")).scalar()
-    return materialize(ranked.withColumn("share", share), "products")
+def _purchases(shop: Shop, cutoff: date) -> DataFrame:
+    """Each customer and product they ever bought, with the ``times`` they did by the cutoff."""
+    orders = sales.attributed_orders(shop.orders).select("order_id", "customer_id", "order_date")
+    return (
+        sales.with_orders(shop.lines.dropna(subset="product_id"), orders)
+        .groupBy(*_PAIR)
+        .agg(F.count_if(F.col("order_date") <= cutoff).alias("times"))
+    )
 
 
-def _customer_breadth(history: DataFrame) -> DataFrame:
-    return materialize(history.groupBy("customer_id").agg(F.count("*").alias("n_bought")), "buyers")
+def _counted(history: DataFrame, key: str, name: str) -> DataFrame:
+    return history.groupBy(key).agg(F.count("*").alias(name))
 
 
 def _popular_unbought(
     history: DataFrame, products: DataFrame, customers: DataFrame, k: int
 ) -> DataFrame:
-    """Each customer's ``k`` most popular unbought products.
-
-    They lie among the first ``k + n_bought`` ranks. Those are listed in blocks, so that no single
-    task lists all ranks for an account that bought much of the catalogue.
-    """
-    depth, first = F.col("n_bought") + k, F.col("first_rank")
-    ranks = F.sequence(first, F.least(first + _RANKS_PER_BLOCK - 1, depth))
-    wanted = (
-        customers.withColumn(
-            "first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_BLOCK)))
-        )
-        .repartition(shuffle_partitions(history.sparkSession), "customer_id", "first_rank")
-        .select("customer_id", F.explode(ranks).alias("popularity_rank"))
-    )
-    listed = lookup(wanted, products, "popularity_rank", spread_by="customer_id")
-    scored = listed.withColumn("score", POPULARITY_WEIGHT * F.col("share"))
-    return _best_unbought(scored, history, k)
-
-
-def _suggestions(
-    history: DataFrame, products: DataFrame, customers: DataFrame, k: int
-) -> DataFrame:
-    """What each customer's anchors suggest: one row per anchor and product."""
-    n_buyers = F.col("n_buyers")
-    # Bought often by this customer, not bought by everyone, and yet known well enough.
-    rarity, support = F.log(customers.count() / n_buyers), n_buyers / (n_buyers + ANCHOR_SUPPORT)
-    telling = F.col("times") * rarity * support
+    """Each customer's ``k`` unbought products with most buyers, as if all had the same anchor."""
+    score = POPULARITY_WEIGHT * F.col("n_buyers") / max(history.count(), 1)
+    bestsellers = products.select("product_id", F.lit(0).alias("anchor"), score.alias("score"))
+    offered = _candidates(bestsellers, customers.withColumn("anchor", F.lit(0)), k)
+    return materialize(_best_unbought(offered, history, k), "popular")
+
+
+def _anchors(history: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """What each customer bought often, that not everyone buys and that is yet known well enough."""
+    n_customers, n_buyers = customers.count(), F.col("n_buyers")
+    support = max(ANCHOR_SUPPORT_SHARE * n_customers, MIN_ANCHOR_SUPPORT)
+    telling = F.col("times") * F.log(n_customers / n_buyers) * n_buyers / (n_buyers + support)
     described = lookup(history, products, "product_id", spread_by="customer_id")
-    anchors = top_k_per_group(
+    chosen = top_k_per_group(
         described, ["customer_id"], [telling.desc(), "product_id"], ANCHORS_PER_CUSTOMER
     )
-    anchors = materialize(
-        anchors.join(customers, "customer_id").select(
-            "customer_id",
-            F.col("product_id").alias("anchor"),
-            (1 / F.sqrt("n_bought")).alias("weight"),
-        ),
-        "anchors",
-    )
+    anchors = chosen.select("customer_id", F.col("product_id").alias("anchor"))
+    return materialize(anchors.join(customers, "customer_id"), "anchors")
+
 
+def _suggestions(history: DataFrame, anchors: DataFrame, k: int) -> DataFrame:
+    """What each customer's anchors suggest: one row per anchor and product."""
     # A customer gives each of n purchases the weight 1 / sqrt(n), and so sqrt(n) in all.
-    evidence = anchors.groupBy("anchor").agg(F.sum(1 / F.col("weight")).alias("evidence"))
+    evidence = anchors.groupBy("anchor").agg(F.sum(F.sqrt("n_bought")).alias("evidence"))
     also_bought = (
         lookup(history, anchors, "customer_id", spread_by="product_id")
-        .filter(F.col("anchor") != F.col("product_id"))
         .groupBy("anchor", "product_id")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    suggestions = materialize(
-        top_k_per_group(also_bought, ["anchor"], [F.desc("weight"), "product_id"], 2 * k)
-        .join(evidence, "anchor")
-        .select(
-            "anchor",
-            "product_id",
-            (F.col("weight") / (F.col("evidence") + SHRINKAGE)).alias("score"),
-        ),
-        "suggestions",
+        .agg(F.sum(1 / F.sqrt("n_bought")).alias("score"))
     )
-    return lookup(anchors, suggestions, "anchor", spread_by="customer_id").select(*_PAIR, "score")
+    weighed = lookup(anchors, measured(evidence), "anchor", spread_by="customer_id")
+    share = F.col("score") / (F.col("evidence") + SHRINKAGE)
+    return _candidates(also_bought, weighed, k).select(*_PAIR, share.alias("score"))
+
+
+def _candidates(lists: DataFrame, anchors: DataFrame, k: int) -> DataFrame:
+    """The head of each anchor's list, long enough to hold its customer's ``k`` best unbought."""
+    depth = F.col("n_bought") + k
+    return list_heads(anchors, lists, "anchor", _best_first(), depth, spread_by="customer_id")
 
 
 def _best_unbought(candidates: DataFrame, history: DataFrame, k: int) -> DataFrame:
-    unbought = candidates.join(history, _PAIR, "left_anti")
-    order = [F.desc("score"), "product_id"]
-    best = top_k_per_group(unbought, ["customer_id"], order, k, "rec_rank")
+    scores = candidates.groupBy(*_PAIR).agg(F.max("score").alias("score"))
+    unbought = scores.join(history, _PAIR, "left_anti")
+    best = top_k_per_group(unbought, ["customer_id"], _best_first(), k, "rec_rank")
     return best.select("customer_id", "rec_rank", "product_id", "score")
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("score"), F.asc("product_id")]

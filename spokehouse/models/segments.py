@@ -36,7 +36,7 @@ def customer_segments(
             for seed in range(attempts)
         ]
         fitted = for_each(points.sparkSession, lambda learner: learner.fit(vectors), learners)
-        best = min(fitted, key=lambda model: model.summary.trainingCost)
+        best = min(fitted.values(), key=lambda model: model.summary.trainingCost)
         members = best.transform(vectors).drop("features")
 
     members = write_table(members, f"{target}/members")

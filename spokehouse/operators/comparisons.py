@@ -1,10 +1,10 @@
 """Comparing each row with its group or with the whole table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import rounded_percent
-from spokehouse.operators.skew import lookup
+from spokehouse.operators.skew import lookup, measured
 
 
 def above_group_average(rows: DataFrame, group: str, value: str, key: str) -> DataFrame:
@@ -14,19 +14,33 @@ def above_group_average(rows: DataFrame, group: str, value: str, key: str) -> Da
     """
     totals = rows.groupBy(group).agg(F.sum(value).alias("_sum"), F.count(value).alias("_n"))
     return (
-        lookup(rows, totals, group, spread_by=key)
+        lookup(rows, measured(totals), group, spread_by=key)
         .filter(F.col(value) * F.col("_n") > F.col("_sum"))
         .drop("_sum", "_n")
     )
 
 
-def share_of_total(
-    rows: DataFrame, value: str, name: str, places: int, among: DataFrame | None = None
+def share_of_total(rows: DataFrame, value: str, name: str, places: int) -> DataFrame:
+    """Add each row's percentage of the sum of ``value`` over all rows."""
+    return _with_share(_with_total(rows, value), value, name, places)
+
+
+def largest_shares(
+    rows: DataFrame, value: str, name: str, places: int, k: int, ties: Column
 ) -> DataFrame:
-    """Add each row's percentage of the sum of ``value`` over ``among``, or else ``rows``."""
-    total = (rows if among is None else among).agg(F.sum(value)).scalar()
-    return (
-        rows.withColumn("_total", total)
-        .withColumn(name, rounded_percent(F.col(value), F.col("_total"), places))
-        .drop("_total")
-    )
+    """The ``k`` rows of :func:`share_of_total` with the highest values, in that order.
+
+    Each task keeps only its own best ``k``, and the share is worked out for the winners alone.
+    """
+    order = [F.desc_nulls_last(value), ties]
+    largest = _with_total(rows, value).orderBy(*order).limit(k)
+    return _with_share(largest, value, name, places)
+
+
+def _with_total(rows: DataFrame, value: str) -> DataFrame:
+    return rows.withColumn("_total", rows.agg(F.sum(value)).scalar())
+
+
+def _with_share(rows: DataFrame, value: str, name: str, places: int) -> DataFrame:
+    share = rounded_percent(F.col(value), F.col("_total"), places)
+    return rows.withColumn(name, share).drop("_total")

@@ -20,7 +20,16 @@ def broken_keys(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def missing_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The non-null values of ``key`` that no parent has, with the ``n_rows`` that point to each.
+
+    Only keys are shuffled, and the children's are counted first.
+    """
+    used = children.filter(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("n_rows"))
+    return used.join(parents, key, "left_anti")
+
+
 def orphans(children: DataFrame, parents: DataFrame, key: str, child_id: str) -> DataFrame:
-    """The children whose ``key`` is neither null nor found in ``parents``, which may repeat it."""
-    known = parents.select(key).distinct()
-    return lookup(children.dropna(subset=key), known, key, "left_anti", spread_by=child_id)
+    """The children whose ``key`` is neither null nor found in ``parents``."""
+    keyed = children.filter(F.isnotnull(key))
+    return lookup(keyed, parents.select(key), key, "left_anti", spread_by=child_id)

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import or_zero
+from spokehouse.operators.skew import lookup, measured
 from spokehouse.session import shuffle_partitions
 from spokehouse.sources.parquet import materialize
 
 Ordering = Sequence[Column | str]
 
+ENTRIES_PER_BLOCK = 1_000
+
 # monotonically_increasing_id keeps a row's position within its partition in the lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
@@ -61,6 +64,42 @@ def running_total(rows: DataFrame, order: Ordering, value: str, name: str) -> Da
     return _add_earlier_slices(within_slice, name, F.sum(value))
 
 
+def list_heads(
+    readers: DataFrame,
+    entries: DataFrame,
+    key: str,
+    order: Ordering,
+    depth: Column,
+    *,
+    spread_by: str,
+    block_size: int = ENTRIES_PER_BLOCK,
+) -> DataFrame:
+    """Join each reader to the first ``depth`` entries of the list that has the reader's ``key``.
+
+    This is a top-k in which every reader brings a ``k`` of their own, of at least 1. The lists are
+    numbered end to end, and a reader asks for a range of positions. Long ranges are cut into
+    blocks, so that neither a long list, nor a popular one, nor a deep reader weighs on one task.
+    """
+    numbered = materialize(global_row_number(entries, [key, *order], "_position"), "entries")
+    spans = numbered.groupBy(key).agg(
+        F.min("_position").alias("_first"), F.max("_position").alias("_last")
+    )
+    first, last = F.col("_first"), F.col("_last")
+    blocks = (
+        lookup(readers, measured(spans), key, spread_by=spread_by)
+        .withColumn("_last", F.least(last, first + depth - 1))
+        .withColumn("_first", F.explode(F.sequence(first, last, F.lit(block_size))))
+    )
+    positions = F.sequence(first, F.least(last, first + block_size - 1))
+    wanted = (
+        materialize(blocks, "blocks")
+        .repartition(shuffle_partitions(blocks.sparkSession), spread_by, "_first")
+        .withColumn("_position", F.explode(positions))
+    )
+    found = lookup(wanted, numbered.drop(key), "_position", spread_by=spread_by)
+    return found.drop("_first", "_last", "_position")
+
+
 def _sliced(rows: DataFrame, order: Ordering) -> DataFrame:
     """Cut the ordered rows into slices of about equal size.
 

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.session import shuffle_partitions
+from spokehouse.sources.parquet import materialize
 
+# A key on more than this share of the rows is salted. Spark's adaptive skew join splits the rest.
 HOT_SHARE = 0.02
 
 
@@ -14,6 +16,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """``table`` with a size that Spark can trust, for a join side that is probably small.
+
+    Spark's estimate takes no account of filters and joins, so a selection of a few rows looks as
+    large as its source, and the other side of the join gets shuffled for nothing. Unless even that
+    estimate is small, the rows are written out, and their real size decides.
+    """
+    return table if fits_broadcast(table) else materialize(table, "measured")
+
+
 def frequent_keys(rows: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     """Every non-null key on more than ``share`` of the rows, and perhaps some rarer ones.
 
@@ -22,6 +34,23 @@ def frequent_keys(rows: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     return rows.select(key).dropna().freqItems([key], share).first()[0]
 
 
+def frequent_key_counts(rows: DataFrame, key: str, pct: float = 100 * HOT_SHARE) -> DataFrame:
+    """Exactly the keys on at least ``pct`` percent of the rows that have one.
+
+    Each comes with its ``n_rows`` and with ``n_keyed``, the number of all such rows. A sketch names
+    the candidates and a second scan counts them, so no task shuffles more than that short list.
+    """
+    candidates = frequent_keys(rows, key, share=0.9 * pct / 100)
+    candidate = F.when(F.col(key).isin(candidates), F.col(key)).alias(key)
+    counts = rows.filter(F.isnotnull(key)).groupBy(candidate).agg(F.count("*").alias("n_rows"))
+    listed = F.collect_list(F.struct(key, "n_rows")).alias("candidates")
+    return (
+        counts.agg(listed, F.sum("n_rows").alias("n_keyed"))
+        .select(F.inline("candidates"), "n_keyed")
+        .filter(F.isnotnull(key) & (100 * F.col("n_rows") >= pct * F.col("n_keyed")))
+    )
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

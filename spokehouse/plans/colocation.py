@@ -30,5 +30,5 @@ def colocate_orders(
         writer.saveAsTable(f"{database}.{name}", "parquet", path=f"{location}/{name}")
         return spark.table(f"{database}.{name}")
 
-    copies = dict(zip(_BUCKETED, for_each(spark, bucketed, _BUCKETED)))
+    copies = for_each(spark, bucketed, _BUCKETED)
     return Shop(lambda table: copies[table] if table in copies else shop[table])

@@ -26,7 +26,7 @@ def create_tables(spark: SparkSession, export: Shop, location: str, database: st
     location = qualified(spark, location)
     create_database(spark, database, location)
     warehouse = Warehouse(spark, location)
-    absent = [table for table in RETAIL_TABLES if not warehouse.table(table).exists()]
+    absent = warehouse.absent_tables()
     for_each(spark, lambda table: _require_primary_key(export[table], table), absent)
     for_each(spark, lambda table: warehouse.table(table).replace(export[table]), absent)
 

@@ -3,21 +3,27 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.functions.numbers import EXACT
-from spokehouse.operators.stacking import stack
-from spokehouse.operators.versions import latest_lines, with_valid_to
+from spokehouse.operators.versions import (
+    VALIDITY,
+    holds_on,
+    join_overlapping,
+    latest_lines,
+    with_valid_to,
+)
 from spokehouse.periods import Period
 from spokehouse.quality.conform import conform
 from spokehouse.retail import sales
 from spokehouse.retail.sales import INDUSTRY
 from spokehouse.schemas import CUSTOMER, DATE, ID, ORDER_ITEMS, ORDERS, TEXT, RetailTable
 from spokehouse.sources import folders
-from spokehouse.sources.daily_table import DailyTable, distinct_days
+from spokehouse.sources.daily_table import DailyTable
 from spokehouse.sources.datasets import Shop
+from spokehouse.sources.feed_files import delivery_days
 from spokehouse.sources.parquet import read_table
 
 _FEEDS = (CUSTOMER, ORDERS, ORDER_ITEMS)
@@ -39,7 +45,7 @@ def publish_daily_reports(
     what was there. Without ``run_dates`` the job catches up on all that are not yet complete.
     """
     reports = DailyTable(spark, target, "run_date")
-    delivered = distinct_days(stack(feeds[t].select("file_date") for t in _FEEDS), "file_date")
+    delivered = delivery_days(feeds, _FEEDS)
     if run_dates is None:
         due = sorted(set(delivered) - reports.published_days())
     else:
@@ -55,33 +61,55 @@ def revenue_as_known(feeds: Shop, run_dates: Sequence[date]) -> DataFrame:
     """Approved orders and their revenue per industry, from the lines delivered up to each date.
 
     A run knows each key's latest valid line. An order line counts once its order and that order's
-    customer are known. Any number of dates takes one pass over the feeds: order lines are summed
-    and shuffled with the span in which they hold, and are expanded into dates only afterwards.
+    customer are known. Every row carries the span of days in which it holds, and only the totals
+    per industry are expanded into dates. So catching up on a year costs about as much as one day.
     """
     span = Period(min(run_dates), max(run_dates))
-    revenue = F.sum("total_revenue").alias("total_revenue")
-    amounts = (
-        _versions(feeds, ORDER_ITEMS, span)
-        .groupBy("order_id", "valid_from", "valid_to")
-        .agg(F.sum(sales.line_revenue()).alias("total_revenue"))
-        .repartition("order_id")
-        .withColumn("run_date", F.explode(F.lit(list(run_dates))))
-        .filter(_holds_on_run_date())
-        .groupBy("order_id", "run_date")
-        .agg(revenue)
-    )
+    totals = [F.sum(name).alias(name) for name in ("n_orders", "total_revenue")]
+    approved = _versions(feeds, ORDERS, span).filter(sales.is_approved())
     per_customer = (
-        amounts.join(_versions(feeds, ORDERS, span), "order_id")
-        .filter(_holds_on_run_date() & sales.is_approved())
-        .groupBy("customer_id", "run_date")
-        .agg(F.count("*").alias("n_orders"), revenue)
+        join_overlapping(_order_amounts(_versions(feeds, ORDER_ITEMS, span)), approved, "order_id")
+        .withColumn("n_orders", F.lit(1))
+        .groupBy("customer_id", *VALIDITY)
+        .agg(*totals)
+    )
+    per_industry = (
+        join_overlapping(per_customer, _versions(feeds, CUSTOMER, span), "customer_id")
+        .groupBy(INDUSTRY, *VALIDITY)
+        .agg(*totals)
     )
     return (
-        per_customer.join(_versions(feeds, CUSTOMER, span), "customer_id")
-        .filter(_holds_on_run_date())
+        per_industry.withColumn("run_date", F.explode(F.lit(list(run_dates))))
+        .filter(holds_on(F.col("run_date")))
         .groupBy("run_date", INDUSTRY)
-        .agg(F.sum("n_orders").alias("n_orders"), revenue)
+        .agg(*totals)
+    )
+
+
+def _order_amounts(lines: DataFrame) -> DataFrame:
+    """Each order's ``total_revenue`` for every span in which it has lines and they do not change.
+
+    A version of a line adds to its order on its first day, and is taken out again on the day that
+    it is replaced. Those changes are summed per day, which bounds the window over an order.
+    """
+    sign, revenue = F.col("sign"), sales.line_revenue()
+    day_by_sign = F.create_map(F.lit(1), "valid_from", F.lit(-1), "valid_to")
+    figures = {
+        "n_lines": sign,
+        "n_priced": F.when(revenue.isNotNull(), sign),
+        "revenue": F.when(sign > 0, revenue).otherwise(-revenue),
+    }
+    changes = (
+        lines.select("*", F.explode(day_by_sign).alias("sign", "day"))
+        .filter(F.isnotnull("day"))
+        .groupBy("order_id", F.col("day").alias("valid_from"))
+        .agg(*[F.sum(change).alias(name) for name, change in figures.items()])
     )
+    so_far = Window.partitionBy("order_id").orderBy("valid_from")
+    states = changes.withColumns({name: F.sum(name).over(so_far) for name in figures})
+    amount = F.when(F.col("n_priced") > 0, F.col("revenue")).alias("total_revenue")
+    with_lines = with_valid_to(states, "order_id").filter(F.col("n_lines") > 0)
+    return with_lines.select("order_id", *VALIDITY, amount)
 
 
 def _versions(feeds: Shop, table: RetailTable, span: Period) -> DataFrame:
@@ -93,8 +121,3 @@ def _versions(feeds: Shop, table: RetailTable, span: Period) -> DataFrame:
     known = conform(feeds[table].filter(F.col("file_date") <= span.last), table).valid
     dated = known.withColumn("valid_from", F.greatest("file_date", F.lit(span.first)))
     return with_valid_to(latest_lines(dated, table.key, "valid_from"), table.key)
-
-
-def _holds_on_run_date() -> Column:
-    day, end = F.col("run_date"), F.col("valid_to")
-    return (F.col("valid_from") <= day) & (end.isNull() | (day < end))

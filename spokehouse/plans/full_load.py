@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.operators.stacking import stack_labelled
-from spokehouse.plans.warehouse import Warehouse, count_row, judge_parents_first
-from spokehouse.quality.conform import CheckedLines, conform_all, latest_with_orphan_reason
-from spokehouse.schemas import RETAIL_TABLES, RetailTable
+from spokehouse.plans.warehouse import Warehouse, by_table_name, count_row
+from spokehouse.quality.conform import CheckedLines, conform_all
+from spokehouse.quality.references import judge_references
+from spokehouse.schemas import RETAIL_TABLES
 from spokehouse.session import for_each, side_by_side
 from spokehouse.sources.feed_files import read_feed_files
-from spokehouse.sources.parquet import write_table
+from spokehouse.sources.parquet import materialize, write_table
 
 
 def load_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -23,16 +23,15 @@ def load_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
     alone, so a stopped load is simply run again. Returns the counts per table, which are also
     written to ``load_report``.
     """
-    checked = conform_all(spark, read_feed_files(spark, source), RETAIL_TABLES)
+    checked = conform_all(spark, read_feed_files(spark, source))
+    latest = judge_references(checked)
+    judged = for_each(spark, lambda table: materialize(latest[table], table.name), RETAIL_TABLES)
 
-    def judge(table: RetailTable, parents: dict[str, DataFrame]) -> DataFrame:
-        return latest_with_orphan_reason(checked[table.name], parents)
-
-    judged = judge_parents_first(spark, judge)
     warehouse = Warehouse(spark, target)
-    counts = for_each(spark, lambda name: _publish(warehouse, checked[name], judged[name]), judged)
-    report = stack_labelled(dict(zip(judged, counts)), "table_name")
-    return write_table(report, f"{target}/load_report")
+    counts = for_each(
+        spark, lambda table: _publish(warehouse, checked[table], judged[table]), RETAIL_TABLES
+    )
+    return write_table(by_table_name(counts), f"{target}/load_report")
 
 
 def _publish(warehouse: Warehouse, checked: CheckedLines, judged: DataFrame) -> DataFrame:

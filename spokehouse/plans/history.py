@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.skew import lookup
 from spokehouse.operators.stacking import stack
-from spokehouse.operators.versions import daily_versions, latest_lines, with_valid_to
+from spokehouse.operators.versions import daily_versions, holds_on, latest_lines, with_valid_to
 from spokehouse.quality.conform import conform
 from spokehouse.schemas import CUSTOMER, ORDERS
 from spokehouse.sources.keyed_table import KeyedTable
@@ -33,11 +33,7 @@ def update_customer_history(stored: DataFrame, feed: DataFrame, target: str) ->
         return history.read()
 
     observed = materialize(observed.select("customer_id", "valid_from", *TRACKED), "observed")
-    earlier = (
-        history.read_near(observed)
-        .join(observed, "customer_id", "left_semi")
-        .join(observed, ["customer_id", "valid_from"], "left_anti")
-    )
+    earlier = history.read_keys(observed).join(observed, ["customer_id", "valid_from"], "left_anti")
     history.upsert(materialize(_versions(stack([earlier, observed])), "versions"))
     return history.read()
 
@@ -60,9 +56,6 @@ def orders_with_segment_as_of(
         F.when(F.isnull("valid_from"), "stored").otherwise("feed").alias("known_from"),
     )
     orders = latest_lines(conform(order_feed, ORDERS).valid, "order_id")
-    day = F.col("order_date")
-    has_begun = F.isnull("valid_from") | (F.col("valid_from") <= day)
-    has_ended = (F.col("valid_to") <= day).eqNullSafe(True)
     return (
         lookup(
             orders.select("order_id", "customer_id", "order_date"),
@@ -70,7 +63,7 @@ def orders_with_segment_as_of(
             "customer_id",
             "left",
             spread_by="order_id",
-            where=has_begun & ~has_ended,
+            where=holds_on(F.col("order_date")),
             keys_from=order_feed,
         )
         .drop("valid_from", "valid_to")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import month_start
-from spokehouse.functions.numbers import or_zero, ratio
+from spokehouse.functions.numbers import money_as_double, or_zero, ratio
 from spokehouse.retail import sales
 from spokehouse.retail.sales import INDUSTRY
 from spokehouse.retail.spending import unsorted_customer_stats
@@ -51,10 +51,10 @@ def lines_with_customer_stats(shop: Shop, stats: DataFrame) -> DataFrame:
     """Each line of a known customer beside that customer's row of line-level ``stats``.
 
     The figures are joined to the lines; a window would bring all of a customer's into one task.
+    They are there to be read, not summed, so they travel as doubles, at a third of the size.
     """
-    orders = sales.with_customers(
-        shop.orders.select("order_id", "customer_id"), stats.select("customer_id", *_FIGURES)
-    )
+    figures = money_as_double(stats.select("customer_id", *_FIGURES))
+    orders = sales.with_customers(shop.orders.select("order_id", "customer_id"), figures)
     amount = sales.line_revenue().alias("line_amount")
     lines = sales.with_orders(shop.lines, orders)
     return lines.select("order_item_id", "order_id", "customer_id", amount, *_FIGURES)
@@ -83,9 +83,9 @@ def reconcile(lines: DataFrame, stats: DataFrame) -> DataFrame:
         "avg_line": ratio(F.sum(amount), F.count(amount)),
     }
     seen = lines.groupBy("customer_id", *_FIGURES).agg(
-        *[value.alias(f"recomputed_{name}") for name, value in recomputed.items()]
+        *[value.cast("double").alias(f"recomputed_{name}") for name, value in recomputed.items()]
     )
-    reported = stats.select("customer_id", F.struct(*_FIGURES).alias("reported"))
+    reported = money_as_double(stats).select("customer_id", F.struct(*_FIGURES).alias("reported"))
     shown_right = F.isnull("order_count") | F.struct(*_FIGURES).eqNullSafe(F.col("reported"))
     adds_up = F.lit(True)
     for name in recomputed:

@@ -8,28 +8,44 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.functions.numbers import money_as_double
+from spokehouse.periods import AS_OF
 from spokehouse.plans import history, line_tables, merge, reports, revenue_summary, snowflake
 from spokehouse.plans.create_tables import create_tables, describe_tables
 from spokehouse.plans.daily_report import publish_daily_reports
 from spokehouse.plans.full_load import load_tables
+from spokehouse.plans.scheduled_merge import merge_through
+from spokehouse.plans.warehouse import Warehouse
+from spokehouse.schemas import RETAIL_TABLES
 from spokehouse.sources.booking_files import write_booking_files
 from spokehouse.sources.datasets import read_booking_csv_lines, read_feeds, read_shop
-from spokehouse.sources.feed_files import write_all_feed_files
+from spokehouse.sources.feed_files import delivery_days, write_all_feed_files
 from spokehouse.sources.folders import work_folder
 
 
 def daily_retail_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the four feeds from CSV files into new tables, and count what became of the lines."""
     folder = work_folder(spark, "load")
     write_all_feed_files(spark, read_feeds(spark, data_dir), f"{folder}/delivered")
     return load_tables(spark, f"{folder}/delivered", f"{folder}/warehouse")
 
 
 def daily_retail_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the four feeds into copies of the stored tables, and count the changes."""
     stored, feeds = read_shop(spark, data_dir), read_feeds(spark, data_dir)
     return merge.merge_feeds(spark, stored, feeds, work_folder(spark, "merge"))
 
 
+def scheduled_retail_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feeds in two runs, of which the second takes up the orphans of the first."""
+    feeds, target = read_feeds(spark, data_dir), work_folder(spark, "scheduled_merge")
+    Warehouse(spark, target).start_from(read_shop(spark, data_dir))
+    days = delivery_days(feeds, RETAIL_TABLES) or [AS_OF]
+    merge_through(spark, feeds, target, days[(len(days) - 1) // 2])
+    return merge_through(spark, feeds, target, days[-1])
+
+
 def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the customer feed into a copy of the customers, and show what it did to each."""
     stored, feed = read_shop(spark, data_dir).customers, read_feeds(spark, data_dir).customers
     return money_as_double(merge.upsert_customers(stored, feed, work_folder(spark, "upsert")))
 
@@ -44,36 +60,43 @@ def create_retail_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish revenue by industry as it was known on each day of delivery."""
     feeds = read_feeds(spark, data_dir)
     return money_as_double(publish_daily_reports(spark, feeds, work_folder(spark, "daily_reports")))
 
 
 def normalize_retail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the snowflake tables, and return each transaction with its customer's place."""
     tables = snowflake.normalize(spark, read_shop(spark, data_dir), work_folder(spark, "snowflake"))
     return money_as_double(snowflake.transactions_with_place(tables))
 
 
 def order_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every order line with its order, customer and product, stored by month."""
     shop, target = read_shop(spark, data_dir), work_folder(spark, "facts")
     return money_as_double(line_tables.publish_order_line_facts(shop, target))
 
 
 def lines_with_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every order line beside its customer's figures, and reconcile the two."""
     shop, target = read_shop(spark, data_dir), work_folder(spark, "line_stats")
     return money_as_double(line_tables.publish_lines_with_customer_stats(shop, target))
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the dated versions of each customer's address, industry and wealth segment."""
     stored, feed = read_shop(spark, data_dir).customers, read_feeds(spark, data_dir).customers
     return history.update_customer_history(stored, feed, work_folder(spark, "history"))
 
 
 def orders_with_segment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered order with its customer's segment and state as known on that day."""
     stored, feeds = read_shop(spark, data_dir), read_feeds(spark, data_dir)
     return history.orders_with_segment_as_of(stored.customers, feeds.customers, feeds.orders)
 
 
 def monthly_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the monthly revenue summary, then update the months that the feeds change."""
     stored, feeds = read_shop(spark, data_dir), read_feeds(spark, data_dir)
     target = work_folder(spark, "summary")
     revenue_summary.create_summary(spark, stored, target)
@@ -81,16 +104,19 @@ def monthly_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retail_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the sixteen standard retail reports, and count the rows of each."""
     return reports.run_retail_reports(spark, data_dir, work_folder(spark, "retail_reports"))
 
 
 def hotel_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the hotel's CSV files into a typed table, and return the bookings."""
     folder = work_folder(spark, "hotel_load")
     write_booking_files(read_booking_csv_lines(spark, data_dir), f"{folder}/delivered")
     return money_as_double(reports.load_bookings(spark, f"{folder}/delivered", folder))
 
 
 def hotel_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the hotel's six reports from its CSV files, with a control total for each."""
     folder = work_folder(spark, "hotel_analysis")
     write_booking_files(read_booking_csv_lines(spark, data_dir), f"{folder}/delivered")
     return reports.run_hotel_analysis(spark, f"{folder}/delivered", f"{folder}/study")

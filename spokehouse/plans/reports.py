@@ -21,7 +21,7 @@ from spokehouse.retail import audiences, brands, loyalty, revenue, sales, spendi
 from spokehouse.schemas import RETAIL_TABLES, RetailTable
 from spokehouse.session import cached, for_each
 from spokehouse.sources.booking_files import read_booking_files
-from spokehouse.sources.datasets import Shop, read_shop, table_path
+from spokehouse.sources.datasets import LOADED_BOOKINGS, Shop, read_shop, table_path
 from spokehouse.sources.parquet import write_table
 
 # The start of the column names whose sum is each hotel report's control total.
@@ -101,7 +101,7 @@ def check_schema(spark: SparkSession, folder: str, table: RetailTable) -> None:
 def load_bookings(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replace the typed table ``<target>/bookings`` by the CSV files in ``source``."""
     bookings = read_booking_files(spark, source).withColumn("booked_total_nights", stays.nights())
-    return write_table(bookings, f"{target}/bookings")
+    return write_table(bookings, f"{target}/{LOADED_BOOKINGS}")
 
 
 def run_hotel_analysis(
@@ -135,7 +135,7 @@ def _publish(
     def write(name: str) -> DataFrame:
         return write_table(money_as_double(reports[name]()), f"{target}/{name}")
 
-    return dict(zip(reports, for_each(spark, write, reports)))
+    return for_each(spark, write, reports)
 
 
 def _control_figures(name: str, report: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def _monthly_change(spark: SparkSession, stored: Shop, feeds: Shop) -> DataFrame
         lines = latest_lines(conform(feeds[table], table).valid, table.key)
         return materialize(lines.select(*table.columns), table.name)
 
-    new_orders, new_lines = for_each(spark, latest, [ORDERS, ORDER_ITEMS])
+    new_orders, new_lines = for_each(spark, latest, [ORDERS, ORDER_ITEMS]).values()
     # A corrected line may have moved, which also touches the order that it was stored under.
     replaced_lines = stored.lines.join(new_lines, "order_item_id", "left_semi")
     order_ids = stack(rows.select("order_id") for rows in (new_orders, new_lines, replaced_lines))

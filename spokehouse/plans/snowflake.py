@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.fields import matches
-from spokehouse.operators.keys import broken_keys
+from spokehouse.operators.keys import broken_keys, missing_keys
 from spokehouse.operators.ranking import nth_per_group
-from spokehouse.operators.skew import lookup
+from spokehouse.operators.skew import lookup, measured
 from spokehouse.operators.stacking import stack
 from spokehouse.quality.audits import postcode_conflicts
 from spokehouse.retail import sales
@@ -25,8 +25,7 @@ def normalize(spark: SparkSession, shop: Shop, target: str) -> Snowflake:
     otherwise is written to ``key_violations`` and ``postcode_conflicts``.
     """
     tables = split(shop)
-    paths = {name: f"{target}/{name}" for name in tables}
-    written = dict(for_each(spark, lambda n: (n, write_table(tables[n], paths[n])), tables))
+    written = for_each(spark, lambda name: write_table(tables[name], f"{target}/{name}"), tables)
     conflicts = postcode_conflicts(_with_numeric_postcode(shop.customers))
     side_by_side(
         spark,
@@ -88,8 +87,7 @@ def key_violations(tables: Snowflake) -> DataFrame:
         repeated = broken_keys(rows.select(table.key), table.key)
         found.append(listed(repeated, table, table.key, "primary_key"))
         for key in table.foreign_keys:
-            used = rows.dropna(subset=key.name).groupBy(key.name).agg(F.count("*").alias("n_rows"))
-            missing = used.join(tables[key.parent], key.name, "left_anti")
+            missing = missing_keys(rows, tables[key.parent], key.name)
             found.append(listed(missing, table, key.name, "foreign_key"))
     return stack(found)
 
@@ -97,7 +95,7 @@ def key_violations(tables: Snowflake) -> DataFrame:
 def transactions_with_place(tables: Snowflake) -> DataFrame:
     """Every transaction with its customer's place, null where the customer or place is missing."""
     homes = tables["customer"].select("customer_id", "postcode")
-    homes = lookup(homes, tables["place"], "postcode", "left", spread_by="customer_id")
+    homes = measured(lookup(homes, tables["place"], "postcode", "left", spread_by="customer_id"))
     placed = lookup(tables["transaction"], homes, "customer_id", "left", spread_by="transaction_id")
     return placed.withColumn("transaction_date", F.col("transaction_date").cast("date"))
 

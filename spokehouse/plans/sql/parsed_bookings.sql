@@ -1,16 +1,4 @@
 -- The bookings in the archived CSV lines.
-with split as (
-    select [
-        nullif(trim(field, '"'), '')
-        for field in regexp_extract_all(raw_line || ',', '("[^"]*"|[^,]*),', 1)
-    ] as text
-    from hotel_csv_lines
-    where line_no <> 1 and trim(raw_line, ' ') <> ''
-), fields as (
-    select text,
-        [if(regexp_full_match(f, '[+-]?[0-9]+'), try_cast(f as int), null) for f in text] as number
-    from split
-)
 select text[1] as booking_id, number[2] as n_adults, number[3] as n_children,
     number[4] as weekend_nights, number[5] as week_nights, text[6] as meal_plan,
     number[7] as car_parking_space, text[8] as room_type, number[9] as lead_time,
@@ -19,4 +7,4 @@ select text[1] as booking_id, number[2] as n_adults, number[3] as n_children,
     number[16] as previous_bookings_not_canceled,
     try_cast(text[17] as decimal(18, 4)) as avg_room_price,
     number[18] as special_requests, text[19] as status
-from fields
+from ${split_booking_lines}

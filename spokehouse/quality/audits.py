@@ -8,7 +8,7 @@ from spokehouse.functions.numbers import or_zero
 from spokehouse.operators.keys import broken_keys, orphans
 from spokehouse.operators.stacking import stack, stack_labelled
 from spokehouse.quality.conform import faults, is_invalid, with_typed_fields
-from spokehouse.schemas import BOOKINGS, RETAIL_TABLES, RetailTable
+from spokehouse.schemas import BOOKINGS, RETAIL_BY_NAME, RETAIL_TABLES, TEXT, RetailTable
 from spokehouse.sources.datasets import Shop
 
 
@@ -48,6 +48,22 @@ def feed_column_profile(feeds: Shop) -> DataFrame:
     )
 
 
+def unreadable_booking_fields(fields: DataFrame) -> DataFrame:
+    """Each text in a number column of the hotel's files that the load turns into null.
+
+    The load keeps such bookings without a word, so this is where the loss shows.
+    """
+    numbers = [field for field in BOOKINGS.fields if field.type != TEXT]
+    lost = {f.name: F.when(F.col(f.name).try_cast(f.type).isNull(), F.col(f.name)) for f in numbers}
+    return (
+        fields.withColumns(lost)
+        .unpivot([], list(lost), "column_name", "raw_value")
+        .filter(F.isnotnull("raw_value"))
+        .groupBy("column_name", "raw_value")
+        .agg(F.count("*").alias("n_bookings"))
+    )
+
+
 def primary_key_violations(feeds: Shop, bookings: DataFrame) -> DataFrame:
     """Null and repeated keys in the feeds and the bookings. One version means pure repeats."""
     contents = {table.feed_name: feeds[table].select(*table.columns) for table in RETAIL_TABLES}
@@ -63,13 +79,13 @@ def primary_key_violations(feeds: Shop, bookings: DataFrame) -> DataFrame:
 
 def foreign_key_violations(feeds: Shop, stored: Shop) -> DataFrame:
     """Feed lines, valid or not, that point to an id which is neither stored nor in any feed."""
-    tables = {table.name: table for table in RETAIL_TABLES}
 
     def known_ids(parent: RetailTable) -> DataFrame:
-        return stored[parent].select(parent.key).union(feeds[parent].select(parent.key))
+        delivered = feeds[parent].select(parent.key).distinct()
+        return stored[parent].select(parent.key).union(delivered)
 
     return stack(
-        orphans(feeds[child], known_ids(tables[key.parent]), key.name, "line_id").select(
+        orphans(feeds[child], known_ids(RETAIL_BY_NAME[key.parent]), key.name, "line_id").select(
             F.lit(child.feed_name).alias("feed_name"),
             "line_id",
             F.lit(key.name).alias("column_name"),

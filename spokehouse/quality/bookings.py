@@ -19,11 +19,8 @@ def flag_bookings(bookings: DataFrame) -> DataFrame:
     """
     copies = bookings.groupBy(*BOOKINGS.columns).agg(F.count("*").alias("n_copies"))
     distinct = materialize(copies, "bookings")
-    conflicts = (
-        distinct.groupBy("booking_id")
-        .agg((F.count("*") > 1).alias("in_conflict"))
-        .filter("in_conflict")
-    )
+    ids = distinct.groupBy("booking_id").agg((F.count("*") > 1).alias("in_conflict"))
+    conflicts = materialize(ids.filter("in_conflict"), "conflicts")
     arrival = F.col("arrival_date")
     nights_usable = (F.col("week_nights") >= 0) & (F.col("weekend_nights") >= 0)
     problem = (

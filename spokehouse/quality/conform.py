@@ -1,6 +1,6 @@
 """Turning raw feed lines into typed rows, and setting aside those that do not fit."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache, reduce
 from operator import or_
@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.fields import FAULT_NAMES, is_faulty, parsed
-from spokehouse.operators.skew import lookup
-from spokehouse.operators.versions import latest_lines
-from spokehouse.schemas import LINE_COLUMNS, Field, RetailTable
+from spokehouse.schemas import LINE_COLUMNS, RETAIL_TABLES, Field, RetailTable
 from spokehouse.session import for_each, side_by_side
 from spokehouse.sources.datasets import Shop
 from spokehouse.sources.feed_files import UNPARSED
@@ -102,7 +100,7 @@ def conform(lines: DataFrame, table: RetailTable) -> CheckedLines:
 
     A line is valid if its own key is not null and each field is blank or fits its column.
     """
-    checked = with_typed_fields(lines, table).withColumn("reason", _reason(faults(table)))
+    checked = with_typed_fields(lines, table).withColumn("reason", reasons(faults(table)))
     texts = F.struct(*[delivered(f.name).alias(f.name) for f in table.raw_fields], UNPARSED)
     raw = F.when(F.isnotnull("reason"), texts).alias("raw")
     return CheckedLines(table, checked.select(*LINE_COLUMNS, *table.columns, "reason", raw))
@@ -119,36 +117,18 @@ def write_conformed(lines: DataFrame, table: RetailTable, target: str) -> DataFr
     return typed
 
 
-def conform_all(
-    spark: SparkSession, feeds: Shop, tables: Sequence[RetailTable]
-) -> dict[str, CheckedLines]:
-    """Check several feeds side by side and materialize them. The result is keyed by table name."""
-    checked = for_each(spark, lambda table: conform(feeds[table], table).materialized(), tables)
-    return {lines.table.name: lines for lines in checked}
+def conform_all(spark: SparkSession, feeds: Shop) -> dict[RetailTable, CheckedLines]:
+    """Check the four feeds side by side, and materialize them."""
+    return for_each(spark, lambda table: conform(feeds[table], table).materialized(), RETAIL_TABLES)
 
 
-def latest_with_orphan_reason(checked: CheckedLines, parents: dict[str, DataFrame]) -> DataFrame:
-    """The latest valid line of each key, with a ``reason`` if it points to a missing parent.
-
-    ``parents`` holds the known keys by table name, each once. A null foreign key is legal.
-    """
-    table, valid = checked.table, checked.valid
-    lines, missing = latest_lines(valid, table.key), []
-    for key in table.foreign_keys:
-        found = f"found_{key.name}"
-        known = parents[key.parent].select(key.name, F.lit(True).alias(found))
-        lines = lookup(lines, known, key.name, "left", spread_by=table.key, keys_from=valid)
-        missing.append(Fault(key.name, "missing_parent", F.isnotnull(key.name) & F.isnull(found)))
-    return lines.select(*LINE_COLUMNS, *table.columns, _reason(missing).alias("reason"))
+def reasons(possible: Iterable[Fault]) -> Column:
+    """Text such as 'gender: too_long; dob: bad_date', or null if no fault applies."""
+    parts = [F.when(fault.applies, f"{fault.column}: {fault.reason}") for fault in possible]
+    return F.nullif(F.concat_ws("; ", *parts), F.lit(""))
 
 
 @cache
 def _typed_fields(table: RetailTable) -> dict[str, Column]:
     raw = {f"raw_{field.name}": F.col(field.name) for field in table.raw_fields}
     return raw | {field.name: parsed(F.col(field.name), field) for field in table.raw_fields}
-
-
-def _reason(possible: Iterable[Fault]) -> Column:
-    """Text such as 'gender: too_long; dob: bad_date', or null if no fault applies."""
-    parts = [F.when(fault.applies, f"{fault.column}: {fault.reason}") for fault in possible]
-    return F.nullif(F.concat_ws("; ", *parts), F.lit(""))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.functions.numbers import money_as_double
-from spokehouse.quality import audits, bookings, repair
+from spokehouse.quality import audits, bookings, controls, repair
 from spokehouse.quality.conform import write_conformed
 from spokehouse.schemas import CUSTOMER, PRODUCT
-from spokehouse.sources.datasets import read_bookings, read_feeds, read_shop
+from spokehouse.sources.booking_files import read_booking_fields, write_booking_files
+from spokehouse.sources.datasets import read_booking_csv_lines, read_bookings, read_feeds, read_shop
 from spokehouse.sources.feed_files import read_feed_files, write_all_feed_files, write_feed_files
 from spokehouse.sources.folders import work_folder
 
@@ -19,37 +20,62 @@ def customer_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer feed as typed rows; lines that do not fit are quarantined."""
     feed = read_feeds(spark, data_dir).customers
     return money_as_double(write_conformed(feed, CUSTOMER, work_folder(spark, "conformed")))
 
 
 def conform_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product feed as typed rows; lines that do not fit are quarantined."""
     feed = read_feeds(spark, data_dir).products
     return money_as_double(write_conformed(feed, PRODUCT, work_folder(spark, "conformed")))
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the feeds that a load would refuse, and why."""
     return audits.feed_rejects(read_feeds(spark, data_dir))
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values, distinct values and lengths of each field in each delivery."""
     return audits.feed_column_profile(read_feeds(spark, data_dir))
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that are null or repeated, in the four feeds and in the bookings."""
     feeds = read_feeds(spark, data_dir)
     return audits.primary_key_violations(feeds, read_bookings(spark, data_dir))
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines that point to a customer, order or product which exists nowhere."""
     return audits.foreign_key_violations(read_feeds(spark, data_dir), read_shop(spark, data_dir))
 
 
 def postcode_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postcodes whose customers give different states, countries or valuations."""
     return audits.postcode_conflicts(read_shop(spark, data_dir).customers)
 
 
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much revenue the monthly report counts, and why it leaves out the rest."""
+    return money_as_double(controls.revenue_reconciliation(read_shop(spark, data_dir)))
+
+
+def repeated_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines that seem to be entered twice, with the revenue that this adds."""
+    return money_as_double(controls.repeated_order_lines(read_shop(spark, data_dir)))
+
+
+def unreadable_booking_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts in the hotel's files that the load cannot read as numbers, with their counts."""
+    source = f"{work_folder(spark, 'hotel_audit')}/delivered"
+    write_booking_files(read_booking_csv_lines(spark, data_dir), source)
+    return audits.unreadable_booking_fields(read_booking_fields(spark, source))
+
+
 def clean_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct bookings with their dates; unusable ones are flagged and quarantined."""
     target = work_folder(spark, "clean_bookings")
     return bookings.clean_bookings(read_bookings(spark, data_dir), target).select(
         "booking_id", "status", "n_copies", "arrival_date", "departure_date", "booked_on", "problem"

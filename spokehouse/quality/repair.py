@@ -13,6 +13,7 @@ from spokehouse.quality.conform import Fault, delivered, faults, is_invalid, wit
 from spokehouse.schemas import DATE, INT, LINE_COLUMNS, MONEY, RETAIL_TABLES, Field, RetailTable
 from spokehouse.session import for_each
 from spokehouse.sources.feed_files import UNPARSED, read_feed_files, write_feed_files
+from spokehouse.sources.folders import qualified
 from spokehouse.sources.parquet import materialize, write_table
 
 # Texts that stand for a missing value.
@@ -37,16 +38,16 @@ def repair_files(
     placeholder, or ``left``. A line that cannot be split into its fields is ``withheld``: it is
     found in the log alone.
     """
-    if source.rstrip("/") == target.rstrip("/"):
+    if qualified(spark, source) == qualified(spark, target):
         raise ValueError("the mended files must not replace the delivered ones")
     feeds = read_feed_files(spark, source)
 
-    def repair(table: RetailTable) -> tuple[str, DataFrame]:
+    def repair(table: RetailTable) -> DataFrame:
         lines, log = repair_lines(feeds[table], table, day_first=day_first)
         write_feed_files(lines, target, table, mode="overwrite")
-        return table.feed_name, log
+        return log
 
-    logs = dict(for_each(spark, repair, RETAIL_TABLES))
+    logs = {table.feed_name: log for table, log in for_each(spark, repair, RETAIL_TABLES).items()}
     return write_table(stack_labelled(logs, "feed_name"), f"{target}/repair_log")
 
 

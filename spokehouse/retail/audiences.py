@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import age_years
 from spokehouse.operators.comparisons import above_group_average
+from spokehouse.operators.skew import measured
 from spokehouse.periods import AS_OF, Period
 from spokehouse.retail import sales
 from spokehouse.retail.sales import INDUSTRY, PERSON, Grain
@@ -58,13 +59,14 @@ def top_online_buyers(
     Well-off means a property valuation above the mean of the customer's state. That mean covers
     deceased customers too.
     """
-    purchases = sales.with_orders_and_products(
-        shop.lines,
-        shop.orders.filter(sales.is_approved_online()).select("order_id", "customer_id"),
-        shop.products.filter(F.col("brand").isin(list(brands))).select("product_id"),
+    branded = shop.products.filter(F.col("brand").isin(list(brands))).select("product_id")
+    per_order = sales.with_products(shop.lines, measured(branded)).groupBy("order_id").count()
+    n_purchases = F.count("*") if sales.by_order(grain) else F.sum("count")
+    counts = (
+        per_order.join(shop.orders.filter(sales.is_approved_online()), "order_id")
+        .groupBy("customer_id")
+        .agg(n_purchases.alias("order_count"))
     )
-    n_purchases = F.count_distinct("order_id") if sales.by_order(grain) else F.count("*")
-    counts = purchases.groupBy("customer_id").agg(n_purchases.alias("order_count"))
     return (
         above_group_average(shop.customers, "state", "property_valuation", key="customer_id")
         .filter(sales.is_living())
@@ -113,9 +115,10 @@ def top_product_buyers(
         .limit(k)
         .select("product_id")
     )
-    approved = shop.orders.filter(sales.is_approved()).select("order_id", "customer_id")
+    sold = sales.with_products(shop.lines, dearest, "left_semi")
     buyers = (
-        sales.with_orders_and_products(shop.lines, approved, dearest)
+        shop.orders.filter(sales.is_approved())
+        .join(measured(sold.select("order_id", "product_id").distinct()), "order_id")
         .groupBy("customer_id")
         .agg(F.count_distinct("product_id").alias("n_products"))
         .filter(F.col("n_products") >= min_products)
@@ -138,7 +141,7 @@ def high_value_customers(
     """
     orders = shop.orders.filter(sales.is_approved() & period.holds("order_date"))
     spenders = (
-        sales.with_amounts(orders, shop.lines)
+        sales.few_with_amounts(orders.select("order_id", "customer_id"), shop.lines)
         .groupBy("customer_id")
         .agg(F.count("*").alias("order_count"), F.sum("order_amount").alias("total_revenue"))
         .filter((F.col("order_count") >= min_orders) & (F.col("total_revenue") > revenue_above))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import ratio
+from spokehouse.operators.skew import lookup, measured
 from spokehouse.retail import sales
 from spokehouse.retail.sales import INDUSTRY
 from spokehouse.sources.datasets import Shop
@@ -41,7 +42,7 @@ def exclusive_brands(
     )
     ruled_out = F.bool_or("rules_out").alias("rules_out")
     bought = (
-        sales.with_orders(shop.lines, orders.select("order_id", "rules_out"))
+        sales.with_orders(shop.lines, measured(orders.select("order_id", "rules_out")))
         .groupBy("product_id")
         .agg(ruled_out)
     )
@@ -60,8 +61,10 @@ def brand_online_orders(shop: Shop, *, industry: str = "IT") -> DataFrame:
     orders = sales.with_customers(
         shop.orders.filter(sales.is_approved_online()), buyers, "left_semi"
     )
+    # Few orders qualify, so they thin out the lines before those meet the catalogue.
+    lines = sales.with_orders(shop.lines, measured(orders.select("order_id")), "left_semi")
     catalogue = shop.products.select("product_id", "brand")
-    sold = sales.with_orders_and_products(shop.lines, orders.select("order_id"), catalogue)
+    sold = lookup(lines, catalogue, "product_id", spread_by="order_item_id", keys_from=shop.lines)
     # A row without an order keeps each unsold brand in the result, the null brand included.
     return (
         sold.select("brand", "order_id")

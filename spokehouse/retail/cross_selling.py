@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.baskets import basket_members, frequent_pairs, neighbour_counts
 from spokehouse.operators.centrality import basket_pagerank
-from spokehouse.operators.skew import lookup
+from spokehouse.operators.skew import lookup, measured
 from spokehouse.retail import sales
 from spokehouse.session import side_by_side
 from spokehouse.sources.datasets import Shop
@@ -49,23 +49,22 @@ def frequent_brand_sets(
 ) -> DataFrame:
     """All sets of brands that at least ``min_support`` of the baskets, and ``min_orders``, hold.
 
-    Rare brands cannot be part of such a set. They are dropped before a basket is gathered into
-    one row, so its length is bounded by the number of frequent brands.
+    A brand with fewer order lines than that cannot be part of such a set. Those are dropped before
+    a basket is gathered into one row, which bounds its length however large the order is.
     """
-    lines = sales.with_orders_and_products(
-        shop.lines,
-        shop.orders.filter(sales.is_approved()).select("order_id"),
-        shop.products.filter(F.col("brand") != "").select("product_id", "brand"),
-    )
-    members = materialize(lines.select("order_id", "brand").distinct(), "brands")
-    n_baskets = members.select("order_id").distinct().count()
+    approved = shop.orders.filter(sales.is_approved())
+    branded = shop.products.filter(F.col("brand") != "").select("product_id", "brand")
+    lines = sales.with_products(shop.lines, branded).select("order_id", "brand", "order_item_id")
+    lines = materialize(lines, "brands")
+    n_baskets = lines.select("order_id").distinct().join(approved, "order_id", "left_semi").count()
     threshold = max(math.ceil(min_support * n_baskets), min_orders)
 
-    frequent = members.groupBy("brand").count().filter(F.col("count") >= threshold)
+    common = measured(lines.groupBy("brand").count().filter(F.col("count") >= threshold))
     baskets = materialize(
-        lookup(members, materialize(frequent, "frequent"), "brand", spread_by="order_id")
+        lookup(lines, common, "brand", "left_semi", spread_by="order_item_id")
         .groupBy("order_id")
-        .agg(F.collect_list("brand").alias("items"))
+        .agg(F.collect_set("brand").alias("items"))
+        .join(approved, "order_id", "left_semi")
         .select("items"),
         "baskets",
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.intervals import calendar
-from spokehouse.operators.skew import frequent_keys
+from spokehouse.operators.skew import frequent_key_counts
 from spokehouse.periods import REPORTING_YEARS, Period
 from spokehouse.retail import sales
 from spokehouse.sources.datasets import Shop
@@ -80,18 +80,10 @@ def approx_order_value_quantiles(shop: Shop) -> DataFrame:
 def approx_frequent_products(shop: Shop, *, min_pct: float = 1) -> DataFrame:
     """The products on at least ``min_pct`` percent of the order lines that name a product.
 
-    A frequent-items sketch names a bounded list of candidates, which a second scan counts. Neither
-    shuffles more than that list per task, and the counts come out exact.
+    A frequent-items sketch picks the candidates. Only those are counted, and so exactly.
     """
-    products = shop.lines.select("product_id").dropna()
-    candidates = frequent_keys(products, "product_id", share=0.9 * min_pct / 100)
-    return (
-        products.filter(F.col("product_id").isin(candidates))
-        .groupBy("product_id")
-        .agg(F.count("*").alias("approx_lines"))
-        .withColumn("total_lines", products.agg(F.count("*")).scalar())
-        .filter(100 * F.col("approx_lines") >= min_pct * F.col("total_lines"))
-    )
+    counts = frequent_key_counts(shop.lines, "product_id", min_pct)
+    return counts.withColumnsRenamed({"n_rows": "approx_lines", "n_keyed": "total_lines"})
 
 
 def _buyer_sketch() -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.fields import trimmed
 from spokehouse.operators.components import connected_components
-from spokehouse.operators.skew import lookup
+from spokehouse.operators.skew import lookup, measured
 from spokehouse.sources.datasets import Shop
 from spokehouse.sources.parquet import materialize
 
@@ -41,10 +41,10 @@ def _links(customers: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first_id"), F.count("*").alias("n_accounts"))
         .filter(F.col("n_accounts") > 1)
     )
-    return lookup(keyed, shared, "match_key", spread_by="customer_id")
+    return lookup(keyed, measured(shared), "match_key", spread_by="customer_id")
 
 
 def _match_key(rule: tuple[str, ...]) -> Column:
-    """The rule's values as one unambiguous text; null if any of them is blank."""
-    values = F.array(*[F.lower(trimmed(F.col(name).cast("string"))) for name in rule])
-    return F.when(F.forall(values, F.isnotnull), F.to_json(values))
+    """The rule's values as one text, each after its length; null if any of them is blank."""
+    values = [F.lower(trimmed(F.col(name).cast("string"))) for name in rule]
+    return F.concat(*[F.concat(F.length(value), F.lit(":"), value) for value in values])

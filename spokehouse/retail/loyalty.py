@@ -37,19 +37,17 @@ def nth_purchase_line(shop: Shop, *, n: int = 2) -> DataFrame:
 def max_order_gap(shop: Shop) -> DataFrame:
     """The longest pause in days between a customer's dated orders, longest first.
 
-    Two orders on one day are 0 days apart. Orders are counted per day before the window, so even
-    the busiest customer brings only one row per calendar day into it.
+    Two orders on one day are 0 days apart. Each task reduces a customer's orders to their distinct
+    days before the one shuffle, so the calendar bounds what even the busiest customer brings along.
     """
-    previous_day = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
-    gap = F.coalesce(F.datediff("order_date", previous_day), F.when(F.col("count") > 1, 0))
+    days = F.sort_array(F.collect_set("order_date")).alias("days")
+    gaps = F.transform("days", lambda day, place: F.datediff(F.get("days", place + 1), day))
     longest = (
         shop.orders.dropna(subset=["customer_id", "order_date"])
-        .groupBy("customer_id", "order_date")
-        .count()
-        .withColumn("gap", gap)
-        .dropna(subset="gap")
         .groupBy("customer_id")
-        .agg(F.max("gap").alias("max_interval_days"))
+        .agg(days, F.count("*").alias("n_orders"))
+        .filter(F.col("n_orders") > 1)
+        .select("customer_id", or_zero(F.array_max(gaps)).alias("max_interval_days"))
     )
     return (
         shop.customers.join(longest, "customer_id")

@@ -18,138 +18,172 @@ from spokehouse.sources.parquet import materialize
 
 
 def premium_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands that sold a thousand units or more of products costing above 1,500."""
     return brands.premium_brands(read_shop(spark, data_dir))
 
 
 def exclusive_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands that customers in financial services bought and customers in IT never did."""
     return brands.exclusive_brands(read_shop(spark, data_dir))
 
 
 def brand_online_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many approved online orders from IT customers hold each brand, 0 included."""
     return brands.brand_online_orders(read_shop(spark, data_dir))
 
 
 def brand_margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, revenue, cost and margin per product line, brand and year, with subtotals."""
     return money_as_double(brands.brand_margin_rollup(read_shop(spark, data_dir)))
 
 
 def customers_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers work in each industry, largest industry first."""
     return audiences.customers_by_industry(read_shop(spark, data_dir))
 
 
 def senior_professionals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers aged 36 or more with a senior title in IT or a lead title in finance."""
     return audiences.senior_professionals(read_shop(spark, data_dir))
 
 
 def top_online_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten well-off living customers who most often bought the featured brands online."""
     return audiences.top_online_buyers(read_shop(spark, data_dir))
 
 
 def lapsed_car_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Living car owners above the mass segment with no approved online order for a year."""
     return audiences.lapsed_car_owners(read_shop(spark, data_dir))
 
 
 def top_product_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IT customers with two or more of the five most expensive Road products."""
     return audiences.top_product_buyers(read_shop(spark, data_dir))
 
 
 def high_value_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IT and health customers with three orders and over 10,000 spent in early 2017."""
     return money_as_double(audiences.high_value_customers(read_shop(spark, data_dir)))
 
 
 def monthly_industry_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What approved orders brought in, by month and by the customer's industry."""
     return money_as_double(revenue.monthly_industry_revenue(read_shop(spark, data_dir)))
 
 
 def daily_online_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved online orders and their distinct buyers on 1 to 9 April 2017, per day."""
     return revenue.daily_online_orders(read_shop(spark, data_dir))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of every product line and day, with a weekly mean and the year so far."""
     return money_as_double(revenue.daily_revenue_trend(read_shop(spark, data_dir)))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products classed A, B or C by how much of the revenue they carry."""
     return money_as_double(revenue.product_abc_classes(read_shop(spark, data_dir)))
 
 
 def customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's revenue and orders, with their largest, smallest and mean order."""
     return money_as_double(spending.customer_stats(read_shop(spark, data_dir)))
 
 
 def customer_stats_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's revenue and orders, with their largest, smallest and mean line."""
     return money_as_double(spending.customer_stats(read_shop(spark, data_dir), grain="line"))
 
 
 def customer_stats_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures per customer and order from window functions, as a cross-check."""
     return money_as_double(spending.customer_stats_by_window(read_shop(spark, data_dir)))
 
 
 def customer_stats_window_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures per customer and line from window functions, as a cross-check."""
     shop = read_shop(spark, data_dir)
     return money_as_double(spending.customer_stats_by_window(shop, grain="line"))
 
 
 def revenue_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three customers who spent least and the three who spent most."""
     return money_as_double(spending.revenue_extremes(read_shop(spark, data_dir)))
 
 
 def top_customers_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best customers of each wealth segment, by revenue."""
     return money_as_double(spending.top_customers_per_segment(read_shop(spark, data_dir)))
 
 
 def customer_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's place by revenue, from the bottom and from the top."""
     return money_as_double(spending.customer_revenue_rank(read_shop(spark, data_dir)))
 
 
 def second_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second order of each customer who came back, with its amount."""
     return money_as_double(loyalty.nth_purchase(read_shop(spark, data_dir), n=2))
 
 
 def second_purchase_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's second order line, which may be part of their first order."""
     return money_as_double(loyalty.nth_purchase_line(read_shop(spark, data_dir), n=2))
 
 
 def max_order_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most days that each customer let pass between two orders."""
     return loyalty.max_order_gap(read_shop(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's new buyers who order again in every later month."""
     return loyalty.cohort_retention(read_shop(spark, data_dir))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's scores from 1 to 5 for recency, frequency and money spent."""
     return money_as_double(loyalty.customer_rfm_scores(read_shop(spark, data_dir)))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs that share three or more orders, with confidence and lift."""
     return cross_selling.products_bought_together(read_shop(spark, data_dir))
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each product is among those that it is bought with, by PageRank."""
     return cross_selling.product_copurchase_rank(read_shop(spark, data_dir))
 
 
 def frequent_brand_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every combination of brands that at least one order in two hundred holds."""
     return cross_selling.frequent_brand_sets(read_shop(spark, data_dir))
 
 
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts grouped into persons by name together with birthday or address."""
     return identity.duplicate_customer_groups(read_shop(spark, data_dir))
 
 
 def approx_brand_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many different customers bought each brand in each year."""
     return estimates.approx_brand_buyers(read_shop(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The approximate median and high percentiles of order value per segment and channel."""
     return estimates.approx_order_value_quantiles(read_shop(spark, data_dir))
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products on one percent of all order lines or more, found by a sketch."""
     return estimates.approx_frequent_products(read_shop(spark, data_dir))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers per day and per trailing 30 days, estimated from a stored sketch of each day."""
     sketches = estimates.daily_buyer_sketches(read_shop(spark, data_dir))
     return estimates.approx_active_customers(materialize(sketches, "daily_buyer_sketches"))

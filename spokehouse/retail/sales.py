@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.skew import lookup
+from spokehouse.operators.skew import fits_broadcast, lookup, measured
 from spokehouse.sources.datasets import Shop
 
 APPROVED = "Approved"
@@ -60,6 +60,18 @@ def with_amounts(orders: DataFrame, lines: DataFrame, how: str = "inner") -> Dat
     return orders.join(order_amounts(lines), "order_id", how)
 
 
+def few_with_amounts(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Like :func:`with_amounts`, for a small share of all orders.
+
+    If they pass the size check, the lines of the other orders are dropped right at the scan.
+    """
+    orders = measured(orders)
+    order_ids = orders.select("order_id")
+    if fits_broadcast(order_ids):
+        lines = lines.join(F.broadcast(order_ids), "order_id", "left_semi")
+    return with_amounts(orders, lines)
+
+
 def with_customers(orders: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
     return lookup(orders, customers, "customer_id", how, spread_by="order_id")
 
@@ -68,11 +80,15 @@ def with_orders(lines: DataFrame, orders: DataFrame, how: str = "inner") -> Data
     return lookup(lines, orders, "order_id", how, spread_by="order_item_id")
 
 
+def with_products(lines: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
+    return lookup(lines, products, "product_id", how, spread_by="order_item_id")
+
+
 def with_orders_and_products(
     lines: DataFrame, orders: DataFrame, products: DataFrame, how: str = "inner"
 ) -> DataFrame:
     """One row per line. Narrow ``orders`` and ``products`` to the rows and columns needed."""
-    named = lookup(lines, products, "product_id", how, spread_by="order_item_id")
+    named = with_products(lines, products, how)
     return lookup(named, orders, "order_id", how, spread_by="order_item_id", keys_from=lines)
 
 

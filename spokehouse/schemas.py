@@ -138,10 +138,9 @@ ORDER_ITEMS = RetailTable(
     ),
 )
 
+# Parents come before their children.
 RETAIL_TABLES = (CUSTOMER, PRODUCT, ORDERS, ORDER_ITEMS)
-
-# Parents come before their children; the tables of one tier do not depend on each other.
-RETAIL_TIERS = ((CUSTOMER, PRODUCT), (ORDERS,), (ORDER_ITEMS,))
+RETAIL_BY_NAME = {table.name: table for table in RETAIL_TABLES}
 
 # The snowflake model: a transaction points to a product and a customer, a customer to a place.
 SNOWFLAKE_TABLES = (

@@ -44,17 +44,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def for_each(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+) -> dict[Item, Result]:
     """Run ``job`` on all items at once, so that one job's tail leaves no executors idle.
 
-    Results come in the order of the items. The jobs keep the caller's job group and tags, so
-    cancelling the caller cancels them. A failure is raised after all jobs have ended.
+    Returns each item's result, in the order of the items. The jobs keep the caller's job group and
+    tags, so cancelling the caller cancels them. A failure is raised after all jobs have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return [future.result() for future in futures]
+        futures = {
+            item: pool.submit(inheritable_thread_target(spark)(job), item)
+            for item in dict.fromkeys(items)
+        }
+    return {item: future.result() for item, future in futures.items()}
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
-    """Run different jobs at once; see :func:`for_each`."""
-    return for_each(spark, lambda job: job(), jobs)
+    """Run different jobs at once and return their results; see :func:`for_each`."""
+    return list(for_each(spark, lambda number: jobs[number](), range(len(jobs))).values())

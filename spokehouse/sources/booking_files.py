@@ -16,13 +16,17 @@ def read_booking_files(spark: SparkSession, folder: str, sep: str = ",") -> Data
     not a number of its column's type is null, and its booking stays.
     """
     # Fields are read as text and cast afterwards: the CSV reader takes the price '89,50' as 8950.
-    as_text = StructType([StructField(name, TEXT) for name in BOOKINGS.columns])
-    fields = spark.read.csv(
-        folder, as_text, sep=sep, header=True, escape='"', recursiveFileLookup=True
-    )
+    fields = read_booking_fields(spark, folder, sep)
     return fields.select([F.col(f.name).try_cast(f.type).alias(f.name) for f in BOOKINGS.fields])
 
 
+def read_booking_fields(spark: SparkSession, folder: str, sep: str = ",") -> DataFrame:
+    """The lines of :func:`read_booking_files` with every field still as text."""
+    as_text = StructType([StructField(name, TEXT) for name in BOOKINGS.columns])
+    reader = spark.read.options(sep=sep, header=True, escape='"', recursiveFileLookup=True)
+    return reader.csv(folder, as_text)
+
+
 def write_booking_files(
     csv_lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART
 ) -> None:

@@ -13,8 +13,15 @@ from pyspark.sql.types import StructType
 from spokehouse import schemas
 from spokehouse.schemas import BOOKING_CSV_LINES, BOOKINGS, RetailTable
 from spokehouse.sources import folders
+from spokehouse.sources.keyed_table import KeyedTable
 from spokehouse.sources.parquet import read_table
 
+LOADED_BOOKINGS = "bookings"
+
+
+class MissingTableError(LookupError):
+    """A folder lacks a table, or holds only a part of it."""
+
 
 class Shop:
     """Customers, products, orders and order lines, each opened on first use."""
@@ -50,10 +57,34 @@ class Shop:
         return self[schemas.ORDER_ITEMS]
 
 
+def has_table(spark: SparkSession, folder: str, table: RetailTable) -> bool:
+    """Whether the folder has the table at all, as an export or as a load has left it."""
+    paths = _export_path(folder, table.export_name), loaded_table(spark, folder, table).path
+    return any(folders.exists(spark, path) for path in paths)
+
+
 def table_path(spark: SparkSession, folder: str, table: RetailTable) -> str:
-    """Where a retail table lies, in an export folder or in the target folder of a load."""
-    exported = f"{folder}/{table.export_name}.parquet"
-    return exported if folders.exists(spark, exported) else f"{folder}/{table.name}"
+    """Where a retail table lies, in an export folder or in the target folder of a load.
+
+    A table that a stopped job has left half written is refused, so that no report is built on it.
+    """
+    exported, loaded = _export_path(folder, table.export_name), loaded_table(spark, folder, table)
+    if folders.exists(spark, exported):
+        return exported
+    if not loaded.is_whole():
+        raise MissingTableError(f"{loaded.path} is absent or torn; run the job that writes it")
+    return loaded.path
+
+
+def bookings_path(spark: SparkSession, folder: str) -> str:
+    """Where the bookings lie: where a load has completed them, or else where an export has them."""
+    loaded = f"{folder}/{LOADED_BOOKINGS}"
+    return loaded if folders.is_complete(spark, loaded) else _export_path(folder, BOOKINGS.name)
+
+
+def loaded_table(spark: SparkSession, folder: str, table: RetailTable) -> KeyedTable:
+    """A retail table in the target folder of a load or a merge."""
+    return KeyedTable(spark, f"{folder}/{table.name}", table.schema, table.key)
 
 
 def read_shop(spark: SparkSession, folder: str) -> Shop:
@@ -67,12 +98,18 @@ def read_feeds(spark: SparkSession, folder: str) -> Shop:
 
 
 def read_bookings(spark: SparkSession, folder: str) -> DataFrame:
-    return _read_exported(spark, folder, BOOKINGS.name, BOOKINGS.schema)
+    """The typed bookings of an export, or those that the hotel load has written."""
+    return read_table(spark, bookings_path(spark, folder), BOOKINGS.schema)
 
 
 def read_booking_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The unparsed lines of the hotel's CSV files that an export folder keeps."""
     return _read_exported(spark, folder, BOOKING_CSV_LINES.name, BOOKING_CSV_LINES.schema)
 
 
 def _read_exported(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
-    return read_table(spark, f"{folder}/{name}.parquet", schema)
+    return read_table(spark, _export_path(folder, name), schema)
+
+
+def _export_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"

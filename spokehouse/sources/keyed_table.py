@@ -5,6 +5,7 @@ would lose rows. The new partitions are therefore written to ``_staged`` first,
 of the table finishes any replacement that was cut short. A table takes one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from spokehouse.sources import folders
 from spokehouse.sources.parquet import read_table, replace_partitions, write_table
 
+logger = logging.getLogger(__name__)
+
 RANGE = "key_range"
 
 
@@ -42,6 +45,10 @@ class KeyedTable:
     def exists(self) -> bool:
         return folders.is_complete(self.spark, self.path)
 
+    def is_whole(self) -> bool:
+        """Whether the table exists and no upsert was cut short, so that any reader sees it all."""
+        return self.exists() and not self._unfinished()
+
     def create(self, rows: DataFrame) -> None:
         """Start the table from ``rows``, unless it exists."""
         if not self.exists():
@@ -55,9 +62,13 @@ class KeyedTable:
 
     def read_near(self, keys: DataFrame) -> DataFrame:
         """The stored rows of only those partitions that could hold one of ``keys``."""
-        ranges = keys.select(self.range_of(F.col(self.key))).distinct().collect()
+        ranges = keys.select(self.range_of(F.col(self.key))).dropna().distinct().collect()
         return self._stored().filter(F.col(RANGE).isin([row[0] for row in ranges])).drop(RANGE)
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of ``keys``, which may repeat. If they are few, no other row moves."""
+        return self.read_near(keys).join(keys.select(self.key).distinct(), self.key, "left_semi")
+
     def upsert(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Put ``rows`` in place of all stored rows with the same keys.
 
@@ -93,8 +104,19 @@ class KeyedTable:
     def _is_marked(self, change_id: str) -> bool:
         return folders.is_complete(self.spark, f"{self.path}/_applied/{change_id}")
 
+    def _unfinished(self) -> dict[str, str]:
+        """The folder of each change that is fully staged but not known to be applied."""
+        staged = {
+            f"{self.path}/_staged/{name}": name.rpartition("-")[0]
+            for name in folders.entries(self.spark, f"{self.path}/_staged")
+        }
+        return {
+            change_id: folder
+            for folder, change_id in staged.items()
+            if folders.is_complete(self.spark, folder) and not self._is_marked(change_id)
+        }
+
     def _finish_staged(self) -> None:
-        for name in folders.entries(self.spark, f"{self.path}/_staged"):
-            staged, change_id = f"{self.path}/_staged/{name}", name.rpartition("-")[0]
-            if folders.is_complete(self.spark, staged) and not self._is_marked(change_id):
-                self._apply(self._read(staged), change_id)
+        for change_id, folder in self._unfinished().items():
+            logger.warning("finishing an interrupted upsert into %s", self.path)
+            self._apply(self._read(folder), change_id)

@@ -1,5 +1,6 @@
 """Writing Parquet tables so that a repeated write replaces, and never doubles, their rows."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -7,6 +8,11 @@ from pyspark.sql.types import StructType
 
 from spokehouse.sources import folders
 
+logger = logging.getLogger(__name__)
+
+# The jobs tell a whole table from a torn one by its marker, so no cluster default may turn it off.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the declared columns in their order, however the table is partitioned."""
@@ -18,19 +24,21 @@ def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite: str) -> Dat
     if partition_by:
         # Rebalancing gives few files per folder, and still splits a large folder over many tasks.
         rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.partitionBy(*partition_by)
+    writer = rows.write.partitionBy(*partition_by).option(_MARK_SUCCESS, True)
     return writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and return it as written."""
     _writer(rows, partition_by, "static").parquet(path)
+    logger.info("wrote %s", path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``rows`` fall into, and leave the others as they are."""
     _writer(rows, partition_by, "dynamic").parquet(path)
+    logger.info("replaced partitions of %s", path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -9,14 +9,15 @@ batch once the feeds have moved past it.
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.skew import lookup
-from spokehouse.operators.stacking import stack_labelled
+from spokehouse.operators.skew import fits_broadcast, frequent_key_counts, lookup, salted_join
+from spokehouse.operators.stacking import stack, stack_labelled
 from spokehouse.retail import sales
-from spokehouse.schemas import ORDER_ITEMS, ORDERS
+from spokehouse.schemas import LINE_COLUMNS, ORDER_ITEMS, ORDERS, RetailTable
 from spokehouse.sources import folders
 from spokehouse.sources.daily_table import DailyTable
 from spokehouse.sources.parquet import replace_partitions
@@ -39,14 +40,10 @@ def match_order_lines(run: StreamRun, *, within_days: int = 3, ended: bool = Fal
     A line matches every valid delivery of its order at most ``within_days`` before or after its
     own. A line without any appears once, with nulls. Lines wait while a match could still come,
     or until a run says that the feeds have ``ended``. If a file turns up after days that it bears
-    on were published, those days are published again.
+    on were published, those days are published again. Invalid lines go to ``quarantine``.
     """
-    items = checked_stream(run, ORDER_ITEMS).valid.select(
-        "line_id", "file_date", "order_id", "order_item_id", sales.line_revenue().alias("revenue")
-    )
-    orders = checked_stream(run, ORDERS).valid.select(
-        "line_id", "file_date", "order_id", "order_status"
-    )
+    items = _arriving(run, ORDER_ITEMS, "order_item_id", sales.line_revenue().alias("revenue"))
+    orders = _arriving(run, ORDERS, "order_status")
     matcher = _Matcher(run, within_days)
     run.drain(stack_labelled({"items": items, "orders": orders}, "feed"), matcher.take_in)
     if ended:
@@ -54,8 +51,44 @@ def match_order_lines(run: StreamRun, *, within_days: int = 3, ended: bool = Fal
     return run.read("matches", _MATCHES)
 
 
+def pair_with_orders(items: DataFrame, orders: DataFrame, within_days: int) -> DataFrame:
+    """Each of ``items`` with every delivery of its order that is near enough, or once with nulls.
+
+    An order with very many lines has those spread over the tasks. For an order that was itself
+    delivered very often the roles are swapped, and its deliveries are spread instead.
+    """
+    items = items.withColumnRenamed("line_id", "item_feed_line_id")
+    orders = orders.withColumnsRenamed({"line_id": "order_feed_line_id", "file_date": "order_day"})
+    in_time = F.abs(F.datediff("order_day", "file_date")) <= within_days
+    join = partial(lookup, key="order_id", spread_by="item_feed_line_id", where=in_time)
+
+    resent = [] if fits_broadcast(orders) else frequent_key_counts(orders, "order_id").collect()
+    if not resent:
+        return join(items, orders, how="left")
+
+    hot = [row.order_id for row in resent]
+    is_hot = F.col("order_id").isin(hot).eqNullSafe(True)
+    hot_items, hot_orders = items.filter(is_hot), orders.filter(is_hot)
+    matched = salted_join(
+        hot_orders, hot_items, "order_id", hot, spread_by="order_feed_line_id", where=in_time
+    )
+    order_days = hot_orders.select("order_id", "order_day").distinct()
+    unmatched = join(hot_items, order_days, how="left_anti")
+    others = join(items.filter(~is_hot), orders.filter(~is_hot), how="left")
+    return stack([others, matched, unmatched])
+
+
+def _arriving(run: StreamRun, table: RetailTable, *own_columns: Column | str) -> DataFrame:
+    """A feed's checked lines in a shape that both feeds can share."""
+    raw = F.to_json("raw").alias("raw_fields")
+    lines = checked_stream(run, table).rows
+    return lines.select(*LINE_COLUMNS, "order_id", *own_columns, "reason", raw)
+
+
 @dataclass(frozen=True)
 class _Matcher:
+    """The lines that have arrived, by feed and day, and the days whose matches are published."""
+
     run: StreamRun
     within_days: int
 
@@ -67,7 +100,11 @@ class _Matcher:
         return DailyTable(self.run.spark, f"{self.run.target}/arrivals/feed={feed}", "day")
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("day", F.col("file_date")).withColumn(BATCH_ID, F.lit(batch_id))
+        """Store a batch, and publish the days that it completes or disturbs."""
+        is_valid = F.isnull("reason")
+        self.run.append("quarantine", batch.filter(~is_valid), batch_id)
+        valid = batch.filter(is_valid).drop("reason", "raw_fields")
+        dated = valid.withColumns({"day": F.col("file_date"), BATCH_ID: F.lit(batch_id)})
         replace_partitions(dated, f"{self.run.target}/arrivals", ["feed", "day", BATCH_ID])
 
         item_days, order_days = self.arrivals("items").days(), self.arrivals("orders").days()
@@ -84,24 +121,10 @@ class _Matcher:
     def publish(self, days: Collection[date]) -> None:
         if not days:
             return
-        items = self._read("items", days).select(
-            F.col("line_id").alias("item_feed_line_id"),
-            "file_date",
-            "order_item_id",
-            "order_id",
-            "revenue",
-        )
-        orders = self._read("orders", self._near(self.arrivals("orders").days(), days)).select(
-            F.col("line_id").alias("order_feed_line_id"),
-            F.col("file_date").alias("order_file_date"),
-            "order_id",
-            "order_status",
-        )
-        in_time = F.abs(F.datediff("order_file_date", "file_date")) <= self.within_days
-        matched = lookup(
-            items, orders, "order_id", "left", spread_by="item_feed_line_id", where=in_time
-        )
-        self.matches.publish(matched, days)
+        items = self._read("items", days).drop("order_status")
+        orders = self._read("orders", self._near(self.arrivals("orders").days(), days))
+        pairs = pair_with_orders(items, orders.drop("order_item_id", "revenue"), self.within_days)
+        self.matches.publish(pairs, days)
 
     def _near(self, candidates: Collection[date], days: Collection[date]) -> set[date]:
         return {c for c in candidates if any(abs((c - d).days) <= self.within_days for d in days)}

@@ -81,9 +81,8 @@ def track_order_status(run: StreamRun) -> DataFrame:
         if batch_id == 0:
             orders.replace(_combined(states))
         elif not orders.has_applied(change_id):
-            delivered = states.select("order_id").distinct()
-            earlier = orders.read_near(states).join(delivered, "order_id", "left_semi")
-            orders.upsert(materialize(_combined(states.unionByName(earlier)), "orders"), change_id)
+            updated = _combined(states.unionByName(orders.read_keys(states)))
+            orders.upsert(materialize(updated, "orders"), change_id)
 
     run.drain(stream.rows, upsert)
     return run.read("current_orders", schema).select(

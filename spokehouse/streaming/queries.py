@@ -22,7 +22,7 @@ REPLAY_BATCHES = 3
 
 
 def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the earlier days and load, the later days and load, and load once more."""
+    """Append order-line files to a typed table as they come in two deliveries, each line once."""
     feed, run = read_feeds(spark, data_dir).lines, _new_run(spark)
     days = distinct_days(feed, "file_date")
     is_earlier = F.col("file_date").isin(days[: len(days) // 2])
@@ -33,24 +33,29 @@ def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_online_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count online orders and buyers per day from streamed files, without late lines."""
     return orders.count_online_orders(_replay_feeds(spark, data_dir, ORDERS))
 
 
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the streamed order files, and keep each order's first and current state."""
     return orders.track_order_status(_replay_feeds(spark, data_dir, ORDERS))
 
 
 def stream_order_line_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair streamed order lines with the orders delivered within three days of them."""
     run = _replay_feeds(spark, data_dir, ORDERS, ORDER_ITEMS)
     return money_as_double(match_order_lines(run, ended=True))
 
 
 def stream_monthly_industry_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add streamed order lines to the revenue per month and industry."""
     shop = read_shop(spark, data_dir)
     return money_as_double(totals.track_monthly_revenue(_replay_table(shop.lines), shop))
 
 
 def stream_daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add streamed bookings to the rooms and guests of each night, each booking once."""
     return totals.track_occupancy(_replay_table(read_bookings(spark, data_dir)))
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from spokehouse.retail import sales
 from spokehouse.retail.revenue import MONTH_AND_INDUSTRY, orders_by_month_and_industry
 from spokehouse.schemas import BOOKINGS, ORDER_ITEMS, Table
 from spokehouse.sources.datasets import Shop
-from spokehouse.sources.folders import work_folder
+from spokehouse.sources.folders import make_folder, work_folder
 from spokehouse.sources.keyed_table import KeyedTable
 from spokehouse.streaming.batches import StreamRun
 
@@ -27,22 +28,27 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def track_monthly_revenue(run: StreamRun, shop: Shop) -> DataFrame:
     """Keep approved revenue per month and industry in ``monthly_revenue`` as order lines arrive.
 
-    The shop's orders and customers stand still, and are joined once per run. Each batch is summed
-    per order, and meets only the orders whose ids lie near its own. No line is too late.
+    The shop's orders and customers stand still. They are joined once per run, and not at all if no
+    file is new. Each batch is summed per order, and meets only the orders whose ids lie near its
+    own. No line is too late.
     """
-    groups = orders_by_month_and_industry(shop)
-    path = f"{work_folder(run.spark, 'orders')}/groups"
-    orders = KeyedTable(run.spark, path, groups.schema, "order_id")
-    orders.replace(groups)
+
+    @cache
+    def orders() -> KeyedTable:
+        groups = orders_by_month_and_industry(shop)
+        path = f"{work_folder(run.spark, 'orders')}/groups"
+        table = KeyedTable(run.spark, path, groups.schema, "order_id")
+        table.replace(groups)
+        return table
 
     def add(lines: DataFrame, batch_id: int) -> None:
         per_order = lines.groupBy("order_id").agg(
             F.count("*").alias("n_lines"), F.sum(sales.line_revenue()).alias("total_revenue")
         )
-        increments = per_order.join(orders.read_near(lines), "order_id").drop("order_id")
+        increments = per_order.join(orders().read_near(lines), "order_id").drop("order_id")
         run.add_to_totals("monthly_revenue", increments, MONTH_AND_INDUSTRY, batch_id)
 
-    run.drain(_parquet_stream(run, ORDER_ITEMS), add)
+    run.drain(_parquet_stream(run, ORDER_ITEMS), add, cache=False)
     return run.read("monthly_revenue", _MONTHLY_REVENUE)
 
 
@@ -60,11 +66,12 @@ def track_occupancy(run: StreamRun, *, period: Period = REPORTING_YEARS) -> Data
         run.add_to_totals("occupancy", increments, ["calendar_dt", "room_type"], batch_id)
 
     with _state_defaults(run.spark):
-        run.drain(_first_sightings(confirmed), add, mode="update")
+        run.drain(_first_sightings(confirmed), add, mode="update", cache=False)
     return run.read("occupancy", _OCCUPANCY)
 
 
 def _parquet_stream(run: StreamRun, table: Table) -> DataFrame:
+    make_folder(run.spark, run.source)
     reader = run.spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", run.files_per_batch).parquet(run.source)
 

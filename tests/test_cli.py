@@ -3,6 +3,7 @@
 import pytest
 
 from spokehouse import cli
+from spokehouse.catalog import all_queries
 from spokehouse.sources.booking_files import write_booking_files
 from spokehouse.sources.datasets import read_booking_csv_lines, read_bookings, read_feeds, read_shop
 from spokehouse.sources.feed_files import write_all_feed_files
@@ -55,6 +56,32 @@ def test_command_writes_its_table_and_leaves_other_files(spark, inputs, tmp_path
     assert bystander.exists()
 
 
+def test_a_day_is_merged_and_then_queried_in_sql(spark, inputs, tmp_path):
+    target, answers = f"{tmp_path}/tables", f"{tmp_path}/answers"
+    into = ["--target", target]
+    cli.main(["create", "--tables", inputs["export"], "--database", "queried", *into])
+    cli.main(["merge-day", "--source", str(inputs["feeds"]), "--run-date", "2019-01-02", *into])
+    cli.main(["hotel-load", "--source", str(inputs["hotel"]), *into])
+    statement = """
+        select (select count(*) from orders) as n_orders,
+            (select count(*) from bookings) as n_bookings,
+            (select count(*) from calendar) as n_days
+    """
+    cli.main(["sql", "--tables", target, "--statement", statement, "--target", answers])
+
+    merged = spark.read.parquet(f"{target}/merge_runs").filter("table_name = 'orders'").first()
+    counts = spark.read.parquet(f"{answers}/result").first()
+    assert counts.n_orders == merged.n_after > merged.n_before
+    assert counts.n_bookings > 0 and counts.n_days == 730
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    cli.main(["list"])
+    listed = dict(entry.split(maxsplit=1) for entry in capsys.readouterr().out.splitlines())
+    assert list(listed) == list(all_queries())
+    assert all(purpose.endswith(".") for purpose in listed.values())
+
+
 @pytest.mark.parametrize("words", [[], ["load", "--source", "x"], ["query", "--name", "profit"]])
 def test_incomplete_command_lines_are_refused(words):
     with pytest.raises(SystemExit) as stop:

@@ -11,11 +11,12 @@ from spokehouse.operators.centrality import basket_pagerank
 from spokehouse.operators.comparisons import above_group_average, share_of_total
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.intervals import calendar, interval_daily_load
-from spokehouse.operators.keys import broken_keys, orphans
-from spokehouse.operators.skew import frequent_keys, lookup
+from spokehouse.operators.keys import broken_keys, missing_keys, orphans
+from spokehouse.operators.skew import frequent_key_counts, frequent_keys, lookup
+from spokehouse.operators.versions import VALIDITY, join_overlapping
 from spokehouse.periods import REPORTING_YEARS, Period
 from tests import brute_force
-from tests.builders import bag, day, rows, values
+from tests.builders import bag, day, jan, rows, values
 from tests.conftest import settings
 
 
@@ -49,6 +50,12 @@ def test_frequent_keys_are_found_and_bounded(spark):
     assert -1 in found and len(found) <= 50
 
 
+def test_frequent_key_counts_are_exact_at_the_limit(build):
+    keys = [1] * 10 + [2] * 9 + [None] * 50 + list(range(100, 181))
+    counts = frequent_key_counts(build.frame("key long", zip(keys)), "key", pct=10)
+    assert rows(counts) == [(1, 10, 100)]
+
+
 @pytest.mark.parametrize("threshold", ["1000", "1"], ids=["small_k", "large_k"])
 def test_top_k_per_group(spark, build, threshold):
     frame = build.frame("g string, v int", [("a", v) for v in range(50)] + [(None, 1), ("b", 3)])
@@ -73,6 +80,36 @@ def test_global_order_holds_across_slices(spark, build):
     assert summed == [(*r, total) for r, total in zip(ordered, accumulate(v for v, _ in ordered))]
 
 
+@pytest.mark.parametrize("block_size", [1, 4, 100])
+def test_each_reader_gets_the_head_of_their_list(build, either_join, block_size):
+    lists = {"long": list(range(30)), "short": [5, 3], "unread": [1]}
+    readers = [(1, "long", 1), (2, "long", 9), (2, "short", 9), (3, "absent", 2), (4, None, 2)]
+    heads = ranking.list_heads(
+        build.frame("id int, name string, depth int", readers),
+        build.frame("name string, v int", [(name, v) for name in lists for v in lists[name]]),
+        "name",
+        [F.desc("v")],
+        F.col("depth"),
+        spread_by="id",
+        block_size=block_size,
+    )
+    assert bag(heads, "id", "name", "v") == sorted(
+        (reader, name, v)
+        for reader, name, depth in readers
+        for v in sorted(lists.get(name, []), reverse=True)[:depth]
+    )
+
+
+def test_versions_meet_only_while_both_hold(build):
+    schema = "k int, {} string, valid_from date, valid_to date"
+    ours = build.frame(schema.format("a"), [(1, "old", None, jan(3)), (1, "new", jan(3), None)])
+    theirs = build.frame(schema.format("b"), [(1, "x", jan(2), jan(3)), (1, "y", jan(5), None)])
+    assert bag(join_overlapping(ours, theirs, "k"), "b", "a", *VALIDITY) == [
+        ("x", "old", jan(2), jan(3)),
+        ("y", "new", jan(5), None),
+    ]
+
+
 def test_above_group_average_is_strict_and_skips_null_groups(build):
     records = [(1, "a", 1), (2, "a", 2), (3, "a", 3), (4, "a", None), (5, None, 1), (6, None, 9)]
     frame = build.frame("id int, g string, v int", records)
@@ -110,6 +147,7 @@ def test_key_checks(build):
     children = build.frame("id long, k long", [(1, 1), (2, None), (3, 3)])
     assert bag(broken_keys(parents, "k")) == [(1, 3, 2), (None, 1, 1)]
     assert bag(orphans(children, parents, "k", "id")) == [(3, 3)]
+    assert bag(missing_keys(children.union(children), parents, "k")) == [(3, 2)]
 
 
 def test_components_follow_long_chains(build, either_join):

@@ -15,7 +15,7 @@ from spokehouse.plans.merge import merge_feeds, upsert_customers
 from spokehouse.retail.spending import customer_stats
 from spokehouse.schemas import CUSTOMER, RETAIL_TABLES
 from spokehouse.sources import folders, keyed_table
-from spokehouse.sources.datasets import read_feeds, read_shop
+from spokehouse.sources.datasets import MissingTableError, read_feeds, read_shop
 from spokehouse.sources.feed_files import write_all_feed_files
 from tests.builders import bag, customer, day, jan, line, order, product, rows, sent, values
 from tests.interruptions import data_files, stopped_at
@@ -85,6 +85,21 @@ def test_merge_ends_with_the_same_tables_after_a_stop_or_a_repeat(spark, stored,
     assert values(spark.read.parquet(f"{twice}/quarantine/order_items"), "line_id") == [2, 4]
 
 
+def test_a_torn_table_is_refused_until_the_merge_is_repeated(spark, stored, feeds, tmp_path):
+    with stopped_at(keyed_table, "replace_partitions"):
+        upsert_customers(stored.customers, feeds.customers, str(tmp_path))
+    with pytest.raises(MissingTableError, match="customer"):
+        read_shop(spark, str(tmp_path))[CUSTOMER]
+    upsert_customers(stored.customers, feeds.customers, str(tmp_path))
+    assert values(read_shop(spark, str(tmp_path)).customers, "customer_id") == [1, 9]
+
+
+def test_a_merge_needs_tables_to_start_from(spark, feeds, tmp_path):
+    with pytest.raises(MissingTableError, match="order_items"):
+        merge_feeds(spark, None, feeds, str(tmp_path))
+    assert not data_files(tmp_path)
+
+
 def test_later_deliveries_keep_the_earlier_quarantine(spark, build, stored, tmp_path):
     for number in (1, 2):
         lines = [sent(number, customer(1, "Law")), sent(number, customer(9, dob="soon"))]

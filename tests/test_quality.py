@@ -1,13 +1,16 @@
 """Quarantine, cleaning and repair. All faulty values here are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokehouse.plans.full_load import load_tables
 from spokehouse.quality.bookings import clean_bookings
 from spokehouse.quality.conform import write_conformed
+from spokehouse.quality.controls import revenue_reconciliation
 from spokehouse.quality.repair import repair_files, repair_lines
+from spokehouse.retail.revenue import monthly_industry_revenue
 from spokehouse.schemas import BOOKINGS, CUSTOMER, ORDER_ITEMS, ORDERS, PRODUCT
-from spokehouse.sources.datasets import read_feeds
+from spokehouse.sources.datasets import read_feeds, read_shop
 from spokehouse.sources.feed_files import write_all_feed_files
 from spokehouse.sql_definitions import definition
 from tests.builders import bag, booking, day, rows, values
@@ -111,3 +114,12 @@ def test_load_rejects_only_what_repair_has_left(spark, awkward_export, tmp_path)
     assert len(still_faulty) < len(set(rows(log, "feed_name", "line_id")))
     counts = connect(awkward_export).sql(definition("feed_line_counts")).fetchall()
     assert bag(report, "table_name", "n_read") == sorted(row[:2] for row in counts)
+
+
+def test_reconciliation_leads_from_the_table_to_the_report(spark, awkward_export):
+    shop = read_shop(spark, awkward_export)
+    outcomes = {row.outcome: row for row in revenue_reconciliation(shop).collect()}
+    reported = monthly_industry_revenue(shop).agg(F.sum("total_revenue")).first()[0]
+    assert set(outcomes) == {"no_order", "not_approved", "no_customer", "reported"}
+    assert outcomes["reported"].revenue == reported
+    assert sum(row.n_lines for row in outcomes.values()) == shop.lines.count()

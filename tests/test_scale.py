@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.catalog import all_queries
-from spokehouse.operators.skew import lookup
+from spokehouse.operators.skew import fits_broadcast, lookup, measured
 from spokehouse.plans.colocation import colocate_orders
 from spokehouse.plans.line_tables import order_line_facts
 from spokehouse.plans.reports import retail_reports
@@ -18,7 +18,8 @@ from spokehouse.retail import loyalty, revenue, spending
 from spokehouse.schemas import CUSTOMER
 from spokehouse.sources.datasets import Shop, read_feeds, read_shop
 from spokehouse.sources.parquet import write_table
-from tests.builders import bag, values
+from spokehouse.streaming.line_match import pair_with_orders
+from tests.builders import bag, jan, values
 from tests.conftest import settings
 from tests.interruptions import data_files
 
@@ -91,6 +92,22 @@ def test_ranked_groups_are_cut_down_before_their_shuffle(spark, sample, without_
     assert len(re.findall(r"WindowGroupLimit .*Partial", text)) == text.count("Window [") > 0
 
 
+@pytest.mark.parametrize(
+    "name", ["top_repeat_guests", "top_price_bookings", "top_online_buyers", "largest_orders"]
+)
+def test_short_rankings_do_not_sort_their_table(spark, sample, name):
+    text = plan(all_queries()[name](spark, sample))
+    assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text
+
+
+def test_a_small_selection_of_a_large_table_passes_the_size_check(spark, sample):
+    orders = read_shop(spark, sample).orders
+    one_day = orders.filter(F.col("order_date") == "2017-04-01")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        assert not fits_broadcast(one_day) and fits_broadcast(measured(one_day))
+        assert not fits_broadcast(measured(orders))
+
+
 def test_colocated_orders_and_lines_meet_without_a_shuffle(
     spark, sample, without_broadcasts, tmp_path
 ):
@@ -122,6 +139,24 @@ def test_fact_table_is_built_evenly_around_one_huge_order(spark, sample, many_ta
     assert largest_task_share(order_line_facts(skewed)) < 0.2
 
 
+@pytest.mark.parametrize("hot_side", ["items", "orders"])
+def test_line_match_spreads_a_hot_order_on_either_side(spark, many_tasks, hot_side):
+    lines = spark.range(6_000).select(
+        F.col("id").alias("line_id"),
+        F.nullif(F.col("id") % 2_000, F.lit(5)).alias("order_id"),
+        F.date_add(F.lit(jan(1)), (F.col("id") % 11).cast("int")).alias("file_date"),
+    )
+    sides = {"items": lines, "orders": lines.filter(F.col("file_date") < jan(5))}
+    sides[hot_side] = with_hot_key(sides[hot_side], "order_id", 1)
+    pairs = pair_with_orders(**sides, within_days=3)
+    assert largest_task_share(pairs) < 0.2
+
+    items, orders = sides["items"].alias("i"), sides["orders"].alias("o")
+    near = F.expr("i.order_id = o.order_id and abs(datediff(i.file_date, o.file_date)) <= 3")
+    expected = bag(items.join(orders, near, "left"), "i.line_id", "o.line_id")
+    assert bag(pairs, "item_feed_line_id", "order_feed_line_id") == expected
+
+
 def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(200_000, numPartitions=8).withColumn("month", F.lit(1))
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):

@@ -14,6 +14,7 @@ from spokehouse.sources.daily_table import DailyTable
 from spokehouse.sources.feed_files import read_feed_files, write_feed_files
 from spokehouse.sources.keyed_table import KeyedTable, id_range
 from tests.builders import bag, jan, rows, values
+from tests.conftest import settings
 from tests.interruptions import data_files, stopped_at
 
 PAIRS = "k long, v string"
@@ -104,6 +105,14 @@ def test_upsert_stopped_while_staging_changes_nothing(build, table):
     assert bag(table.read()) == [(1, "old"), (2, "kept"), (FAR, "far")]
 
 
+def test_a_table_is_not_started_again_where_markers_are_turned_off(spark, build, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), "k")
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        table.create(build.frame(PAIRS, [(1, "first")]))
+        table.create(build.frame(PAIRS, [(1, "second")]))
+    assert bag(table.read()) == [(1, "first")]
+
+
 def test_publishing_a_day_without_rows_empties_it(spark, build, tmp_path):
     table, schema = DailyTable(spark, f"{tmp_path}/days", "day"), "v int, day date"
     table.publish(build.frame(schema, [(1, jan(1)), (2, jan(2))]), [jan(1), jan(2)])
