@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.catalog import all_queries, purposes
 from spokehouse.models import bookings, forecast, lapse, recommendations, segments
-from spokehouse.periods import AS_OF, Period
+from spokehouse.periods import AS_OF, REPORTING_YEARS, Period
 from spokehouse.plans import history, line_tables, reports, revenue_summary, snowflake
+from spokehouse.plans.buyer_sketches import update_buyer_sketches
 from spokehouse.plans.create_tables import create_tables, describe_tables
 from spokehouse.plans.daily_report import publish_daily_reports
 from spokehouse.plans.full_load import load_tables
@@ -23,6 +24,7 @@ from spokehouse.plans.merge import merge_feeds
 from spokehouse.plans.scheduled_merge import PATIENCE_DAYS, merge_through
 from spokehouse.quality.bookings import clean_bookings
 from spokehouse.quality.repair import repair_files
+from spokehouse.retail.estimates import approx_active_customers
 from spokehouse.schemas import BOOKINGS, ORDER_ITEMS, RETAIL_BY_NAME
 from spokehouse.session import session_builder
 from spokehouse.sources.datasets import read_bookings, read_shop
@@ -55,7 +57,7 @@ _OPTIONS = {
     "statement": {"help": "SQL over customer, product, orders, order_items, bookings, calendar"},
     "only": {"nargs": "+", "metavar": "REPORT", "help": "write these reports instead of all"},
     "as_of": {**_DAY, "help": "the day from which ages and lapses are counted"},
-    "run_date": {**_DAY, "help": "the day to run for; reports default to all that are missing"},
+    "run_date": {**_DAY, "help": "the day to run for, in place of all that are due"},
     "through": {**_DAY, "help": "the last day of a range that starts at the run date"},
     "patience": {"type": int, "metavar": "DAYS", "help": "how long a line waits for its parent"},
     "month_first": {"action": "store_true", "help": "read 03/01/2019 as March 1"},
@@ -144,6 +146,19 @@ def monthly_summary(spark: SparkSession, tables: str, source: str, target: str)
     return revenue_summary.refresh_summary(spark, stored, read_feed_files(spark, source), target)
 
 
+def active_customers(
+    spark: SparkSession,
+    tables: str,
+    target: str,
+    run_date: date | None = None,
+    through: date | None = None,
+) -> DataFrame:
+    """Store a sketch of each day's buyers, and estimate the active customers from those."""
+    days = Period(run_date, through or run_date) if run_date else None
+    sketches = update_buyer_sketches(read_shop(spark, tables), target, days)
+    return approx_active_customers(sketches, period=days or REPORTING_YEARS)
+
+
 def hotel_load(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replace the typed bookings table by the hotel's CSV files."""
     return reports.load_bookings(spark, source, target)
@@ -229,6 +244,7 @@ _COMMANDS = (
     line_stats,
     customer_history,
     monthly_summary,
+    active_customers,
     hotel_load,
     hotel_clean,
     hotel_analysis,

@@ -33,6 +33,9 @@ SHRINKAGE = 200
 
 POPULARITY_WEIGHT = 0.3
 
+# Weights are summed as whole numbers, so that no tie depends on the order of the rows.
+_WEIGHT_UNITS = 100_000
+
 _PAIR = ["customer_id", "product_id"]
 
 
@@ -108,14 +111,15 @@ def _anchors(history: DataFrame, products: DataFrame, customers: DataFrame) -> D
 def _suggestions(history: DataFrame, anchors: DataFrame, k: int) -> DataFrame:
     """What each customer's anchors suggest: one row per anchor and product."""
     # A customer gives each of n purchases the weight 1 / sqrt(n), and so sqrt(n) in all.
-    evidence = anchors.groupBy("anchor").agg(F.sum(F.sqrt("n_bought")).alias("evidence"))
+    weight = F.ceil(_WEIGHT_UNITS / F.sqrt("n_bought"))
+    evidence = anchors.groupBy("anchor").agg(F.sum(weight * F.col("n_bought")).alias("evidence"))
     also_bought = (
         lookup(history, anchors, "customer_id", spread_by="product_id")
         .groupBy("anchor", "product_id")
-        .agg(F.sum(1 / F.sqrt("n_bought")).alias("score"))
+        .agg(F.sum(weight).alias("score"))
     )
     weighed = lookup(anchors, measured(evidence), "anchor", spread_by="customer_id")
-    share = F.col("score") / (F.col("evidence") + SHRINKAGE)
+    share = F.col("score") / (F.col("evidence") + SHRINKAGE * _WEIGHT_UNITS)
     return _candidates(also_bought, weighed, k).select(*_PAIR, share.alias("score"))
 
 

@@ -25,11 +25,19 @@ from spokehouse.sources.parquet import materialize
 BLOCK_SIZE = 32
 
 
-def basket_members(rows: DataFrame, basket: str, item: str) -> DataFrame:
-    """Materialize the members that ``rows`` describe. Nulls and repeats are left out."""
+def basket_members(
+    rows: DataFrame, basket: str, item: str, among: DataFrame | None = None
+) -> DataFrame:
+    """Materialize the members that ``rows`` describe, of all baskets or of those ``among`` some.
+
+    Nulls and repeats are left out. Baskets are chosen when they are counted, which spares the rows
+    a join of their own.
+    """
     named = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
     members = materialize(named.distinct(), "members")
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    if among is not None:
+        sizes = sizes.join(among.select(F.col(basket).alias("basket")), "basket", "left_semi")
     return materialize(lookup(members, sizes, "basket", spread_by="item"), "members")
 
 

@@ -7,19 +7,21 @@ per member (see :mod:`spokehouse.operators.baskets`) instead of one per pair.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.operators.skew import fits_broadcast, frequent_keys, lookup, salted_join
+from spokehouse.operators.skew import fits_broadcast, lookup
 from spokehouse.session import cached
 from spokehouse.sources.parquet import materialize
 
-# A larger basket is split into parts of about this size, so that no task holds all of it.
+# A basket with more items, or an item in more baskets, is split into parts of about this size, so
+# that no task holds all of it.
 PART_SIZE = 10_000
 
 ITERATIONS_PER_CHECKPOINT = 4
 
-_PART = ["basket", "part"]
+_BASKET_PART = ["basket", "basket_part"]
+_ITEM_PART = ["item", "item_part"]
 
 
 def basket_pagerank(
@@ -28,27 +30,27 @@ def basket_pagerank(
     """The ``score`` of each linked ``item`` after ``iterations`` steps from equal scores."""
     linked = members.filter(F.col("size") > 1)
     items = linked.groupBy("item").agg(
-        F.sum(F.col("size") - 1).alias("n_links"), F.max("size").alias("widest")
+        F.sum(F.col("size") - 1).alias("n_links"),
+        F.ceil(F.count("*") / part_size).alias("n_item_parts"),
     )
     items = materialize(items, "items")
-    n_items, widest = items.agg(F.count("*"), F.max("widest")).first()
+    n_items = items.count()
     scores = items.withColumn("score", F.lit(1 / max(n_items, 1)))
     if n_items == 0:
         return scores.select("item", "score")
 
     parts = (
-        lookup(linked, items.drop("widest"), "item", spread_by="basket")
-        .withColumn("n_parts", F.ceil(F.col("size") / part_size))
-        .withColumn("part", F.pmod(F.hash("item"), F.col("n_parts")))
+        lookup(linked, items, "item", spread_by="basket")
+        .withColumn("n_basket_parts", F.ceil(F.col("size") / part_size))
+        .withColumn("basket_part", F.pmod(F.hash("item"), F.col("n_basket_parts")))
     )
-    parts, with_offers = _prepare_join(parts.drop("size"), items, keys_from=members)
-    any_split = widest > part_size
-    offer = (F.col("score") / F.col("n_links")).alias("offer")
+    parts, with_offers = _prepare_join(parts.drop("size"), items)
+    any_split = not linked.filter(F.col("size") > part_size).isEmpty()
     score = (1 - damping) / n_items + damping * F.sum(F.col("pool") - F.col("offer"))
     with cached(parts):
         for remaining in reversed(range(iterations)):
-            pooled = _with_pools(with_offers(scores.select("item", offer)), any_split)
-            scores = pooled.groupBy("item", "n_links").agg(score.alias("score"))
+            pooled = _with_pools(with_offers(scores), any_split)
+            scores = pooled.groupBy(*items.columns).agg(score.alias("score"))
             # Split baskets use the scores twice, which would double the plan with every step.
             if any_split or remaining % ITERATIONS_PER_CHECKPOINT == 0:
                 scores = materialize(scores, "scores")
@@ -56,27 +58,34 @@ def basket_pagerank(
 
 
 def _prepare_join(
-    parts: DataFrame, items: DataFrame, keys_from: DataFrame
+    parts: DataFrame, items: DataFrame
 ) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """Choose once how to lay out the members and join them to a table the size of ``items``."""
+    """Lay out the members once, so that every iteration brings the offers to where they lie."""
+    offer = (F.col("score") / F.col("n_links")).alias("offer")
     if fits_broadcast(items):
-        parts = parts.repartition(*_PART).sortWithinPartitions(*_PART)
-        return parts, lambda offers: parts.join(F.broadcast(offers), "item")
-    hot = frequent_keys(keys_from, "item")
-    return parts, lambda offers: salted_join(parts, offers, "item", hot, spread_by="basket")
+        parts = parts.repartition(*_BASKET_PART).sortWithinPartitions(*_BASKET_PART)
+        return parts, lambda scores: parts.join(F.broadcast(scores.select("item", offer)), "item")
+
+    parts = parts.withColumn("item_part", F.pmod(F.hash("basket"), F.col("n_item_parts")))
+    parts = parts.repartition(*_ITEM_PART).sortWithinPartitions(*_ITEM_PART)
+    each_part = _each_part("n_item_parts").alias("item_part")
+    return parts, lambda scores: parts.join(scores.select("item", each_part, offer), _ITEM_PART)
+
+
+def _each_part(n_parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(n_parts) - 1))
 
 
 def _with_pools(offered: DataFrame, any_split: bool) -> DataFrame:
     """Add ``pool``, the sum of all offers in the row's basket."""
-    own_part = F.sum("offer").over(Window.partitionBy(*_PART))
+    own_part = F.sum("offer").over(Window.partitionBy(*_BASKET_PART))
     if not any_split:
         return offered.withColumn("pool", own_part)
     whole_baskets = (
-        offered.filter(F.col("n_parts") > 1)
-        .groupBy("basket", "n_parts")
+        offered.filter(F.col("n_basket_parts") > 1)
+        .groupBy("basket", "n_basket_parts")
         .agg(F.sum("offer").alias("whole_basket"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-        .drop("n_parts")
+        .select("basket", _each_part("n_basket_parts").alias("basket_part"), "whole_basket")
     )
-    pooled = offered.join(whole_baskets, _PART, "left")
+    pooled = offered.join(whole_baskets, _BASKET_PART, "left")
     return pooled.withColumn("pool", F.coalesce("whole_basket", own_part))

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.functions.numbers import money_as_double
 from spokehouse.periods import AS_OF
 from spokehouse.plans import history, line_tables, merge, reports, revenue_summary, snowflake
+from spokehouse.plans.buyer_sketches import update_buyer_sketches
 from spokehouse.plans.create_tables import create_tables, describe_tables
 from spokehouse.plans.daily_report import publish_daily_reports
 from spokehouse.plans.full_load import load_tables
 from spokehouse.plans.scheduled_merge import merge_through
 from spokehouse.plans.warehouse import Warehouse
+from spokehouse.retail import estimates
 from spokehouse.schemas import RETAIL_TABLES
 from spokehouse.sources.booking_files import write_booking_files
 from spokehouse.sources.datasets import read_booking_csv_lines, read_feeds, read_shop
@@ -103,6 +105,12 @@ def monthly_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(revenue_summary.refresh_summary(spark, stored, feeds, target))
 
 
+def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers per day and per trailing 30 days, estimated from a stored sketch of each day."""
+    sketches = update_buyer_sketches(read_shop(spark, data_dir), work_folder(spark, "sketches"))
+    return estimates.approx_active_customers(sketches)
+
+
 def retail_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sixteen standard retail reports, and count the rows of each."""
     return reports.run_retail_reports(spark, data_dir, work_folder(spark, "retail_reports"))

@@ -4,6 +4,7 @@ Each report replaces its own folder, and Spark marks the folder with ``_SUCCESS`
 So a stopped run is simply started again.
 """
 
+import fnmatch
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
@@ -24,14 +25,15 @@ from spokehouse.sources.booking_files import read_booking_files
 from spokehouse.sources.datasets import LOADED_BOOKINGS, Shop, read_shop, table_path
 from spokehouse.sources.parquet import write_table
 
-# The start of the column names whose sum is each hotel report's control total.
+# The columns whose sum is each hotel report's control total, as wildcard patterns.
 _CONTROL_MEASURES = {
     "average_stay": "mean_booked_nights",
     "top_cancellation_months": "cancelled_pct",
     "average_lead_time": "mean_lead_time_days",
-    "segment_revenue_pivot": "revenue_",
+    "segment_revenue_pivot": "revenue_*",
     "top_repeat_guests": "revenue_pct",
     "daily_occupancy": "total_guests",
+    "calendar": "",
 }
 
 
@@ -139,7 +141,7 @@ def _publish(
 
 
 def _control_figures(name: str, report: DataFrame) -> DataFrame:
-    measures = [c for c in report.columns if c.startswith(_CONTROL_MEASURES.get(name, ()))]
+    measures = fnmatch.filter(report.columns, _CONTROL_MEASURES[name])
     # The measures have at most five decimals, so as decimals they add up exactly.
     sums = [or_zero(F.sum(F.col(measure).cast("decimal(38,5)"))) for measure in measures]
     total = sum(sums, F.lit(0)).cast("double")

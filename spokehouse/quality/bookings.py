@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import days_later
 from spokehouse.hotel import stays
-from spokehouse.operators.skew import lookup
+from spokehouse.operators.skew import lookup, measured
 from spokehouse.schemas import BOOKINGS
-from spokehouse.session import side_by_side
-from spokehouse.sources.parquet import materialize, write_table
+from spokehouse.sources.parquet import materialize, write_split
 
 
 def flag_bookings(bookings: DataFrame) -> DataFrame:
@@ -20,7 +19,7 @@ def flag_bookings(bookings: DataFrame) -> DataFrame:
     copies = bookings.groupBy(*BOOKINGS.columns).agg(F.count("*").alias("n_copies"))
     distinct = materialize(copies, "bookings")
     ids = distinct.groupBy("booking_id").agg((F.count("*") > 1).alias("in_conflict"))
-    conflicts = materialize(ids.filter("in_conflict"), "conflicts")
+    conflicts = measured(ids.filter("in_conflict"))
     arrival = F.col("arrival_date")
     nights_usable = (F.col("week_nights") >= 0) & (F.col("weekend_nights") >= 0)
     problem = (
@@ -44,11 +43,10 @@ def flag_bookings(bookings: DataFrame) -> DataFrame:
 
 
 def clean_bookings(bookings: DataFrame, target: str) -> DataFrame:
-    """Write the usable bookings to ``clean`` and the others to ``quarantine``; return them all."""
-    flagged = flag_bookings(bookings)
-    clean, quarantined = side_by_side(
-        bookings.sparkSession,
-        lambda: write_table(flagged.filter(F.isnull("problem")).drop("problem"), f"{target}/clean"),
-        lambda: write_table(flagged.filter(F.isnotnull("problem")), f"{target}/quarantine"),
-    )
-    return clean.unionByName(quarantined, allowMissingColumns=True)
+    """Replace ``<target>/checked_bookings`` in one pass, and return all of it.
+
+    The usable bookings lie in ``outcome=clean``, and the others in ``outcome=quarantine``.
+    """
+    outcome = F.when(F.isnull("problem"), "clean").otherwise("quarantine")
+    flagged = flag_bookings(bookings).withColumn("outcome", outcome)
+    return write_split(flagged, f"{target}/checked_bookings", "outcome")

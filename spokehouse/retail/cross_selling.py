@@ -83,4 +83,5 @@ def frequent_brand_sets(
 
 
 def _product_baskets(shop: Shop) -> DataFrame:
-    return basket_members(sales.approved_lines(shop), "order_id", "product_id")
+    approved = shop.orders.filter(sales.is_approved())
+    return basket_members(shop.lines, "order_id", "product_id", among=approved)

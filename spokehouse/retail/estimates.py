@@ -26,7 +26,7 @@ def approx_brand_buyers(shop: Shop) -> DataFrame:
         shop.products.select("product_id", "brand"),
     )
     return lines.groupBy("brand", "order_year").agg(
-        F.count("*").alias("n_lines"), F.hll_sketch_estimate(_buyer_sketch()).alias("approx_buyers")
+        F.count("*").alias("n_lines"), _estimate(_buyer_sketch()).alias("approx_buyers")
     )
 
 
@@ -51,8 +51,8 @@ def approx_active_customers(
         .groupBy("calendar_dt")
         .agg(
             F.max(F.when(same_day, F.col("n_orders"))).alias("n_orders"),
-            F.max(F.when(same_day, F.hll_sketch_estimate("buyers"))).alias("buyers_1d"),
-            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias(f"buyers_{trailing_days}d"),
+            F.max(F.when(same_day, _estimate(F.col("buyers")))).alias("buyers_1d"),
+            _estimate(F.hll_union_agg("buyers")).alias(f"buyers_{trailing_days}d"),
         )
     )
     return calendar(sketches.sparkSession, period).join(active, "calendar_dt", "left").fillna(0)
@@ -88,3 +88,12 @@ def approx_frequent_products(shop: Shop, *, min_pct: float = 1) -> DataFrame:
 
 def _buyer_sketch() -> Column:
     return F.hll_sketch_agg("customer_id", HLL_PRECISION)
+
+
+def _estimate(sketch: Column) -> Column:
+    """The number of distinct values, the same however the rows were ordered or split over tasks.
+
+    A sketch that was never merged estimates from the order in which it saw its values. Merging it
+    with itself leaves only the registers to go by.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -14,7 +14,6 @@ from spokehouse.retail import (
     spending,
 )
 from spokehouse.sources.datasets import read_shop
-from spokehouse.sources.parquet import materialize
 
 
 def premium_brands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,9 +180,3 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products on one percent of all order lines or more, found by a sketch."""
     return estimates.approx_frequent_products(read_shop(spark, data_dir))
-
-
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buyers per day and per trailing 30 days, estimated from a stored sketch of each day."""
-    sketches = estimates.daily_buyer_sketches(read_shop(spark, data_dir))
-    return estimates.approx_active_customers(materialize(sketches, "daily_buyer_sketches"))

@@ -12,7 +12,8 @@ COMPLETE_MARKER = "_SUCCESS"
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    """Hadoop's file system and path objects, for which PySpark has no interface of its own."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -35,6 +35,13 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def write_split(rows: DataFrame, path: str, by: str) -> DataFrame:
+    """Like :func:`write_table` for a column of very few values, which needs no shuffle."""
+    _writer(rows, (), "static").partitionBy(by).parquet(path)
+    logger.info("wrote %s", path)
+    return read_table(rows.sparkSession, path, rows.schema)
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``rows`` fall into, and leave the others as they are."""
     _writer(rows, partition_by, "dynamic").parquet(path)

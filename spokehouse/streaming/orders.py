@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions.dates import month_start
 from spokehouse.quality.conform import CheckedLines
 from spokehouse.retail import sales
 from spokehouse.schemas import ORDERS
@@ -13,7 +14,7 @@ from spokehouse.streaming.batches import BATCH_ID, StreamRun
 from spokehouse.streaming.file_load import checked_stream
 
 _DAILY_COUNTS = "order_date date, order_count long, unique_customers long"
-_COUNTED_IDS = f"order_date date, kind string, id long, {BATCH_ID} long"
+_COUNTED_IDS = f"order_date date, kind string, id long, {BATCH_ID} long, month date"
 
 # What is kept of an order's first and last line, by the name it is stored under. The position in
 # the feed leads, so that these compare in delivery order.
@@ -36,7 +37,7 @@ def count_online_orders(run: StreamRun, *, late_after_days: int = 7) -> DataFram
     than ``late_after_days`` after its order date goes to ``set_aside``, like the invalid ones.
     Lateness is read from the line itself; a watermark would make it depend on the batches.
 
-    The ids counted so far are kept in ``counted_ids``, of which a batch reads only its own days.
+    The ids counted so far are kept in ``counted_ids``, of which a batch reads only its own months.
     """
     is_late = F.datediff("file_date", "order_date") > late_after_days
 
@@ -46,14 +47,13 @@ def count_online_orders(run: StreamRun, *, late_after_days: int = 7) -> DataFram
         late = approvals.filter(is_late).withColumn("reason", F.lit("file_date: late"))
         run.append("set_aside", lines.quarantine(late), batch_id)
 
-        on_time = approvals.filter(~is_late)
-        ids = on_time.unpivot("order_date", ["order_id", "customer_id"], "kind", "id").dropna()
+        on_time = approvals.filter(~is_late).withColumn("month", month_start("order_date"))
+        ids = on_time.unpivot(["month", "order_date"], ["order_id", "customer_id"], "kind", "id")
         counted = run.read("counted_ids", _COUNTED_IDS).filter(
-            (F.col(BATCH_ID) < batch_id)
-            & F.col("order_date").isin(distinct_days(on_time, "order_date"))
+            (F.col(BATCH_ID) < batch_id) & F.col("month").isin(distinct_days(on_time, "month"))
         )
-        new_ids = ids.distinct().join(counted, ids.columns, "left_anti")
-        increments = run.append("counted_ids", new_ids, batch_id).select(
+        new_ids = ids.dropna().distinct().join(counted, ids.columns, "left_anti")
+        increments = run.append("counted_ids", new_ids, batch_id, ["month"]).select(
             "order_date",
             (F.col("kind") == "order_id").cast("long").alias("order_count"),
             (F.col("kind") == "customer_id").cast("long").alias("unique_customers"),

@@ -21,8 +21,9 @@ COMMANDS = {
     "line-stats --tables {export}": "lines",
     "customer-history --tables {export} --source {feeds}": "customer_history",
     "monthly-summary --tables {export} --source {feeds}": "monthly_revenue",
+    "active-customers --tables {export}": "buyer_sketches",
     "hotel-load --source {hotel}": "bookings",
-    "hotel-clean --source {bookings}": "clean",
+    "hotel-clean --source {bookings}": "checked_bookings/outcome=clean",
     "hotel-analysis --source {hotel}": "calendar",
     "stream-files --source {feeds} --progress {progress} --table product": "lines",
     "stream-online-orders --source {feeds} --progress {progress}": "daily_counts",

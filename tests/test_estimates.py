@@ -5,10 +5,13 @@ from datetime import timedelta
 
 import pytest
 
+from spokehouse.plans.queries import approx_active_customers
 from spokehouse.retail import queries
+from spokehouse.retail.estimates import approx_brand_buyers
+from spokehouse.sources.datasets import Shop, read_shop
 from spokehouse.sql_definitions import definition
 from tests import brute_force
-from tests.builders import rows
+from tests.builders import bag, rows
 from tests.comparison import connect
 
 
@@ -41,6 +44,14 @@ def test_brand_buyers(spark, export):
         assert is_close(buyers, truth[brand, year][1])
 
 
+def test_repeating_and_reordering_lines_changes_no_estimate(spark, samples):
+    shop = read_shop(spark, f"{samples}/sf0.1")
+    repeated = shop.lines.union(shop.lines).repartition(5)
+    again = Shop.of(orders=shop.orders, product=shop.products, order_items=repeated)
+    once, twice = (bag(approx_brand_buyers(tables).drop("n_lines")) for tables in (shop, again))
+    assert once == twice
+
+
 def test_active_customers(spark, export):
     sql = """
         select order_date, list(customer_id) from shop_orders
@@ -48,7 +59,7 @@ def test_active_customers(spark, export):
         group by all
     """
     buyers = dict(exact(export, sql))
-    result = rows(queries.approx_active_customers(spark, export))
+    result = rows(approx_active_customers(spark, export))
     assert len(result) == 730
     for day, n_orders, today, trailing in result:
         month = set().union(*[buyers.get(day - timedelta(back), []) for back in range(30)])

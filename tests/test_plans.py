@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from spokehouse.periods import Period
 from spokehouse.plans import history, line_tables, reports, revenue_summary, snowflake
+from spokehouse.plans.buyer_sketches import update_buyer_sketches
 from spokehouse.plans.create_tables import PrimaryKeyError, create_tables
 from spokehouse.plans.daily_report import publish_daily_reports
 from spokehouse.plans.full_load import load_tables
 from spokehouse.plans.merge import merge_feeds, upsert_customers
+from spokehouse.retail.estimates import approx_active_customers
 from spokehouse.retail.spending import customer_stats
 from spokehouse.schemas import CUSTOMER, RETAIL_TABLES
 from spokehouse.sources import folders, keyed_table
@@ -214,6 +216,15 @@ def test_refresh_rewrites_only_months_that_move(spark, stored, feeds, tmp_path):
     assert data_files(target) == files
 
 
+def test_only_the_chosen_days_are_sketched_again(build, tmp_path):
+    before = build.shop(orders=[order(n, n, jan(n)) for n in (1, 2, 3)])
+    after = build.shop(orders=[order(2, 2, jan(2), "Cancelled"), order(3, 1, jan(3))])
+    update_buyer_sketches(before, str(tmp_path))
+    sketches = update_buyer_sketches(after, str(tmp_path), Period(jan(2), jan(3)))
+    active = approx_active_customers(sketches, period=Period(jan(1), jan(3)))
+    assert bag(active) == [(jan(1), 1, 1, 1), (jan(2), 0, 0, 1), (jan(3), 1, 1, 1)]
+
+
 def test_chosen_reports_run_on_created_tables(spark, stored, tmp_path):
     source, target = f"{tmp_path}/tables", f"{tmp_path}/reports"
     create_tables(spark, stored, source, "reported")

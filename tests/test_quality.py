@@ -42,12 +42,13 @@ def test_bookings_get_their_first_problem(spark, build, tmp_path):
         ]
     )
     assert sum(values(clean_bookings(bookings, str(tmp_path)), "n_copies")) == 7
-    clean = spark.read.parquet(f"{tmp_path}/clean")
+    clean = spark.read.parquet(f"{tmp_path}/checked_bookings/outcome=clean")
+    quarantine = spark.read.parquet(f"{tmp_path}/checked_bookings/outcome=quarantine")
     assert clean.columns[:19] == BOOKINGS.columns
     assert [row[19:] for row in rows(clean)] == [
-        (2, day("2018-01-10"), day("2018-01-12"), day("2018-01-07"))
+        (2, day("2018-01-10"), day("2018-01-12"), day("2018-01-07"), None)
     ]
-    problems = values(spark.read.parquet(f"{tmp_path}/quarantine"), "problem")
+    problems = values(quarantine, "problem")
     assert problems == ["bad_date", "bad_nights", "conflicting_id", "conflicting_id", "null_id"]
 
 

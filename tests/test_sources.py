@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +14,7 @@ from spokehouse.sources.booking_files import read_booking_files, write_booking_f
 from spokehouse.sources.daily_table import DailyTable
 from spokehouse.sources.feed_files import read_feed_files, write_feed_files
 from spokehouse.sources.keyed_table import KeyedTable, id_range
-from tests.builders import bag, jan, rows, values
+from tests.builders import bag, jan, rows, sent, values
 from tests.conftest import settings
 from tests.interruptions import data_files, stopped_at
 
@@ -37,6 +38,18 @@ def test_feed_files_keep_any_text(spark, build, tmp_path):
     assert bag(read_feed_files(spark, str(tmp_path)).customers, *feed.columns) == bag(feed)
 
 
+def test_large_files_are_split_unless_a_field_holds_a_line_break(spark, build, tmp_path):
+    plain = [sent(1, {"address": f'{n} "Elm", rear'}) for n in range(500)]
+    broken = [sent(2, {"address": f"{n}\nElm"}) for n in range(100)]
+    feed = build.feed(CUSTOMER, [*plain, *broken, sent(3, {})])
+    write_feed_files(feed, str(tmp_path), CUSTOMER)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        lines = read_feed_files(spark, str(tmp_path), large_file_bytes=2_000).customers
+        tasks = Counter(day for day, _ in set(rows(lines, "file_date", F.spark_partition_id())))
+        assert bag(lines, *feed.columns) == bag(feed)
+    assert tasks[jan(1)] > 10 and tasks[jan(2)] == tasks[jan(3)] == 1
+
+
 def test_lines_that_do_not_fit_the_file_layout_are_rejected(spark, tmp_path):
     # A made-up delivery with Windows line ends, a word for an id and a line cut short.
     lines = [
