@@ -22,6 +22,7 @@ from spokehouse.sources.booking_files import write_booking_files
 from spokehouse.sources.datasets import read_booking_csv_lines, read_feeds, read_shop
 from spokehouse.sources.feed_files import delivery_days, write_all_feed_files
 from spokehouse.sources.folders import work_folder
+from spokehouse.sources.parquet import materialize
 
 
 def daily_retail_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +54,17 @@ def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_retail_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the tables up twice, as a repeated deployment would, and describe what is there."""
+    """Set the tables up twice, as a repeated deployment would, and describe what is there.
+
+    The database is made for this call alone and dropped after it, so none stays in the catalog.
+    """
     export, location = read_shop(spark, data_dir), work_folder(spark, "tables")
     database = f"retail_{uuid.uuid4().hex}"
     create_tables(spark, export, location, database)
     create_tables(spark, export, location, database)
-    return describe_tables(spark, database)
+    described = materialize(describe_tables(spark, database), "columns")
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    return described
 
 
 def daily_load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:

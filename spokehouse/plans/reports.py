@@ -83,7 +83,7 @@ def run_retail_reports(
 
     shop = read_shop(spark, source)
     chosen = {name: partial(reports[name], shop) for name in names or reports}
-    # Six reports start from the amount of each order; Spark serves them all from this cache.
+    # Several reports start from the amount of each order; Spark serves them all from this cache.
     with cached(sales.order_amounts(shop.lines)):
         written = _publish(spark, chosen, target)
     counts = {name: rows.agg(F.count("*").alias("n_rows")) for name, rows in written.items()}

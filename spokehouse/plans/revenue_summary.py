@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from spokehouse.functions.dates import month_start
 from spokehouse.functions.numbers import EXACT, or_zero
-from spokehouse.operators.skew import lookup
 from spokehouse.operators.stacking import stack
 from spokehouse.operators.versions import latest_lines
 from spokehouse.quality.conform import conform
@@ -17,7 +16,7 @@ from spokehouse.retail import sales
 from spokehouse.schemas import DATE, ID, ORDER_ITEMS, ORDERS, RetailTable
 from spokehouse.session import for_each
 from spokehouse.sources.datasets import Shop
-from spokehouse.sources.keyed_table import KeyedTable
+from spokehouse.sources.keyed_table import KeyedTable, near_keys
 from spokehouse.sources.parquet import materialize
 
 _BEFORE = ["orders_before", "revenue_before"]
@@ -88,15 +87,18 @@ def _monthly_change(spark: SparkSession, stored: Shop, feeds: Shop) -> DataFrame
         return materialize(lines.select(*table.columns), table.name)
 
     new_orders, new_lines = for_each(spark, latest, [ORDERS, ORDER_ITEMS]).values()
-    # A corrected line may have moved, which also touches the order that it was stored under.
-    replaced_lines = stored.lines.join(new_lines, "order_item_id", "left_semi")
-    order_ids = stack(rows.select("order_id") for rows in (new_orders, new_lines, replaced_lines))
-    touched = materialize(order_ids.distinct(), "touched")
-
-    old_orders = stored.orders.join(touched, "order_id", "left_semi")
-    old_lines = lookup(stored.lines, touched, "order_id", "left_semi", spread_by="order_item_id")
+    touched = materialize(_touched_orders(stored.lines, new_orders, new_lines), "touched")
+    old_orders = near_keys(stored.orders, touched, "order_id").join(touched, "order_id")
+    old_lines = sales.with_orders(near_keys(stored.lines, touched, "order_id"), touched)
     now = _monthly_figures(
         old_orders.join(new_orders, "order_id", "left_anti").unionByName(new_orders),
         old_lines.join(new_lines, "order_item_id", "left_anti").unionByName(new_lines),
     )
     return now.union(_monthly_figures(old_orders, old_lines, sign=-1))
+
+
+def _touched_orders(lines: DataFrame, new_orders: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """Each order that the feeds name, or that a corrected line was stored under before it moved."""
+    key = ORDER_ITEMS.key
+    replaced = near_keys(lines, new_lines, key).join(new_lines, key, "left_semi")
+    return stack(rows.select("order_id") for rows in (new_orders, new_lines, replaced)).distinct()

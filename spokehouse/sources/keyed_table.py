@@ -32,6 +32,22 @@ def id_range(key: Column) -> Column:
     return F.call_function("shiftleft", F.call_function("shiftright", key, low_bits), low_bits)
 
 
+def near_keys(
+    rows: DataFrame, keys: DataFrame, key: str, range_of: Callable[[Column], Column] = id_range
+) -> DataFrame:
+    """The ``rows`` that could match one of ``keys``, by a filter that needs no shuffle.
+
+    Corrections mostly concern recent ids, so this keeps most of a table out of the join that
+    follows, and lets Parquet skip it. Any other ids only make the filter let more rows through.
+    """
+    spans = keys.groupBy(range_of(F.col(key))).agg(F.min(key), F.max(key)).dropna().collect()
+    if not spans:
+        return rows.limit(0)
+    ranges, lowest, highest = zip(*spans)
+    own_range = F.col(RANGE) if RANGE in rows.columns else range_of(F.col(key))
+    return rows.filter(F.col(key).between(min(lowest), max(highest)) & own_range.isin(*ranges))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """The table at ``path``. ``range_of`` maps its ``key`` to a bounded set of partitions."""
@@ -61,9 +77,8 @@ class KeyedTable:
         return self._stored().drop(RANGE)
 
     def read_near(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of only those partitions that could hold one of ``keys``."""
-        ranges = keys.select(self.range_of(F.col(self.key))).dropna().distinct().collect()
-        return self._stored().filter(F.col(RANGE).isin([row[0] for row in ranges])).drop(RANGE)
+        """The stored rows that could be those of ``keys``. Other partitions are not read."""
+        return near_keys(self._stored(), keys, self.key, self.range_of).drop(RANGE)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The stored rows of ``keys``, which may repeat. If they are few, no other row moves."""
@@ -76,7 +91,9 @@ class KeyedTable:
         :meth:`has_applied` is to recognise it later.
         """
         change_id = change_id or uuid.uuid4().hex
-        kept = self.read_near(rows).join(rows.select(self.key), self.key, "left_anti")
+        touched = [row[RANGE] for row in self._with_range(rows).select(RANGE).distinct().collect()]
+        partitions = self._stored().filter(F.col(RANGE).isin(touched))
+        kept = partitions.join(rows.select(self.key), self.key, "left_anti")
         merged = self._with_range(kept).unionByName(self._with_range(rows))
         with folders.staging_folder(self.spark, f"{self.path}/_staged", change_id) as staged:
             self._apply(write_table(merged, staged), change_id)
