@@ -17,6 +17,7 @@ _MODULES = (retail, hotel, quality, plans, streaming, models, customers, product
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules, so a new one is listed without more ado."""
     return {
         name: function
         for module in _MODULES

@@ -16,15 +16,14 @@ from spokehouse.operators.versions import (
     with_valid_to,
 )
 from spokehouse.periods import Period
-from spokehouse.quality.conform import conform
+from spokehouse.quality.conform import CheckedLines, conform
 from spokehouse.retail import sales
 from spokehouse.retail.sales import INDUSTRY
 from spokehouse.schemas import CUSTOMER, DATE, ID, ORDER_ITEMS, ORDERS, TEXT, RetailTable
-from spokehouse.sources import folders
+from spokehouse.session import for_each
 from spokehouse.sources.daily_table import DailyTable
 from spokehouse.sources.datasets import Shop
 from spokehouse.sources.feed_files import delivery_days
-from spokehouse.sources.parquet import read_table
 
 _FEEDS = (CUSTOMER, ORDERS, ORDER_ITEMS)
 _REPORT = (
@@ -39,25 +38,40 @@ _REPORT = (
 def publish_daily_reports(
     spark: SparkSession, feeds: Shop, target: str, run_dates: Period | None = None
 ) -> DataFrame:
-    """Write each run date's report to ``<target>/run_date=<day>``; return all published reports.
+    """Take in the feeds' lines, and write each run date's report; return all published reports.
 
     Every day with a delivery is a run date. Those within ``run_dates`` are computed, and replace
-    what was there. Without ``run_dates`` the job catches up on all that are not yet complete.
+    their ``daily_revenue/run_date=<day>``. Without ``run_dates`` the job catches up on all that are
+    not yet complete.
+
+    A day's lines are checked once and kept in ``intake/<table>``, the invalid ones with their
+    reason. Later runs read them from there, so ``feeds`` need hold only the days that are new.
     """
-    reports = DailyTable(spark, target, "run_date")
-    delivered = delivery_days(feeds, _FEEDS)
+    reports = DailyTable(spark, f"{target}/daily_revenue", "run_date")
+    intake = {t: DailyTable(spark, f"{target}/intake/{t.name}", "file_date") for t in _FEEDS}
+    taken_in = set.intersection(*[days.published_days() for days in intake.values()])
+    delivered = set(delivery_days(feeds, _FEEDS))
     if run_dates is None:
-        due = sorted(set(delivered) - reports.published_days())
+        due = (delivered | taken_in) - reports.published_days()
+        to_read = delivered - taken_in
     else:
-        due = [day for day in delivered if run_dates.first <= day <= run_dates.last]
+        due = {day for day in delivered | taken_in if run_dates.first <= day <= run_dates.last}
+        to_read = (delivered - taken_in) | (delivered & due)
+
+    def take_in(table: RetailTable) -> DataFrame:
+        """Store the lines that the due runs need, and return the valid lines of all days."""
+        days = {day for day in to_read if day <= max(due)}
+        checked = conform(feeds[table].filter(F.col("file_date").isin(days)), table).rows
+        intake[table].publish(checked, days)
+        return CheckedLines(table, intake[table].read(checked.schema)).valid
 
-    folders.make_folder(spark, target)
     if due:
-        reports.publish(revenue_as_known(feeds, due), due)
-    return read_table(spark, target, _REPORT)
+        known = for_each(spark, take_in, _FEEDS)
+        reports.publish(revenue_as_known(Shop(known.get), sorted(due)), due)
+    return reports.read(_REPORT)
 
 
-def revenue_as_known(feeds: Shop, run_dates: Sequence[date]) -> DataFrame:
+def revenue_as_known(valid_lines: Shop, run_dates: Sequence[date]) -> DataFrame:
     """Approved orders and their revenue per industry, from the lines delivered up to each date.
 
     A run knows each key's latest valid line. An order line counts once its order and that order's
@@ -66,15 +80,16 @@ def revenue_as_known(feeds: Shop, run_dates: Sequence[date]) -> DataFrame:
     """
     span = Period(min(run_dates), max(run_dates))
     totals = [F.sum(name).alias(name) for name in ("n_orders", "total_revenue")]
-    approved = _versions(feeds, ORDERS, span).filter(sales.is_approved())
+    approved = _versions(valid_lines, ORDERS, span).filter(sales.is_approved())
+    amounts = _order_amounts(_versions(valid_lines, ORDER_ITEMS, span))
     per_customer = (
-        join_overlapping(_order_amounts(_versions(feeds, ORDER_ITEMS, span)), approved, "order_id")
+        join_overlapping(amounts, approved, "order_id")
         .withColumn("n_orders", F.lit(1))
         .groupBy("customer_id", *VALIDITY)
         .agg(*totals)
     )
     per_industry = (
-        join_overlapping(per_customer, _versions(feeds, CUSTOMER, span), "customer_id")
+        join_overlapping(per_customer, _versions(valid_lines, CUSTOMER, span), "customer_id")
         .groupBy(INDUSTRY, *VALIDITY)
         .agg(*totals)
     )
@@ -112,12 +127,12 @@ def _order_amounts(lines: DataFrame) -> DataFrame:
     return with_lines.select("order_id", *VALIDITY, amount)
 
 
-def _versions(feeds: Shop, table: RetailTable, span: Period) -> DataFrame:
+def _versions(valid_lines: Shop, table: RetailTable, span: Period) -> DataFrame:
     """The versions of each key that hold at some time within ``span``.
 
     All that came before the span collapses into one version, so a key has at most one per day of
     the span, and just one in a daily run.
     """
-    known = conform(feeds[table].filter(F.col("file_date") <= span.last), table).valid
+    known = valid_lines[table].filter(F.col("file_date") <= span.last)
     dated = known.withColumn("valid_from", F.greatest("file_date", F.lit(span.first)))
     return with_valid_to(latest_lines(dated, table.key, "valid_from"), table.key)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.plans.warehouse import Warehouse, by_table_name, count_row
 from spokehouse.quality.conform import CheckedLines, conform_all
-from spokehouse.quality.references import judge_references
+from spokehouse.quality.foreign_keys import judge_orphans
 from spokehouse.schemas import RETAIL_TABLES
 from spokehouse.session import for_each, side_by_side
 from spokehouse.sources.feed_files import read_feed_files
@@ -24,7 +24,7 @@ def load_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
     written to ``load_report``.
     """
     checked = conform_all(spark, read_feed_files(spark, source))
-    latest = judge_references(checked)
+    latest = judge_orphans(checked)
     judged = for_each(spark, lambda table: materialize(latest[table], table.name), RETAIL_TABLES)
 
     warehouse = Warehouse(spark, target)

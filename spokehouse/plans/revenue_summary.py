@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from spokehouse.functions.dates import month_start
 from spokehouse.functions.numbers import EXACT, or_zero
+from spokehouse.operators.key_ranges import near_keys
 from spokehouse.operators.stacking import stack
 from spokehouse.operators.versions import latest_lines
 from spokehouse.quality.conform import conform
@@ -16,7 +17,7 @@ from spokehouse.retail import sales
 from spokehouse.schemas import DATE, ID, ORDER_ITEMS, ORDERS, RetailTable
 from spokehouse.session import for_each
 from spokehouse.sources.datasets import Shop
-from spokehouse.sources.keyed_table import KeyedTable, near_keys
+from spokehouse.sources.keyed_table import KeyedTable
 from spokehouse.sources.parquet import materialize
 
 _BEFORE = ["orders_before", "revenue_before"]

@@ -10,9 +10,9 @@ from spokehouse.operators.skew import lookup, measured
 from spokehouse.operators.stacking import stack
 from spokehouse.quality.audits import postcode_conflicts
 from spokehouse.retail import sales
-from spokehouse.schemas import SNOWFLAKE_TABLES, Table
+from spokehouse.schemas import ORDERS, SNOWFLAKE_TABLES, Table
 from spokehouse.session import for_each, side_by_side
-from spokehouse.sources.datasets import Shop
+from spokehouse.sources.datasets import Shop, loaded_table
 from spokehouse.sources.parquet import write_table
 
 Snowflake = dict[str, DataFrame]
@@ -24,6 +24,8 @@ def normalize(spark: SparkSession, shop: Shop, target: str) -> Snowflake:
     The model assumes sound keys and that a postcode determines its place. Where the data says
     otherwise is written to ``key_violations`` and ``postcode_conflicts``.
     """
+    if loaded_table(spark, target, ORDERS).exists():
+        raise ValueError(f"{target} holds the order model, whose tables would be overwritten")
     tables = split(shop)
     written = for_each(spark, lambda name: write_table(tables[name], f"{target}/{name}"), tables)
     conflicts = postcode_conflicts(_with_numeric_postcode(shop.customers))

@@ -43,6 +43,7 @@ def with_typed_fields(lines: DataFrame, table: RetailTable) -> DataFrame:
 
 
 def delivered(name: str) -> Column:
+    """The raw text of a field, in the rows of :func:`with_typed_fields`."""
     return F.col(f"raw_{name}")
 
 

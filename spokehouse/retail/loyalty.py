@@ -59,17 +59,16 @@ def max_order_gap(shop: Shop) -> DataFrame:
 def cohort_retention(shop: Shop) -> DataFrame:
     """How many customers of each first-purchase month have an approved order in each later month.
 
-    Both windows hold one row per calendar month.
+    Both a customer's set of months and a cohort's window hold one entry per calendar month.
     """
-    cohort_month = F.min("month").over(Window.partitionBy("customer_id"))
     months_since = F.months_between("month", "cohort_month").cast("int")
     # Every member is active in the cohort's own month, so that month has the highest count.
     cohort_size = F.max("n_active").over(Window.partitionBy("cohort_month"))
     return (
         sales.attributed_orders(shop.orders)
-        .select("customer_id", month_start("order_date").alias("month"))
-        .distinct()
-        .withColumn("cohort_month", cohort_month)
+        .groupBy("customer_id")
+        .agg(F.collect_set(month_start("order_date")).alias("months"))
+        .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
         .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("n_active"))
         .withColumn("cohort_size", cohort_size)

@@ -49,6 +49,7 @@ def attributed_orders(orders: DataFrame) -> DataFrame:
 
 
 def order_amounts(lines: DataFrame) -> DataFrame:
+    """The revenue of each order that has lines; null if none of them has an amount."""
     return lines.groupBy("order_id").agg(F.sum(line_revenue()).alias("order_amount"))
 
 
@@ -73,6 +74,7 @@ def few_with_amounts(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def with_customers(orders: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
+    """Like the two joins below, this stays balanced when one parent has most of the rows."""
     return lookup(orders, customers, "customer_id", how, spread_by="order_id")
 
 

@@ -24,7 +24,10 @@ class MissingTableError(LookupError):
 
 
 class Shop:
-    """Customers, products, orders and order lines, each opened on first use."""
+    """Customers, products, orders and order lines, each opened on first use.
+
+    A parameter called ``feeds`` holds the raw feed lines of the four; any other, their typed rows.
+    """
 
     def __init__(self, open_table: Callable[[RetailTable], DataFrame]):
         self._open_table = cache(open_table)

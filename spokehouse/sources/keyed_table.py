@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from spokehouse.operators.key_ranges import KeyRanges, id_range
 from spokehouse.sources import folders
 from spokehouse.sources.parquet import read_table, replace_partitions, write_table
 
@@ -22,32 +23,6 @@ logger = logging.getLogger(__name__)
 RANGE = "key_range"
 
 
-def id_range(key: Column) -> Column:
-    """The first id of the range that holds ``key``: the id with only its leading 7 bits kept.
-
-    Ranges span at least 2^18 ids and widen as ids grow. So a table never has more than a few
-    thousand partitions, and a day's new ids fall into the last one or two.
-    """
-    low_bits = F.greatest(F.length(F.bin(key)) - 7, F.lit(18))
-    return F.call_function("shiftleft", F.call_function("shiftright", key, low_bits), low_bits)
-
-
-def near_keys(
-    rows: DataFrame, keys: DataFrame, key: str, range_of: Callable[[Column], Column] = id_range
-) -> DataFrame:
-    """The ``rows`` that could match one of ``keys``, by a filter that needs no shuffle.
-
-    Corrections mostly concern recent ids, so this keeps most of a table out of the join that
-    follows, and lets Parquet skip it. Any other ids only make the filter let more rows through.
-    """
-    spans = keys.groupBy(range_of(F.col(key))).agg(F.min(key), F.max(key)).dropna().collect()
-    if not spans:
-        return rows.limit(0)
-    ranges, lowest, highest = zip(*spans)
-    own_range = F.col(RANGE) if RANGE in rows.columns else range_of(F.col(key))
-    return rows.filter(F.col(key).between(min(lowest), max(highest)) & own_range.isin(*ranges))
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """The table at ``path``. ``range_of`` maps its ``key`` to a bounded set of partitions."""
@@ -59,6 +34,7 @@ class KeyedTable:
     range_of: Callable[[Column], Column] = id_range
 
     def exists(self) -> bool:
+        """Whether the table was ever written to the end."""
         return folders.is_complete(self.spark, self.path)
 
     def is_whole(self) -> bool:
@@ -74,11 +50,13 @@ class KeyedTable:
         write_table(self._with_range(rows), self.path, [RANGE])
 
     def read(self) -> DataFrame:
+        """All rows, after finishing any upsert that was cut short. So only the writer calls it."""
         return self._stored().drop(RANGE)
 
     def read_near(self, keys: DataFrame) -> DataFrame:
         """The stored rows that could be those of ``keys``. Other partitions are not read."""
-        return near_keys(self._stored(), keys, self.key, self.range_of).drop(RANGE)
+        ranges = KeyRanges.of(keys, self.key, self.range_of)
+        return self._partitions(ranges).filter(ranges.could_match()).drop(RANGE)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The stored rows of ``keys``, which may repeat. If they are few, no other row moves."""
@@ -91,14 +69,14 @@ class KeyedTable:
         :meth:`has_applied` is to recognise it later.
         """
         change_id = change_id or uuid.uuid4().hex
-        touched = [row[RANGE] for row in self._with_range(rows).select(RANGE).distinct().collect()]
-        partitions = self._stored().filter(F.col(RANGE).isin(touched))
-        kept = partitions.join(rows.select(self.key), self.key, "left_anti")
-        merged = self._with_range(kept).unionByName(self._with_range(rows))
+        touched = self._partitions(KeyRanges.of(rows, self.key, self.range_of))
+        kept = touched.join(rows.select(self.key), self.key, "left_anti")
+        merged = self._with_range(rows).unionByName(kept)
         with folders.staging_folder(self.spark, f"{self.path}/_staged", change_id) as staged:
             self._apply(write_table(merged, staged), change_id)
 
     def has_applied(self, change_id: str) -> bool:
+        """Whether the upsert of that name is in the table, so that it must not be repeated."""
         self._finish_staged()
         return self._is_marked(change_id)
 
@@ -114,6 +92,9 @@ class KeyedTable:
         self._finish_staged()
         return self._read(self.path)
 
+    def _partitions(self, ranges: KeyRanges) -> DataFrame:
+        return self._stored().filter(F.col(RANGE).isin(list(ranges.bounds)))
+
     def _apply(self, partitions: DataFrame, change_id: str) -> None:
         replace_partitions(partitions, self.path, [RANGE])
         folders.mark_complete(self.spark, f"{self.path}/_applied/{change_id}")

@@ -119,6 +119,7 @@ class _Matcher:
         self.publish((passed - published) | (published & disturbed))
 
     def publish(self, days: Collection[date]) -> None:
+        """Replace the matches of the order lines that were delivered on ``days``."""
         if not days:
             return
         items = self._read("items", days).drop("order_status")

@@ -14,7 +14,7 @@ COMMANDS = {
     "repair --source {feeds} --month-first": "repair_log",
     "load --source {feeds}": "order_items",
     "merge --source {feeds} --tables {export}": "order_items",
-    "daily-report --source {feeds} --run-date 2019-01-13 --through 2019-01-14": "",
+    "daily-report --source {feeds} --run-date 2019-01-13 --through 2019-01-14": "daily_revenue",
     "retail-reports --tables {export} --as-of 2018-06-30 --only max_order_gap": "max_order_gap",
     "normalize --tables {export}": "place",
     "line-facts --tables {export}": "order_line_facts",

@@ -7,17 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.periods import Period
-from spokehouse.plans import history, line_tables, reports, revenue_summary, snowflake
+from spokehouse.plans import daily_report, history, line_tables, reports, revenue_summary, snowflake
 from spokehouse.plans.buyer_sketches import update_buyer_sketches
 from spokehouse.plans.create_tables import PrimaryKeyError, create_tables
 from spokehouse.plans.daily_report import publish_daily_reports
 from spokehouse.plans.full_load import load_tables
 from spokehouse.plans.merge import merge_feeds, upsert_customers
+from spokehouse.plans.warehouse import Warehouse
 from spokehouse.retail.estimates import approx_active_customers
 from spokehouse.retail.spending import customer_stats
 from spokehouse.schemas import CUSTOMER, RETAIL_TABLES
 from spokehouse.sources import folders, keyed_table
-from spokehouse.sources.datasets import MissingTableError, read_feeds, read_shop
+from spokehouse.sources.datasets import MissingTableError, Shop, read_feeds, read_shop
 from spokehouse.sources.feed_files import write_all_feed_files
 from tests.builders import bag, customer, day, jan, line, order, product, rows, sent, values
 from tests.interruptions import data_files, stopped_at
@@ -140,9 +141,26 @@ def test_catching_up_equals_running_day_by_day(spark, awkward_export, tmp_path):
     assert bag(publish_daily_reports(spark, feeds, stepwise)) == at_once
     assert files < data_files(stepwise)
 
-    files, fifth = data_files(stepwise), data_files(f"{stepwise}/run_date=2019-01-05")
+    published = f"{stepwise}/daily_revenue"
+    files, fifth = data_files(published), data_files(f"{published}/run_date=2019-01-05")
     assert bag(publish_daily_reports(spark, feeds, stepwise, Period(jan(5), jan(5)))) == at_once
-    assert files - data_files(stepwise) == fifth
+    assert fifth and files - data_files(published) == fifth
+
+
+def test_a_daily_run_needs_only_the_new_lines(spark, awkward_export, tmp_path):
+    feeds, stepwise = read_feeds(spark, awkward_export), f"{tmp_path}/stepwise"
+    at_once = bag(publish_daily_reports(spark, feeds, f"{tmp_path}/at_once"))
+
+    def only(first: int, last: int) -> Shop:
+        days = Period(jan(first), jan(last))
+        return Shop(lambda table: feeds[table].filter(days.holds("file_date")))
+
+    publish_daily_reports(spark, only(1, 4), stepwise)
+    with stopped_at(daily_report, "revenue_as_known"):
+        publish_daily_reports(spark, only(5, 14), stepwise)
+    with stopped_at(folders, "mark_complete", call=2):
+        publish_daily_reports(spark, only(20, 20), stepwise)
+    assert bag(publish_daily_reports(spark, only(20, 20), stepwise)) == at_once
 
 
 def test_snowflake_reports_what_its_keys_would_refuse(spark, build, tmp_path):
@@ -172,6 +190,14 @@ def test_snowflake_reports_what_its_keys_would_refuse(spark, build, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/postcode_conflicts"), "postcode") == [100]
 
 
+def test_snowflake_tables_do_not_replace_the_tables_they_come_from(spark, stored, tmp_path):
+    Warehouse(spark, str(tmp_path)).start_from(stored)
+    files = data_files(tmp_path)
+    with pytest.raises(ValueError, match="order model"):
+        snowflake.normalize(spark, read_shop(spark, str(tmp_path)), str(tmp_path))
+    assert data_files(tmp_path) == files
+
+
 def test_one_month_of_facts_can_be_read_alone(spark, stored, tmp_path):
     line_tables.publish_order_line_facts(stored, str(tmp_path))
     assert line_tables.publish_order_line_facts(stored, str(tmp_path)).count() == 2

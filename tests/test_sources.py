@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokehouse.operators.key_ranges import id_range, near_keys
 from spokehouse.quality.conform import conform
 from spokehouse.schemas import BOOKING_CSV_LINES, CUSTOMER, ORDERS
 from spokehouse.sources import folders, keyed_table
 from spokehouse.sources.booking_files import read_booking_files, write_booking_files
 from spokehouse.sources.daily_table import DailyTable
 from spokehouse.sources.feed_files import read_feed_files, write_feed_files
-from spokehouse.sources.keyed_table import KeyedTable, id_range, near_keys
+from spokehouse.sources.keyed_table import KeyedTable
 from tests.builders import bag, jan, rows, sent, values
 from tests.conftest import settings
 from tests.interruptions import data_files, stopped_at
@@ -94,13 +95,19 @@ def test_id_ranges_are_few_and_keep_new_ids_together(spark):
 
 @pytest.mark.parametrize(
     ("keys", "near"),
-    [([], []), ([None], []), ([5, 7], [5, 6, 7]), ([-1, FAR], [-1, FAR]), ([7, FAR], [7, 8, FAR])],
+    [([], []), ([None], []), ([5, 7], [5, 6, 7]), ([-1, FAR], [-1, FAR]), ([7, FAR], [7, FAR])],
 )
 def test_only_rows_near_the_keys_pass(build, keys, near):
     ids = build.frame("k long", zip([-1, 4, 5, 6, 7, 8, 10**6, FAR, FAR + 1, None]))
     assert values(near_keys(ids, build.frame("k long", zip(keys)), "k"), "k") == near
 
 
+def test_no_key_is_lost_among_more_gaps_than_a_filter_lists(spark):
+    ids = spark.range(0, 10**8, 10**5)
+    keys = ids.filter(F.hash("id") % 40 == 0)
+    assert set(rows(keys)) < set(rows(near_keys(ids, keys, "id"))) < set(rows(ids))
+
+
 def test_upsert_rewrites_only_touched_partitions(build, table):
     untouched = data_files(table.path) - data_files(f"{table.path}/key_range=0")
     table.upsert(build.frame(PAIRS, [(1, "new"), (-1, None)]), "first")
