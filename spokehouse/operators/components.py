@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.skew import lookup
-from spokehouse.sources.parquet import materialize
+from spokehouse.sources.parquet import Scratch, materialize
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -15,10 +15,12 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     towards low nodes until every component is a star. The number of links never grows, and a
     chain of n nodes needs about log2(n) passes.
     """
-    edges = materialize(_edges(links, left, right), "edges")
-    while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    with Scratch() as scratch:
+        edges = scratch.store(_edges(links, left, right), "edges")
+        while not _only_stars(edges):
+            edges = scratch.replace(edges, _large_star(edges), "edges")
+            edges = scratch.replace(edges, _small_star(edges), "edges")
+        return materialize(edges.toDF("node", "root"), "components")
 
 
 def _edges(links: DataFrame, left: str, right: str) -> DataFrame:

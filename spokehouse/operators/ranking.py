@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.numbers import or_zero
 from spokehouse.operators.skew import lookup, measured
 from spokehouse.session import shuffle_partitions
-from spokehouse.sources.parquet import materialize
+from spokehouse.sources.parquet import Store, materialize
 
 Ordering = Sequence[Column | str]
 
@@ -49,16 +49,20 @@ def top_and_bottom_k(rows: DataFrame, by: str, k: int, key: str) -> DataFrame:
     return lowest.unionByName(highest).distinct()
 
 
-def global_row_number(rows: DataFrame, order: Ordering, name: str) -> DataFrame:
+def global_row_number(
+    rows: DataFrame, order: Ordering, name: str, store: Store = materialize
+) -> DataFrame:
     """Number all rows from 1. ``order`` must leave no ties."""
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK) + 1
     numbered = _sliced(rows, order).sortWithinPartitions(*order).withColumn(name, position)
-    return _add_earlier_slices(materialize(numbered, "slices"), name, F.count("*"))
+    return _add_earlier_slices(store(numbered, "slices"), name, F.count("*"))
 
 
-def running_total(rows: DataFrame, order: Ordering, value: str, name: str) -> DataFrame:
+def running_total(
+    rows: DataFrame, order: Ordering, value: str, name: str, store: Store = materialize
+) -> DataFrame:
     """Sum ``value`` from the first row through each row. ``order`` must leave no ties."""
-    slices = materialize(_sliced(rows, order), "slices")
+    slices = store(_sliced(rows, order), "slices")
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within_slice = slices.withColumn(name, or_zero(F.sum(value).over(so_far)))
     return _add_earlier_slices(within_slice, name, F.sum(value))

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -47,8 +47,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
-    file_system, location = _open(spark, f"{folder}/{COMPLETE_MARKER}")
-    file_system.create(location).close()
+    write_bytes(spark, f"{folder}/{COMPLETE_MARKER}", b"")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    file_system, location = _open(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -60,6 +65,18 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A :func:`work_folder` that is removed as soon as the block ends."""
+    path = work_folder(spark, label)
+    try:
+        yield path
+    finally:
+        file_system, location = _open(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
     """Make a new folder ``<label>-<random>``. It is removed after the block, unless that fails."""

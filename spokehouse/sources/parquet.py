@@ -1,7 +1,8 @@
 """Writing Parquet tables so that a repeated write replaces, and never doubles, their rows."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, ExitStack
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +11,9 @@ from spokehouse.sources import folders
 
 logger = logging.getLogger(__name__)
 
+# Computes rows once under a label and returns them as stored: ``materialize`` or ``Scratch.store``.
+Store = Callable[[DataFrame, str], DataFrame]
+
 # The jobs tell a whole table from a torn one by its marker, so no cluster default may turn it off.
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -51,3 +55,28 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into shared storage, where they outlive any executor."""
     return write_table(rows, f"{folders.work_folder(rows.sparkSession, label)}/rows")
+
+
+class Scratch(AbstractContextManager):
+    """The intermediate tables of one job, which are removed when its ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, ExitStack] = {}
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like :func:`materialize`, for rows that nothing reads after the block."""
+        with ExitStack() as cleanup:
+            folder = cleanup.enter_context(folders.temporary_folder(rows.sparkSession, label))
+            table = write_table(rows, f"{folder}/rows")
+            self._folders[table] = cleanup.pop_all()
+        return table
+
+    def replace(self, table: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+        """Store ``rows`` and remove the stored ``table``, so that a loop holds only one pass."""
+        successor = self.store(rows, label)
+        self._folders.pop(table).close()
+        return successor
+
+    def __exit__(self, *failure) -> None:
+        while self._folders:
+            self._folders.popitem()[1].close()
