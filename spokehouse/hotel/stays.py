@@ -46,6 +46,12 @@ def arrival_date() -> Column:
     return date_from_parts(F.col("arrival_year"), F.col("arrival_month"), F.col("arrival_day"))
 
 
+def has_night_in(period: Period) -> Column:
+    """Whether the stay has a real arrival date and covers a day of the period."""
+    days_early = F.datediff(F.lit(period.first), arrival_date())
+    return (days_early > -period.n_days) & (nights() > F.greatest(days_early, F.lit(0)))
+
+
 def nightly_totals(
     bookings: DataFrame, weights: Mapping[str, Column], period: Period, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -3,26 +3,46 @@
 Corrections mostly concern recent ids. Nothing relies on that: other ids only make the part larger.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from heapq import nlargest
 from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LOWEST_ID = -(1 << 63)
+MAX_RANGES = 4096
+
 # A filter leaves out this many of the widest gaps between the keys, which keeps it cheap to test.
 MAX_GAPS = 8
 
 
-def id_range(key: Column) -> Column:
-    """The first id of the range that holds ``key``: the id with only its leading 7 bits kept.
+def rows_per_range(n_rows: int) -> int:
+    """Both the number of ranges and their size grow with the square root of the table."""
+    return max(64 * math.isqrt(n_rows), n_rows // MAX_RANGES, 1)
+
+
+def range_starts(rows: DataFrame, key: str, size: int | None = None) -> set[int]:
+    """The ids at which to cut ``rows`` into ranges of about ``size`` rows, or of a fitting size."""
+    shares = F.lit(np.arange(MAX_RANGES) / MAX_RANGES)
+    n_rows, quantiles = rows.agg(F.count(key), F.percentile_approx(key, shares)).first()
+    n_ranges = min(math.ceil(n_rows / (size or rows_per_range(n_rows))), MAX_RANGES)
+    return {quantiles[number * MAX_RANGES // n_ranges] for number in range(1, n_ranges)}
+
+
+def range_start(key: Column, starts: Collection[int]) -> Column:
+    """The greatest of ``starts`` that is not above ``key``, by binary search; else the lowest id."""
+    ordered = sorted({LOWEST_ID, *starts})
+    table = F.lit(np.array(ordered, np.int64))
+    steps = F.lit([1 << bit for bit in reversed(range(len(ordered).bit_length()))])
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(table, at + step) <= key, at + step).otherwise(at)
 
-    Ranges span at least 2^18 ids and widen as ids grow. So a table never has more than a few
-    thousand of them, and a day's new ids fall into the last one or two.
-    """
-    low_bits = F.greatest(F.length(F.bin(key)) - 7, F.lit(18))
-    return F.call_function("shiftleft", F.call_function("shiftright", key, low_bits), low_bits)
+    return F.aggregate(steps, F.lit(0), advance, lambda at: F.get(table, at))
 
 
 @dataclass(frozen=True)
@@ -33,10 +53,9 @@ class KeyRanges:
     bounds: dict[int, tuple]
 
     @classmethod
-    def of(
-        cls, keys: DataFrame, key: str, range_of: Callable[[Column], Column] = id_range
-    ) -> "KeyRanges":
-        found = keys.groupBy(range_of(F.col(key))).agg(F.min(key), F.max(key)).dropna().collect()
+    def of(cls, keys: DataFrame, key: str, range_of: Callable[[Column], Column]) -> "KeyRanges":
+        ranges = keys.groupBy(range_of(F.col(key)).alias("key_range"))
+        found = ranges.agg(F.min(key), F.max(key)).dropna().collect()
         return cls(key, {key_range: (lowest, highest) for key_range, lowest, highest in found})
 
     def could_match(self) -> Column:
@@ -53,4 +72,8 @@ class KeyRanges:
 
 def near_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The ``rows`` that could match one of ``keys``, so that the others stay out of a join."""
-    return rows.filter(KeyRanges.of(keys, key).could_match())
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return rows.limit(0)
+    width = (highest - lowest) // MAX_RANGES + 1
+    return rows.filter(KeyRanges.of(keys, key, lambda ids: F.floor(ids / width)).could_match())

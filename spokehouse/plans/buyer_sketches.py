@@ -8,7 +8,6 @@ from spokehouse.periods import Period
 from spokehouse.retail.estimates import daily_buyer_sketches
 from spokehouse.sources.datasets import Shop
 from spokehouse.sources.keyed_table import KeyedTable
-from spokehouse.sources.parquet import materialize
 
 
 def update_buyer_sketches(shop: Shop, target: str, days: Period | None = None) -> DataFrame:
@@ -25,5 +24,5 @@ def update_buyer_sketches(shop: Shop, target: str, days: Period | None = None) -
         sketches = everything.filter(days.holds("order_date"))
         # A day whose orders were all cancelled needs a row too, to replace its old sketch.
         every_day = calendar(spark, days).toDF("order_date").join(sketches, "order_date", "left")
-        table.upsert(materialize(every_day, "sketches"))
+        table.upsert(every_day)
     return table.read()

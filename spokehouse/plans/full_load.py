@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from spokehouse.plans.warehouse import Warehouse, by_table_name, count_row
 from spokehouse.quality.conform import CheckedLines, conform_all
 from spokehouse.quality.foreign_keys import judge_orphans
-from spokehouse.schemas import RETAIL_TABLES
+from spokehouse.schemas import RETAIL_TABLES, RetailTable
 from spokehouse.session import for_each, side_by_side
 from spokehouse.sources.feed_files import read_feed_files
-from spokehouse.sources.parquet import materialize, write_table
+from spokehouse.sources.parquet import Scratch, write_table
 
 
-def load_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
+def load_tables(spark: SparkSession, source: str, target: str, sep: str = ",") -> DataFrame:
     """Replace the four tables in ``target`` by the content of the feed files in ``source``.
 
     Each line has one outcome. It is *invalid* if it breaks the field rules, *superseded* if a later
@@ -23,15 +23,16 @@ def load_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
     alone, so a stopped load is simply run again. Returns the counts per table, which are also
     written to ``load_report``.
     """
-    checked = conform_all(spark, read_feed_files(spark, source))
-    latest = judge_orphans(checked)
-    judged = for_each(spark, lambda table: materialize(latest[table], table.name), RETAIL_TABLES)
-
     warehouse = Warehouse(spark, target)
-    counts = for_each(
-        spark, lambda table: _publish(warehouse, checked[table], judged[table]), RETAIL_TABLES
-    )
-    return write_table(by_table_name(counts), f"{target}/load_report")
+    checked = conform_all(spark, read_feed_files(spark, source, sep))
+    judged = judge_orphans(checked)
+    with Scratch() as scratch:
+
+        def publish(table: RetailTable) -> DataFrame:
+            return _publish(warehouse, checked[table], scratch.store(judged[table], table.name))
+
+        report = by_table_name(for_each(spark, publish, RETAIL_TABLES))
+        return write_table(report, f"{target}/load_report")
 
 
 def _publish(warehouse: Warehouse, checked: CheckedLines, judged: DataFrame) -> DataFrame:

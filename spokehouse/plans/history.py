@@ -29,12 +29,13 @@ def update_customer_history(stored: DataFrame, feed: DataFrame, target: str) ->
     path = f"{target}/customer_history"
     history = KeyedTable(stored.sparkSession, path, from_start.schema, "customer_id")
     if not history.exists():
-        history.replace(from_start)
+        keys = stack(rows.select("customer_id") for rows in (stored, feed))
+        history.replace(from_start, keys_like=keys)
         return history.read()
 
     observed = materialize(observed.select("customer_id", "valid_from", *TRACKED), "observed")
     earlier = history.read_keys(observed).join(observed, ["customer_id", "valid_from"], "left_anti")
-    history.upsert(materialize(_versions(stack([earlier, observed])), "versions"))
+    history.upsert(_versions(stack([earlier, observed])))
     return history.read()
 
 

@@ -53,7 +53,7 @@ def refresh_summary(spark: SparkSession, stored: Shop, feeds: Shop, target: str)
         .groupBy("month_start")
         .agg(*[or_zero(F.sum(name)).alias(name) for name in _SUMMARY.names[1:]])
     )
-    summary.upsert(materialize(refreshed.subtract(current), "months"))
+    summary.upsert(refreshed.subtract(current))
     return (
         summary.read()
         .filter(F.col("orders_before") + F.col("orders_after") > 0)

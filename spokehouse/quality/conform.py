@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from spokehouse.functions.fields import FAULT_NAMES, is_faulty, parsed
 from spokehouse.schemas import LINE_COLUMNS, RETAIL_TABLES, Field, RetailTable
 from spokehouse.session import for_each, side_by_side
+from spokehouse.sources.csv_records import UNPARSED
 from spokehouse.sources.datasets import Shop
-from spokehouse.sources.feed_files import UNPARSED
 from spokehouse.sources.parquet import materialize, write_table
 
 
@@ -91,6 +91,16 @@ class CheckedLines:
         refused = refused.select(*LINE_COLUMNS, *self.table.columns, "reason").withColumns(as_text)
         return self.rejected.unionByName(refused, allowMissingColumns=True)
 
+    def refusing(self, condition: Column, reason: str) -> "CheckedLines":
+        """The same lines, of which those that meet ``condition`` now count as invalid."""
+        texts = [F.col(f.name).cast("string").alias(f.name) for f in self.table.raw_fields]
+        raw = F.struct(*texts, F.lit(None).cast("string").alias(UNPARSED))
+        marks = {
+            name: F.when(condition, value).otherwise(F.col(name))
+            for name, value in {"reason": reason, "raw": raw}.items()
+        }
+        return CheckedLines(self.table, self.rows.withColumns(marks))
+
     def materialized(self) -> "CheckedLines":
         """The same lines, parsed once instead of on every use."""
         return CheckedLines(self.table, materialize(self.rows, self.table.feed_name))
@@ -107,6 +117,12 @@ def conform(lines: DataFrame, table: RetailTable) -> CheckedLines:
     return CheckedLines(table, checked.select(*LINE_COLUMNS, *table.columns, "reason", raw))
 
 
+def no_lines(spark: SparkSession, table: RetailTable) -> CheckedLines:
+    """An empty feed, checked. It gives the schemas of the tables that hold checked lines."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.feed_schema]
+    return conform(spark.range(0).select(nulls), table)
+
+
 def write_conformed(lines: DataFrame, table: RetailTable, target: str) -> DataFrame:
     """Write the valid lines to ``typed`` and the others to ``quarantine``; return the former."""
     checked = conform(lines, table)

@@ -12,7 +12,8 @@ from spokehouse.operators.stacking import stack_labelled
 from spokehouse.quality.conform import Fault, delivered, faults, is_invalid, with_typed_fields
 from spokehouse.schemas import DATE, INT, LINE_COLUMNS, MONEY, RETAIL_TABLES, Field, RetailTable
 from spokehouse.session import for_each
-from spokehouse.sources.feed_files import UNPARSED, read_feed_files, write_feed_files
+from spokehouse.sources.csv_records import UNPARSED
+from spokehouse.sources.feed_files import read_feed_files, write_feed_files
 from spokehouse.sources.folders import qualified
 from spokehouse.sources.parquet import materialize, write_table
 
@@ -29,7 +30,7 @@ NUMBER_WORDS = "zero one two three four five six seven eight nine ten eleven twe
 
 
 def repair_files(
-    spark: SparkSession, source: str, target: str, *, day_first: bool = True
+    spark: SparkSession, source: str, target: str, *, day_first: bool = True, sep: str = ","
 ) -> DataFrame:
     """Write mended copies of the feed files in ``source`` to ``target``, ready for the load.
 
@@ -40,11 +41,11 @@ def repair_files(
     """
     if qualified(spark, source) == qualified(spark, target):
         raise ValueError("the mended files must not replace the delivered ones")
-    feeds = read_feed_files(spark, source)
+    feeds = read_feed_files(spark, source, sep)
 
     def repair(table: RetailTable) -> DataFrame:
         lines, log = repair_lines(feeds[table], table, day_first=day_first)
-        write_feed_files(lines, target, table, mode="overwrite")
+        write_feed_files(lines, target, table, mode="overwrite", sep=sep)
         return log
 
     logs = {table.feed_name: log for table, log in for_each(spark, repair, RETAIL_TABLES).items()}

@@ -56,6 +56,21 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    file_system, location = _open(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of one folder into another. None is replaced."""
+    make_folder(spark, target)
+    for name in entries(spark, source):
+        file_system, location = _open(spark, f"{source}/{name}")
+        if not file_system.rename(location, _open(spark, f"{target}/{name}")[1]):
+            raise OSError(f"could not move {source}/{name} to {target}")
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that all executors can reach. It is removed when the application ends."""
     path = f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
@@ -78,13 +93,14 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
-    """Make a new folder ``<label>-<random>``. It is removed after the block, unless that fails."""
-    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+def staging_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder that is removed after the block, unless the block fails or it was there before."""
     file_system, location = _open(spark, path)
+    is_new = not file_system.exists(location)
     file_system.mkdirs(location)
     yield path
-    file_system.delete(location, True)
+    if is_new:
+        file_system.delete(location, True)
 
 
 def _shared_root(spark: SparkSession) -> str:

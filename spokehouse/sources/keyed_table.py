@@ -1,37 +1,47 @@
-"""Upserts into a plain Parquet table, rewriting only the partitions that hold changed keys.
+"""Upserts into a plain Parquet table, rewriting only the ranges that hold changed keys, and once.
 
 Spark replaces a partition by deleting it and then moving the new files in, so a stop in between
-would lose rows. The new partitions are therefore written to ``_staged`` first, and the next use
-of the table finishes any replacement that was cut short. A table takes one writer at a time.
+would lose rows. An upsert therefore first writes to ``_staged`` the changed rows, and the rows that
+their ranges keep. Spark then replaces those ranges by the changed rows, and the files of the kept
+rows are moved in beside them. The next use of the table finishes an upsert that was cut short. A
+table takes one writer at a time.
 """
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from spokehouse.operators.key_ranges import KeyRanges, id_range
+from spokehouse.operators.key_ranges import KeyRanges, range_start, range_starts, rows_per_range
+from spokehouse.operators.stacking import stack
+from spokehouse.session import for_each
 from spokehouse.sources import folders
-from spokehouse.sources.parquet import read_table, replace_partitions, write_table
+from spokehouse.sources.parquet import read_table, replace_folders, write_split, write_table
 
 logger = logging.getLogger(__name__)
 
 RANGE = "key_range"
+_IS_DELETED = "is_deleted"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at ``path``. ``range_of`` maps its ``key`` to a bounded set of partitions."""
+    """The table at ``path``, with one folder per range of its ``key``.
+
+    Unless ``range_of`` maps keys to fixed ranges, the key is an id and the ranges are cut at its
+    quantiles. Each folder is then named by its first id, and one that grows too large is cut anew.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: str
-    range_of: Callable[[Column], Column] = id_range
+    range_of: Callable[[Column], Column] | None = None
 
     def exists(self) -> bool:
         """Whether the table was ever written to the end."""
@@ -46,75 +56,113 @@ class KeyedTable:
         if not self.exists():
             self.replace(rows)
 
-    def replace(self, rows: DataFrame) -> None:
-        write_table(self._with_range(rows), self.path, [RANGE])
+    def replace(self, rows: DataFrame, keys_like: DataFrame | None = None) -> None:
+        """Write the table anew. Its ranges are fitted to ``keys_like``, if that is cheaper to scan."""
+        keys = rows if keys_like is None else keys_like
+        starts = () if self.range_of else range_starts(keys, self.key)
+        write_table(self._with_range(rows, starts), self.path, [RANGE])
 
     def read(self) -> DataFrame:
         """All rows, after finishing any upsert that was cut short. So only the writer calls it."""
         return self._stored().drop(RANGE)
 
     def read_near(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that could be those of ``keys``. Other partitions are not read."""
-        ranges = KeyRanges.of(keys, self.key, self.range_of)
-        return self._partitions(ranges).filter(ranges.could_match()).drop(RANGE)
+        """The stored rows that could be those of ``keys``. Other ranges are not read."""
+        stored = self._stored()
+        ranges = KeyRanges.of(keys, self.key, self._range_function(self._ranges_in(self.path)))
+        return stored.filter(F.col(RANGE).isin(*ranges.bounds) & ranges.could_match()).drop(RANGE)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The stored rows of ``keys``, which may repeat. If they are few, no other row moves."""
         return self.read_near(keys).join(keys.select(self.key).distinct(), self.key, "left_semi")
 
     def upsert(self, rows: DataFrame, change_id: str | None = None) -> None:
-        """Put ``rows`` in place of all stored rows with the same keys.
+        """Put ``rows``, which may be derived from this table, in place of those with their keys.
 
-        ``rows`` is read more than once, so materialize it if it is costly. Name the change if
-        :meth:`has_applied` is to recognise it later.
+        Name the change if :meth:`has_applied` is to recognise it later.
         """
-        change_id = change_id or uuid.uuid4().hex
-        touched = self._partitions(KeyRanges.of(rows, self.key, self.range_of))
-        kept = touched.join(rows.select(self.key), self.key, "left_anti")
-        merged = self._with_range(rows).unionByName(kept)
-        with folders.staging_folder(self.spark, f"{self.path}/_staged", change_id) as staged:
-            self._apply(write_table(merged, staged), change_id)
+        self._change(rows.withColumn(_IS_DELETED, F.lit(False)), change_id)
+
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows of ``keys``. Nothing but those keys is written of them meanwhile."""
+        blank = {f.name: F.lit(None).cast(f.dataType) for f in self.schema if f.name != self.key}
+        self._change(keys.withColumns({**blank, _IS_DELETED: F.lit(True)}), None)
 
     def has_applied(self, change_id: str) -> bool:
         """Whether the upsert of that name is in the table, so that it must not be repeated."""
         self._finish_staged()
         return self._is_marked(change_id)
 
-    def _with_range(self, rows: DataFrame) -> DataFrame:
-        key_range = self.range_of(F.col(self.key)).cast("long")
-        return rows.select(*self.schema.names, key_range.alias(RANGE))
+    def _change(self, changes: DataFrame, change_id: str | None) -> None:
+        stored, change_id = self._stored(), change_id or uuid.uuid4().hex
+        with folders.staging_folder(self.spark, self._staged) as staged:
+            changes = write_table(changes.select(*self.schema.names, _IS_DELETED), staged)
+            touched, new_starts = self._plan_ranges(stored, changes)
+            if touched:
+                kept = stored.filter(F.col(RANGE).isin(touched)).join(changes, self.key, "left_anti")
+                write_split(self._with_range(kept, touched | new_starts), f"{staged}/_kept", RANGE)
+            for start in touched | new_starts:
+                folders.make_folder(self.spark, f"{staged}/_kept/{RANGE}={start}")
+            folders.make_folder(self.spark, f"{staged}/_ready/{change_id}")
+            self._commit(change_id)
+
+    def _plan_ranges(self, stored: DataFrame, changes: DataFrame) -> tuple[set[int], set[int]]:
+        """The ranges that the changes touch, and where to cut those that have grown too large."""
+        located = self._with_range(changes, self._ranges_in(self.path))
+        rows = stack([stored, located.withColumn("is_change", F.lit(True))])
+        sizes = rows.groupBy(RANGE).agg(F.count("*"), F.bool_or("is_change")).collect()
+        size = rows_per_range(sum(n_rows for _, n_rows, _ in sizes))
+        touched = {start: n_rows for start, n_rows, is_touched in sizes if is_touched}
+        overgrown = [start for start, n_rows in touched.items() if n_rows > 3 * size]
+        if self.range_of or not overgrown:
+            return set(touched), set()
+        return set(touched), range_starts(rows.filter(F.col(RANGE).isin(overgrown)), self.key, size)
+
+    def _commit(self, change_id: str) -> None:
+        """Bring a staged change into the table. Each step may be repeated after a stop."""
+        kept, replaced = f"{self._staged}/_kept", f"{self._staged}/_ready/{change_id}"
+        starts = self._ranges_in(kept)
+        names = [f"{RANGE}={start}" for start in starts]
+        if names and not folders.is_complete(self.spark, replaced):
+            rows = self.spark.read.parquet(self._staged).filter(~F.col(_IS_DELETED))
+            replace_folders(self._with_range(rows, starts), self.path, RANGE, names)
+            folders.mark_complete(self.spark, replaced)
+
+        def move_in(name: str) -> None:
+            folders.move_files(self.spark, f"{kept}/{name}", f"{self.path}/{name}")
+
+        for_each(self.spark, move_in, names)
+        folders.mark_complete(self.spark, f"{self.path}/_applied/{change_id}")
 
-    def _read(self, path: str) -> DataFrame:
-        schema = StructType([*self.schema, StructField(RANGE, LongType())])
-        return read_table(self.spark, path, schema)
+    @property
+    def _staged(self) -> str:
+        return f"{self.path}/_staged/change"
 
-    def _stored(self) -> DataFrame:
-        self._finish_staged()
-        return self._read(self.path)
+    def _ranges_in(self, folder: str) -> list[int]:
+        names = (name.partition("=") for name in folders.entries(self.spark, folder))
+        return [int(value) for column, _, value in names if column == RANGE]
 
-    def _partitions(self, ranges: KeyRanges) -> DataFrame:
-        return self._stored().filter(F.col(RANGE).isin(list(ranges.bounds)))
+    def _range_function(self, starts: Collection[int]) -> Callable[[Column], Column]:
+        return self.range_of or partial(range_start, starts=starts)
 
-    def _apply(self, partitions: DataFrame, change_id: str) -> None:
-        replace_partitions(partitions, self.path, [RANGE])
-        folders.mark_complete(self.spark, f"{self.path}/_applied/{change_id}")
+    def _with_range(self, rows: DataFrame, starts: Collection[int]) -> DataFrame:
+        key_range = self._range_function(starts)(F.col(self.key)).cast("long")
+        return rows.select(*self.schema.names, key_range.alias(RANGE))
+
+    def _stored(self) -> DataFrame:
+        self._finish_staged()
+        schema = StructType([*self.schema, StructField(RANGE, LongType())])
+        return read_table(self.spark, self.path, schema)
 
     def _is_marked(self, change_id: str) -> bool:
         return folders.is_complete(self.spark, f"{self.path}/_applied/{change_id}")
 
-    def _unfinished(self) -> dict[str, str]:
-        """The folder of each change that is fully staged but not known to be applied."""
-        staged = {
-            f"{self.path}/_staged/{name}": name.rpartition("-")[0]
-            for name in folders.entries(self.spark, f"{self.path}/_staged")
-        }
-        return {
-            change_id: folder
-            for folder, change_id in staged.items()
-            if folders.is_complete(self.spark, folder) and not self._is_marked(change_id)
-        }
+    def _unfinished(self) -> list[str]:
+        """The change that is fully staged but not known to be applied, if there is one."""
+        ready = folders.entries(self.spark, f"{self._staged}/_ready")
+        return [change_id for change_id in ready if not self._is_marked(change_id)]
 
     def _finish_staged(self) -> None:
-        for change_id, folder in self._unfinished().items():
+        for change_id in self._unfinished():
             logger.warning("finishing an interrupted upsert into %s", self.path)
-            self._apply(self._read(folder), change_id)
+            self._commit(change_id)

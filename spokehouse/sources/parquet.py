@@ -1,12 +1,13 @@
 """Writing Parquet tables so that a repeated write replaces, and never doubles, their rows."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from contextlib import AbstractContextManager, ExitStack
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from spokehouse.session import for_each
 from spokehouse.sources import folders
 
 logger = logging.getLogger(__name__)
@@ -40,7 +41,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def write_split(rows: DataFrame, path: str, by: str) -> DataFrame:
-    """Like :func:`write_table` for a column of very few values, which needs no shuffle."""
+    """Like :func:`write_table` without a shuffle, where each task holds few values of ``by``."""
     _writer(rows, (), "static").partitionBy(by).parquet(path)
     logger.info("wrote %s", path)
     return read_table(rows.sparkSession, path, rows.schema)
@@ -52,6 +53,22 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     logger.info("replaced partitions of %s", path)
 
 
+def replace_folders(rows: DataFrame, path: str, by: str, names: Collection[str]) -> None:
+    """Replace the partition folders of these ``names`` by their ``rows``, in one job.
+
+    A folder without rows is emptied, so that nothing of its earlier content stays behind.
+    """
+    spark = rows.sparkSession
+    earlier_files = {name: folders.entries(spark, f"{path}/{name}") for name in names}
+    replace_partitions(rows, path, [by])
+
+    def empty_if_untouched(name: str) -> None:
+        if folders.entries(spark, f"{path}/{name}") == earlier_files[name]:
+            write_table(rows.drop(by).limit(0), f"{path}/{name}")
+
+    for_each(spark, empty_if_untouched, names)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into shared storage, where they outlive any executor."""
     return write_table(rows, f"{folders.work_folder(rows.sparkSession, label)}/rows")
@@ -71,10 +88,11 @@ class Scratch(AbstractContextManager):
             self._folders[table] = cleanup.pop_all()
         return table
 
-    def replace(self, table: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    def replace(self, table: DataFrame | None, rows: DataFrame, label: str) -> DataFrame:
         """Store ``rows`` and remove the stored ``table``, so that a loop holds only one pass."""
         successor = self.store(rows, label)
-        self._folders.pop(table).close()
+        if table is not None:
+            self._folders.pop(table).close()
         return successor
 
     def __exit__(self, *failure) -> None:

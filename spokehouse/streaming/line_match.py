@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.skew import fits_broadcast, frequent_key_counts, lookup, salted_join
 from spokehouse.operators.stacking import stack, stack_labelled
+from spokehouse.quality.conform import conform
 from spokehouse.retail import sales
-from spokehouse.schemas import LINE_COLUMNS, ORDER_ITEMS, ORDERS, RetailTable
+from spokehouse.schemas import LINE_COLUMNS, ORDER_ITEMS, ORDERS
+from spokehouse.session import cached
 from spokehouse.sources import folders
 from spokehouse.sources.daily_table import DailyTable
+from spokehouse.sources.feed_files import parse_feed_batch, stream_feed_files
 from spokehouse.sources.parquet import replace_partitions
 from spokehouse.streaming.batches import BATCH_ID, StreamRun
-from spokehouse.streaming.file_load import checked_stream
 
+_FEEDS = {"items": ORDER_ITEMS, "orders": ORDERS}
 _ARRIVALS = (
     "line_id long, file_date date, order_id long, order_status string, order_item_id long, "
     "revenue decimal(29,4)"
@@ -42,10 +45,12 @@ def match_order_lines(run: StreamRun, *, within_days: int = 3, ended: bool = Fal
     or until a run says that the feeds have ``ended``. If a file turns up after days that it bears
     on were published, those days are published again. Invalid lines go to ``quarantine``.
     """
-    items = _arriving(run, ORDER_ITEMS, "order_item_id", sales.line_revenue().alias("revenue"))
-    orders = _arriving(run, ORDERS, "order_status")
+    feeds = {
+        feed: stream_feed_files(run.spark, run.source, table, run.files_per_batch)
+        for feed, table in _FEEDS.items()
+    }
     matcher = _Matcher(run, within_days)
-    run.drain(stack_labelled({"items": items, "orders": orders}, "feed"), matcher.take_in)
+    run.drain(stack_labelled(feeds, "feed"), matcher.take_in)
     if ended:
         matcher.publish(set(matcher.arrivals("items").days()) - matcher.matches.published_days())
     return run.read("matches", _MATCHES)
@@ -78,11 +83,16 @@ def pair_with_orders(items: DataFrame, orders: DataFrame, within_days: int) -> D
     return stack([others, matched, unmatched])
 
 
-def _arriving(run: StreamRun, table: RetailTable, *own_columns: Column | str) -> DataFrame:
-    """A feed's checked lines in a shape that both feeds can share."""
-    raw = F.to_json("raw").alias("raw_fields")
-    lines = checked_stream(run, table).rows
-    return lines.select(*LINE_COLUMNS, "order_id", *own_columns, "reason", raw)
+def _arriving(batch: DataFrame, sep: str) -> DataFrame:
+    """The checked lines of a batch, in a shape that both feeds can share."""
+
+    def checked(feed: str, *own_columns: Column | str) -> DataFrame:
+        table, raw = _FEEDS[feed], F.to_json("raw").alias("raw_fields")
+        lines = conform(parse_feed_batch(batch.filter(F.col("feed") == feed), table, sep), table)
+        return lines.rows.select(*LINE_COLUMNS, "order_id", *own_columns, "reason", raw)
+
+    items = checked("items", "order_item_id", sales.line_revenue().alias("revenue"))
+    return stack_labelled({"items": items, "orders": checked("orders", "order_status")}, "feed")
 
 
 @dataclass(frozen=True)
@@ -102,10 +112,11 @@ class _Matcher:
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch, and publish the days that it completes or disturbs."""
         is_valid = F.isnull("reason")
-        self.run.append("quarantine", batch.filter(~is_valid), batch_id)
-        valid = batch.filter(is_valid).drop("reason", "raw_fields")
-        dated = valid.withColumns({"day": F.col("file_date"), BATCH_ID: F.lit(batch_id)})
-        replace_partitions(dated, f"{self.run.target}/arrivals", ["feed", "day", BATCH_ID])
+        with cached(_arriving(batch, self.run.sep)) as lines:
+            self.run.append("quarantine", lines.filter(~is_valid), batch_id)
+            valid = lines.filter(is_valid).drop("reason", "raw_fields")
+            dated = valid.withColumns({"day": F.col("file_date"), BATCH_ID: F.lit(batch_id)})
+            replace_partitions(dated, f"{self.run.target}/arrivals", ["feed", "day", BATCH_ID])
 
         item_days, order_days = self.arrivals("items").days(), self.arrivals("orders").days()
         passed = {

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import month_start
-from spokehouse.quality.conform import CheckedLines
+from spokehouse.quality.conform import CheckedLines, no_lines
 from spokehouse.retail import sales
 from spokehouse.schemas import ORDERS
 from spokehouse.sources.daily_table import distinct_days
 from spokehouse.sources.keyed_table import KeyedTable
-from spokehouse.sources.parquet import materialize
 from spokehouse.streaming.batches import BATCH_ID, StreamRun
-from spokehouse.streaming.file_load import checked_stream
+from spokehouse.streaming.file_load import drain_feed
 
 _DAILY_COUNTS = "order_date date, order_count long, unique_customers long"
 _COUNTED_IDS = f"order_date date, kind string, id long, {BATCH_ID} long, month date"
@@ -41,8 +40,7 @@ def count_online_orders(run: StreamRun, *, late_after_days: int = 7) -> DataFram
     """
     is_late = F.datediff("file_date", "order_date") > late_after_days
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        lines = CheckedLines(ORDERS, batch)
+    def count(lines: CheckedLines, batch_id: int) -> None:
         approvals = lines.valid.filter(sales.is_approved_online())
         late = approvals.filter(is_late).withColumn("reason", F.lit("file_date: late"))
         run.append("set_aside", lines.quarantine(late), batch_id)
@@ -60,7 +58,7 @@ def count_online_orders(run: StreamRun, *, late_after_days: int = 7) -> DataFram
         )
         run.add_to_totals("daily_counts", increments, ["order_date"], batch_id)
 
-    run.drain(checked_stream(run, ORDERS).rows, count)
+    drain_feed(run, ORDERS, count)
     return run.read("daily_counts", _DAILY_COUNTS)
 
 
@@ -70,21 +68,18 @@ def track_order_status(run: StreamRun) -> DataFrame:
     Lines are ordered by ``file_date`` and ``line_id``, not by when they are read, so an old file
     that turns up late overwrites nothing. Invalid lines go to ``quarantine``.
     """
-    stream = checked_stream(run, ORDERS)
-    schema = _as_states(stream.valid).schema
+    schema = _as_states(no_lines(run.spark, ORDERS).valid).schema
     orders = KeyedTable(run.spark, f"{run.target}/current_orders", schema, "order_id")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        lines = CheckedLines(ORDERS, batch)
+    def upsert(lines: CheckedLines, batch_id: int) -> None:
         run.append("quarantine", lines.rejected, batch_id)
         states, change_id = _as_states(lines.valid), f"batch{batch_id}"
         if batch_id == 0:
-            orders.replace(_combined(states))
+            orders.replace(_combined(states), keys_like=states)
         elif not orders.has_applied(change_id):
-            updated = _combined(states.unionByName(orders.read_keys(states)))
-            orders.upsert(materialize(updated, "orders"), change_id)
+            orders.upsert(_combined(states.unionByName(orders.read_keys(states))), change_id)
 
-    run.drain(stream.rows, upsert)
+    drain_feed(run, ORDERS, upsert)
     return run.read("current_orders", schema).select(
         *ORDERS.columns, "first_status", "first_file_date", "last_file_date", "n_deliveries"
     )

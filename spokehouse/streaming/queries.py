@@ -11,7 +11,7 @@ from spokehouse.schemas import ORDER_ITEMS, ORDERS, RetailTable
 from spokehouse.session import for_each
 from spokehouse.sources.daily_table import distinct_days
 from spokehouse.sources.datasets import read_bookings, read_feeds, read_shop
-from spokehouse.sources.feed_files import read_feed_files, write_feed_files
+from spokehouse.sources.feed_files import write_feed_files
 from spokehouse.sources.folders import work_folder
 from spokehouse.streaming import orders, totals
 from spokehouse.streaming.batches import StreamRun
@@ -67,7 +67,8 @@ def _new_run(spark: SparkSession) -> StreamRun:
 def _replay_feeds(spark: SparkSession, data_dir: str, *tables: RetailTable) -> StreamRun:
     feeds, run = read_feeds(spark, data_dir), _new_run(spark)
     for_each(spark, lambda table: write_feed_files(feeds[table], run.source, table), tables)
-    return _in_batches(run, read_feed_files(spark, run.source)[tables[-1]])
+    folder = f"{run.source}/{tables[-1].feed_name}"
+    return _in_batches(run, spark.read.text(folder, recursiveFileLookup=True))
 
 
 def _replay_table(rows: DataFrame) -> StreamRun:

@@ -2,19 +2,20 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.hotel import stays
+from spokehouse.operators.key_ranges import near_keys
 from spokehouse.periods import REPORTING_YEARS, Period
 from spokehouse.retail import sales
-from spokehouse.retail.revenue import MONTH_AND_INDUSTRY, orders_by_month_and_industry
+from spokehouse.retail.revenue import MONTH_AND_INDUSTRY
+from spokehouse.retail.sales import INDUSTRY
 from spokehouse.schemas import BOOKINGS, ORDER_ITEMS, Table
+from spokehouse.sources import folders
 from spokehouse.sources.datasets import Shop
-from spokehouse.sources.folders import make_folder, work_folder
-from spokehouse.sources.keyed_table import KeyedTable
+from spokehouse.sources.parquet import Scratch
 from spokehouse.streaming.batches import StreamRun
 
 _MONTHLY_REVENUE = (
@@ -28,27 +29,30 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def track_monthly_revenue(run: StreamRun, shop: Shop) -> DataFrame:
     """Keep approved revenue per month and industry in ``monthly_revenue`` as order lines arrive.
 
-    The shop's orders and customers stand still. They are joined once per run, and not at all if no
-    file is new. Each batch is summed per order, and meets only the orders whose ids lie near its
-    own. No line is too late.
+    The shop's orders and customers stand still. A batch is summed per order and then per customer,
+    and meets only the orders and customers whose ids lie near its own. No line is too late.
     """
-
-    @cache
-    def orders() -> KeyedTable:
-        groups = orders_by_month_and_industry(shop)
-        path = f"{work_folder(run.spark, 'orders')}/groups"
-        table = KeyedTable(run.spark, path, groups.schema, "order_id")
-        table.replace(groups)
-        return table
+    month = [F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month")]
+    sums = [F.sum(name).alias(name) for name in ("n_lines", "total_revenue")]
 
     def add(lines: DataFrame, batch_id: int) -> None:
-        per_order = lines.groupBy("order_id").agg(
-            F.count("*").alias("n_lines"), F.sum(sales.line_revenue()).alias("total_revenue")
+        orders = near_keys(shop.orders.filter(sales.is_approved()), lines, "order_id")
+        per_customer = (
+            lines.withColumns({"n_lines": F.lit(1), "total_revenue": sales.line_revenue()})
+            .groupBy("order_id")
+            .agg(*sums)
+            .join(orders, "order_id")
+            .groupBy("customer_id", *month)
+            .agg(*sums)
         )
-        increments = per_order.join(orders().read_near(lines), "order_id").drop("order_id")
-        run.add_to_totals("monthly_revenue", increments, MONTH_AND_INDUSTRY, batch_id)
-
-    run.drain(_parquet_stream(run, ORDER_ITEMS), add, cache=False)
+        with Scratch() as scratch:
+            buyers = scratch.store(per_customer, "buyers")
+            customers = near_keys(shop.customers, buyers, "customer_id")
+            increments = buyers.join(customers.select("customer_id", INDUSTRY), "customer_id")
+            increments = increments.drop("customer_id")
+            run.add_to_totals("monthly_revenue", increments, MONTH_AND_INDUSTRY, batch_id)
+
+    run.drain(_parquet_stream(run, ORDER_ITEMS), add)
     return run.read("monthly_revenue", _MONTHLY_REVENUE)
 
 
@@ -56,9 +60,12 @@ def track_occupancy(run: StreamRun, *, period: Period = REPORTING_YEARS) -> Data
     """Keep rooms and guests per night and room type in ``occupancy`` as bookings arrive.
 
     A row that is sent again counts once, however much later it comes. So the state holds one entry
-    for each distinct confirmed booking, and has no watermark.
+    for each distinct confirmed booking with a night in the period, and has no watermark. It is kept
+    in ``spark.sql.shuffle.partitions`` parts; that number and the period are fixed by the first run.
     """
-    confirmed = _parquet_stream(run, BOOKINGS).filter(stays.is_confirmed() & (stays.nights() > 0))
+    _require_same_period(run, period)
+    counts = stays.is_confirmed() & stays.has_night_in(period)
+    confirmed = _parquet_stream(run, BOOKINGS).filter(counts)
     weights = {"n_rooms": F.lit(1), "total_guests": stays.guests()}
 
     def add(bookings: DataFrame, batch_id: int) -> None:
@@ -66,12 +73,19 @@ def track_occupancy(run: StreamRun, *, period: Period = REPORTING_YEARS) -> Data
         run.add_to_totals("occupancy", increments, ["calendar_dt", "room_type"], batch_id)
 
     with _state_defaults(run.spark):
-        run.drain(_first_sightings(confirmed), add, mode="update", cache=False)
+        run.drain(_first_sightings(confirmed), add, mode="update")
     return run.read("occupancy", _OCCUPANCY)
 
 
+def _require_same_period(run: StreamRun, period: Period) -> None:
+    folder, name = f"{run.progress}/period", f"{period.first}..{period.last}"
+    if (first := folders.entries(run.spark, folder)) not in ([], [name]):
+        raise ValueError(f"{run.progress} is for the period {first[0]}; start afresh for another")
+    folders.make_folder(run.spark, f"{folder}/{name}")
+
+
 def _parquet_stream(run: StreamRun, table: Table) -> DataFrame:
-    make_folder(run.spark, run.source)
+    folders.make_folder(run.spark, run.source)
     reader = run.spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", run.files_per_batch).parquet(run.source)
 
@@ -94,12 +108,11 @@ def _first_sightings(stream: DataFrame) -> DataFrame:
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, keep state on disk, in one store per core."""
+    """Unless the session says otherwise, keep the state on disk."""
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:

@@ -1,5 +1,4 @@
 import random
-from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokehouse.operators.key_ranges import id_range, near_keys
+from spokehouse.operators.key_ranges import near_keys, range_start
 from spokehouse.quality.conform import conform
 from spokehouse.schemas import BOOKING_CSV_LINES, CUSTOMER, ORDERS
 from spokehouse.sources import folders, keyed_table
@@ -15,7 +14,10 @@ from spokehouse.sources.booking_files import read_booking_files, write_booking_f
 from spokehouse.sources.daily_table import DailyTable
 from spokehouse.sources.feed_files import read_feed_files, write_feed_files
 from spokehouse.sources.keyed_table import KeyedTable
-from tests.builders import bag, jan, rows, sent, values
+from spokehouse.sources.parquet import Scratch
+from spokehouse.streaming.batches import StreamRun
+from spokehouse.streaming.file_load import load_new_files
+from tests.builders import bag, jan, rows, values
 from tests.conftest import settings
 from tests.interruptions import data_files, stopped_at
 
@@ -25,7 +27,8 @@ FAR = 3_000_000_000
 
 @pytest.fixture
 def table(spark, build, tmp_path):
-    stored = KeyedTable(spark, f"{tmp_path}/table", StructType.fromDDL(PAIRS), "k")
+    schema = StructType.fromDDL(PAIRS)
+    stored = KeyedTable(spark, f"{tmp_path}/table", schema, "k", lambda key: F.floor(key / 1_000))
     stored.create(build.frame(PAIRS, [(1, "old"), (2, "kept"), (FAR, "far")]))
     return stored
 
@@ -39,16 +42,51 @@ def test_feed_files_keep_any_text(spark, build, tmp_path):
     assert bag(read_feed_files(spark, str(tmp_path)).customers, *feed.columns) == bag(feed)
 
 
-def test_large_files_are_split_unless_a_field_holds_a_line_break(spark, build, tmp_path):
-    plain = [sent(1, {"address": f'{n} "Elm", rear'}) for n in range(500)]
-    broken = [sent(2, {"address": f"{n}\nElm"}) for n in range(100)]
-    feed = build.feed(CUSTOMER, [*plain, *broken, sent(3, {})])
+def test_a_file_with_line_breaks_in_its_fields_is_read_by_many_tasks(spark, build, tmp_path):
+    addresses = [f'{n} "Elm", rear' + "\n\nFlat 1\r\n" * (n % 25 == 0) * n for n in range(500)]
+    feed = build.feed(CUSTOMER, [{"address": address} for address in addresses])
     write_feed_files(feed, str(tmp_path), CUSTOMER)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
-        lines = read_feed_files(spark, str(tmp_path), large_file_bytes=2_000).customers
-        tasks = Counter(day for day, _ in set(rows(lines, "file_date", F.spark_partition_id())))
+    assert len(list(tmp_path.rglob("*.csv"))) == 1
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        lines = read_feed_files(spark, str(tmp_path)).customers
         assert bag(lines, *feed.columns) == bag(feed)
-    assert tasks[jan(1)] > 10 and tasks[jan(2)] == tasks[jan(3)] == 1
+        assert len(set(rows(lines, F.spark_partition_id()))) > 10
+
+
+@pytest.mark.parametrize("path", ["whole", "split", "streamed", "streamed_and_split"])
+@pytest.mark.parametrize("unpaired_quotes", [False, True])
+def test_a_file_means_the_same_however_it_is_read(spark, tmp_path, path, unpaired_quotes):
+    # A made-up delivery: the last field of each line as it is written, and as it must be read.
+    statuses = {
+        "Approved\n": "Approved",
+        "Approved\r\n   \n\r\n": "Approved",
+        '"Held, ""for now"""\r\n': 'Held, "for now"',
+        'a "so-called" order\n': 'a "so-called" order',
+        "one,field,too many\n": None,
+    }
+    if unpaired_quotes:
+        statuses |= {
+            '12" wheel\n': '12" wheel',
+            '"never closed\n': None,
+            "Pending\n": "Pending",
+            '"a\r\n\n9,2019-01-01,9,,,,x\nb,"\r\n': "a\r\n\n9,2019-01-01,9,,,,x\nb,",
+            '"\nlate"': "\nlate",
+        }
+    body = "".join(f"{n},2019-01-01,{n},,,,{written}" for n, written in enumerate(statuses))
+    (tmp_path / "order_feed").mkdir()
+    (tmp_path / "order_feed" / "orders.csv").write_bytes(f" \nthe,header\r\n{body}".encode())
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "40b" if "split" in path else "1m"}):
+        if "streamed" in path:
+            run = StreamRun(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/progress")
+            valid = load_new_files(run, ORDERS)
+            rejected = spark.read.parquet(f"{run.target}/quarantine")
+        else:
+            checked = conform(read_feed_files(spark, str(tmp_path)).orders, ORDERS)
+            valid, rejected = checked.valid, checked.rejected
+        expected = list(enumerate(statuses.values()))
+        assert bag(valid, "line_id", "order_status") == [row for row in expected if row[1]]
+        assert values(rejected, "line_id") == [n for n, status in expected if not status]
 
 
 def test_lines_that_do_not_fit_the_file_layout_are_rejected(spark, tmp_path):
@@ -86,16 +124,37 @@ def test_booking_files_are_read_by_position(spark, build, tmp_path):
     ]
 
 
-def test_id_ranges_are_few_and_keep_new_ids_together(spark):
-    all_ids = spark.range(0, 10**12, 10**7).select(id_range(F.col("id"))).distinct()
-    newest = spark.range(10**12, 10**12 + 10**9, 10**5).select(id_range(F.col("id"))).distinct()
-    assert 100 < all_ids.count() < 2_000
-    assert newest.count() <= 2
+def test_a_key_falls_into_the_last_range_that_starts_at_or_before_it(build):
+    keys = build.frame("k long", zip([-9, -5, 0, 9, 10, 2**63 - 1]))
+    starts = rows(keys, range_start(F.col("k"), [10, -5, 3, 2**62]))
+    assert starts == list(zip([-(2**63), -5, -5, 3, 10, 2**62]))
+
+
+def test_ranges_fit_the_ids_and_one_change_rewrites_one_range_once(spark, build, tmp_path):
+    def pairs(first: int, n_rows: int):
+        return spark.range(n_rows).select((first + F.col("id") * 30_000).alias("k"), F.lit("old"))
+
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), "k")
+    table.create(pairs(10**12, 100_000).toDF("k", "v"))
+    before = data_files(tmp_path)
+    assert len({path.parent for path in before}) == 5
+
+    with stopped_at(folders, "move_files"):
+        table.upsert(build.frame(PAIRS, [(10**12 + 30_000, "new")]))
+    staged = {path.name for path in data_files(f"{tmp_path}/_staged/change/_kept")}
+    assert bag(table.read().groupBy("v").count()) == [("new", 1), ("old", 99_999)]
+    (rewritten,) = {path.parent for path in before - data_files(tmp_path)}
+    assert staged and staged < {path.name for path in data_files(rewritten)}
+
+    table.upsert(pairs(2 * 10**12, 200_000).toDF("k", "v"))
+    sizes = values(spark.read.parquet(str(tmp_path)).groupBy("key_range").count(), "count")
+    assert sum(sizes) == 300_000 and max(sizes) < 36_000
+    assert table.read_keys(pairs(2 * 10**12, 70_000)).count() == 70_000
 
 
 @pytest.mark.parametrize(
     ("keys", "near"),
-    [([], []), ([None], []), ([5, 7], [5, 6, 7]), ([-1, FAR], [-1, FAR]), ([7, FAR], [7, FAR])],
+    [([], []), ([None], []), ([5, 7], [5, 7]), ([-1, FAR], [-1, FAR]), ([5, 7, FAR], [5, 6, 7, FAR])],
 )
 def test_only_rows_near_the_keys_pass(build, keys, near):
     ids = build.frame("k long", zip([-1, 4, 5, 6, 7, 8, 10**6, FAR, FAR + 1, None]))
@@ -118,20 +177,30 @@ def test_upsert_rewrites_only_touched_partitions(build, table):
 
 
 def test_upsert_stopped_in_mid_replacement_loses_nothing(build, table):
-    with stopped_at(keyed_table, "replace_partitions"):
+    with stopped_at(keyed_table, "replace_folders"):
         table.upsert(build.frame(PAIRS, [(1, "new")]))
     # The worst moment: Spark has deleted the old partition and not yet moved the new one in.
-    for path in data_files(f"{table.path}/key_range=0"):
-        path.unlink()
+    (old_file,) = data_files(f"{table.path}/key_range=0")
+    old_file.unlink()
     assert bag(table.read()) == [(1, "new"), (2, "kept"), (FAR, "far")]
     table.upsert(build.frame(PAIRS, [(1, "newer")]))
     assert bag(table.read()) == [(1, "newer"), (2, "kept"), (FAR, "far")]
 
 
-def test_upsert_stopped_while_staging_changes_nothing(build, table):
-    with stopped_at(keyed_table, "write_table"):
+@pytest.mark.parametrize("step", ["write_table", "write_split"])
+def test_upsert_stopped_while_staging_changes_nothing(build, table, step):
+    with stopped_at(keyed_table, step, after=True):
         table.upsert(build.frame(PAIRS, [(1, "new")]))
-    assert bag(table.read()) == [(1, "old"), (2, "kept"), (FAR, "far")]
+    assert table.is_whole() and bag(table.read()) == [(1, "old"), (2, "kept"), (FAR, "far")]
+    table.upsert(build.frame(PAIRS, [(FAR, "near")]))
+    assert bag(table.read()) == [(1, "old"), (2, "kept"), (FAR, "near")]
+
+
+@pytest.mark.parametrize("step", [(keyed_table, "replace_folders"), (folders, "move_files")])
+def test_a_stopped_deletion_is_finished_by_the_next_use(build, table, step):
+    with stopped_at(*step, after=True):
+        table.delete(build.frame("k long", [(1,), (FAR,), (77,)]))
+    assert not table.is_whole() and bag(table.read()) == [(2, "kept")] and table.is_whole()
 
 
 def test_a_table_is_not_started_again_where_markers_are_turned_off(spark, build, tmp_path):
@@ -162,3 +231,11 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=folders.CHECKPOINT_SETTING):
         folders.work_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+def test_scratch_tables_go_when_they_are_replaced_or_their_block_ends(spark):
+    with Scratch() as scratch:
+        first = scratch.store(spark.range(3), "first")
+        second = scratch.replace(first, first.filter("id > 0"), "second")
+        assert values(second, "id") == [1, 2] and not folders.exists(spark, first.inputFiles()[0])
+    assert not folders.exists(spark, second.inputFiles()[0])
