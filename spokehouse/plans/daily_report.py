@@ -16,16 +16,19 @@ from spokehouse.operators.versions import (
     with_valid_to,
 )
 from spokehouse.periods import Period
-from spokehouse.quality.conform import CheckedLines, conform
+from spokehouse.plans.running_revenue import RunningRevenue
 from spokehouse.retail import sales
 from spokehouse.retail.sales import INDUSTRY
 from spokehouse.schemas import CUSTOMER, DATE, ID, ORDER_ITEMS, ORDERS, TEXT, RetailTable
-from spokehouse.session import for_each
 from spokehouse.sources.daily_table import DailyTable
 from spokehouse.sources.datasets import Shop
-from spokehouse.sources.feed_files import delivery_days
+from spokehouse.streaming.intake import Intake
+
+REPORTED_FEEDS = (CUSTOMER, ORDERS, ORDER_ITEMS)
+
+# Up to this many dates are reached step by step. For more, one pass over all lines is cheaper.
+MAX_STEPS = 4
 
-_FEEDS = (CUSTOMER, ORDERS, ORDER_ITEMS)
 _REPORT = (
     StructType()
     .add("run_date", DATE)
@@ -36,38 +39,39 @@ _REPORT = (
 
 
 def publish_daily_reports(
-    spark: SparkSession, feeds: Shop, target: str, run_dates: Period | None = None
+    spark: SparkSession, source: str, target: str, run_dates: Period | None = None, sep: str = ","
 ) -> DataFrame:
-    """Take in the feeds' lines, and write each run date's report; return all published reports.
+    """Take in the new feed files, and write each run date's report; return all published reports.
 
     Every day with a delivery is a run date. Those within ``run_dates`` are computed, and replace
     their ``daily_revenue/run_date=<day>``. Without ``run_dates`` the job catches up on all that are
     not yet complete.
 
-    A day's lines are checked once and kept in ``intake/<table>``, the invalid ones with their
-    reason. Later runs read them from there, so ``feeds`` need hold only the days that are new.
+    Each file in ``source`` is opened once, and its lines are kept in ``intake``, the invalid ones
+    with their reason. A file that lands after the run of its day leaves that report as it is, and
+    counts in all that are computed from then on.
+
+    A daily run applies only the new lines to the state in ``running_revenue``. Dates in the past of
+    that state, and long backlogs, are computed from the whole intake, with the same result.
     """
+    intake = Intake(spark, f"{target}/intake", REPORTED_FEEDS)
+    intake.take_in(source, sep)
     reports = DailyTable(spark, f"{target}/daily_revenue", "run_date")
-    intake = {t: DailyTable(spark, f"{target}/intake/{t.name}", "file_date") for t in _FEEDS}
-    taken_in = set.intersection(*[days.published_days() for days in intake.values()])
-    delivered = set(delivery_days(feeds, _FEEDS))
     if run_dates is None:
-        due = (delivered | taken_in) - reports.published_days()
-        to_read = delivered - taken_in
+        due = sorted(set(intake.days()) - reports.published_days())
+    else:
+        due = [day for day in intake.days() if run_dates.first <= day <= run_dates.last]
+
+    running = RunningRevenue(intake, f"{target}/running_revenue")
+    reached = running.position()
+    if len(due) > MAX_STEPS or (due and reached and due[0] < reached.day):
+        position = intake.position(due[-1])
+        known = Shop(lambda table: intake.lines(table, position).valid)
+        reports.publish(revenue_as_known(known, due), due)
     else:
-        due = {day for day in delivered | taken_in if run_dates.first <= day <= run_dates.last}
-        to_read = (delivered - taken_in) | (delivered & due)
-
-    def take_in(table: RetailTable) -> DataFrame:
-        """Store the lines that the due runs need, and return the valid lines of all days."""
-        days = {day for day in to_read if day <= max(due)}
-        checked = conform(feeds[table].filter(F.col("file_date").isin(days)), table).rows
-        intake[table].publish(checked, days)
-        return CheckedLines(table, intake[table].read(checked.schema)).valid
-
-    if due:
-        known = for_each(spark, take_in, _FEEDS)
-        reports.publish(revenue_as_known(Shop(known.get), sorted(due)), due)
+        for day in due:
+            totals = running.advance(intake.position(day))
+            reports.publish(totals.withColumn("run_date", F.lit(day)), [day])
     return reports.read(_REPORT)
 
 
@@ -131,7 +135,7 @@ def _versions(valid_lines: Shop, table: RetailTable, span: Period) -> DataFrame:
     """The versions of each key that hold at some time within ``span``.
 
     All that came before the span collapses into one version, so a key has at most one per day of
-    the span, and just one in a daily run.
+    the span.
     """
     known = valid_lines[table].filter(F.col("file_date") <= span.last)
     dated = known.withColumn("valid_from", F.greatest("file_date", F.lit(span.first)))
