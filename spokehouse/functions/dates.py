@@ -32,6 +32,12 @@ def age_years(born: Column, as_of: date) -> Column:
     return as_of.year - F.year(born) - birthday_ahead.cast("int")
 
 
+def anniversary(day: Column, months: int) -> Column:
+    """The day on which ``months`` months have passed. If its month is too short, the next 1st."""
+    later = F.add_months(day, months)
+    return F.date_add(later, (F.dayofmonth(later) < F.dayofmonth(day)).cast("int"))
+
+
 def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 

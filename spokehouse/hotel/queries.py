@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.functions.numbers import money_as_double
-from spokehouse.hotel import demand, occupancy, revenue
+from spokehouse.hotel import demand, occupancy, overbooking, revenue
 from spokehouse.sources.datasets import read_bookings
+from spokehouse.sources.folders import work_folder
 
 
 def average_stay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +81,9 @@ def peak_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rooms of each night were on the books 0, 7, 30 and 90 days before it."""
     return occupancy.booking_pace(read_bookings(spark, data_dir))
+
+
+def overbooked_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each confirmed stay found its nights when it was booked, against 400 places."""
+    target = work_folder(spark, "overbooking")
+    return overbooking.publish_overbooked_stays(read_bookings(spark, data_dir), target)

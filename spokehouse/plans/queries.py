@@ -6,21 +6,31 @@ Jobs that read CSV files get them restored from the export's archived lines.
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import money_as_double
 from spokehouse.periods import AS_OF
-from spokehouse.plans import history, line_tables, merge, reports, revenue_summary, snowflake
+from spokehouse.plans import (
+    erasure,
+    history,
+    line_tables,
+    merge,
+    reports,
+    revenue_summary,
+    snowflake,
+)
+from spokehouse.plans.audience_history import update_audiences
 from spokehouse.plans.buyer_sketches import update_buyer_sketches
 from spokehouse.plans.create_tables import create_tables, describe_tables
-from spokehouse.plans.daily_report import publish_daily_reports
+from spokehouse.plans.daily_report import REPORTED_FEEDS, publish_daily_reports
 from spokehouse.plans.full_load import load_tables
-from spokehouse.plans.scheduled_merge import merge_through
+from spokehouse.plans.scheduled_merge import merge_deliveries
+from spokehouse.plans.table_files import load_table_files
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.retail import estimates
-from spokehouse.schemas import RETAIL_TABLES
 from spokehouse.sources.booking_files import write_booking_files
 from spokehouse.sources.datasets import read_booking_csv_lines, read_feeds, read_shop
-from spokehouse.sources.feed_files import delivery_days, write_all_feed_files
+from spokehouse.sources.feed_files import write_all_feed_files, write_table_files
 from spokehouse.sources.folders import work_folder
 from spokehouse.sources.parquet import materialize
 
@@ -32,6 +42,14 @@ def daily_retail_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_tables(spark, f"{folder}/delivered", f"{folder}/warehouse")
 
 
+def table_files_load(spark: SparkSession, data_dir: str, sep: str = ";") -> DataFrame:
+    """Load the four feeds from plain files without line numbers, and count what became of them."""
+    folder = work_folder(spark, "table_files")
+    write_table_files(spark, read_feeds(spark, data_dir), f"{folder}/delivered", sep)
+    report = load_table_files(spark, f"{folder}/delivered", f"{folder}/warehouse", sep)
+    return money_as_double(report)
+
+
 def daily_retail_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the four feeds into copies of the stored tables, and count the changes."""
     stored, feeds = read_shop(spark, data_dir), read_feeds(spark, data_dir)
@@ -39,12 +57,24 @@ def daily_retail_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_retail_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feeds in two runs, of which the second takes up the orphans of the first."""
-    feeds, target = read_feeds(spark, data_dir), work_folder(spark, "scheduled_merge")
-    Warehouse(spark, target).start_from(read_shop(spark, data_dir))
-    days = delivery_days(feeds, RETAIL_TABLES) or [AS_OF]
-    merge_through(spark, feeds, target, days[(len(days) - 1) // 2])
-    return merge_through(spark, feeds, target, days[-1])
+    """Merge the feed files in one run per day of delivery, each retrying the waiting orphans."""
+    folder = work_folder(spark, "scheduled_merge")
+    write_all_feed_files(spark, read_feeds(spark, data_dir), f"{folder}/delivered")
+    Warehouse(spark, f"{folder}/warehouse").start_from(read_shop(spark, data_dir))
+    return merge_deliveries(spark, f"{folder}/delivered", f"{folder}/warehouse")
+
+
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the deceased customers from copies of the tables and feeds, and count the changes."""
+    stored, target = read_shop(spark, data_dir), work_folder(spark, "erasure")
+    erasure.start_tables(spark, stored, read_feeds(spark, data_dir), target)
+    deceased = stored.customers.filter(F.col("deceased_indicator") == "Y")
+    return erasure.erase_customers(spark, target, deceased)
+
+
+def audience_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each customer entered and left the lists of seniors and of lapsed car owners."""
+    return update_audiences(read_shop(spark, data_dir), work_folder(spark, "audiences"), AS_OF)
 
 
 def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +99,9 @@ def create_retail_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish revenue by industry as it was known on each day of delivery."""
-    feeds = read_feeds(spark, data_dir)
-    return money_as_double(publish_daily_reports(spark, feeds, work_folder(spark, "daily_reports")))
+    folder = work_folder(spark, "daily_reports")
+    write_all_feed_files(spark, read_feeds(spark, data_dir), f"{folder}/delivered", REPORTED_FEEDS)
+    return money_as_double(publish_daily_reports(spark, f"{folder}/delivered", f"{folder}/reports"))
 
 
 def normalize_retail(spark: SparkSession, data_dir: str) -> DataFrame:

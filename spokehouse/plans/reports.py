@@ -100,21 +100,28 @@ def check_schema(spark: SparkSession, folder: str, table: RetailTable) -> None:
         raise SchemaError(f"table {table.name} must have the columns {declared}")
 
 
-def load_bookings(spark: SparkSession, source: str, target: str) -> DataFrame:
+def load_bookings(spark: SparkSession, source: str, target: str, sep: str = ",") -> DataFrame:
     """Replace the typed table ``<target>/bookings`` by the CSV files in ``source``."""
-    bookings = read_booking_files(spark, source).withColumn("booked_total_nights", stays.nights())
-    return write_table(bookings, f"{target}/{LOADED_BOOKINGS}")
+    bookings = read_booking_files(spark, source, sep)
+    with_nights = bookings.withColumn("booked_total_nights", stays.nights())
+    return write_table(with_nights, f"{target}/{LOADED_BOOKINGS}")
 
 
 def run_hotel_analysis(
-    spark: SparkSession, source: str, target: str, *, period: Period = REPORTING_YEARS
+    spark: SparkSession,
+    source: str,
+    target: str,
+    *,
+    period: Period = REPORTING_YEARS,
+    capacity: int = stays.CAPACITY,
+    sep: str = ",",
 ) -> DataFrame:
     """Load the CSV files in ``source``; write the bookings, a calendar and six reports.
 
     The cancellation ranking covers the period's last year. Returns each report's row count and a
     control total of its main measure, by which two runs can be compared.
     """
-    bookings = load_bookings(spark, source, target)
+    bookings = load_bookings(spark, source, target, sep)
     reports = {
         "average_stay": lambda: demand.average_stay(bookings),
         "top_cancellation_months": lambda: demand.top_cancellation_months(
@@ -123,7 +130,9 @@ def run_hotel_analysis(
         "average_lead_time": lambda: demand.average_lead_time(bookings),
         "segment_revenue_pivot": lambda: hotel_revenue.segment_revenue_pivot(bookings),
         "top_repeat_guests": lambda: hotel_revenue.top_repeat_guests(bookings),
-        "daily_occupancy": lambda: occupancy.daily_occupancy(bookings, period=period),
+        "daily_occupancy": lambda: occupancy.daily_occupancy(
+            bookings, period=period, capacity=capacity
+        ),
         "calendar": lambda: calendar(spark, period),
     }
     written = _publish(spark, reports, target)

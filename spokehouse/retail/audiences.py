@@ -6,7 +6,7 @@ from decimal import Decimal
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import age_years
@@ -21,6 +21,24 @@ from spokehouse.sources.datasets import Shop
 SENIOR_ROLES = (("IT", "Senior"), ("Financial Services", "Lead"))
 FEATURED_BRANDS = ("Giant Bicycles", "Norco Bicycles", "Trek Bicycles")
 HIGH_VALUE_PERIOD = Period(date(2017, 1, 1), date(2017, 3, 1))
+SENIOR_AGE = 35
+LAPSE_MONTHS = 12
+MASS_SEGMENT = "Mass Customer"
+
+
+def has_role(roles: Sequence[tuple[str, str]] = SENIOR_ROLES) -> Column:
+    """Whether a customer works in one of the industries under the title that goes with it."""
+    in_role = [
+        (F.col(INDUSTRY) == industry) & F.col("job_title").startswith(title)
+        for industry, title in roles
+    ]
+    return reduce(or_, in_role, F.lit(False))
+
+
+def is_wanted_car_owner(exclude_segment: str = MASS_SEGMENT, living_only: bool = True) -> Column:
+    """Whether a customer owns a car and belongs to a known segment other than the excluded one."""
+    is_owner = F.col("owns_car") & (F.col("wealth_segment") != exclude_segment)
+    return is_owner & sales.is_living() if living_only else is_owner
 
 
 def customers_by_industry(shop: Shop) -> DataFrame:
@@ -37,15 +55,11 @@ def senior_professionals(
     *,
     as_of: date = AS_OF,
     roles: Sequence[tuple[str, str]] = SENIOR_ROLES,
-    older_than: int = 35,
+    older_than: int = SENIOR_AGE,
 ) -> DataFrame:
     """Customers in one of ``roles`` who have completed more than ``older_than`` years."""
-    in_role = [
-        (F.col(INDUSTRY) == industry) & F.col("job_title").startswith(title)
-        for industry, title in roles
-    ]
     return (
-        shop.customers.filter(reduce(or_, in_role, F.lit(False)))
+        shop.customers.filter(has_role(roles))
         .filter(age_years(F.col("dob"), as_of) > older_than)
         .select(*PERSON, "job_title", INDUSTRY)
     )
@@ -81,16 +95,14 @@ def lapsed_car_owners(
     shop: Shop,
     *,
     as_of: date = AS_OF,
-    months: int = 12,
-    exclude_segment: str = "Mass Customer",
+    months: int = LAPSE_MONTHS,
+    exclude_segment: str = MASS_SEGMENT,
     living_only: bool = True,
 ) -> DataFrame:
     """Car owners of another known segment with no approved online order since ``months`` ago."""
     is_recent = F.col("order_date") >= F.add_months(F.lit(as_of), -months)
     active = shop.orders.filter(sales.is_approved_online() & is_recent)
-    owners = shop.customers.filter(F.col("owns_car") & (F.col("wealth_segment") != exclude_segment))
-    if living_only:
-        owners = owners.filter(sales.is_living())
+    owners = shop.customers.filter(is_wanted_car_owner(exclude_segment, living_only))
     lapsed = owners.join(active.select("customer_id").distinct(), "customer_id", "left_anti")
     return lapsed.select(*PERSON)
 

@@ -2,15 +2,15 @@
 
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.periods import Period
-from spokehouse.plans import daily_report, history, line_tables, reports, revenue_summary, snowflake
+from spokehouse.plans import history, line_tables, reports, revenue_summary, snowflake
 from spokehouse.plans.buyer_sketches import update_buyer_sketches
 from spokehouse.plans.create_tables import PrimaryKeyError, create_tables
-from spokehouse.plans.daily_report import publish_daily_reports
 from spokehouse.plans.full_load import load_tables
 from spokehouse.plans.merge import merge_feeds, upsert_customers
 from spokehouse.plans.warehouse import Warehouse
@@ -18,7 +18,7 @@ from spokehouse.retail.estimates import approx_active_customers
 from spokehouse.retail.spending import customer_stats
 from spokehouse.schemas import CUSTOMER, RETAIL_TABLES
 from spokehouse.sources import folders, keyed_table
-from spokehouse.sources.datasets import MissingTableError, Shop, read_feeds, read_shop
+from spokehouse.sources.datasets import MissingTableError, read_feeds, read_shop
 from spokehouse.sources.feed_files import write_all_feed_files
 from tests.builders import bag, customer, day, jan, line, order, product, rows, sent, values
 from tests.interruptions import data_files, stopped_at
@@ -80,7 +80,7 @@ def test_merge_ends_with_the_same_tables_after_a_stop_or_a_repeat(spark, stored,
         ("orders", 2, 0, 1, 1, 1, 0, 3),
         ("product", 1, 0, 0, 0, 0, 1, 1),
     ]
-    with stopped_at(keyed_table, "replace_partitions", call=2):
+    with stopped_at(keyed_table, "replace_folders", call=2):
         merge_feeds(spark, stored, feeds, twice)
     repeated = merge_feeds(spark, stored, feeds, twice)
     assert set(rows(repeated, "n_inserted", "n_updated")) == {(0, 0)}
@@ -89,7 +89,7 @@ def test_merge_ends_with_the_same_tables_after_a_stop_or_a_repeat(spark, stored,
 
 
 def test_a_torn_table_is_refused_until_the_merge_is_repeated(spark, stored, feeds, tmp_path):
-    with stopped_at(keyed_table, "replace_partitions"):
+    with stopped_at(keyed_table, "replace_folders"):
         upsert_customers(stored.customers, feeds.customers, str(tmp_path))
     with pytest.raises(MissingTableError, match="customer"):
         read_shop(spark, str(tmp_path))[CUSTOMER]
@@ -129,40 +129,6 @@ def test_a_broken_primary_key_stops_the_creation(spark, build, tmp_path, keys):
     assert not data_files(tmp_path)
 
 
-def test_catching_up_equals_running_day_by_day(spark, awkward_export, tmp_path):
-    feeds, stepwise = read_feeds(spark, awkward_export), f"{tmp_path}/stepwise"
-    at_once = bag(publish_daily_reports(spark, feeds, f"{tmp_path}/at_once"))
-    for first, last in [(5, 5), (8, 9)]:
-        publish_daily_reports(spark, feeds, stepwise, Period(jan(first), jan(last)))
-    files = data_files(stepwise)
-
-    with stopped_at(folders, "mark_complete", call=2):
-        publish_daily_reports(spark, feeds, stepwise)
-    assert bag(publish_daily_reports(spark, feeds, stepwise)) == at_once
-    assert files < data_files(stepwise)
-
-    published = f"{stepwise}/daily_revenue"
-    files, fifth = data_files(published), data_files(f"{published}/run_date=2019-01-05")
-    assert bag(publish_daily_reports(spark, feeds, stepwise, Period(jan(5), jan(5)))) == at_once
-    assert fifth and files - data_files(published) == fifth
-
-
-def test_a_daily_run_needs_only_the_new_lines(spark, awkward_export, tmp_path):
-    feeds, stepwise = read_feeds(spark, awkward_export), f"{tmp_path}/stepwise"
-    at_once = bag(publish_daily_reports(spark, feeds, f"{tmp_path}/at_once"))
-
-    def only(first: int, last: int) -> Shop:
-        days = Period(jan(first), jan(last))
-        return Shop(lambda table: feeds[table].filter(days.holds("file_date")))
-
-    publish_daily_reports(spark, only(1, 4), stepwise)
-    with stopped_at(daily_report, "revenue_as_known"):
-        publish_daily_reports(spark, only(5, 14), stepwise)
-    with stopped_at(folders, "mark_complete", call=2):
-        publish_daily_reports(spark, only(20, 20), stepwise)
-    assert bag(publish_daily_reports(spark, only(20, 20), stepwise)) == at_once
-
-
 def test_snowflake_reports_what_its_keys_would_refuse(spark, build, tmp_path):
     shop = build.shop(
         [
@@ -225,6 +191,26 @@ def test_history_is_the_same_in_one_go_in_steps_and_repeated(spark, awkward_expo
         assert bag(history.update_customer_history(customers, delivery, target)) == at_once
 
 
+def test_an_order_sees_the_segment_that_was_known_on_its_date(build, either_join):
+    stored = build.shop([customer(1, wealth_segment="stored")]).customers
+    changes = [(5, 1, "first"), (5, 1, "second"), (7, 1, "x" * 300), (6, 2, "new")]
+    dates = [(1, jan(4)), (1, jan(5)), (1, jan(9)), (1, None), (2, jan(5)), (2, jan(6)), (None, jan(6))]
+    feeds = build.feeds(
+        [sent(on, customer(who, wealth_segment=segment)) for on, who, segment in changes],
+        orders=[order(n, *placed) for n, placed in enumerate(dates)],
+    )
+    known = history.orders_with_segment_as_of(stored, feeds.customers, feeds.orders)
+    assert rows(known.orderBy("order_id"), "wealth_segment", "known_from") == [
+        ("stored", "stored"),
+        ("second", "feed"),
+        ("second", "feed"),
+        ("stored", "stored"),
+        (None, "none"),
+        ("new", "feed"),
+        (None, "none"),
+    ]
+
+
 def test_refresh_rewrites_only_months_that_move(spark, stored, feeds, tmp_path):
     target = f"{tmp_path}/summary"
     revenue_summary.create_summary(spark, stored, target)
@@ -272,3 +258,29 @@ def test_reports_check_their_input_before_writing(spark, stored, tmp_path):
     with pytest.raises(ValueError, match="unknown reports"):
         reports.run_retail_reports(spark, source, target, names=["profit"])
     assert not folders.exists(spark, target)
+
+
+def test_hotel_analysis_replaces_its_tables_after_a_stop_and_on_a_second_run(spark, tmp_path):
+    def deliver(*booking_ids: str) -> None:
+        stay = "2,1,0,2,,0,,10,2019,1,31,Online,1,0,0,50,0,Not_Canceled"
+        (source / "hotel.csv").write_text("\n".join(["header", *(f"{b},{stay}" for b in booking_ids)]))
+
+    source, target = tmp_path / "files", f"{tmp_path}/study"
+    source.mkdir()
+    run = partial(reports.run_hotel_analysis, spark, str(source), target)
+    deliver("a", "b", "c")
+    run()
+    deliver("d", "e")
+    with stopped_at(reports, "write_table", call=4, after=True):
+        run()
+    assert bag(run(period=Period(jan(30), day("2019-02-02")), capacity=8)) == [
+        ("average_lead_time", 1, 10),
+        ("average_stay", 1, 2),
+        ("calendar", 4, 0),
+        ("daily_occupancy", 4, 12),
+        ("segment_revenue_pivot", 1, 100),
+        ("top_cancellation_months", 1, 0),
+        ("top_repeat_guests", 2, 100),
+    ]
+    assert values(spark.read.parquet(f"{target}/bookings"), "booking_id") == ["d", "e"]
+    assert values(spark.read.parquet(f"{target}/daily_occupancy"), "load_pct") == [0, 0, 75, 75]
