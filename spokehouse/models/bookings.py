@@ -5,6 +5,8 @@ and ``quality`` into its target folder. Features are hashed, so no list of categ
 and null or unseen values need no special care.
 """
 
+from collections.abc import Mapping
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
@@ -22,14 +24,32 @@ from spokehouse.sources.parquet import materialize, write_table
 
 N_FEATURES = 1 << 14
 
-
-def cancellation_model(bookings: DataFrame, target: str, *, learn_through: int = 2017) -> DataFrame:
+# The highest value of each input that the models tell apart, so that a mistyped number cannot
+# dominate the fit. No booking is left out for it. Both models take other ``limits``.
+LIMITS = {
+    "avg_room_price": 1_000,
+    "lead_time": 730,
+    "n_adults": 4,
+    "n_children": 3,
+    "special_requests": 4,
+    "car_parking_space": 1,
+    "repeated_guest": 1,
+    "previous_cancellations": 2,
+    "previous_bookings_not_canceled": 3,
+}
+
+Limits = Mapping[str, int]
+
+
+def cancellation_model(
+    bookings: DataFrame, target: str, *, learn_through: int = 2017, limits: Limits = LIMITS
+) -> DataFrame:
     """``p_cancel`` for each later booking, by logistic regression on the earlier ones."""
     features = {
-        **_common_features(),
-        "price": F.floor(_clipped(F.col("avg_room_price").cast("double"), 1_000) / 25),
-        "cancelled_before": _category(F.col("previous_cancellations"), 2),
-        "stayed_before": _category(F.col("previous_bookings_not_canceled"), 3),
+        **_common_features(limits),
+        "price": F.floor(_clipped("avg_room_price", limits).cast("double") / 25),
+        "cancelled_before": _category("previous_cancellations", limits),
+        "stayed_before": _category("previous_bookings_not_canceled", limits),
     }
     outcome = F.when(stays.is_decided(), stays.is_cancelled())
     learner = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4)
@@ -41,13 +61,15 @@ def cancellation_model(bookings: DataFrame, target: str, *, learn_through: int =
     return scores
 
 
-def room_price_model(bookings: DataFrame, target: str, *, learn_through: int = 2017) -> DataFrame:
+def room_price_model(
+    bookings: DataFrame, target: str, *, learn_through: int = 2017, limits: Limits = LIMITS
+) -> DataFrame:
     """``predicted_price`` for each later booking, by linear regression on the earlier ones.
 
     Season and segment scale a room's price rather than add to it, hence the crossed features.
     """
     features = {
-        **_common_features(),
+        **_common_features(limits),
         "room_in_segment": F.concat_ws("/", "room_type", "market_segment"),
         "room_in_month": F.concat_ws("/", "room_type", "arrival_month"),
         "segment_in_month": F.concat_ws("/", "market_segment", "arrival_month"),
@@ -90,25 +112,26 @@ def _score(
     return fit_and_score(learner.setWeightCol("weight"), training, unseen, f"{target}/model")
 
 
-def _common_features() -> dict[str, Column]:
+def _common_features(limits: Limits) -> dict[str, Column]:
     return {
         "room": F.col("room_type"),
         "segment": F.col("market_segment"),
         "meals": F.col("meal_plan"),
         "month": F.col("arrival_month").cast("string"),
-        "lead_weeks": F.floor(_clipped(F.col("lead_time"), 730) / 7),
-        "adults": _category(F.col("n_adults"), 4),
-        "children": _category(F.col("n_children"), 3),
-        "requests": _category(F.col("special_requests"), 4),
-        "parking": _category(F.col("car_parking_space"), 1),
-        "returning": _category(F.col("repeated_guest"), 1),
+        "lead_weeks": F.floor(_clipped("lead_time", limits) / 7),
+        "adults": _category("n_adults", limits),
+        "children": _category("n_children", limits),
+        "requests": _category("special_requests", limits),
+        "parking": _category("car_parking_space", limits),
+        "returning": _category("repeated_guest", limits),
     }
 
 
-def _clipped(value: Column, highest: int) -> Column:
-    """Keeps a mistyped number from dominating the fit. Null stays null."""
+def _clipped(name: str, limits: Limits) -> Column:
+    """The input between 0 and its limit, if it has one. Null stays null."""
+    value, highest = F.col(name), limits.get(name)
     return F.when(value < 0, 0).when(value > highest, highest).otherwise(value)
 
 
-def _category(count: Column, highest: int) -> Column:
-    return _clipped(count, highest).cast("string")
+def _category(name: str, limits: Limits) -> Column:
+    return _clipped(name, limits).cast("string")

@@ -18,12 +18,6 @@ LAST_QUARTER_OF_2018 = Period(date(2018, 10, 1), date(2018, 12, 31))
 
 YEARLY_HARMONICS = 2
 
-# A day with less than this share of its fitted guests is taken for part of a closure.
-CLOSURE_SHARE = 0.5
-
-# A trend fitted to a few days can run away, so no forecast exceeds the record by more than this.
-MAX_GROWTH = 3.0
-
 
 def occupancy_forecast(
     bookings: DataFrame,
@@ -31,12 +25,20 @@ def occupancy_forecast(
     *,
     learn_from: Period = LEARNING_DAYS,
     horizon: Period = LAST_QUARTER_OF_2018,
+    closure_share: float = 0.5,
+    max_growth: float = 3.0,
 ) -> DataFrame:
     """``forecast_guests`` for each day of ``horizon``, beside the true ``total_guests``.
 
     The model multiplies a trend, a yearly season and a weekday pattern, fitted to the daily guests
     of ``learn_from``. Empty days say nothing about demand and are left out; a second fit also
     leaves out the thin days around them. Writes ``forecast`` and ``quality`` into ``target``.
+
+    Args:
+        closure_share: A day with less than this share of its fitted guests is taken for part of a
+            closure. With 0, every day with a guest is learned from.
+        max_growth: A trend fitted to a few days can run away, so no forecast exceeds the record by
+            more than this factor. Infinity turns that off.
     """
     if horizon.first <= learn_from.last:
         raise ValueError("the horizon must start after the last day learned from")
@@ -51,9 +53,9 @@ def occupancy_forecast(
     else:
         learner = LinearRegression(solver="normal", regParam=1e-3)
         rough = learner.fit(open_days).transform(open_days)
-        usual_days = rough.filter(F.col("label") - F.col("prediction") > math.log(CLOSURE_SHARE))
+        usual_days = rough.filter(F.col("total_guests") > closure_share * F.exp("prediction"))
         model = learner.fit(usual_days.drop("prediction"))
-        guests = F.least(F.exp("prediction"), F.lit(MAX_GROWTH * record))
+        guests = F.least(F.exp("prediction"), F.lit(max_growth * record))
         coming = model.transform(coming).withColumn("forecast_guests", guests)
 
     forecast = coming.select("calendar_dt", "total_guests", "forecast_guests")

@@ -1,11 +1,9 @@
 """Products that a customer has not bought yet and is likely to buy.
 
-A customer's taste is described by a few *anchors*: the purchases that say most about them. For each
-anchor the model learns what else its customers buy. A product scores the highest share that it has
-under one of the customer's anchors or, discounted, among all purchases.
-
-Each purchase meets a fixed number of anchors, so the work grows with the purchases and not with
-their pairs. The best products are found exactly, without scoring the whole catalogue for anyone.
+All of a customer's purchases decide which taste group they belong to, and how surely (see
+:mod:`spokehouse.models.tastes`). A product scores its share of that group's purchases, weighted by
+that certainty, or else its discounted share of all purchases. The best products are found exactly,
+without scoring the whole catalogue for anyone.
 """
 
 from datetime import date
@@ -13,61 +11,49 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.models.tastes import Tastes, learn_tastes
 from spokehouse.operators.ranking import list_heads, top_k_per_group
-from spokehouse.operators.skew import lookup, measured
 from spokehouse.operators.stacking import stack, stack_labelled
 from spokehouse.retail import sales
 from spokehouse.session import side_by_side
 from spokehouse.sources.datasets import Shop
-from spokehouse.sources.parquet import materialize, write_table
-
-ANCHORS_PER_CUSTOMER = 3
-
-# A product is half as good an anchor as a bestseller if this share of the customers bought it, and
-# at least this many. A fixed number alone would pick ever rarer anchors as the shop grows.
-ANCHOR_SUPPORT_SHARE = 0.005
-MIN_ANCHOR_SUPPORT = 20
-
-# Added to the evidence behind an anchor, so that one with few customers suggests weakly.
-SHRINKAGE = 200
-
-POPULARITY_WEIGHT = 0.3
+from spokehouse.sources.parquet import Scratch, write_table
 
-# Weights are summed as whole numbers, so that no tie depends on the order of the rows.
-_WEIGHT_UNITS = 100_000
+POPULARITY_WEIGHT = 0.2
 
 _PAIR = ["customer_id", "product_id"]
 
 
 def product_recommendations(
-    shop: Shop, target: str, *, cutoff: date = date(2018, 6, 30), k: int = 10
+    shop: Shop,
+    target: str,
+    *,
+    cutoff: date = date(2018, 6, 30),
+    k: int = 10,
+    n_groups: int = 16,
+    n_rounds: int = 4,
 ) -> DataFrame:
     """``k`` unbought products for each customer, from approved purchases up to ``cutoff``.
 
     Writes ``recommendations`` into ``target``, and ``hits``: how many of them were bought after
     the cutoff, beside the same figure for simply offering the most popular unbought products.
     """
-    spark = shop.orders.sparkSession
-    purchases = materialize(_purchases(shop, cutoff), "purchases")
-    history, later = purchases.filter(F.col("times") > 0), purchases.filter(F.col("times") == 0)
-    products, customers = side_by_side(
-        spark,
-        lambda: materialize(_counted(history, "product_id", "n_buyers"), "products"),
-        lambda: materialize(_counted(history, "customer_id", "n_bought"), "customers"),
-    )
-    popular, learned = side_by_side(
-        spark,
-        lambda: _popular_unbought(history, products, customers, k),
-        lambda: _suggestions(history, _anchors(history, products, customers), k),
-    )
-    best = _best_unbought(stack([learned, popular]), history, k)
-    recommendations = write_table(best, f"{target}/recommendations")
-
-    hits = {
-        name: offers.join(later, _PAIR, "left_semi").agg(F.count("*").alias("n_hits"))
-        for name, offers in {"model": recommendations, "baseline": popular}.items()
-    }
-    write_table(stack_labelled(hits, "method"), f"{target}/hits")
+    with Scratch() as scratch:
+        purchases = scratch.store(_purchases(shop, cutoff), "purchases")
+        history, later = purchases.filter("times > 0"), purchases.filter("times = 0")
+        popular, learned = side_by_side(
+            purchases.sparkSession,
+            lambda: scratch.store(_popular_unbought(history, k), "popular"),
+            lambda: _suggestions(learn_tastes(history, scratch, n_groups, n_rounds), k),
+        )
+        best = _best_unbought(stack([learned, popular]), history, k)
+        recommendations = write_table(best, f"{target}/recommendations")
+
+        hits = {
+            name: offers.join(later, _PAIR, "left_semi").agg(F.count("*").alias("n_hits"))
+            for name, offers in {"model": recommendations, "baseline": popular}.items()
+        }
+        write_table(stack_labelled(hits, "method"), f"{target}/hits")
     return recommendations
 
 
@@ -81,52 +67,32 @@ def _purchases(shop: Shop, cutoff: date) -> DataFrame:
     )
 
 
-def _counted(history: DataFrame, key: str, name: str) -> DataFrame:
-    return history.groupBy(key).agg(F.count("*").alias(name))
+def _popular_unbought(history: DataFrame, k: int) -> DataFrame:
+    """Each customer's ``k`` unbought products with most buyers, as if all were in one group."""
+    score = POPULARITY_WEIGHT * F.count("*") / max(history.count(), 1)
+    everyone = history.withColumn("group", F.lit(0))
+    bestsellers = everyone.groupBy("group", "product_id").agg(score.alias("score"))
+    customers = everyone.groupBy("group", "customer_id").agg(F.count("*").alias("n_bought"))
+    return _best_unbought(_candidates(bestsellers, customers, k), history, k)
 
 
-def _popular_unbought(
-    history: DataFrame, products: DataFrame, customers: DataFrame, k: int
-) -> DataFrame:
-    """Each customer's ``k`` unbought products with most buyers, as if all had the same anchor."""
-    score = POPULARITY_WEIGHT * F.col("n_buyers") / max(history.count(), 1)
-    bestsellers = products.select("product_id", F.lit(0).alias("anchor"), score.alias("score"))
-    offered = _candidates(bestsellers, customers.withColumn("anchor", F.lit(0)), k)
-    return materialize(_best_unbought(offered, history, k), "popular")
-
-
-def _anchors(history: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """What each customer bought often, that not everyone buys and that is yet known well enough."""
-    n_customers, n_buyers = customers.count(), F.col("n_buyers")
-    support = max(ANCHOR_SUPPORT_SHARE * n_customers, MIN_ANCHOR_SUPPORT)
-    telling = F.col("times") * F.log(n_customers / n_buyers) * n_buyers / (n_buyers + support)
-    described = lookup(history, products, "product_id", spread_by="customer_id")
-    chosen = top_k_per_group(
-        described, ["customer_id"], [telling.desc(), "product_id"], ANCHORS_PER_CUSTOMER
-    )
-    anchors = chosen.select("customer_id", F.col("product_id").alias("anchor"))
-    return materialize(anchors.join(customers, "customer_id"), "anchors")
-
-
-def _suggestions(history: DataFrame, anchors: DataFrame, k: int) -> DataFrame:
-    """What each customer's anchors suggest: one row per anchor and product."""
-    # A customer gives each of n purchases the weight 1 / sqrt(n), and so sqrt(n) in all.
-    weight = F.ceil(_WEIGHT_UNITS / F.sqrt("n_bought"))
-    evidence = anchors.groupBy("anchor").agg(F.sum(weight * F.col("n_bought")).alias("evidence"))
-    also_bought = (
-        lookup(history, anchors, "customer_id", spread_by="product_id")
-        .groupBy("anchor", "product_id")
-        .agg(F.sum(weight).alias("score"))
+def _suggestions(tastes: Tastes, k: int) -> DataFrame:
+    """What each customer's likeliest group buys most."""
+    lists = tastes.products.select("*", F.posexplode("shares").alias("group", "share"))
+    score = F.col("share") + POPULARITY_WEIGHT * F.col("overall")
+    certainty = F.array_max("membership")
+    group = F.array_position("membership", certainty) - 1
+    members = tastes.customers.select(
+        "customer_id", "n_bought", group.cast("int").alias("group"), certainty.alias("certainty")
     )
-    weighed = lookup(anchors, measured(evidence), "anchor", spread_by="customer_id")
-    share = F.col("score") / (F.col("evidence") + SHRINKAGE * _WEIGHT_UNITS)
-    return _candidates(also_bought, weighed, k).select(*_PAIR, share.alias("score"))
+    found = _candidates(lists.select("group", "product_id", score.alias("score")), members, k)
+    return found.select(*_PAIR, (F.col("certainty") * F.col("score")).alias("score"))
 
 
-def _candidates(lists: DataFrame, anchors: DataFrame, k: int) -> DataFrame:
-    """The head of each anchor's list, long enough to hold its customer's ``k`` best unbought."""
+def _candidates(lists: DataFrame, customers: DataFrame, k: int) -> DataFrame:
+    """The head of each group's list, long enough to hold the customer's ``k`` best unbought."""
     depth = F.col("n_bought") + k
-    return list_heads(anchors, lists, "anchor", _best_first(), depth, spread_by="customer_id")
+    return list_heads(customers, lists, "group", _best_first(), depth, spread_by="customer_id")
 
 
 def _best_unbought(candidates: DataFrame, history: DataFrame, k: int) -> DataFrame:

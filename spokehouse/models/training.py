@@ -5,18 +5,16 @@ import logging
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.operators.ranking import running_total
 from spokehouse.session import cached
 
 logger = logging.getLogger(__name__)
 
 Learner = LogisticRegression | LinearRegression
 
-# Probabilities that agree in this many decimals count as tied in the area under the ROC curve.
-ROC_DECIMALS = 4
-
 
 def fit_and_score(learner: Learner, training: DataFrame, unseen: DataFrame, path: str) -> DataFrame:
     """Fit the ``features`` of ``training`` to its ``label``, and add an ``estimate`` to ``unseen``.
@@ -41,12 +39,12 @@ def fit_and_score(learner: Learner, training: DataFrame, unseen: DataFrame, path
 def classifier_quality(scored: DataFrame, outcome: Column, probability: Column) -> DataFrame:
     """One row: AUC, Brier score and calibration over the rows whose ``outcome`` is not null.
 
-    Rows are counted per probability step first, so the window sees a bounded number of rows.
+    The AUC is exact: rows are counted per probability, and only equal probabilities count as tied.
     """
     label = outcome.cast("int")
     steps = (
         scored.filter(outcome.isNotNull())
-        .groupBy(F.floor(probability * 10**ROC_DECIMALS).alias("step"))
+        .groupBy(probability.alias("step"))
         .agg(
             F.sum(label).cast("double").alias("positive"),
             F.sum(1 - label).cast("double").alias("negative"),
@@ -54,7 +52,8 @@ def classifier_quality(scored: DataFrame, outcome: Column, probability: Column)
             F.sum((probability - label) ** 2).alias("squared_error"),
         )
     )
-    outranked = F.sum("negative").over(Window.orderBy("step")) - F.col("negative") / 2
+    steps = running_total(steps, ["step"], "negative", "negative_so_far")
+    outranked = F.col("negative_so_far") - F.col("negative") / 2
     positives, negatives = F.sum("positive"), F.sum("negative")
     n_rows = positives + negatives
     return steps.withColumn("wins", F.col("positive") * outranked).agg(

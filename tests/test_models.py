@@ -50,7 +50,7 @@ def test_cancellations(spark, sample, tmp_path):
     assert labelled.p_cancel.mean() == pytest.approx(cancelled.mean(), abs=0.04)
 
     written = spark.read.parquet(f"{tmp_path}/quality").first()
-    assert written.auc == pytest.approx(auc(cancelled, labelled.p_cancel), abs=1e-4)
+    assert written.auc == pytest.approx(auc(cancelled, labelled.p_cancel), abs=1e-12)
     assert LogisticRegressionModel.load(f"{tmp_path}/model").coefficients.numNonzeros()
     blind = cancellation_model(without_later(bookings, "status"), str(tmp_path))
     assert values(blind, "p_cancel") == pytest.approx(sorted(scores.p_cancel))
@@ -177,6 +177,20 @@ def test_recommendations(spark, sample, tmp_path):
     assert checked_offers(blind, history) == offers
 
 
+def test_every_purchase_shapes_its_buyers_scores(build, tmp_path):
+    def scores(bought: list[int]) -> dict[int, float]:
+        # Two crowds buy from products 0 to 9 and from 10 to 19; customer 99 buys as given.
+        pairs = [(c, c % 2 * 10 + (c // 2 + n) % 10) for c in range(40) for n in range(5)]
+        pairs += [(99, product_id) for product_id in bought]
+        orders = [order(c, c) for c in {c for c, _ in pairs}]
+        shop = build.shop(orders=orders, lines=[line(c, product_id=p) for c, p in pairs])
+        result = product_recommendations(shop, str(tmp_path), k=3, n_groups=4, n_rounds=3)
+        return dict(rows(result.filter("customer_id = 99"), "product_id", "score"))
+
+    three, four, many = (scores([0, 1, 2, *range(10, end)]) for end in (10, 11, 17))
+    assert max(three) < 10 <= min(many) and max(four.values()) != max(three.values())
+
+
 def test_recommendations_for_a_buyer_of_nearly_everything(
     spark, awkward_export, without_broadcasts
 ):
