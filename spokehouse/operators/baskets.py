@@ -2,18 +2,16 @@
 
 All functions take *members*: one row per distinct ``basket`` and ``item``, with the basket's
 ``size``. Pairing up a basket of n items costs n * n rows, so one bulk order could outweigh all
-others. Two things prevent that, and neither changes a result:
+others. Three things prevent that, and none changes a result:
 
-* Each item sets its few largest baskets aside and looks for no partners in them. What they add is
-  worked out by counting. This is the prefix filter of set-similarity joins (Chaudhuri et al.,
-  "A Primitive Operator for Similarity Joins in Data Cleaning", 2006).
-* Where an item does look for partners, it meets them in blocks of bounded size, which Spark
-  spreads over its tasks.
+* For frequent pairs, each item sets its few largest baskets aside and looks for no partners in them.
+  This is the prefix filter of set-similarity joins (Chaudhuri et al., "A Primitive Operator for
+  Similarity Joins in Data Cleaning", 2006).
+* For neighbours, the items that lie in the same bulk baskets are counted as one class.
+* Wherever rows do meet, they meet in blocks of bounded size, which Spark spreads over its tasks.
 """
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import or_zero
@@ -24,6 +22,11 @@ from spokehouse.sources.parquet import materialize
 
 BLOCK_SIZE = 32
 
+# A basket of more items is a bulk basket. Only so many of the largest are, which bounds the list
+# that an item keeps of them; any further ones are paired up like small baskets.
+BULK_SIZE = 1_000
+MAX_BULK_BASKETS = 10_000
+
 
 def basket_members(
     rows: DataFrame, basket: str, item: str, among: DataFrame | None = None
@@ -51,38 +54,84 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK
     frequent = members.groupBy("item").count().filter(F.col("count") >= min_baskets)
     set_aside = _set_aside(members, min_baskets - 1, block_size)
     items = materialize(frequent.join(set_aside, "item", "left"), "items")
+    described = lookup(members, items, "item", spread_by="basket").filter(F.col("size") > 1)
+    is_aside = F.array_contains("set_aside", F.col("basket")).eqNullSafe(True)
+    one, other = F.col("one"), F.col("other")
+    in_order = one["item"] < other["item"]
+    a, b = F.when(in_order, one).otherwise(other), F.when(in_order, other).otherwise(one)
+    n_both_aside = or_zero(F.array_size(F.array_intersect(one["set_aside"], other["set_aside"])))
     return (
-        _meetings(lookup(members, items, "item", spread_by="basket"), block_size)
-        .groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
+        _meetings(described.withColumn("is_aside", is_aside), block_size, ~F.col("is_aside"))
+        .filter(in_order | other["is_aside"])
+        .groupBy(a["item"].alias("item_a"), b["item"].alias("item_b"))
         .agg(
-            (F.count("*") + F.max("n_both_aside")).alias("n_shared"),
-            F.max("a.count").alias("n_a"),
-            F.max("b.count").alias("n_b"),
+            (F.count("*") + F.max(n_both_aside)).alias("n_shared"),
+            F.max(a["count"]).alias("n_a"),
+            F.max(b["count"]).alias("n_b"),
         )
         .filter(F.col("n_shared") >= min_baskets)
     )
 
 
 def neighbour_counts(
-    members: DataFrame, block_size: int = BLOCK_SIZE, n_aside: int = 4
+    members: DataFrame, block_size: int = BLOCK_SIZE, bulk_size: int = BULK_SIZE
 ) -> DataFrame:
     """``n_neighbours``: how many other items share a basket with each ``item``, if any does.
 
-    Neighbours that set the same basket aside are counted without being listed. All others meet.
+    Neighbours in a bulk basket are counted without being listed. Only the others meet in pairs.
     """
-    set_aside = materialize(_set_aside(members, n_aside, block_size), "set_aside")
+    sizes = members.filter(F.col("size") > bulk_size).select("basket", "size").distinct()
+    largest = sizes.orderBy(F.desc("size"), "basket").limit(MAX_BULK_BASKETS).collect()
+    rank = F.array_position(F.lit([row.basket for row in largest]), F.col("basket")).cast("int")
+    is_bulk = F.col("basket").isin([row.basket for row in largest])
+    in_bulk = members.filter(is_bulk).groupBy("item").agg(F.sort_array(F.collect_list(rank)))
+    in_bulk = materialize(in_bulk.toDF("item", "bulk"), "bulk_items")
+
+    small = members.filter(~is_bulk & (F.col("size") > 1))
+    share_bulk = F.arrays_overlap("one.bulk", "other.bulk").eqNullSafe(True)
     met = (
-        _meetings(lookup(members, set_aside, "item", "left", spread_by="basket"), block_size)
-        .filter(F.col("n_both_aside") == 0)
-        .select(F.col("a.item").alias("a"), F.col("b.item").alias("b"))
+        _meetings(lookup(small, in_bulk, "item", "left", spread_by="basket"), block_size)
+        .filter((F.col("one.item") < F.col("other.item")) & ~share_bulk)
+        .select(F.col("one.item").alias("a"), F.col("other.item").alias("b"))
         .distinct()
         .select(F.explode(F.array("a", "b")).alias("item"), F.lit(1).alias("n"))
     )
-    itself = set_aside.select("item", F.lit(-1).alias("n"))
-    terms = stack([met, _inclusion_exclusion(set_aside, n_aside), itself])
+    terms = stack([met, _bulk_neighbours(in_bulk, block_size)]) if largest else met
     return terms.groupBy("item").agg(F.sum("n").alias("n_neighbours"))
 
 
+def _bulk_neighbours(in_bulk: DataFrame, block_size: int) -> DataFrame:
+    """For each ``item``, the number ``n`` of others that share one of its ``bulk`` baskets.
+
+    A neighbour counts in the largest basket that the two share. Within a basket, items are alike if
+    they lie in the same ``larger`` baskets, so the k-th largest has at most 2^(k-1) kinds of them.
+    """
+    items = in_bulk.withColumn("class", F.concat_ws(",", "bulk"))
+    places = (
+        items.groupBy("class", "bulk")
+        .agg(F.count("*").alias("n"))
+        .select("*", F.posexplode("bulk").alias("n_larger", "basket"))
+        .select("class", "n", "basket", F.slice("bulk", 1, F.col("n_larger")).alias("larger"))
+        .withColumn("kind", F.concat_ws(",", "larger", "basket"))
+    )
+    places = materialize(places, "bulk_classes")
+    kinds = places.groupBy("basket", "kind", "larger").agg(F.sum("n").alias("n"))
+    n_kinds = kinds.groupBy("basket").agg(F.count("*").alias("size"))
+    gains = (
+        _meetings(kinds.join(F.broadcast(n_kinds), "basket"), block_size)
+        .filter(~F.arrays_overlap("one.larger", "other.larger"))
+        .groupBy("one.kind")
+        .agg(F.sum("other.n").alias("gain"))
+    )
+    # An item finds itself once, in its largest basket.
+    per_class = (
+        lookup(places, gains, "kind", spread_by="class")
+        .groupBy("class")
+        .agg((F.sum("gain") - 1).alias("n"))
+    )
+    return lookup(items, per_class, "class", spread_by="item").select("item", "n")
+
+
 def _set_aside(members: DataFrame, n: int, block_size: int) -> DataFrame:
     """Each item's ``n`` largest baskets, among those that are larger than one block."""
     large = members.filter(F.col("size") > block_size)
@@ -90,49 +139,15 @@ def _set_aside(members: DataFrame, n: int, block_size: int) -> DataFrame:
     return largest.groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("set_aside"))
 
 
-def _meetings(members: DataFrame, block_size: int) -> DataFrame:
-    """One row per basket and pair ``a < b`` in it, unless both items have set the basket aside.
-
-    ``n_both_aside`` is the number of baskets that are left out for the pair in this way.
-    """
-    is_aside = F.array_contains("set_aside", F.col("basket")).eqNullSafe(True)
-    members = members.filter(F.col("size") > 1).withColumn("is_aside", is_aside)
+def _meetings(members: DataFrame, block_size: int, seeks: Column | None = None) -> DataFrame:
+    """Each member that ``seeks`` as ``one``, beside every member of its basket as ``other``."""
     member = F.struct(*members.drop("basket", "size").columns)
     n_blocks = F.ceil(F.col("size") / block_size)
-    seekers = members.filter(~F.col("is_aside")).select(
+    seekers = (members if seeks is None else members.filter(seeks)).select(
         "basket", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"), member.alias("one")
     )
     blocks = members.select(
-        "basket", F.pmod(F.hash("item"), n_blocks).alias("block"), member.alias("other")
+        "basket", F.pmod(F.hash(member), n_blocks).alias("block"), member.alias("other")
     )
-
-    one, other = F.col("one"), F.col("other")
-    in_order = one["item"] < other["item"]
-    both_aside = F.array_intersect(one["set_aside"], other["set_aside"])
     # A broadcast would leave all blocks of a basket in the task that read it.
-    return (
-        seekers.join(blocks.hint("merge"), ["basket", "block"])
-        .filter(in_order | other["is_aside"])
-        .select(
-            F.when(in_order, one).otherwise(other).alias("a"),
-            F.when(in_order, other).otherwise(one).alias("b"),
-            or_zero(F.array_size(both_aside)).alias("n_both_aside"),
-        )
-    )
-
-
-def _inclusion_exclusion(set_aside: DataFrame, n_aside: int) -> DataFrame:
-    """Signed terms ``n`` that sum to the number of items with a set-aside basket in common."""
-    subsets = [
-        F.struct(
-            F.concat_ws(",", *[F.get("set_aside", place) for place in places]).alias("subset"),
-            F.lit(places[-1]).alias("last_place"),
-            F.lit(1 if length % 2 else -1).alias("sign"),
-        )
-        for length in range(1, n_aside + 1)
-        for places in combinations(range(n_aside), length)
-    ]
-    terms = set_aside.select("item", "set_aside", F.inline(F.array(*subsets)))
-    terms = terms.filter(F.col("last_place") < F.array_size("set_aside"))
-    counted = lookup(terms, terms.groupBy("subset").count(), "subset", spread_by="item")
-    return counted.select("item", (F.col("sign") * F.col("count")).alias("n"))
+    return seekers.join(blocks.hint("merge"), ["basket", "block"])

@@ -171,10 +171,20 @@ def test_frequent_pairs_are_exact(members, memberships, min_baskets, block_size)
     )
 
 
-@pytest.mark.parametrize(("block_size", "n_aside"), [(1, 4), (4, 1), (4, 4), (100, 4)])
-def test_neighbour_counts_are_exact(members, memberships, block_size, n_aside):
+@pytest.mark.parametrize(("block_size", "bulk_size"), [(1, 1), (4, 3), (4, 10), (100, 1_000)])
+def test_neighbour_counts_are_exact(members, memberships, block_size, bulk_size):
     expected = Counter(a for a, _ in brute_force.shared_baskets(memberships))
-    assert dict(rows(baskets.neighbour_counts(members, block_size, n_aside))) == expected
+    assert dict(rows(baskets.neighbour_counts(members, block_size, bulk_size))) == expected
+
+
+def test_many_overlapping_bulk_baskets_are_counted_exactly(spark):
+    """Item n lies in basket b if bit b of n % 256 is set, and in a small basket with item n ^ 1."""
+    items = spark.range(204_800)
+    bulk = items.withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(7)))).filter("getbit(id, b) = 1")
+    small = items.withColumn("b", 8 + F.shiftright("id", 1))
+    counts = baskets.neighbour_counts(baskets.basket_members(bulk.union(small), "b", "id"))
+    expected = {n: 800 * (256 - 2 ** (8 - n.bit_count())) - (n > 0) + (n < 2) for n in range(256)}
+    assert bag(counts.select(F.col("item") % 256, "n_neighbours").distinct()) == [*expected.items()]
 
 
 def test_bulk_baskets_are_not_paired_up(spark, build):
