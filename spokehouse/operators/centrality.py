@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.skew import fits_broadcast, lookup
 from spokehouse.session import cached
-from spokehouse.sources.parquet import materialize
+from spokehouse.sources.parquet import Scratch, materialize
 
 # A basket with more items, or an item in more baskets, is split into parts of about this size, so
 # that no task holds all of it.
@@ -47,14 +47,15 @@ def basket_pagerank(
     parts, with_offers = _prepare_join(parts.drop("size"), items)
     any_split = not linked.filter(F.col("size") > part_size).isEmpty()
     score = (1 - damping) / n_items + damping * F.sum(F.col("pool") - F.col("offer"))
-    with cached(parts):
+    with cached(parts), Scratch() as scratch:
+        stored = None
         for remaining in reversed(range(iterations)):
             pooled = _with_pools(with_offers(scores), any_split)
             scores = pooled.groupBy(*items.columns).agg(score.alias("score"))
             # Split baskets use the scores twice, which would double the plan with every step.
-            if any_split or remaining % ITERATIONS_PER_CHECKPOINT == 0:
-                scores = materialize(scores, "scores")
-    return scores.select("item", "score")
+            if remaining and (any_split or remaining % ITERATIONS_PER_CHECKPOINT == 0):
+                scores = stored = scratch.replace(stored, scores, "scores")
+        return materialize(scores.select("item", "score"), "scores")
 
 
 def _prepare_join(

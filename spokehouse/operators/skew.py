@@ -1,5 +1,7 @@
 """Joins that stay balanced when one customer, order or product holds much of a table."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from spokehouse.sources.parquet import materialize
 # A key on more than this share of the rows is salted. Spark's adaptive skew join splits the rest.
 HOT_SHARE = 0.02
 
+_MAX_KNOWN = 1_000
+_known_hot_keys: dict[tuple, list] = {}
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -27,11 +32,29 @@ def measured(table: DataFrame) -> DataFrame:
 
 
 def frequent_keys(rows: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """Every non-null key on more than ``share`` of the rows, and perhaps some rarer ones.
+    """Every non-null key on more than ``share`` of the rows, and none on much less than that.
+
+    One pass with a sketch of fixed size finds them; there are at most about ``1 / share``.
+    """
+    n_wanted, n_counters = math.ceil(1.2 / share), math.ceil(40 / share)
+    sketch = F.call_function("approx_top_k", F.col(key), F.lit(n_wanted), F.lit(n_counters))
+    top, n_keyed = rows.select(key).dropna().agg(sketch, F.count("*")).first()
+    return [item for item, n_rows in top if n_rows >= 0.9 * share * n_keyed]
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The :func:`frequent_keys`, found only once for the same column of the same files.
 
-    One pass with ``1 / share`` counters per task finds them, which also bounds their number.
+    They only balance a join, so an answer that has become stale could not change a result.
     """
-    return rows.select(key).dropna().freqItems([key], share).first()[0]
+    keys = rows.select(key)
+    source = keys.dtypes[0], keys.semanticHash(), hash(frozenset(keys.inputFiles()))
+    found = _known_hot_keys.get(source)
+    if found is None:
+        if len(_known_hot_keys) >= _MAX_KNOWN:
+            _known_hot_keys.clear()
+        found = _known_hot_keys[source] = frequent_keys(keys, key)
+    return found
 
 
 def frequent_key_counts(rows: DataFrame, key: str, pct: float = 100 * HOT_SHARE) -> DataFrame:
@@ -40,7 +63,7 @@ def frequent_key_counts(rows: DataFrame, key: str, pct: float = 100 * HOT_SHARE)
     Each comes with its ``n_rows`` and with ``n_keyed``, the number of all such rows. A sketch names
     the candidates and a second scan counts them, so no task shuffles more than that short list.
     """
-    candidates = frequent_keys(rows, key, share=0.9 * pct / 100)
+    candidates = frequent_keys(rows, key, share=pct / 100)
     candidate = F.when(F.col(key).isin(candidates), F.col(key)).alias(key)
     counts = rows.filter(F.isnotnull(key)).groupBy(candidate).agg(F.count("*").alias("n_rows"))
     listed = F.collect_list(F.struct(key, "n_rows")).alias("candidates")
@@ -63,8 +86,8 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row, or a few, per ``key``.
 
-    A table that passes the size check is broadcast. Otherwise one job over the key column finds
-    the frequent keys, right away, and :func:`salted_join` spreads them.
+    A table that passes the size check is broadcast. Otherwise the :func:`hot_keys` are looked up,
+    right away, and :func:`salted_join` spreads them.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -76,7 +99,7 @@ def lookup(
     if fits_broadcast(table):
         small = F.broadcast(table.withColumnRenamed(key, "_key"))
         return rows.join(small, _match(key, where), how).drop("_key")
-    hot = frequent_keys(rows if keys_from is None else keys_from, key)
+    hot = hot_keys(rows if keys_from is None else keys_from, key)
     return salted_join(rows, table, key, hot, how, spread_by=spread_by, where=where)
 
 

@@ -41,11 +41,8 @@ def exclusive_brands(
         shop.orders, buyers.select("customer_id", (F.col(INDUSTRY) == not_by).alias("rules_out"))
     )
     ruled_out = F.bool_or("rules_out").alias("rules_out")
-    bought = (
-        sales.with_orders(shop.lines, measured(orders.select("order_id", "rules_out")))
-        .groupBy("product_id")
-        .agg(ruled_out)
-    )
+    lines = sales.with_orders(shop.lines, orders.select("order_id", "rules_out"))
+    bought = lines.groupBy("product_id").agg(ruled_out)
     return (
         bought.join(shop.products.filter(F.col("brand") != ""), "product_id")
         .groupBy("brand")
