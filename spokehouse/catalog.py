@@ -1,15 +1,19 @@
-"""All ready-made queries by name. Each takes a session and an export folder."""
+"""All ready-made queries and all reports by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.adhoc import bookings, customers, orders, products
+from spokehouse.hotel import demand, occupancy, overbooking
 from spokehouse.hotel import queries as hotel
+from spokehouse.hotel import revenue as hotel_revenue
 from spokehouse.models import queries as models
 from spokehouse.plans import queries as plans
 from spokehouse.quality import queries as quality
+from spokehouse.retail import audiences, brands, cross_selling, identity, loyalty, revenue, spending
 from spokehouse.retail import queries as retail
 from spokehouse.streaming import queries as streaming
 
@@ -17,15 +21,36 @@ _MODULES = (retail, hotel, quality, plans, streaming, models, customers, product
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the query modules, so a new one is listed without more ado."""
-    return {
-        name: function
-        for module in _MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+    """The public functions of the query modules. Each takes a session and an export folder."""
+    return _public_functions(_MODULES)
 
 
 def purposes() -> dict[str, str]:
     """What each query answers, in one line."""
     return {name: inspect.getdoc(query).splitlines()[0] for name, query in all_queries().items()}
+
+
+def shop_reports() -> dict[str, Callable[..., DataFrame]]:
+    """The reports that need only a shop, and take everything else as keyword arguments."""
+    return _reports_on("shop", (audiences, brands, cross_selling, identity, loyalty, revenue, spending))
+
+
+def booking_reports() -> dict[str, Callable[..., DataFrame]]:
+    """The reports that need only the bookings, and take everything else as keyword arguments."""
+    return _reports_on("bookings", (demand, occupancy, overbooking, hotel_revenue))
+
+
+def _reports_on(tables: str, modules: Iterable[ModuleType]) -> dict[str, Callable]:
+    def required(function: Callable) -> list[str]:
+        return [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
+
+    return {name: f for name, f in _public_functions(modules).items() if required(f) == [tables]}
+
+
+def _public_functions(modules: Iterable[ModuleType]) -> dict[str, Callable]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

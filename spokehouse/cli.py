@@ -12,22 +12,28 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.catalog import all_queries, purposes
+from spokehouse.catalog import all_queries, booking_reports, purposes, shop_reports
+from spokehouse.hotel.overbooking import publish_overbooked_stays
+from spokehouse.hotel.stays import CAPACITY
 from spokehouse.models import bookings, forecast, lapse, recommendations, segments
-from spokehouse.periods import AS_OF, REPORTING_YEARS, Period
-from spokehouse.plans import history, line_tables, reports, revenue_summary, snowflake
+from spokehouse.parameters import keyword_arguments, parse_period
+from spokehouse.periods import REPORTING_YEARS, Period
+from spokehouse.plans import erasure, history, line_tables, reports, revenue_summary, snowflake
+from spokehouse.plans.audience_history import update_audiences
 from spokehouse.plans.buyer_sketches import update_buyer_sketches
+from spokehouse.plans.colocation import colocate_orders
 from spokehouse.plans.create_tables import create_tables, describe_tables
 from spokehouse.plans.daily_report import publish_daily_reports
 from spokehouse.plans.full_load import load_tables
 from spokehouse.plans.merge import merge_feeds
-from spokehouse.plans.scheduled_merge import PATIENCE_DAYS, merge_through
+from spokehouse.plans.scheduled_merge import PATIENCE_DAYS, merge_deliveries
+from spokehouse.plans.table_files import load_table_files
 from spokehouse.quality.bookings import clean_bookings
 from spokehouse.quality.repair import repair_files
 from spokehouse.retail.estimates import approx_active_customers
 from spokehouse.schemas import BOOKINGS, ORDER_ITEMS, RETAIL_BY_NAME
 from spokehouse.session import session_builder
-from spokehouse.sources.datasets import read_bookings, read_shop
+from spokehouse.sources.datasets import read_bookings, read_feeds, read_shop
 from spokehouse.sources.feed_files import read_feed_files
 from spokehouse.sources.parquet import read_table, write_table
 from spokehouse.sources.views import register_views
@@ -56,7 +62,14 @@ _OPTIONS = {
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "see the list command"},
     "statement": {"help": "SQL over customer, product, orders, order_items, bookings, calendar"},
     "only": {"nargs": "+", "metavar": "REPORT", "help": "write these reports instead of all"},
-    "as_of": {**_DAY, "help": "the day from which ages and lapses are counted"},
+    "report": {"choices": shop_reports() | booking_reports()},
+    "settings": {"nargs": "+", "metavar": "NAME=VALUE", "help": "values for its keyword arguments"},
+    "sep": {"help": "what separates the fields of the CSV files"},
+    "ids": {"help": "Parquet table with a column customer_id"},
+    "buckets": {"type": int, "help": "one per few hundred megabytes of order lines"},
+    "period": {"type": parse_period, "metavar": "YEAR|DAY..DAY", "help": "the nights to cover"},
+    "capacity": {"type": int, "metavar": "GUESTS", "help": "how many guests the hotel holds"},
+    "as_of": {**_DAY, "help": "the day from which ages and lapses are counted; today by default"},
     "run_date": {**_DAY, "help": "the day to run for, in place of all that are due"},
     "through": {**_DAY, "help": "the last day of a range that starts at the run date"},
     "patience": {"type": int, "metavar": "DAYS", "help": "how long a line waits for its parent"},
@@ -71,28 +84,55 @@ def create(spark: SparkSession, tables: str, target: str, database: str = "retai
     return describe_tables(spark, database)
 
 
-def repair(spark: SparkSession, source: str, target: str, month_first: bool = False) -> DataFrame:
+def repair(
+    spark: SparkSession, source: str, target: str, month_first: bool = False, sep: str = ","
+) -> DataFrame:
     """Write mended copies of the feed files."""
-    return repair_files(spark, source, target, day_first=not month_first)
+    return repair_files(spark, source, target, day_first=not month_first, sep=sep)
 
 
-def load(spark: SparkSession, source: str, target: str) -> DataFrame:
+def load(spark: SparkSession, source: str, target: str, sep: str = ",") -> DataFrame:
     """Replace the four retail tables by the content of the feed files."""
-    return load_tables(spark, source, target)
+    return load_tables(spark, source, target, sep)
+
+
+def load_files(spark: SparkSession, source: str, target: str, sep: str = ",") -> DataFrame:
+    """Replace the four retail tables by CSV files that hold just the tables' own columns."""
+    return load_table_files(spark, source, target, sep)
 
 
-def merge(spark: SparkSession, source: str, target: str, tables: str | None = None) -> DataFrame:
+def merge(
+    spark: SparkSession, source: str, target: str, tables: str | None = None, sep: str = ","
+) -> DataFrame:
     """Merge the feed files into the retail tables, which start from the stored ones if absent."""
     stored = read_shop(spark, tables) if tables else None
-    return merge_feeds(spark, stored, read_feed_files(spark, source), target)
+    return merge_feeds(spark, stored, read_feed_files(spark, source, sep), target)
 
 
 def merge_day(
-    spark: SparkSession, source: str, target: str, run_date: date, patience: int = PATIENCE_DAYS
+    spark: SparkSession,
+    source: str,
+    target: str,
+    run_date: date | None = None,
+    patience: int = PATIENCE_DAYS,
+    sep: str = ",",
+) -> DataFrame:
+    """Merge the feed files that are new since the last run, and try the waiting orphans again."""
+    return merge_deliveries(spark, source, target, run_date, patience_days=patience, sep=sep)
+
+
+def erase(spark: SparkSession, target: str, ids: str, tables: str | None = None) -> DataFrame:
+    """Erase customers from the tables and feeds in the target, which start from an export."""
+    if tables:
+        erasure.start_tables(spark, read_shop(spark, tables), read_feeds(spark, tables), target)
+    return erasure.erase_customers(spark, target, spark.read.parquet(ids))
+
+
+def colocate(
+    spark: SparkSession, tables: str, target: str, buckets: int, database: str = "retail"
 ) -> DataFrame:
-    """Merge what was delivered since the last run, and try the waiting orphans again."""
-    feeds = read_feed_files(spark, source)
-    return merge_through(spark, feeds, target, run_date, patience_days=patience)
+    """Register copies of the orders and their lines that can be joined without a shuffle."""
+    return colocate_orders(spark, read_shop(spark, tables), target, database, buckets).orders
 
 
 def daily_report(
@@ -101,23 +141,32 @@ def daily_report(
     target: str,
     run_date: date | None = None,
     through: date | None = None,
+    sep: str = ",",
 ) -> DataFrame:
     """Publish revenue by industry as known on each day of delivery."""
     days = Period(run_date or date.min, through or run_date) if run_date or through else None
-    return publish_daily_reports(spark, read_feed_files(spark, source), target, days)
+    return publish_daily_reports(spark, source, target, days, sep)
 
 
 def retail_reports(
     spark: SparkSession,
     tables: str,
     target: str,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     only: Sequence[str] | None = None,
 ) -> DataFrame:
     """Publish the standard retail reports."""
+    as_of = as_of or date.today()
     return reports.run_retail_reports(spark, tables, target, as_of=as_of, names=only)
 
 
+def audiences(
+    spark: SparkSession, tables: str, target: str, as_of: date | None = None
+) -> DataFrame:
+    """Publish the lists of seniors and of lapsed car owners, and who was on them when."""
+    return update_audiences(read_shop(spark, tables), target, as_of)
+
+
 def normalize(spark: SparkSession, tables: str, target: str) -> DataFrame:
     """Split the retail tables into place, customer, product and transaction."""
     return snowflake.normalize(spark, read_shop(spark, tables), target)["transaction"]
@@ -133,17 +182,21 @@ def line_stats(spark: SparkSession, tables: str, target: str) -> DataFrame:
     return line_tables.publish_lines_with_customer_stats(read_shop(spark, tables), target)
 
 
-def customer_history(spark: SparkSession, tables: str, source: str, target: str) -> DataFrame:
+def customer_history(
+    spark: SparkSession, tables: str, source: str, target: str, sep: str = ","
+) -> DataFrame:
     """Apply the customer files to the dated customer history."""
-    stored, feeds = read_shop(spark, tables), read_feed_files(spark, source)
+    stored, feeds = read_shop(spark, tables), read_feed_files(spark, source, sep)
     return history.update_customer_history(stored.customers, feeds.customers, target)
 
 
-def monthly_summary(spark: SparkSession, tables: str, source: str, target: str) -> DataFrame:
+def monthly_summary(
+    spark: SparkSession, tables: str, source: str, target: str, sep: str = ","
+) -> DataFrame:
     """Create the monthly revenue summary if need be, and refresh it from the feed files."""
-    stored = read_shop(spark, tables)
+    stored, feeds = read_shop(spark, tables), read_feed_files(spark, source, sep)
     revenue_summary.create_summary(spark, stored, target)
-    return revenue_summary.refresh_summary(spark, stored, read_feed_files(spark, source), target)
+    return revenue_summary.refresh_summary(spark, stored, feeds, target)
 
 
 def active_customers(
@@ -159,9 +212,9 @@ def active_customers(
     return approx_active_customers(sketches, period=days or REPORTING_YEARS)
 
 
-def hotel_load(spark: SparkSession, source: str, target: str) -> DataFrame:
+def hotel_load(spark: SparkSession, source: str, target: str, sep: str = ",") -> DataFrame:
     """Replace the typed bookings table by the hotel's CSV files."""
-    return reports.load_bookings(spark, source, target)
+    return reports.load_bookings(spark, source, target, sep)
 
 
 def hotel_clean(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -169,34 +222,66 @@ def hotel_clean(spark: SparkSession, source: str, target: str) -> DataFrame:
     return clean_bookings(read_table(spark, source, BOOKINGS.schema), target)
 
 
-def hotel_analysis(spark: SparkSession, source: str, target: str) -> DataFrame:
+def hotel_analysis(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    period: Period = REPORTING_YEARS,
+    capacity: int = CAPACITY,
+    sep: str = ",",
+) -> DataFrame:
     """Load the hotel's CSV files and publish the six standard reports."""
-    return reports.run_hotel_analysis(spark, source, target)
+    options = {"period": period, "capacity": capacity, "sep": sep}
+    return reports.run_hotel_analysis(spark, source, target, **options)
+
+
+def overbooked(
+    spark: SparkSession, tables: str, target: str, period: Period, capacity: int = CAPACITY
+) -> DataFrame:
+    """Publish the stays that were accepted when their nights were already full."""
+    booked = read_bookings(spark, tables)
+    loads = publish_overbooked_stays(booked, target, period=period, capacity=capacity)
+    return loads.filter("nights_over > 0")
 
 
 def stream_files(
-    spark: SparkSession, source: str, target: str, progress: str, table: str = ORDER_ITEMS.name
+    spark: SparkSession,
+    source: str,
+    target: str,
+    progress: str,
+    table: str = ORDER_ITEMS.name,
+    sep: str = ",",
 ) -> DataFrame:
     """Append the feed files that are new to a typed table."""
-    run = StreamRun(spark, source, target, progress)
+    run = StreamRun(spark, source, target, progress, sep=sep)
     return file_load.load_new_files(run, RETAIL_BY_NAME[table])
 
 
-def stream_online_orders(spark: SparkSession, source: str, target: str, progress: str) -> DataFrame:
+def stream_online_orders(
+    spark: SparkSession, source: str, target: str, progress: str, sep: str = ","
+) -> DataFrame:
     """Bring the daily counts of online orders up to date."""
-    return orders.count_online_orders(StreamRun(spark, source, target, progress))
+    return orders.count_online_orders(StreamRun(spark, source, target, progress, sep=sep))
 
 
-def stream_order_status(spark: SparkSession, source: str, target: str, progress: str) -> DataFrame:
+def stream_order_status(
+    spark: SparkSession, source: str, target: str, progress: str, sep: str = ","
+) -> DataFrame:
     """Bring the current state of every order up to date."""
-    return orders.track_order_status(StreamRun(spark, source, target, progress))
+    return orders.track_order_status(StreamRun(spark, source, target, progress, sep=sep))
 
 
 def stream_line_match(
-    spark: SparkSession, source: str, target: str, progress: str, ended: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    progress: str,
+    ended: bool = False,
+    sep: str = ",",
 ) -> DataFrame:
     """Match newly delivered order lines with their orders."""
-    return line_match.match_order_lines(StreamRun(spark, source, target, progress), ended=ended)
+    run = StreamRun(spark, source, target, progress, sep=sep)
+    return line_match.match_order_lines(run, ended=ended)
 
 
 def stream_revenue(
@@ -207,9 +292,11 @@ def stream_revenue(
     return totals.track_monthly_revenue(run, read_shop(spark, tables))
 
 
-def stream_occupancy(spark: SparkSession, source: str, target: str, progress: str) -> DataFrame:
+def stream_occupancy(
+    spark: SparkSession, source: str, target: str, progress: str, period: Period = REPORTING_YEARS
+) -> DataFrame:
     """Add new Parquet files of bookings to the occupancy per night and room type."""
-    return totals.track_occupancy(StreamRun(spark, source, target, progress))
+    return totals.track_occupancy(StreamRun(spark, source, target, progress), period=period)
 
 
 def learn(spark: SparkSession, model: str, tables: str, target: str) -> DataFrame:
@@ -218,12 +305,33 @@ def learn(spark: SparkSession, model: str, tables: str, target: str) -> DataFram
     return job(read(spark, tables), target)
 
 
-def query(spark: SparkSession, name: str, tables: str, target: str | None = None) -> DataFrame:
+def query(
+    spark: SparkSession,
+    name: str,
+    tables: str,
+    target: str | None = None,
+    settings: Sequence[str] = (),
+) -> DataFrame:
     """Run a ready-made query on an export folder, and write the result if a target is given."""
-    result = all_queries()[name](spark, tables)
+    chosen = all_queries()[name]
+    result = chosen(spark, tables, **keyword_arguments(chosen, settings))
     return write_table(result, f"{target}/{name}") if target else result
 
 
+def custom_report(
+    spark: SparkSession,
+    report: str,
+    tables: str,
+    target: str | None = None,
+    settings: Sequence[str] = (),
+) -> DataFrame:
+    """Run one retail or hotel report with thresholds, dates or lists of your own."""
+    read = read_shop if report in shop_reports() else read_bookings
+    chosen = (shop_reports() | booking_reports())[report]
+    result = chosen(read(spark, tables), **keyword_arguments(chosen, settings))
+    return write_table(result, f"{target}/{report}") if target else result
+
+
 def sql(spark: SparkSession, statement: str, tables: str, target: str | None = None) -> DataFrame:
     """Answer a Spark SQL query over the tables, and write the result if a target is given."""
     register_views(spark, tables)
@@ -235,10 +343,14 @@ _COMMANDS = (
     create,
     repair,
     load,
+    load_files,
     merge,
     merge_day,
+    erase,
+    colocate,
     daily_report,
     retail_reports,
+    audiences,
     normalize,
     line_facts,
     line_stats,
@@ -248,6 +360,7 @@ _COMMANDS = (
     hotel_load,
     hotel_clean,
     hotel_analysis,
+    overbooked,
     stream_files,
     stream_online_orders,
     stream_order_status,
@@ -256,6 +369,7 @@ _COMMANDS = (
     stream_occupancy,
     learn,
     query,
+    custom_report,
     sql,
 )
 

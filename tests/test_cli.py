@@ -1,19 +1,31 @@
 """Every command, called as a scheduler would call it."""
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 
 from spokehouse import cli
 from spokehouse.catalog import all_queries
+from spokehouse.parameters import keyword_arguments
+from spokehouse.periods import Period
+from spokehouse.retail import audiences, revenue
 from spokehouse.sources.booking_files import write_booking_files
 from spokehouse.sources.datasets import read_booking_csv_lines, read_bookings, read_feeds, read_shop
-from spokehouse.sources.feed_files import write_all_feed_files
+from spokehouse.sources.feed_files import write_all_feed_files, write_table_files
+from tests.builders import day, values
 
 # Each command line, without its target, and a table that it must write there.
 COMMANDS = {
     "create --tables {export} --database from_command_line": "orders",
     "repair --source {feeds} --month-first": "repair_log",
     "load --source {feeds}": "order_items",
+    "load-files --source {table_files} --sep |": "order_items",
     "merge --source {feeds} --tables {export}": "order_items",
+    "erase --tables {export} --ids {export}/shop_orders.parquet": "shop_customers",
+    "colocate --tables {export} --buckets 2 --database bucketed": "orders_by_order",
+    "audiences --tables {export}": "audience_history",
+    "overbooked --tables {export} --period 2018-06-01..2019-01-31 --capacity 3": "overbooked_stays",
     "daily-report --source {feeds} --run-date 2019-01-13 --through 2019-01-14": "daily_revenue",
     "retail-reports --tables {export} --as-of 2018-06-30 --only max_order_gap": "max_order_gap",
     "normalize --tables {export}": "place",
@@ -32,7 +44,7 @@ COMMANDS = {
     "stream-revenue --tables {export} --source {lines} --progress {progress}": "monthly_revenue",
     "stream-occupancy --source {bookings} --progress {progress}": "occupancy",
     "learn --model occupancy --tables {export}": "forecast",
-    "query --name customer_ages --tables {export}": "customer_ages",
+    "query --name customer_ages --tables {export} --settings as_of=2030-01-01": "customer_ages",
 }
 
 
@@ -40,6 +52,7 @@ COMMANDS = {
 def inputs(spark, samples, tmp_path_factory):
     export, root = f"{samples}/sf0.001", tmp_path_factory.mktemp("inputs")
     write_all_feed_files(spark, read_feeds(spark, export), f"{root}/feeds")
+    write_table_files(spark, read_shop(spark, export), f"{root}/table_files", "|")
     write_booking_files(read_booking_csv_lines(spark, export), f"{root}/hotel")
     read_bookings(spark, export).write.parquet(f"{root}/bookings")
     read_shop(spark, export).lines.write.parquet(f"{root}/lines")
@@ -76,6 +89,41 @@ def test_a_day_is_merged_and_then_queried_in_sql(spark, inputs, tmp_path):
     assert counts.n_bookings > 0 and counts.n_days == 730
 
 
+def test_the_hotel_commands_cover_any_year(spark, inputs, tmp_path):
+    options = ["--target", str(tmp_path), "--period", "2019"]
+    cli.main(["hotel-analysis", "--source", str(inputs["hotel"]), "--capacity", "10", *options])
+    progress = ["--progress", f"{tmp_path}/progress"]
+    cli.main(["stream-occupancy", "--source", str(inputs["bookings"]), *progress, *options])
+    days = spark.read.parquet(f"{tmp_path}/daily_occupancy").collect()
+    assert len(days) == 365 and all(row.load_pct == 10 * row.total_guests for row in days)
+    nights = values(spark.read.parquet(f"{tmp_path}/occupancy"), "calendar_dt")
+    assert {night.year for night in nights} == {row.calendar_dt.year for row in days} == {2019}
+
+
+def test_reports_run_as_of_today_or_with_given_parameters(spark, inputs, tmp_path):
+    options = ["--tables", inputs["export"], "--target", str(tmp_path)]
+    cli.main(["retail-reports", "--only", "lapsed_car_owners", *options])
+    today = audiences.lapsed_car_owners(read_shop(spark, inputs["export"]), as_of=date.today())
+    assert spark.read.parquet(f"{tmp_path}/lapsed_car_owners").count() == today.count()
+    cli.main(["custom-report", "--report", "revenue_extremes", "--settings", "k=7", *options])
+    assert spark.read.parquet(f"{tmp_path}/revenue_extremes").count() == 14
+
+
+@pytest.mark.parametrize(
+    ("report", "setting", "value"),
+    [
+        (revenue.daily_online_orders, "fill_days=true", True),
+        (revenue.daily_online_orders, "period=2019", Period(day("2019-01-01"), day("2019-12-31"))),
+        (audiences.high_value_customers, "revenue_above=9.5", Decimal("9.5")),
+        (audiences.senior_professionals, "roles=IT:Head,Law:", (("IT", "Head"), ("Law", ""))),
+    ],
+)
+def test_settings_take_the_type_of_their_parameter(report, setting, value):
+    assert list(keyword_arguments(report, [setting]).values()) == [value]
+    with pytest.raises(ValueError, match="no parameter 'shop'"):
+        keyword_arguments(report, ["shop=1"])
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     listed = dict(entry.split(maxsplit=1) for entry in capsys.readouterr().out.splitlines())
