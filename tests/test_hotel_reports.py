@@ -1,6 +1,10 @@
 """Boundaries and options of the hotel reports, on rows small enough to check by eye."""
 
-from spokehouse.hotel import demand, occupancy, revenue
+from decimal import Decimal
+
+import pytest
+
+from spokehouse.hotel import demand, occupancy, overbooking, revenue
 from spokehouse.periods import Period
 from tests.builders import bag, booking, day, rows
 
@@ -78,3 +82,81 @@ def test_shares_are_taken_before_the_list_is_cut(build):
     guests = [booking(booking_id=name, repeated_guest=1) for name in ("b", None, "a")]
     top = revenue.top_repeat_guests(build.bookings(guests + [booking(price=999)]), k=2)
     assert rows(top) == [("a", 100, 33.33333), ("b", 100, 33.33333)]
+
+
+@pytest.fixture
+def mixed(build):
+    """Tied prices, a row sent twice, a status in the wrong case, and rows that lack nearly all."""
+    online, cancelled = {"market_segment": "Online"}, {"status": "Canceled"}
+    return build.bookings(
+        [
+            booking("2018-01-10", 2, booking_id="b", lead_time=1, **online),
+            booking("2018-01-10", 1, booking_id="a", lead_time=2, **online),
+            booking("2018-01-11", 1, price="0.01", booking_id=None, lead_time=2),
+            *[booking("2017-12-31", 3, price="10.0025", lead_time=400, **online, **cancelled)] * 2,
+            booking("2017-12-31", price=None, **cancelled),
+            booking("2018-01-11", status="canceled", lead_time=99),
+            {"status": "Not_Canceled"},
+        ]
+    )
+
+
+def test_lead_times_by_month_and_outcome(mixed):
+    expected = [(2017, 12, None, 400), (2018, 1, 1.67, None), (None, None, None, None)]
+    assert rows(demand.average_lead_time(mixed)) == expected
+
+
+def test_arrivals_count_bookings_with_an_id_latest_day_first(mixed):
+    assert rows(demand.daily_arrivals(mixed)) == [
+        (2018, 1, 11, 1, 0.3),
+        (2018, 1, 10, 2, 0.5),
+        (2017, 12, 31, 3, 0.8),
+        (None, None, None, 0, 0.0),
+    ]
+
+
+def test_cancellation_margins_tell_a_null_segment_from_a_total(mixed):
+    breakdown = demand.cancellation_breakdown(mixed)
+    columns = "grouped_by", "market_segment", "n_bookings", "n_cancelled", "lost_revenue"
+    assert bag(breakdown.filter("lead_band is null"), *columns) == [
+        ("segment", "Online", 4, 2, Decimal("60.015")),
+        ("segment", None, 3, 1, 0),
+        ("total", None, 7, 3, Decimal("60.015")),
+    ]
+    by_lead_time = bag(breakdown.filter("grouped_by = 'lead'"), "n_bookings", "cancelled_pct")
+    assert by_lead_time == [(2, 50), (2, 100), (3, 0)]
+
+
+def test_revenue_and_cancelled_prices_by_segment(mixed):
+    means = [(2018, 1, "Online", 150), (2018, 1, None, 0.01), (None, None, None, None)]
+    assert rows(revenue.segment_revenue(mixed)) == means
+    totals = [(2017, 12, "Online", Decimal("20.01")), (2017, 12, None, None)]
+    assert rows(revenue.cancelled_price_by_segment(mixed)) == totals
+
+
+def test_equal_prices_rank_by_booking_id(mixed):
+    top = rows(revenue.top_price_bookings(mixed), "booking_id", "price_pct")
+    assert top == [("a", 49.9975), ("b", 49.9975), (None, 0.005)]
+
+
+def test_a_stay_meets_the_guests_that_were_booked_no_later(spark, build, either_join, tmp_path):
+    bookings = [
+        booking("2017-12-28", 5, booking_id="early", lead_time=30),
+        *[booking("2017-12-31", 9, booking_id="twice", lead_time=5)] * 2,
+        booking("2018-01-01", 1, booking_id="same day", lead_time=6, n_adults=None),
+        booking("2018-01-02", 1, booking_id="walk-in", lead_time=-9),
+        booking("2018-01-02", 1, booking_id="undated"),
+        booking("2018-01-02", 1, "Canceled"),
+        booking("2018-01-02", 0),
+        booking("2018-01-03"),
+    ]
+    options = {"period": NEW_YEAR, "capacity": 4}
+    loads = overbooking.publish_overbooked_stays(build.bookings(bookings), str(tmp_path), **options)
+    assert bag(loads.drop("arrival_date")) == [
+        ("early", 2, 2, 0, None),
+        ("same day", 0, 6, 1, day("2018-01-01")),
+        *[("twice", 2, 6, 2, day("2017-12-31"))] * 2,
+        ("undated", 2, 8, 1, day("2018-01-02")),
+        ("walk-in", 2, 6, 1, day("2018-01-02")),
+    ]
+    assert spark.read.parquet(f"{tmp_path}/overbooked_stays").count() == 5

@@ -4,16 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.plans.full_load import load_tables
+from spokehouse.quality import audits
 from spokehouse.quality.bookings import clean_bookings
 from spokehouse.quality.conform import write_conformed
-from spokehouse.quality.controls import revenue_reconciliation
+from spokehouse.quality.controls import repeated_order_lines, revenue_reconciliation
 from spokehouse.quality.repair import repair_files, repair_lines
 from spokehouse.retail.revenue import monthly_industry_revenue
 from spokehouse.schemas import BOOKINGS, CUSTOMER, ORDER_ITEMS, ORDERS, PRODUCT
 from spokehouse.sources.datasets import read_feeds, read_shop
 from spokehouse.sources.feed_files import write_all_feed_files
 from spokehouse.sql_definitions import definition
-from tests.builders import bag, booking, day, rows, values
+from tests.builders import bag, booking, day, jan, line, rows, values
 from tests.comparison import assert_same_rows, connect
 
 
@@ -124,3 +125,25 @@ def test_reconciliation_leads_from_the_table_to_the_report(spark, awkward_export
     assert set(outcomes) == {"no_order", "not_approved", "no_customer", "reported"}
     assert outcomes["reported"].revenue == reported
     assert sum(row.n_lines for row in outcomes.values()) == shop.lines.count()
+
+
+def test_the_profile_counts_trimmed_values_per_delivery(build):
+    brands = [{"brand": brand} for brand in (" Äb ", "Äb", "äb", "  ", None)]
+    feeds = build.feeds(products=[*brands, {"file_date": jan(2)}])
+    assert bag(audits.feed_column_profile(feeds).filter("column_name = 'brand'")) == [
+        ("product_feed", jan(1), "brand", 5, 2, 2, 2),
+        ("product_feed", jan(2), "brand", 1, 1, 0, 0),
+    ]
+
+
+def test_lines_that_differ_only_in_their_id_are_repeats(build):
+    lines = [*[line(1, 5, 2, 7)] * 3, line(1, 5, 1, 7), *[line(2, None)] * 2, *[line(None)] * 2]
+    expected = [(1, 1, 7, 3, 20), (5, 2, None, 2, None)]
+    assert bag(repeated_order_lines(build.shop(lines=lines))) == expected
+
+
+def test_only_texts_in_number_columns_that_are_lost_are_listed(build):
+    fields = [{"n_adults": "two", "status": "two"}, {"n_adults": "two", "avg_room_price": "89,50"}]
+    schema = ", ".join(f"{name} string" for name in BOOKINGS.columns)
+    lost = audits.unreadable_booking_fields(build.frame(schema, [*fields, {"n_adults": "2"}]))
+    assert bag(lost) == [("avg_room_price", "89,50", 1), ("n_adults", "two", 2)]

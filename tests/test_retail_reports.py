@@ -211,3 +211,79 @@ def test_accounts_are_grouped_along_chains(build):
     )
     groups = bag(identity.duplicate_customer_groups(shop))
     assert groups == [(0, 0, 1), (1, 1, 1), (2, 2, 1), (3, 3, 3), (4, 3, 3), (5, 3, 3)]
+
+
+def test_monthly_revenue_keeps_null_groups_and_sorts_them_last(build, either_join):
+    shop = build.shop(
+        customers=[customer(1, "IT"), customer(2, "it"), customer(3)],
+        orders=[
+            *(order(n, n, "2017-04-30") for n in (1, 2, 3)),
+            order(4, 1, "2017-04-01"),
+            order(5, 1, "2016-12-31"),
+            order(6, 1, None),
+            order(7, 1, status="Cancelled"),
+            order(8, 404),
+            order(9, 1, "2018-01-01"),
+        ],
+        lines=[line(1, 10, 2), line(1, 10, -1), line(2, None), *(line(n, n) for n in range(3, 9))],
+    )
+    assert rows(revenue.monthly_industry_revenue(shop)) == [
+        (2016, 12, "IT", 5),
+        (2017, 4, "IT", 14),
+        (2017, 4, "it", None),
+        (2017, 4, None, 3),
+        (None, None, "IT", 6),
+    ]
+
+
+def test_industries_rank_by_size_then_by_name_with_null_last(build):
+    shop = build.shop(map(customer, range(6), [None, "Law", "IT", "Retail", "Retail", None]))
+    expected = [("Retail", 2), (None, 2), ("IT", 1), ("Law", 1)]
+    assert rows(audiences.customers_by_industry(shop)) == expected
+
+
+def test_the_best_of_a_segment_may_have_bought_nothing_and_ties_go_to_the_lower_id(build):
+    segments = ["B", "B", "B", None, "A", "A"]
+    shop = build.shop(
+        customers=[customer(n, wealth_segment=segment) for n, segment in enumerate(segments)],
+        orders=[order(0, 0), order(1, 1), order(2, 2, status="Cancelled"), order(4, 4)],
+        lines=[line(0, 5), line(1, 5), line(2, 9), line(4, 3, -1)],
+    )
+    best = spending.top_customers_per_segment(shop, k=2)
+    assert rows(best, "wealth_segment", "segment_rank", "customer_id", "total_revenue") == [
+        ("A", 1, 5, 0),
+        ("A", 2, 4, -3),
+        ("B", 1, 2, 9),
+        ("B", 2, 0, 5),
+        (None, 1, 3, 0),
+    ]
+
+
+def test_a_cohort_counts_each_returning_customer_once_per_month(build):
+    visits = [(1, "2017-12-31"), (2, "2017-12-01"), (1, "2018-02-01"), (1, "2018-02-28")]
+    visits += [(3, "2018-02-05"), (3, None), (None, "2017-12-05")]
+    orders = [order(n, *visit) for n, visit in enumerate(visits)]
+    shop = build.shop(orders=[*orders, order(9, 3, "2017-01-01", "Cancelled")])
+    assert bag(loyalty.cohort_retention(shop)) == [
+        (day("2017-12-01"), 0, 2, 2, 1.0),
+        (day("2017-12-01"), 2, 1, 2, 0.5),
+        (day("2018-02-01"), 0, 1, 1, 1.0),
+    ]
+
+
+def test_margin_subtotals_are_told_from_null_brands_by_their_depth(build):
+    cost = "item_standard_cost_at_sale"
+    shop = build.shop(
+        products=[product(1, "A", product_line="Road"), product(2, product_line="Road")],
+        orders=[order(1, 1), order(2, 1, status="Pending")],
+        lines=[line(1, 10, 2, 1, **{cost: 6}), line(1, 0, 1, 2, **{cost: 3}), line(1, 99, 1, 1)]
+        + [line(2, 99, 1, 1, **{cost: 1})],
+    )
+    assert bag(brands.brand_margin_rollup(shop)) == [
+        (0, None, None, None, 3, 20, 15, 25),
+        (1, "Road", None, None, 3, 20, 15, 25),
+        (2, "Road", "A", None, 2, 20, 12, 40),
+        (2, "Road", None, None, 1, 0, 3, None),
+        (3, "Road", "A", 2017, 2, 20, 12, 40),
+        (3, "Road", None, 2017, 1, 0, 3, None),
+    ]
