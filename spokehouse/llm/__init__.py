@@ -1,7 +1,7 @@
 """Preparing text corpora for training language models.
 
-The operators take a DataFrame of documents with the columns ``doc_id`` (a long) and ``text``. Unless
-an operator says otherwise, these rules hold for all of them:
+The operators take a DataFrame of documents with the columns ``doc_id`` (a long) and ``text``.
+Unless an operator says otherwise, these rules hold for all of them:
 
 - Every input row gives one output row, also where ``doc_id`` is null or rows are repeated. An empty
   table gives an empty result.

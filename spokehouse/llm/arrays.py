@@ -79,7 +79,8 @@ class Ragged:
 
     def interleave(self, is_own: np.ndarray, other: Self) -> Self:
         """These rows where ``is_own`` is true and those of ``other`` elsewhere, each in order."""
-        values, lengths = np.append(self.values, other.values), np.append(self.lengths, other.lengths)
+        values = np.append(self.values, other.values)
+        lengths = np.append(self.lengths, other.lengths)
         source = np.where(is_own, np.cumsum(is_own), len(self) + np.cumsum(~is_own)) - 1
         return self.of_lengths(values, lengths).take(source)
 

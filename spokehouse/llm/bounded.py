@@ -41,11 +41,8 @@ def add_missed(partial: DataFrame, values_of: Callable[[DataFrame], DataFrame])
     missed = partial.select("row", F.inline("missed"))
     values = values_of(missed.select("item"))
     sums = [name for name in values.columns if name != "item"]
-    rest = (
-        lookup(missed, values, "item", spread_by="row")
-        .groupBy("row")
-        .agg(F.struct(*(F.sum(F.col("n") * F.col(name)).alias(name) for name in sums)).alias("rest"))
-    )
+    added = F.struct(*(F.sum(F.col("n") * F.col(name)).alias(name) for name in sums))
+    rest = lookup(missed, values, "item", spread_by="row").groupBy("row").agg(added.alias("rest"))
     totals = {name: F.col(name) + F.coalesce(F.col("rest")[name], F.lit(0)) for name in sums}
     return partial.join(rest, "row", "left").withColumns(totals).drop("row", "missed", "rest")
 

@@ -39,7 +39,9 @@ class Lexicon:
     file_name: str
 
 
-def compile_lexicon(docs: DataFrame, tokenizer_file: str | Path, max_words: int = 1 << 17) -> Lexicon:
+def compile_lexicon(
+    docs: DataFrame, tokenizer_file: str | Path, max_words: int = 1 << 17
+) -> Lexicon:
     """Compile the most frequent words of ``docs`` that occur twice or more, at most ``max_words``.
 
     ``tokenizer_file`` is a local JSON file of the ``tokenizers`` library; executors do not need it.
@@ -74,9 +76,9 @@ def encode(
 ) -> DataFrame:
     """Each text's ``n_tokens`` and ``token_ids``, as the ``tokenizers`` library gives them.
 
-    No special tokens are added, but those that a text spells out get their ids. A null or empty text
-    has no tokens. If ``packed``, the ids are not an array but little-endian 32-bit numbers in bytes,
-    the form in which trainers read them.
+    No special tokens are added, but those that a text spells out get their ids. A null or empty
+    text has no tokens. If ``packed``, the ids are not an array but little-endian 32-bit numbers in
+    bytes, the form in which trainers read them.
     """
 
     def measure(block: Block) -> Columns:

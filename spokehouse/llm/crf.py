@@ -1,4 +1,4 @@
-"""A linear-chain conditional random field with two labels (Lafferty, McCallum and Pereira, 2001)."""
+"""A linear-chain conditional random field with two labels (Lafferty et al., 2001)."""
 
 from dataclasses import dataclass
 
@@ -10,7 +10,7 @@ from spokehouse.llm.optimize import minimize
 
 @dataclass(frozen=True)
 class ChainCrf:
-    """Label 1 scores ``features @ weights + bias``, and a step from a to b ``transitions[a, b]``."""
+    """Label 1 scores ``features @ weights + bias``, a step from a to b ``transitions[a, b]``."""
 
     weights: np.ndarray
     bias: float
@@ -28,7 +28,8 @@ class ChainCrf:
         (stay_0, enter_1), (enter_0, stay_1) = self.transitions.tolist()
         best_0, best_1, came_from = 0.0, scores[0], []
         for score in scores[1:]:
-            into_0, into_1 = (best_0 + stay_0, best_1 + enter_0), (best_0 + enter_1, best_1 + stay_1)
+            into_0 = best_0 + stay_0, best_1 + enter_0
+            into_1 = best_0 + enter_1, best_1 + stay_1
             came_from.append((into_0[1] >= into_0[0], into_1[1] >= into_1[0]))
             best_0, best_1 = max(into_0), max(into_1) + score
         labels = [best_1 >= best_0]

@@ -78,8 +78,8 @@ def flag_contaminated(
 ) -> DataFrame:
     """Say whether each document is ``contaminated``, and by how many items (``n_items``).
 
-    ``item_id`` and ``score`` are those of its best copy, a tie going to the lower id, or null and 0.
-    Without items, and with a null or empty text, a document is clean.
+    ``item_id`` and ``score`` are those of its best copy, a tie going to the lower id, or null and
+    0. Without items, and with a null or empty text, a document is clean.
     """
     best = F.min(F.struct(-F.col("score"), "item_id"))["item_id"]
     found = (

@@ -202,7 +202,8 @@ def _place(
 
 
 def _by_tile(members: DataFrame) -> DataFrame:
-    # The number is given because tiles cost more than their bytes, by which Spark would merge tasks.
+    # The number is given because tiles cost more than their bytes, by which Spark would merge
+    # tasks.
     n_tasks = shuffle_partitions(members.sparkSession)
     tile = ("low", "high")
     return members.repartition(n_tasks, *tile).sortWithinPartitions(*tile, "block", "node")
@@ -278,7 +279,7 @@ def _links(
 def _summarize_links(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    """Per tile and node: how many documents it is linked to, and one link that keeps it connected."""
+    """Per tile and node: how many documents it is linked to, and a link that keeps it connected."""
     for tiles in _whole_tiles(batches):
         left, right, _ = _links(similarity, tiles)
         nodes, n_copies = tiles["node"].to_numpy(), tiles["n_copies"].to_numpy()

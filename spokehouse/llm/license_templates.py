@@ -1,16 +1,17 @@
-"""The usual wordings of well-known licences, by SPDX identifier: short notices and opening terms."""
+"""The usual wordings of well-known licences, by SPDX name: short notices and opening terms."""
 
 _GNU_GRANT = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the "
-    "{name} as published by the Free Software Foundation, either version {version} of the License, "
-    "or (at your option) any later version."
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the {name} as published by the Free Software Foundation, either version {version} of the "
+    "License, or (at your option) any later version."
 )
 _BSD_TERMS = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met: Redistributions of source code must retain the "
-    "above copyright notice, this list of conditions and the following disclaimer. Redistributions "
-    "in binary form must reproduce the above copyright notice, this list of conditions and the "
-    "following disclaimer in the documentation and/or other materials provided with the distribution."
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
+    "list of conditions and the following disclaimer in the documentation and/or other materials "
+    "provided with the distribution."
 )
 
 
@@ -33,12 +34,12 @@ TEMPLATES = {
     "AGPL-3.0": _gnu("AGPL", "GNU Affero General Public License", "3"),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
-        "except in compliance with the License. You may obtain a copy of the License. Unless "
-        "required by applicable law or agreed to in writing, software distributed under the License "
-        'is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either '
-        "express or implied. See the License for the specific language governing permissions and "
-        "limitations under the License.",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
+        "file except in compliance with the License. You may obtain a copy of the License. Unless "
+        "required by applicable law or agreed to in writing, software distributed under the "
+        'License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY '
+        "KIND, either express or implied. See the License for the specific language governing "
+        "permissions and limitations under the License.",
     ),
     "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", _BSD_TERMS),
     "BSD-3-Clause": (
@@ -70,11 +71,11 @@ TEMPLATES = {
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-        "to whom the Software is furnished to do so, subject to the following conditions: The above "
-        "copyright notice and this permission notice shall be included in all copies or substantial "
-        "portions of the Software.",
+        "without restriction, including without limitation the rights to use, copy, modify, "
+        "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+        "permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions: The above copyright notice and this permission notice shall be included in "
+        "all copies or substantial portions of the Software.",
     ),
     "MPL-2.0": (
         "Licensed under the Mozilla Public License, version 2.0.",

@@ -1,8 +1,8 @@
 """Finding the licence of each file, from its own notices or from the folders above it.
 
 A file's *passages* are compared with templates by the cosine of their TF-IDF vectors over words and
-pairs of words. The passages are each sentence and line that speaks of licensing, wherever it stands;
-all those sentences together, as a header has several; and the whole text of a licence file.
+pairs of words. The passages are each sentence and line that speaks of licensing, wherever it
+stands; all those sentences together, as a header has several; and the whole text of a licence file.
 
 Everything here is DataFrame code. Only passages are shuffled, never the texts of ordinary files.
 """
@@ -129,7 +129,7 @@ def _term_frequencies(passages: DataFrame, *key: str) -> DataFrame:
 
 
 def _template_weights(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per ``term``: its ``idf`` over the licences, and its weight in each template's unit vector."""
+    """Per ``term``: its ``idf`` over licences, and its weight in each template's unit vector."""
     wordings = [
         [name, wording]
         for name, given in templates.items()

@@ -20,7 +20,7 @@ from spokehouse.llm.crf import ChainCrf
 from spokehouse.llm.texts import KEEP_ID, Block, Columns
 from spokehouse.sources.parquet import materialize
 
-# The kinds of ASCII bytes whose shares describe a line. The first are the symbols of the base rules.
+# The kinds of ASCII bytes whose shares describe a line. The first are the counted symbols.
 _BYTE_KINDS = (b"#*$%&|<>", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"!?/\\=+_~^@[]{}")
 _SENTENCE_ENDS = list(b".!?\"')")
 _SHORT_WORD_BYTES = 3
@@ -146,7 +146,8 @@ class _Lines:
         starts, ends = block.runs(data != ord("\n"))
         has_word = np.searchsorted(word_starts, starts) < np.searchsorted(word_starts, ends)
         starts, ends = starts[has_word], ends[has_word]
-        self.by_text = block.group(arrays.numbered(arrays.substrings(data, starts, ends))[0], starts)
+        line_numbers, _ = arrays.numbered(arrays.substrings(data, starts, ends))
+        self.by_text = block.group(line_numbers, starts)
 
         # Each of these rows runs on to the next line, which adds nothing but white space.
         lines = Ragged(data, np.append(starts, len(data)))

@@ -69,7 +69,7 @@ def score(
     keep: Sequence[str] = KEEP_ID,
     broadcast_grams: int = 1 << 20,
 ) -> DataFrame:
-    """Each text's ``n_bytes``, code length in ``bits``, ``bits_per_byte`` and ``log10_probability``.
+    """Each text's ``n_bytes``, length in ``bits``, ``bits_per_byte`` and ``log10_probability``.
 
     The end of a text is coded too and counts as a byte, so an empty or null text has a finite
     score. Under a model of no texts every byte takes 8 bits. The code lengths of the
@@ -163,7 +163,7 @@ def _code(trie: list[_Level], grams: np.ndarray) -> np.ndarray:
         n_symbols = level.node_sum(rest, np.ones(len(level.edges)))
         total = level.node_sum(rest, level.counts) + n_symbols
         if longer is not None:
-            # A context's symbols include those of all longer ones, so one level gives the exclusions.
+            # A context has the symbols of all longer ones, so one level gives the exclusions.
             total -= longer.node_sum(rest, level.count_of(longer.edges))
         seen = n_symbols > 0
         bits[escaping[seen]] += np.log2(total[seen] / np.where(count > 0, count, n_symbols)[seen])

@@ -141,7 +141,7 @@ def _minimizers(data: np.ndarray, window: int, anchor_bytes: int) -> np.ndarray:
 
 
 def _shared_anchors(keyed: DataFrame, window: int, crowded_above: int) -> DataFrame:
-    """Per document, the fingerprints that are ``shared`` with another place, or even ``crowded``."""
+    """Per document, the fingerprints that are ``shared`` with others, or even ``crowded``."""
 
     def list_anchors(blocks: Iterator[Block]) -> Iterator[Columns]:
         for block in blocks:
@@ -258,7 +258,8 @@ def _repeated_spans(bucket: pa.Table, window: int) -> pa.Table:
         return settled
     keys, anchors = places.flatten().flatten()
     before, after = _reach(_PrefixClasses(backward), _PrefixClasses(forward), window)
-    spans = pa.table([keys, anchors.to_numpy() - before, anchors.to_numpy() + after], settled.schema)
+    anchors = anchors.to_numpy()
+    spans = pa.table([keys, anchors - before, anchors + after], settled.schema)
     return pa.concat_tables([settled, spans.filter(after > 0)])
 
 
@@ -268,7 +269,8 @@ class _PrefixClasses:
     def __init__(self, runs: pa.Array):
         order, self._prefixes = merge_runs(runs)
         self._rank = np.argsort(order)
-        self.longest_match = np.maximum(self._prefixes, np.append(self._prefixes[1:], 0))[self._rank]
+        with_next = np.append(self._prefixes[1:], 0)
+        self.longest_match = np.maximum(self._prefixes, with_next)[self._rank]
 
     def of(self, suffixes: np.ndarray, length: int) -> np.ndarray:
         """Numbers that are equal for exactly those ``suffixes`` that share ``length`` bytes."""

@@ -1,9 +1,9 @@
 """Cutting a table into shards of equal bytes whose rows have similar metadata, with a k-d tree.
 
 The root stands for all shards. Each node is split along the dimension in which its rows spread most
-widely, at the weighted median that divides its bytes as its shards are divided. All nodes of a level
-are split together, by one distributed sort of the metadata. Since a shard is a box in the space of
-the dimensions, a reader who filters on them can skip most shards.
+widely, at the weighted median that divides its bytes as its shards are divided. All nodes of a
+level are split together, by one distributed sort of the metadata. Since a shard is a box in the
+space of the dimensions, a reader who filters on them can skip most shards.
 """
 
 import math
@@ -118,7 +118,7 @@ def _break_up_groups(located: DataFrame, max_weight: float, scratch: Scratch) ->
 
 
 def _split_nodes(cells: DataFrame, table_spreads: list[float], level: Scratch) -> DataFrame:
-    """Move each cell one level down. A node is named by its first ``shard`` and has ``n_shards``."""
+    """Move each cell one level down. A node is its first ``shard`` and its ``n_shards``."""
     widths = F.zip_with("spreads", F.lit([whole or 1.0 for whole in table_spreads]), F.try_divide)
     # The window and the broadcast hold one row per node.
     through_node = F.sum("node_weight").over(Window.orderBy("shard"))

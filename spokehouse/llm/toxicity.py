@@ -113,8 +113,8 @@ def score(docs: DataFrame, lexicon: Lexicon, *, keep: Sequence[str] = KEEP_ID) -
             "terms": arrays.lists_of(distinct.offsets, terms),
         }
 
-    scored = texts.map_texts(docs, measure, "score double, n_matches long, terms array<string>", keep)
-    return scored.withColumn("terms", F.sort_array("terms"))
+    schema = "score double, n_matches long, terms array<string>"
+    return texts.map_texts(docs, measure, schema, keep).withColumn("terms", F.sort_array("terms"))
 
 
 def learn_lexicon(
@@ -183,7 +183,7 @@ def fold(block: Ragged) -> Ragged:
 
 @cache
 def _folding_tables() -> tuple[np.ndarray, np.ndarray]:
-    """Each code point's plain lower-case form or 0, and the letters for ASCII digits and symbols."""
+    """Each code point's plain lower-case form or 0, and the letters for digits and symbols."""
     compatible = pc.utf8_normalize(texts.all_characters(), "NFKC")
     forms = texts.code_points(Ragged.from_binary(compatible))
     single = np.where(forms.lengths == 1, forms.values[forms.starts], np.arange(len(forms)))
@@ -227,7 +227,9 @@ def _count_terms(blocks: Iterator[Block]) -> Iterator[Columns]:
 def _candidate_terms(examples: DataFrame, limit: int) -> list[str]:
     """The terms with the highest lower bound (Wilson's) on the toxic share of their texts."""
     schema = "term string, n long, n_toxic long"
-    counts = texts.map_blocks(examples, _count_terms, schema, "label", block_bytes=LARGE_BLOCK_BYTES)
+    counts = texts.map_blocks(
+        examples, _count_terms, schema, "label", block_bytes=LARGE_BLOCK_BYTES
+    )
     n, n_toxic = F.col("n"), F.col("n_toxic")
     surely = (n_toxic + 2 - 2 * F.sqrt(n_toxic * (n - n_toxic) / n + 1)) / (n + 4)
     best = (

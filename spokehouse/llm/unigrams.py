@@ -77,9 +77,8 @@ def score(
         }
 
     kept = texts.carried(keep, ["n_tokens", "n_known", "log10_probability"])
-    schema = (
-        "n_tokens long, n_known long, log_counts double, missed array<struct<item: string, n: long>>"
-    )
+    sums = "n_tokens long, n_known long, log_counts double"
+    schema = f"{sums}, missed array<struct<item: string, n: long>>"
     partial = texts.map_texts(
         docs.select(kept, "text"), measure, schema, ["carried"], block_bytes=LARGE_BLOCK_BYTES
     )

@@ -117,7 +117,7 @@ def similarity_classes(rows: list[tuple]) -> list[tuple]:
         for member in united:
             classes[member] = united
     ids = [doc_id for doc_id, _ in rows]
-    lowest = [min((ids[at] for at in group if ids[at] is not None), default=None) for group in classes]
+    lowest = [min({ids[at] for at in group} - {None}, default=None) for group in classes]
     return [(ids[at], lowest[at], degrees[at]) for at in range(len(rows))]
 
 
@@ -127,7 +127,8 @@ def profile(texts: list, size: int) -> dict[str, int]:
     for text in texts:
         for word in "".join(c.lower()[0] if c.isalpha() else " " for c in text or "").split():
             counts.update(word)
-            counts.update(f" {word} "[at : at + n] for n in (2, 3) for at in range(len(word) + 3 - n))
+            for n in (2, 3):
+                counts.update(f" {word} "[at : at + n] for at in range(len(word) + 3 - n))
     ranked = sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))
     return {gram: rank for rank, gram in enumerate(ranked[:size])}
 
@@ -137,7 +138,7 @@ def nearest_language(text: str | None, profiles: dict[str, dict], size: int) ->
     if not own or not profiles:
         return "und", 0.0
     distance, lang = min(
-        (sum(abs(rank - ranks[gram]) if gram in ranks else size for gram, rank in own.items()), lang)
+        (sum(abs(at - ranks[gram]) if gram in ranks else size for gram, at in own.items()), lang)
         for lang, ranks in profiles.items()
     )
     return lang, 1 - distance / (size * len(own))

@@ -5,7 +5,7 @@ from tests.llm.corpora import ODD_ROWS, prose, write_corpus
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory):
-    docs = [(doc_id, text, None if n % 4 == 0 else "ka") for n, (doc_id, text) in enumerate(ODD_ROWS)]
+    docs = [(*row, None if n % 4 == 0 else "ka") for n, row in enumerate(ODD_ROWS)]
     labels = [(1, 1, 1), (5, 1, 0), (6, 0, None), (8, None, 1), (8, 1, 0), (None, 0, 1), (99, 1, 1)]
     items = [(1, prose(13)), (None, None), (2, "")]
     return write_corpus(tmp_path_factory.mktemp("odd"), docs, labels, items)

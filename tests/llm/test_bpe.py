@@ -84,7 +84,8 @@ def test_odd_rows_round_trip_whatever_the_lexicon_holds(spark, library, max_word
         ids = ids_of(library, text)
         stored = struct.pack(f"<{len(ids)}I", *ids) if packed else ids
         expected.append((doc_id, len(ids), stored, text or ""))
-    assert ordered(bpe.decode(encoded, lexicon, keep=encoded.columns).collect()) == ordered(expected)
+    decoded = bpe.decode(encoded, lexicon, keep=encoded.columns)
+    assert ordered(decoded.collect()) == ordered(expected)
 
 
 def test_any_ids_decode_as_in_the_library(spark, library):

@@ -41,7 +41,8 @@ def test_copies_are_found_and_scored_and_clean_documents_are_not(spark, either_j
         " ".join(words[:7]),
         " ".join(reversed(words)),
     ]
-    rows = [(n, f"{prose(n, 40, 'zé')} {text} {prose(-n, 40, 'ru')}") for n, text in enumerate(planted)]
+    before, after = prose(1, 40, "zé"), prose(2, 40, "ru")
+    rows = [(n, f"{before} {text} {after}") for n, text in enumerate(planted)]
     rows += [(n, prose(n, 300)) for n in range(100, 150)]
     leaks = decontamination.find_leaks(documents(spark, rows), items_of(spark))
     assert ordered(leaks.collect()) == [

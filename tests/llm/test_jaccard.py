@@ -17,6 +17,11 @@ def variants(seed: int, n_texts: int) -> list[str]:
     return [edited(text, *draw.sample(range(140), draw.randint(0, 4))) for _ in range(n_texts)]
 
 
+def assert_like_brute_force(classes, rows: list[tuple]) -> None:
+    expected = brute_force.similarity_classes(rows)
+    assert ordered(classes.drop("is_first").collect()) == ordered(expected)
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     similarities = (np.arange(100_000) + 0.5) / 100_000
     density = similarities**20 * (1 - similarities) ** 12
@@ -45,18 +50,19 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, block_size):
     texts = [*variants(1, 80), *variants(2, 6), *chain, *(prose(n) for n in range(50, 120))]
     rows = list(zip(random.Random(0).sample(range(1000), len(texts)), texts))
     result = jaccard.similarity_classes(documents(spark, rows), block_size=block_size)
-    assert ordered(result.drop("is_first").collect()) == ordered(brute_force.similarity_classes(rows))
+    assert_like_brute_force(result, rows)
 
 
 def test_odd_rows(spark, without_broadcasts):
     rows = [*ODD_ROWS, (None, edited(prose(9), 3)), (30, edited(prose(5, 60_000), 50_000))]
     result = jaccard.similarity_classes(with_clashing_columns(documents(spark, rows)))
-    assert ordered(result.drop("is_first").collect()) == ordered(brute_force.similarity_classes(rows))
+    assert_like_brute_force(result, rows)
 
 
 def test_pairs_carry_their_exact_similarity_and_include_the_threshold(spark):
     texts = [*dict.fromkeys(variants(3, 30)), "a b c d e", "A b  c", "a b"]
-    pairs = jaccard.similar_pairs(documents(spark, enumerate(texts)), Similarity(0.5, 2), block_size=9)
+    docs = documents(spark, enumerate(texts))
+    pairs = jaccard.similar_pairs(docs, Similarity(0.5, 2), block_size=9)
     expected = [(*pair, value) for pair, value in brute_force.links(texts, 0.5, 2).items()]
     assert ordered(pairs.collect()) == ordered(expected) and expected[-1][2] == 0.5
 

@@ -70,7 +70,7 @@ def test_a_file_takes_its_own_notice_or_that_of_the_nearest_folder(spark, either
 
 
 def test_wrapped_headers_tell_close_licences_apart(spark):
-    names = ["BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "ISC", "MIT", "MPL-2.0"]
+    names = "BSD-2-Clause BSD-3-Clause GPL-2.0 GPL-3.0 LGPL-3.0 ISC MIT MPL-2.0".split()
     found = scan(spark, {name: as_header(TEMPLATES[name][-1]) for name in names})
     assert [found[name][0] for name in names] == names
 
@@ -83,12 +83,12 @@ def test_similarity_is_the_cosine_of_the_weighted_terms(spark):
         words = re.findall(r"\w+", wording.lower())
         return Counter(words + list(zip(words, words[1:])))
 
-    known = [terms(given[0]) + terms(f"spdx license identifier {n}") for n, given in templates.items()]
+    def idf(term) -> float:
+        known = [terms(t[0]) + terms(f"spdx license identifier {n}") for n, t in templates.items()]
+        return 1 + math.log(3 / (1 + max(sum(term in own for own in known), 1)))
+
     vectors = [
-        {
-            term: (1 + math.log(n)) * (1 + math.log(3 / (1 + max(sum(term in k for k in known), 1))))
-            for term, n in terms(wording).items()
-        }
+        {term: (1 + math.log(n)) * idf(term) for term, n in terms(wording).items()}
         for wording in (text, templates["A"][0])
     ]
     dot = sum(weight * vectors[1].get(term, 0) for term, weight in vectors[0].items())

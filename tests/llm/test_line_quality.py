@@ -49,7 +49,8 @@ def test_an_item_without_evidence_takes_the_label_of_its_neighbours():
 
 
 def test_base_measures_of_odd_rows(spark, model):
-    rows = [*ODD_ROWS, (20, "a b c d a b c\n\n \na b c\na b c\n a b c\n<é> #|\n \n"), (21, "a a a a")]
+    repetitive = "a b c d a b c\n\n \na b c\na b c\n a b c\n<é> #|\n \n"
+    rows = [*ODD_ROWS, (20, repetitive), (21, "a a a a")]
     result = line_quality.assess(with_clashing_columns(documents(spark, rows)), model).collect()
     expected = [(doc_id, *brute_force.base_measures(text)) for doc_id, text in rows]
     assert ordered([row[name] for name in ("doc_id", *BASE)] for row in result) == ordered(expected)
@@ -77,7 +78,8 @@ def test_a_line_that_many_texts_share_is_taught_as_boilerplate(spark):
 
 
 def test_without_examples_every_line_is_content(spark):
-    untrained = line_quality.train(spark.createDataFrame([], "text string, line_labels array<boolean>"))
+    no_examples = spark.createDataFrame([], "text string, line_labels array<boolean>")
+    untrained = line_quality.train(no_examples)
     assert line_quality.assess(documents(spark, [(1, menu(1))]), untrained).first().kept
 
 

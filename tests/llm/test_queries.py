@@ -113,7 +113,7 @@ def test_token_round_trip(docs, result_of):
     library = Tokenizer.from_file(str(queries.tokenizer_file()))
     for row, doc in zip(result_of(queries.token_round_trip), docs, strict=True):
         ids = library.encode(doc["text"], add_special_tokens=False).ids
-        digests = (sha256(data) for data in (struct.pack(f"<{len(ids)}I", *ids), doc["text"].encode()))
+        digests = map(sha256, (struct.pack(f"<{len(ids)}I", *ids), doc["text"].encode()))
         assert row[1:] == (len(ids), *(digest.hexdigest() for digest in digests))
 
 

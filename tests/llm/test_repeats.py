@@ -66,13 +66,15 @@ def test_odd_rows(spark, without_broadcasts):
 
 @pytest.mark.parametrize("crowded_above", [10**6, 10])
 def test_a_passage_in_a_third_of_the_documents(spark, crowded_above):
-    rows = [(n, prose(n, 30) + prose(0, 60) * (n % 3 == 0) + prose(-n, 30, "zé")) for n in range(90)]
+    passage = prose(0, 60)
+    rows = [(n, prose(n, 30) + passage * (n % 3 == 0) + prose(n, 30, "zé")) for n in range(90)]
     assert_like_brute_force(documents(spark, rows), rows, 200, crowded_above=crowded_above)
 
 
 def test_a_repeat_needs_the_full_length_within_one_text(spark):
     short, enough, split = prose(1)[:199], prose(2)[:200], prose(3)[:300]
-    texts = [f"1{short}1", f"2{short}2", f"3{enough}3", f"4{enough}", split, split[:150], split[150:]]
+    texts = [f"1{short}1", f"2{short}2", f"3{enough}3", f"4{enough}"]
+    texts += [split, split[:150], split[150:]]
     result = by_id(remove_repeats(documents(spark, enumerate(texts)).coalesce(1)))
     assert [result[n].n_removed for n in range(7)] == [0, 0, 200, 200, 0, 0, 0]
     assert result[2].kept == b"33"

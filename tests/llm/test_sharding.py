@@ -40,12 +40,14 @@ def assert_gapless_slots(rows: list) -> None:
 
 def test_shards_are_the_leaves_of_a_plain_tree(spark):
     table = points(spark, 2_000)
-    rows = assign_shards(table, ["x", "y"], "size", target_bytes=10_000, keep=table.columns).collect()
+    sharded = assign_shards(table, ["x", "y"], "size", target_bytes=10_000, keep=table.columns)
+    rows = sharded.collect()
     spreads, sizes = {name: spread(rows, name) for name in "xy"}, Counter()
     for row in rows:
         sizes[row.shard] += row.size
     assert {row.doc_id: row.shard for row in rows} == plain_tree(rows, 0, len(sizes), spreads)
-    assert len(sizes) == -(-sizes.total() // 10_000) and max(sizes.values()) - min(sizes.values()) < 200
+    assert len(sizes) == -(-sizes.total() // 10_000)
+    assert max(sizes.values()) - min(sizes.values()) < 200
     assert_gapless_slots(rows)
 
 
