@@ -32,7 +32,8 @@ def purposes() -> dict[str, str]:
 
 def shop_reports() -> dict[str, Callable[..., DataFrame]]:
     """The reports that need only a shop, and take everything else as keyword arguments."""
-    return _reports_on("shop", (audiences, brands, cross_selling, identity, loyalty, revenue, spending))
+    modules = (audiences, brands, cross_selling, identity, loyalty, revenue, spending)
+    return _reports_on("shop", modules)
 
 
 def booking_reports() -> dict[str, Callable[..., DataFrame]]:
@@ -42,7 +43,8 @@ def booking_reports() -> dict[str, Callable[..., DataFrame]]:
 
 def _reports_on(tables: str, modules: Iterable[ModuleType]) -> dict[str, Callable]:
     def required(function: Callable) -> list[str]:
-        return [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
+        parameters = inspect.signature(function).parameters.values()
+        return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
 
     return {name: f for name, f in _public_functions(modules).items() if required(f) == [tables]}
 

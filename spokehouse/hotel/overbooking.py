@@ -32,6 +32,7 @@ def stay_loads(
     expansion and the window, however many bookings there are.
     """
     arrival = F.unix_date("arrival_date").cast("long")
+    opening, closing = F.lit(day_number(period.first)), F.lit(day_number(period.last))
     covering = (
         bookings.filter(stays.is_confirmed() & stays.has_night_in(period))
         .withColumn("arrival_date", stays.arrival_date())
@@ -39,8 +40,8 @@ def stay_loads(
             "booking_id",
             "arrival_date",
             or_zero(stays.guests()).alias("n_guests"),
-            F.greatest(arrival, F.lit(day_number(period.first))).alias("first_night"),
-            F.least(arrival + stays.nights() - 1, F.lit(day_number(period.last))).alias("last_night"),
+            F.greatest(arrival, opening).alias("first_night"),
+            F.least(arrival + stays.nights() - 1, closing).alias("last_night"),
             (arrival - F.col("lead_time")).alias("booked_on"),
         )
         .withColumn("pattern", F.concat_ws("/", *_PATTERN))

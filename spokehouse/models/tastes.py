@@ -1,8 +1,9 @@
 """Groups of customers with a common taste, learned from who bought what.
 
 The model is a mixture of multinomials, fitted by expectation maximization. Every purchase adds
-evidence about its buyer's group, and every buyer adds weight to their groups' shares of the product.
-So a round costs two joins of the purchases, and purchases are never paired with each other.
+evidence about its buyer's group, and every buyer adds weight to their groups' shares of the
+product. So a round costs two joins of the purchases, and purchases are never paired with each
+other.
 """
 
 from collections.abc import Callable
@@ -30,20 +31,22 @@ class Tastes(NamedTuple):
 
 
 def learn_tastes(history: DataFrame, scratch: Scratch, n_groups: int, n_rounds: int) -> Tastes:
-    """Learn from one row per ``customer_id`` and ``product_id``, with the ``times`` it was bought."""
+    """Learn from one row per ``customer_id`` and ``product_id``, with the ``times`` bought."""
 
     def sum_by_group(term: Callable[[int], Column]) -> Column:
-        return F.array(*(F.sum(F.floor(term(group) * _UNITS)) / _UNITS for group in range(n_groups)))
+        in_units = (F.sum(F.floor(term(group) * _UNITS)) for group in range(n_groups))
+        return F.array(*(total / _UNITS for total in in_units))
 
     def memberships(described: DataFrame) -> DataFrame:
         evidence = sum_by_group(lambda group: F.col("log_lifts")[group] * F.sqrt("times"))
         odds = F.transform("evidence", lambda own: F.exp(own - F.array_max("evidence")))
         total = F.aggregate("odds", F.lit(0.0), lambda so_far, own: so_far + own)
+        membership = F.zip_with("odds", F.array_repeat(total, n_groups), F.try_divide)
         return (
             described.groupBy("customer_id")
             .agg(F.count("*").alias("n_bought"), evidence.alias("evidence"))
             .withColumn("odds", odds)
-            .withColumn("membership", F.zip_with("odds", F.array_repeat(total, n_groups), F.try_divide))
+            .withColumn("membership", membership)
             .select("customer_id", "n_bought", "membership")
         )
 

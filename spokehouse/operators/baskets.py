@@ -4,9 +4,9 @@ All functions take *members*: one row per distinct ``basket`` and ``item``, with
 ``size``. Pairing up a basket of n items costs n * n rows, so one bulk order could outweigh all
 others. Three things prevent that, and none changes a result:
 
-* For frequent pairs, each item sets its few largest baskets aside and looks for no partners in them.
-  This is the prefix filter of set-similarity joins (Chaudhuri et al., "A Primitive Operator for
-  Similarity Joins in Data Cleaning", 2006).
+* For frequent pairs, each item sets its few largest baskets aside and looks for no partners in
+  them. This is the prefix filter of set-similarity joins (Chaudhuri et al., "A Primitive Operator
+  for Similarity Joins in Data Cleaning", 2006).
 * For neighbours, the items that lie in the same bulk baskets are counted as one class.
 * Wherever rows do meet, they meet in blocks of bounded size, which Spark spreads over its tasks.
 """

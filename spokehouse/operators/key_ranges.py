@@ -34,7 +34,7 @@ def range_starts(rows: DataFrame, key: str, size: int | None = None) -> set[int]
 
 
 def range_start(key: Column, starts: Collection[int]) -> Column:
-    """The greatest of ``starts`` that is not above ``key``, by binary search; else the lowest id."""
+    """The greatest of ``starts`` not above ``key``, by binary search, or the lowest id."""
     ordered = sorted({LOWEST_ID, *starts})
     table = F.lit(np.array(ordered, np.int64))
     steps = F.lit([1 << bit for bit in reversed(range(len(ordered).bit_length()))])

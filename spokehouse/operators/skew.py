@@ -17,8 +17,7 @@ _known_hot_keys: dict[tuple, list] = {}
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -43,12 +42,12 @@ def frequent_keys(rows: DataFrame, key: str, share: float = HOT_SHARE) -> list:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The :func:`frequent_keys`, found only once for the same column of the same files.
+    """The :func:`frequent_keys`, found only once for the same column of the same table.
 
     They only balance a join, so an answer that has become stale could not change a result.
     """
     keys = rows.select(key)
-    source = keys.dtypes[0], keys.semanticHash(), hash(frozenset(keys.inputFiles()))
+    source = keys.dtypes[0], keys.semanticHash(), _estimated_bytes(keys)
     found = _known_hot_keys.get(source)
     if found is None:
         if len(_known_hot_keys) >= _MAX_KNOWN:
@@ -129,6 +128,10 @@ def salted_join(
     return joined.drop("_key", "_salt", "_copy")
 
 
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _match(key: str, where: Column | None) -> Column:
     same_key = F.col(key) == F.col("_key")
     return same_key if where is None else same_key & where

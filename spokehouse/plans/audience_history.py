@@ -21,10 +21,12 @@ def update_audiences(
 
     The folders are ``senior_professionals``, ``lapsed_car_owners`` and ``audience_history``. The
     history is worked out from birthdays and order dates, not by comparing one day's list with the
-    next. So skipped days need no catching up, and an order that is entered late is taken account of.
+    next. So skipped days need no catching up, and an order that is entered late is taken account
+    of.
     """
     as_of = as_of or date.today()
-    known = Shop.of(customer=shop.customers, orders=shop.orders.filter(F.col("order_date") <= as_of))
+    placed = shop.orders.filter(F.col("order_date") <= as_of)
+    known = Shop.of(customer=shop.customers, orders=placed)
     tables = {
         "audience_history": audience_history(shop, Period(since, as_of)),
         "senior_professionals": audiences.senior_professionals(known, as_of=as_of),

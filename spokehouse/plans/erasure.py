@@ -27,9 +27,9 @@ def start_tables(spark: SparkSession, stored: Shop, feeds: Shop, target: str) ->
 def erase_customers(spark: SparkSession, target: str, customer_ids: DataFrame) -> DataFrame:
     """Erase each listed ``customer_id`` from the four tables that :func:`start_tables` set up.
 
-    Only the id ranges with a listed customer are rewritten, and no old file of them stays. Orders go
-    first, so that a stop leaves none that points to a deleted customer; running the job again then
-    finishes it. Returns the counts per table, which are also written to ``erasure_report``.
+    Only the id ranges with a listed customer are rewritten, and no old file of them stays. Orders
+    go first, so that a stop leaves none that points to a deleted customer; running the job again
+    then finishes it. Returns the counts per table, which are also written to ``erasure_report``.
     """
     orders, customers = _tables(spark, target, ORDERS), _tables(spark, target, CUSTOMER)
     tables = orders | customers
@@ -61,8 +61,8 @@ def erase_customers(spark: SparkSession, target: str, customer_ids: DataFrame) -
 
 def _tables(spark: SparkSession, target: str, table: RetailTable) -> dict[str, KeyedTable]:
     """The stored rows and the feed lines of one retail table, by their names in ``target``."""
-    layouts = {
-        table.export_name: (table.schema, table.key),
-        table.feed_name: (table.feed_schema, "line_id"),
+    stored, feed = table.export_name, table.feed_name
+    return {
+        stored: KeyedTable(spark, f"{target}/{stored}", table.schema, table.key),
+        feed: KeyedTable(spark, f"{target}/{feed}", table.feed_schema, "line_id"),
     }
-    return {name: KeyedTable(spark, f"{target}/{name}", *layout) for name, layout in layouts.items()}

@@ -1,8 +1,9 @@
 """Revenue by industry, kept current by passing only the changes up from lines to customers.
 
 Three tables hold the latest line of each order line, order and customer, the last two with the sums
-over their children. A *step* applies new lines to the lowest table, and hands the difference between
-its old and new rows to the table above. So it reads and rewrites only the keys that are touched.
+over their children. A *step* applies new lines to the lowest table, and hands the difference
+between its old and new rows to the table above. So it reads and rewrites only the keys that are
+touched.
 """
 
 from collections.abc import Callable
@@ -64,7 +65,8 @@ class RunningRevenue:
             {"n": F.lit(1), "n_priced": revenue.isNotNull().cast("int"), "revenue": revenue}
         )
         buyer = F.when(sales.is_approved(), F.col("customer_id")).alias("customer_id")
-        orders = self._update(step, ORDERS, stack([news(ORDERS, buyer), _change(lines, "order_id")]))
+        amounts = _change(lines, "order_id")
+        orders = self._update(step, ORDERS, stack([news(ORDERS, buyer), amounts]))
         counted = _change(orders.filter(F.col("n") > 0).withColumn("n", F.lit(1)), "customer_id")
         customers = self._update(step, CUSTOMER, stack([news(CUSTOMER, INDUSTRY), counted]))
 

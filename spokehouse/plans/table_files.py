@@ -23,9 +23,9 @@ def load_table_files(spark: SparkSession, source: str, target: str, sep: str = "
     """Replace the four tables in ``target`` by the files under ``<source>/<table name>``.
 
     Such files do not say which of two lines is the later, so each line has the first outcome that
-    applies. It is *invalid* if it breaks the field rules, a *conflict* if the valid lines of its key
-    differ in a value, a *repeat* unless it is the one line of its key that counts, an *orphan* if it
-    points to a parent that was not loaded, and *loaded* otherwise.
+    applies. It is *invalid* if it breaks the field rules, a *conflict* if the valid lines of its
+    key differ in a value, a *repeat* unless it is the one line of its key that counts, an *orphan*
+    if it points to a parent that was not loaded, and *loaded* otherwise.
 
     Invalid, conflicting and orphan lines go to ``quarantine/<table>`` with their reason. The result
     depends on the files alone, so a stopped load is simply run again. Returns the counts per table,

@@ -31,8 +31,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# With Unicode's non-characters as separator and quote, the CSV reader yields whole lines. Unlike the
-# text reader it knows the first line of a file, and skips it.
+# With Unicode's non-characters as separator and quote, the CSV reader yields whole lines. Unlike
+# the text reader it knows the first line of a file, and skips it.
 _WHOLE_LINES = {"header": True, "sep": chr(0xFDD0) * 4, "quote": chr(0xFDD1), "escape": chr(0xFDD1)}
 _FILES = {"lineSep": "\n", "recursiveFileLookup": True}
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
@@ -88,13 +88,13 @@ def join_lines(lines: DataFrame, sep: str) -> DataFrame:
 def split_fields(records: DataFrame, names: Sequence[str], sep: str) -> DataFrame:
     """The fields as text. A malformed record, as one of another length, is also in ``UNPARSED``."""
     record = F.col("record")
-    without_cr = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    without_cr = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1))
     schema = ", ".join(f"{name} string" for name in [*names, UNPARSED])
     options = {**DIALECT, "sep": sep, "columnNameOfCorruptRecord": UNPARSED}
     left_open = _has_unpaired_quote("record") & matches(record, _patterns(sep)[0])
     # As the output of a generator the fields are parsed once, however many filters use them.
     return (
-        records.select(without_cr.alias("record"))
+        records.select(without_cr.otherwise(record).alias("record"))
         .select("record", F.inline(F.array(F.from_csv(record, schema, options))))
         .select(*names, F.coalesce(UNPARSED, F.when(left_open, record)).alias(UNPARSED))
     )
@@ -136,14 +136,15 @@ def _splits(lines: DataFrame) -> DataFrame:
 def _broken_records(body: DataFrame, sep: str) -> DataFrame:
     """The ``number`` of each line in a record of several lines, with that of the ``first``.
 
-    Such a record starts and ends with an unpaired quote and has none between. Only two flags of each
-    such line pass through the window over its file.
+    Such a record starts and ends with an unpaired quote and has none between. Only two flags of
+    each such line pass through the window over its file.
     """
     opening, closing = (matches(F.col("line"), pattern) for pattern in _patterns(sep))
     in_file = Window.partitionBy("file").orderBy("first")
     near = F.col("last") - F.col("first") < MAX_RECORD_LINES
     fits = (F.col("opens") & F.lead("closes").over(in_file) & near).eqNullSafe(True)
-    # A line that could both close and open a record closes one, so in a chain every other pair holds.
+    # A line that could both close and open a record closes one, so in a chain every other pair
+    # holds.
     chain_start = F.max(F.when(F.col("fits"), 0).otherwise(F.col("place"))).over(in_file)
     return (
         body.filter(_has_unpaired_quote())

@@ -57,7 +57,7 @@ class KeyedTable:
             self.replace(rows)
 
     def replace(self, rows: DataFrame, keys_like: DataFrame | None = None) -> None:
-        """Write the table anew. Its ranges are fitted to ``keys_like``, if that is cheaper to scan."""
+        """Write the table anew. Its ranges are fitted to ``keys_like``, if that scans faster."""
         keys = rows if keys_like is None else keys_like
         starts = () if self.range_of else range_starts(keys, self.key)
         write_table(self._with_range(rows, starts), self.path, [RANGE])
@@ -99,7 +99,8 @@ class KeyedTable:
             changes = write_table(changes.select(*self.schema.names, _IS_DELETED), staged)
             touched, new_starts = self._plan_ranges(stored, changes)
             if touched:
-                kept = stored.filter(F.col(RANGE).isin(touched)).join(changes, self.key, "left_anti")
+                nearby = stored.filter(F.col(RANGE).isin(touched))
+                kept = nearby.join(changes, self.key, "left_anti")
                 write_split(self._with_range(kept, touched | new_starts), f"{staged}/_kept", RANGE)
             for start in touched | new_starts:
                 folders.make_folder(self.spark, f"{staged}/_kept/{RANGE}={start}")

@@ -61,7 +61,8 @@ def track_occupancy(run: StreamRun, *, period: Period = REPORTING_YEARS) -> Data
 
     A row that is sent again counts once, however much later it comes. So the state holds one entry
     for each distinct confirmed booking with a night in the period, and has no watermark. It is kept
-    in ``spark.sql.shuffle.partitions`` parts; that number and the period are fixed by the first run.
+    in ``spark.sql.shuffle.partitions`` parts; that number and the period are fixed by the first
+    run.
     """
     _require_same_period(run, period)
     counts = stays.is_confirmed() & stays.has_night_in(period)

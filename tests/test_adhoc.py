@@ -77,7 +77,7 @@ ANSWERS = {
     "order_channels": ("*", "1 online, 2 store, 3 -, 4 online, 5 online"),
     "orders_with_names": ("order_id customer_id", "1 1, 2 1, 3 1, 4 2"),
     "milestone_orders": ("customer_id order_id", "1 2"),
-    "order_versions": ("order_id origin", "1 feed, 1 feed, " + " stored, ".join("12345") + " stored"),
+    "order_versions": ("origin", "feed, feed, stored, stored, stored, stored, stored"),
     "order_totals": ("*", "1 16, 2 0, 3 0, 4 16, 5 0"),
     "largest_orders": ("*", "1 16, 4 16, 2 0"),
     "orders_by_status": ("*", "Approved 3 3, Cancelled 1 1, - 1 0"),

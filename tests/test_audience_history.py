@@ -15,7 +15,8 @@ def test_a_senior_enters_on_the_day_they_complete_their_36th_year(build):
     born = ["1950-01-01", "1864-02-29", "1864-12-31", "1865-01-01", "1800-01-01", None]
     shop = build.shop([customer(n, "IT", job_title="Senior", dob=d) for n, d in enumerate(born)])
     history = audience_history(shop, Period(day("1900-01-01"), day("1900-12-31")))
-    assert spans(history) == [(1, "1900-03-01", None), (2, "1900-12-31", None), (4, "1900-01-01", None)]
+    entered = {1: "1900-03-01", 2: "1900-12-31", 4: "1900-01-01"}
+    assert spans(history) == [(*entry, None) for entry in entered.items()]
 
 
 def test_an_owner_leaves_with_an_order_and_returns_a_year_after_the_last(build):

@@ -180,7 +180,8 @@ def test_neighbour_counts_are_exact(members, memberships, block_size, bulk_size)
 def test_many_overlapping_bulk_baskets_are_counted_exactly(spark):
     """Item n lies in basket b if bit b of n % 256 is set, and in a small basket with item n ^ 1."""
     items = spark.range(204_800)
-    bulk = items.withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(7)))).filter("getbit(id, b) = 1")
+    bulk = items.withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(7))))
+    bulk = bulk.filter("getbit(id, b) = 1")
     small = items.withColumn("b", 8 + F.shiftright("id", 1))
     counts = baskets.neighbour_counts(baskets.basket_members(bulk.union(small), "b", "id"))
     expected = {n: 800 * (256 - 2 ** (8 - n.bit_count())) - (n > 0) + (n < 2) for n in range(256)}

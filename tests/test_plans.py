@@ -194,7 +194,8 @@ def test_history_is_the_same_in_one_go_in_steps_and_repeated(spark, awkward_expo
 def test_an_order_sees_the_segment_that_was_known_on_its_date(build, either_join):
     stored = build.shop([customer(1, wealth_segment="stored")]).customers
     changes = [(5, 1, "first"), (5, 1, "second"), (7, 1, "x" * 300), (6, 2, "new")]
-    dates = [(1, jan(4)), (1, jan(5)), (1, jan(9)), (1, None), (2, jan(5)), (2, jan(6)), (None, jan(6))]
+    dates = [(1, jan(4)), (1, jan(5)), (1, jan(9)), (1, None)]
+    dates += [(2, jan(5)), (2, jan(6)), (None, jan(6))]
     feeds = build.feeds(
         [sent(on, customer(who, wealth_segment=segment)) for on, who, segment in changes],
         orders=[order(n, *placed) for n, placed in enumerate(dates)],
@@ -263,7 +264,8 @@ def test_reports_check_their_input_before_writing(spark, stored, tmp_path):
 def test_hotel_analysis_replaces_its_tables_after_a_stop_and_on_a_second_run(spark, tmp_path):
     def deliver(*booking_ids: str) -> None:
         stay = "2,1,0,2,,0,,10,2019,1,31,Online,1,0,0,50,0,Not_Canceled"
-        (source / "hotel.csv").write_text("\n".join(["header", *(f"{b},{stay}" for b in booking_ids)]))
+        lines = [f"{booking_id},{stay}" for booking_id in booking_ids]
+        (source / "hotel.csv").write_text("\n".join(["header", *lines]))
 
     source, target = tmp_path / "files", f"{tmp_path}/study"
     source.mkdir()

@@ -154,7 +154,14 @@ def test_ranges_fit_the_ids_and_one_change_rewrites_one_range_once(spark, build,
 
 @pytest.mark.parametrize(
     ("keys", "near"),
-    [([], []), ([None], []), ([5, 7], [5, 7]), ([-1, FAR], [-1, FAR]), ([5, 7, FAR], [5, 6, 7, FAR])],
+    [
+        ([], []),
+        ([None], []),
+        ([5, 7], [5, 7]),
+        ([-1, FAR], [-1, FAR]),
+        ([7, FAR], [7, FAR]),
+        ([5, 7, FAR], [5, 6, 7, FAR]),
+    ],
 )
 def test_only_rows_near_the_keys_pass(build, keys, near):
     ids = build.frame("k long", zip([-1, 4, 5, 6, 7, 8, 10**6, FAR, FAR + 1, None]))

@@ -8,7 +8,12 @@ from tests.interruptions import stopped_at
 
 # Made-up files, in which customer 2 has two versions and takes order 2 and its line along.
 FILES = {
-    "customer": ['1;" Ada ";"a;\r\n""b"""' + ";" * 12, "2;Bo" + ";" * 13, "2;bo" + ";" * 13, "3;short"],
+    "customer": [
+        '1;" Ada ";"a;\r\n""b""";;;;;;;;;;;;',
+        "2;Bo;;;;;;;;;;;;;",
+        "2;bo;;;;;;;;;;;;;",
+        "3;short",
+    ],
     "product": ["1;A;;;;1.5;2", "", '"1"; A ;"";;;1.50;2.0', "   ", "2;B;;;;dear;", ";C;;;;;"],
     "orders": ["1;1;2019-01-01;y;Approved", "2;2;;;", "2;2;;;", "3;;;;"],
     "order_items": ["1;1;1;3.0;10;4", "2;2;1;1;10;4", "3;3;2;1;10;4"],
@@ -30,13 +35,15 @@ def test_each_line_has_one_outcome_and_a_restart_ends_with_the_same_tables(spark
         ("orders", 4, 0, 0, 1, 1, 2, 8, 0),
         ("product", 4, 2, 0, 1, 0, 1, 1, 3.5),
     ]
-    assert bag(read_shop(spark, target).customers, "first_name", "last_name") == [("Ada", 'a;\r\n"b"')]
+    names = bag(read_shop(spark, target).customers, "first_name", "last_name")
+    assert names == [("Ada", 'a;\r\n"b"')]
     assert bag(spark.read.parquet(f"{target}/quarantine/customer"), "first_name", "reason") == [
         ("Bo", "customer_id: conflict"),
         ("bo", "customer_id: conflict"),
         ("short", "unparsed_line: malformed"),
     ]
-    assert bag(spark.read.parquet(f"{target}/quarantine/order_items"), "order_item_id", "reason") == [
+    refused_lines = spark.read.parquet(f"{target}/quarantine/order_items")
+    assert bag(refused_lines, "order_item_id", "reason") == [
         (2, "order_id: missing_parent"),
         (3, "product_id: missing_parent"),
     ]
