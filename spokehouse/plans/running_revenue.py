@@ -6,7 +6,6 @@ between its old and new rows to the table above. So it reads and rewrites only t
 touched.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame

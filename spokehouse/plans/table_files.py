@@ -46,7 +46,7 @@ def load_table_files(spark: SparkSession, source: str, target: str, sep: str = "
 
 
 def _with_conflicts(checked: CheckedLines) -> CheckedLines:
-    """Refuse all valid lines of a key that has several versions. Copies merge before the shuffle."""
+    """Refuse all valid lines of a key with several versions. Copies merge before the shuffle."""
     table = checked.table
     versions = checked.valid.distinct().groupBy(table.key).agg(F.count("*").alias("n_versions"))
     disputed = measured(versions.filter(F.col("n_versions") > 1))
