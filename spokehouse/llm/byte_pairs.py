@@ -3,6 +3,7 @@
 import heapq
 import json
 import re
+from array import array
 from dataclasses import dataclass
 from functools import cache, cached_property
 from pathlib import Path
@@ -131,19 +132,21 @@ class Vocabulary:
         return Ragged(ids.astype(np.int32), result.offsets).where(ids >= 0)
 
     def _merge_by_heap(self, word: np.ndarray) -> list[int]:
+        def rank_at(at: int) -> int | None:
+            return self._rank_of.get(ids[at] << 32 | ids[following[at]])
+
         def offer(at: int) -> None:
-            pair = ids[at] << 32 | ids[following[at]]
-            if pair in self._rank_of:
-                heapq.heappush(queue, (self._rank_of[pair], at, pair))
+            if (rank := rank_at(at)) is not None:
+                heapq.heappush(queue, rank << 32 | at)
 
         ids, queue = [-1, *self.byte_ids[word].tolist(), -1], []
-        previous, following = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
+        previous, following = array("i", range(-1, len(ids))), array("i", range(1, len(ids) + 1))
         for at in range(1, len(ids) - 1):
             offer(at)
         while queue:
-            rank, at, pair = heapq.heappop(queue)
-            gone = following[at]
-            if pair == ids[at] << 32 | ids[gone]:
+            rank, at = divmod(heapq.heappop(queue), 1 << 32)
+            if rank == rank_at(at):
+                gone = following[at]
                 ids[at], ids[gone] = int(self.merged[rank]), -1
                 following[at], previous[following[gone]] = following[gone], at
                 offer(previous[at])

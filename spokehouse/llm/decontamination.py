@@ -213,7 +213,8 @@ def _seeds(items: DataFrame, counts: DataFrame, rule: LeakRule) -> DataFrame:
         .filter(F.isnotnull("gram"))
         .withColumn("rank", F.percent_rank().over(in_item.orderBy("chance")))
         .filter((F.col("rank") <= 0.5) | (F.col("chance") * n_grams <= rule.chance_hits))
-        .select("gram", "item", "at_in_item")
+        .groupBy("item", "gram")
+        .agg(F.min("at_in_item").alias("at_in_item"))
     )
 
 

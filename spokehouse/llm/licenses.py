@@ -29,7 +29,7 @@ _LICENSING = (
 )
 # A sentence ends at a full stop, other than that of "v. 2.0", or at a line without a letter.
 _SENTENCE_BREAK = r"\.(?<!\bv\.)\s+|\n[^\p{L}\n]*\n"
-_WORD = r"\d+(?:\.\d+)+|[\p{L}\d]+"
+_WORD = r"\d++(?:\.\d++)++|[\p{L}\d]+"
 
 _RESULT_NAMES = ("license", "similarity", "origin", "license_path")
 

@@ -99,7 +99,7 @@ def test_similarity_is_the_cosine_of_the_weighted_terms(spark):
 
 def test_odd_rows_and_paths(spark, without_broadcasts):
     rows = [(*row, [None, "", "a/", "a/b"][n % 4]) for n, row in enumerate(ODD_ROWS * 2)]
-    rows.append((None, MIT, "LICENSE"))
+    rows += [(None, MIT, "LICENSE"), (20, "License " + "1." * 50_000, "long-version")]
     result = scan_licenses(with_clashing_columns(documents(spark, rows, "path")))
     expected = [(doc_id, path, None if path is None else "MIT") for doc_id, _, path in rows]
     assert ordered(result.select("doc_id", "path", "license").collect()) == ordered(expected)
