@@ -26,13 +26,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that occur twice or more, and drop documents that were nothing else."""
-    other_columns = texts.carried(docs.columns).withField("text", F.lit(""))
+    # The row travels without its text, except for whether that was null.
+    other_columns = texts.carried(docs.columns).withField("text", F.left("text", F.lit(0)))
     packed = docs.select("doc_id", "text", other_columns.alias("row"))
     cut = repeats.remove_repeats(packed, whole_characters=True, keep=["row"])
-    text = F.col("kept").cast("string")
+    text = F.concat("row.text", F.col("kept").cast("string"))
     row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
-        n_chars = F.length(text).cast(docs.schema["n_chars"].dataType)
+        shorter = F.when(F.col("n_removed") > 0, F.length(text))
+        n_chars = F.coalesce(shorter.cast(docs.schema["n_chars"].dataType), "row.n_chars")
         row = row.withField("n_chars", n_chars)
     emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_bytes"))
     return cut.filter(~emptied).select(row.alias("row")).select("row.*")
