@@ -141,3 +141,16 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         keep=["doc_id", "size", "text_crc32", "law"],
     )
     return sharded.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+ALL_QUERIES = (
+    language_model_scores,
+    repeated_passages,
+    document_quality,
+    benchmark_contamination,
+    token_round_trip,
+    near_duplicate_classes,
+    toxicity_scores,
+    document_languages,
+    document_shards,
+)

@@ -12,26 +12,16 @@ import pytest
 from tokenizers import Tokenizer
 
 from spokehouse.llm import queries
+from spokehouse.llm.__main__ import main
+from spokehouse.llm.queries import ALL_QUERIES
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, ordered
 
-QUERIES = [
-    queries.language_model_scores,
-    queries.near_duplicate_classes,
-    queries.document_shards,
-    queries.benchmark_contamination,
-    queries.repeated_passages,
-    queries.document_quality,
-    queries.token_round_trip,
-    queries.toxicity_scores,
-    queries.document_languages,
-]
-
 
 def run_all(spark, folder: str) -> dict:
     """Each query's coming rows. They run side by side, since each mostly waits for small jobs."""
     with ThreadPoolExecutor(4) as pool:
-        return {q: pool.submit(lambda query: query(spark, folder).collect(), q) for q in QUERIES}
+        return {q: pool.submit(lambda run: run(spark, folder).collect(), q) for q in ALL_QUERIES}
 
 
 def fold(doc_id: int, n_folds: int) -> int:
@@ -61,7 +51,7 @@ def on_no_rows(spark, empty_corpus):
     return run_all(spark, empty_corpus)
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", ALL_QUERIES)
 def test_every_odd_row_gets_a_whole_result(on_odd_rows, query):
     rows = on_odd_rows[query].result()
     assert Counter(row.doc_id for row in rows) == Counter(doc_id for doc_id, _ in ODD_ROWS)
@@ -69,11 +59,16 @@ def test_every_odd_row_gets_a_whole_result(on_odd_rows, query):
     assert null_columns <= {"doc_id", "class_id", "item_id", "grown_shard"}
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", ALL_QUERIES)
 def test_empty_tables_give_no_rows(on_no_rows, query):
     assert on_no_rows[query].result() == []
 
 
+def test_a_query_runs_from_the_command_line(spark, odd_corpus, tmp_path):
+    main(["document_languages", "--tables", odd_corpus, "--target", str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/document_languages").count() == len(ODD_ROWS)
+
+
 def test_language_model_scores(docs, result_of):
     rows = result_of(queries.language_model_scores)
     training = [doc["text"] for doc in docs if fold(doc["doc_id"], 7) != 2]
