@@ -27,10 +27,12 @@ def rows_per_range(n_rows: int) -> int:
 
 def range_starts(rows: DataFrame, key: str, size: int | None = None) -> set[int]:
     """The ids at which to cut ``rows`` into ranges of about ``size`` rows, or of a fitting size."""
-    shares = F.lit(np.arange(MAX_RANGES) / MAX_RANGES)
-    n_rows, quantiles = rows.agg(F.count(key), F.percentile_approx(key, shares)).first()
+    n_rows = rows.count()
     n_ranges = min(math.ceil(n_rows / (size or rows_per_range(n_rows))), MAX_RANGES)
-    return {quantiles[number * MAX_RANGES // n_ranges] for number in range(1, n_ranges)}
+    if n_ranges <= 1:
+        return set()
+    shares = [number / n_ranges for number in range(1, n_ranges)]
+    return set(rows.agg(F.percentile_approx(key, shares)).first()[0] or ())
 
 
 def range_start(key: Column, starts: Collection[int]) -> Column:
