@@ -78,7 +78,8 @@ def remove_repeats(
     n_buckets = max(n_suffixes // SUFFIXES_PER_BUCKET, shuffle_partitions(docs.sparkSession))
 
     # Both joins read the same columns of the documents, so Spark shuffles them only once. What a
-    # task sends depends on what it saw before, so a retried one must see its rows in the same order.
+    # task sends depends on what it saw before, so a retried one must see its rows in the same
+    # order.
     runs = texts.map_blocks(
         keyed.join(shared, "key").sortWithinPartitions("key"),
         partial(_sort_locally, min_bytes, n_buckets),
