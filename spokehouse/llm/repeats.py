@@ -12,10 +12,13 @@ offset. Neighbouring windows mostly share it; together they form a *stretch*.
 3. Each bucket merges its runs with loser trees. A window is repeated if another anchor shares all
    its bytes before and after the anchor, which the two LCP arrays tell.
 
+A *crowded* anchor, as in a line that a third of all documents share, would overload its bucket. Its
+stretches are cut out as *pieces* and go through the same steps with longer anchors, which reach
+into the bytes that tell them apart. In the third round an anchor is a whole window.
+
 Hashes only route suffixes. Every repeat is established on the bytes, and none is missed.
 """
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple, Self
@@ -27,9 +30,11 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm import arrays, texts
 from spokehouse.llm.arrays import Ragged, lists_of, run_offsets, structs_of
+from spokehouse.llm.bounded import HashFilter
 from spokehouse.llm.suffix_runs import RUN_TYPE, merge_runs, sorted_runs
-from spokehouse.llm.texts import KEEP_ID, KEY_TYPE, LARGE_BLOCK_BYTES, Block, Columns
+from spokehouse.llm.texts import KEEP_ID, LARGE_BLOCK_BYTES, Block, Columns
 from spokehouse.operators.skew import lookup
+from spokehouse.operators.stacking import stack
 from spokehouse.session import shuffle_partitions
 from spokehouse.sources.parquet import Scratch, materialize
 
@@ -41,9 +46,15 @@ _SORTED_BYTES_AT_ONCE = 1 << 22
 _REMEMBERED_BYTES = 1 << 24
 _POSITION_MASK = np.uint64((1 << 24) - 1)
 
-_SPAN = f"key {KEY_TYPE}, start long, end long"
+# From round to round, a window has this many times fewer places for its anchor.
+_NARROWING = 12
+
+# A piece is named by its document and where it starts there. In the first round it is a whole text.
+_KEY_TYPE = "struct<doc_id long, text_hash long, origin long>"
+_KEY = f"key {_KEY_TYPE}"
+_SPAN = f"{_KEY}, start long, end long"
 _RUNS = (
-    f"bucket long, places array<struct<key {KEY_TYPE}, anchor long>>, forward {RUN_TYPE}, "
+    f"bucket long, places array<struct<{_KEY}, anchor long>>, forward {RUN_TYPE}, "
     f"backward {RUN_TYPE}, settled array<struct<{_SPAN}>>"
 )
 _RESULT = "n_bytes long, n_removed long, spans array<struct<start long, end long>>, kept binary"
@@ -67,37 +78,79 @@ def remove_repeats(
 
     Args:
         whole_characters: Widen the spans to character boundaries, so that ``kept`` is UTF-8.
-        crowded_above: An anchor with more occurrences would overload its bucket. Its windows are
-            sorted as suffixes of their own and spread over all buckets, with the same result.
+        crowded_above: The occurrences above which an anchor is crowded. No result depends on it.
     """
     if not 1 <= min_bytes <= 1 << 16:
         raise ValueError(f"min_bytes must be from 1 to 65536, not {min_bytes}")
-    keyed = docs.select(texts.document_key(), texts.carried(keep, _RESULT_NAMES), "text")
-    shared = _shared_anchors(keyed, min_bytes, crowded_above)
-    n_suffixes = shared.agg(F.sum("n_suffixes")).first()[0] or 0
-    n_buckets = max(n_suffixes // SUFFIXES_PER_BUCKET, shuffle_partitions(docs.sparkSession))
-
-    # Both joins read the same columns of the documents, so Spark shuffles them only once. What a
-    # task sends depends on what it saw before, so a retried one must see its rows in the same
-    # order.
-    runs = texts.map_blocks(
-        keyed.join(shared, "key").sortWithinPartitions("key"),
-        partial(_sort_locally, min_bytes, n_buckets),
-        _RUNS,
-        *("key", "carried", "shared", "crowded"),
-        block_bytes=LARGE_BLOCK_BYTES,
-    )
+    key = texts.document_key(F.lit(0).alias("origin")).cast(_KEY_TYPE).alias("key")
+    keyed = docs.select(key, texts.carried(keep, _RESULT_NAMES), texts.valid_text().alias("text"))
+    origin = F.col("key.origin")
+    in_document = F.struct(*((origin + F.col(bound)).alias(bound) for bound in ("start", "end")))
     spans = (
-        runs.groupBy("bucket")
-        .applyInArrow(lambda bucket: _repeated_spans(bucket, min_bytes), _SPAN)
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        _find_repeats(keyed, _Sizes(min_bytes, max(min_bytes // 3, 1)), crowded_above)
+        .groupBy(F.col("key").withField("origin", F.lit(0)).cast(_KEY_TYPE).alias("key"))
+        .agg(F.collect_set(in_document).alias("spans"))
     )
+    # This join reads the same columns as that of the first round, so Spark shuffles them only once.
     spanned = keyed.join(spans, "key", "left")
     cut = texts.map_texts(spanned, partial(_cut, whole_characters), _RESULT, ["carried"], "spans")
     return cut.select("carried.*", *_RESULT_NAMES)
 
 
+class _Sizes(NamedTuple):
+    """The bytes of a window, and of an anchor within it."""
+
+    window: int
+    anchor: int
+
+    @property
+    def n_places(self) -> int:
+        return self.window - self.anchor + 1
+
+    def next_round(self) -> Self:
+        return _Sizes(self.window, self.window + 1 - max(self.n_places // _NARROWING, 1))
+
+
+def _find_repeats(pieces: DataFrame, sizes: _Sizes, crowded_above: int) -> DataFrame:
+    """Spans that together cover just the repeated windows of the ``pieces``."""
+    is_crowded = (F.col("total") > crowded_above) & F.lit(sizes.n_places > 1)
+    with Scratch() as scratch:
+        anchors = scratch.store(_list_anchors(pieces, sizes), "anchors")
+        totals = anchors.groupBy("fingerprint").agg(F.sum("n").alias("total"))
+        totals = scratch.store(totals.filter(F.col("total") > 1), "repeated-anchors")
+        to_sort = F.when(~is_crowded, F.col("total"))
+        n_suffixes, any_crowded = totals.agg(F.sum(to_sort), F.bool_or(is_crowded)).first()
+        shared = materialize(
+            lookup(anchors, totals.filter(~is_crowded), "fingerprint", "left_semi", spread_by="key")
+            .groupBy("key")
+            .agg(F.collect_set("fingerprint").alias("shared")),
+            "shared-anchors",
+        )
+        spans = _sort_suffixes(pieces.join(shared, "key"), sizes, n_suffixes or 0)
+        if not any_crowded:
+            return spans
+        crowded = HashFilter.of(totals.filter(is_crowded), F.col("fingerprint"))
+
+    cut_out = materialize(_crowded_stretches(pieces, sizes, crowded), "crowded")
+    key = F.col("key").withField("origin", F.col("key.origin") + F.col("start")).alias("key")
+    shorter = cut_out.filter(F.isnotnull("text")).select(key, "text")
+    settled = cut_out.filter(F.isnull("text")).drop("text")
+    return stack([spans, settled, _find_repeats(shorter, sizes.next_round(), crowded_above)])
+
+
+def _sort_suffixes(pieces: DataFrame, sizes: _Sizes, n_suffixes: int) -> DataFrame:
+    """The repeated spans around the ``shared`` anchors of the pieces."""
+    n_buckets = max(n_suffixes // SUFFIXES_PER_BUCKET, shuffle_partitions(pieces.sparkSession))
+    # What a task sends depends on what it saw before, so a retry must see the rows in the same
+    # order.
+    in_order, sort = pieces.sortWithinPartitions("key"), partial(_sort_locally, sizes, n_buckets)
+    return (
+        texts.map_byte_blocks(in_order, sort, _RUNS, LARGE_BLOCK_BYTES)
+        .groupBy("bucket")
+        .applyInArrow(lambda bucket: _repeated_spans(bucket, sizes.window), _SPAN)
+    )
+
+
 class _Stretches(NamedTuple):
     """Positions in a block: the bytes from ``start`` to ``end`` hold the windows of ``anchor``."""
 
@@ -109,45 +162,42 @@ class _Stretches(NamedTuple):
     def take(self, chosen: np.ndarray | slice) -> Self:
         return _Stretches(*(column[chosen] for column in self))
 
-    def parts(self, size: int) -> Iterator[Self]:
-        return (self.take(slice(first, first + size)) for first in range(0, len(self.start), size))
-
 
-def _stretches(block: Ragged, window: int) -> _Stretches:
+def _stretches(block: Ragged, sizes: _Sizes) -> _Stretches:
     """Divide all windows of the texts into stretches."""
-    data, anchor_bytes = block.values, max(window // 3, 1)
-    changes, anchors = _minimizers(data, window, anchor_bytes)
+    data, window = block.values, sizes.window
+    changes, anchors = _minimizers(data, sizes)
     after_last = (block.ends - window + 1)[block.lengths >= window]
     cuts = np.unique(np.concatenate([changes, block.offsets, after_last]))
     in_one_text = cuts[:-1] + window <= block.ends[block.row_at(cuts[:-1])]
     start, end = cuts[:-1][in_one_text], cuts[1:][in_one_text] + window - 1
     anchor = anchors[np.searchsorted(changes, start, "right") - 1]
-    fingerprint = arrays.hash_spans(data, anchor, anchor + anchor_bytes).view(np.int64)
+    fingerprint = arrays.hash_spans(data, anchor, anchor + sizes.anchor).view(np.int64)
     return _Stretches(start, anchor, end, fingerprint)
 
 
-def _minimizers(data: np.ndarray, window: int, anchor_bytes: int) -> np.ndarray:
+def _minimizers(data: np.ndarray, sizes: _Sizes) -> np.ndarray:
     """The windows at which the anchor moves, and where to: the first position of lowest hash."""
-    n_choices, found = window - anchor_bytes + 1, [np.empty((2, 0), np.int64)]
-    for first in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
-        part = data[first : first + _WINDOWS_AT_ONCE + window - 1]
-        positions = np.arange(len(part) - anchor_bytes + 1, dtype=np.uint64)
-        hashes = arrays.byte_windows(part, min(anchor_bytes, 8))[: len(positions)] * arrays.GOLDEN
+    found = [np.empty((2, 0), np.int64)]
+    for first in range(0, len(data) - sizes.window + 1, _WINDOWS_AT_ONCE):
+        part = data[first : first + _WINDOWS_AT_ONCE + sizes.window - 1]
+        positions = np.arange(len(part) - sizes.anchor + 1, dtype=np.uint64)
+        hashes = arrays.byte_windows(part, min(sizes.anchor, 8))[: len(positions)] * arrays.GOLDEN
         lowest, covered = hashes & ~_POSITION_MASK | positions, 1
-        while covered < n_choices:
-            step = min(covered, n_choices - covered)
+        while covered < sizes.n_places:
+            step = min(covered, sizes.n_places - covered)
             lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
         changes = run_offsets(lowest)[:-1]
         found.append(first + np.stack([changes, (lowest[changes] & _POSITION_MASK).view(np.int64)]))
     return np.concatenate(found, axis=1)
 
 
-def _shared_anchors(keyed: DataFrame, window: int, crowded_above: int) -> DataFrame:
-    """Per document, the fingerprints that are ``shared`` with others, or even ``crowded``."""
+def _list_anchors(pieces: DataFrame, sizes: _Sizes) -> DataFrame:
+    """The ``fingerprint`` of each anchor of each piece, with ``n`` for those that follow alike."""
 
     def list_anchors(blocks: Iterator[Block]) -> Iterator[Columns]:
         for block in blocks:
-            found = _stretches(block.texts, window)
+            found = _stretches(block.texts, sizes)
             row = block.texts.row_at(found.start)
             equal = run_offsets(row, found.fingerprint)
             yield {
@@ -156,68 +206,62 @@ def _shared_anchors(keyed: DataFrame, window: int, crowded_above: int) -> DataFr
                 "n": np.diff(equal),
             }
 
-    with Scratch() as scratch:
-        schema = f"key {KEY_TYPE}, fingerprint long, n int"
-        anchors = scratch.store(texts.map_blocks(keyed, list_anchors, schema, "key"), "anchors")
-        totals = anchors.groupBy("fingerprint").agg(F.sum("n").alias("total"))
-        repeated = scratch.store(totals.filter(F.col("total") > 1), "repeated-anchors")
-        crowded = F.col("total") > crowded_above
-        by_document = (
-            lookup(anchors, repeated, "fingerprint", spread_by="key")
-            .groupBy("key")
-            .agg(
-                F.collect_set("fingerprint").alias("shared"),
-                F.collect_set(F.when(crowded, F.col("fingerprint"))).alias("crowded"),
-                F.sum(F.when(crowded, window).otherwise(1)).alias("n_suffixes"),
-            )
-        )
-        return materialize(by_document, "shared-anchors")
+    schema = f"{_KEY}, fingerprint long, n int"
+    return texts.map_byte_blocks(pieces.select("key", "text"), list_anchors, schema)
+
+
+def _crowded_stretches(pieces: DataFrame, sizes: _Sizes, crowded: HashFilter) -> DataFrame:
+    """The spans of the crowded anchors, with their ``text`` unless they are plainly repeats.
+
+    An anchor that the filter lets through by chance is merely searched twice.
+    """
+    shared = pieces.sparkSession.sparkContext.broadcast(crowded)
+
+    def cut_out(blocks: Iterator[Block]) -> Iterator[Columns]:
+        sent = _SentStretches(sizes)
+        for block in blocks:
+            found, keys = _stretches(block.texts, sizes), block.rows["key"]
+            wanted = found.take(shared.value.may_hold(found.fingerprint))
+            for (start, _, end, _), surplus in sent.split(block.texts, wanted):
+                text = [block.texts.values[a:b].tobytes() for a, b in zip(start, end)]
+                row = block.texts.row_at(start)
+                start, end = start - block.texts.starts[row], end - block.texts.starts[row]
+                yield {"key": keys.take(row), "start": start, "end": end, "text": text}
+                row, start, end = _maximal_spans(block.texts, surplus.start, surplus.end)
+                yield {"key": keys.take(row), "start": start, "end": end, "text": [None] * len(row)}
+
+    return texts.map_byte_blocks(pieces.select("key", "text"), cut_out, f"{_SPAN}, text binary")
 
 
-def _sort_locally(window: int, n_buckets: int, blocks: Iterator[Block]) -> Iterator[Columns]:
-    sent, sent_windows = (_SentStretches(_REMEMBERED_BYTES // window) for _ in range(2))
-    at_once = _SORTED_BYTES_AT_ONCE // window
+def _sort_locally(sizes: _Sizes, n_buckets: int, blocks: Iterator[Block]) -> Iterator[Columns]:
+    sent = _SentStretches(sizes)
     for block in blocks:
-        shared, crowded = (block.rows[name].flatten().to_numpy() for name in ("shared", "crowded"))
-        found, data = _stretches(block.texts, window), block.texts.values.tobytes()
-        for part in found.take(np.isin(found.fingerprint, shared)).parts(at_once):
-            part, surplus = sent.split(data, part)
-            is_crowded = np.isin(part.fingerprint, crowded)
+        found, shared = _stretches(block.texts, sizes), block.rows["shared"].flatten().to_numpy()
+        wanted = found.take(np.isin(found.fingerprint, shared))
+        for to_send, surplus in sent.split(block.texts, wanted):
+            yield from _run_rows(block, to_send, n_buckets)
             yield from _settled_rows(block, surplus, n_buckets)
-            yield from _run_rows(block, part.take(~is_crowded), n_buckets)
-            for crowd in part.take(is_crowded).parts(max(at_once // window, 1)):
-                windows = _single_windows(block.texts, crowd, window)
-                windows, surplus = sent_windows.split(data, windows)
-                yield from _settled_rows(block, surplus, n_buckets)
-                yield from _run_rows(block, windows, n_buckets)
 
 
 class _SentStretches:
     """What a task sent lately. Two copies prove a repeat, so further ones need not be sorted."""
 
-    def __init__(self, capacity: int):
-        self._capacity, self._copies = capacity, Counter()
-
-    def split(self, data: bytes, stretches: _Stretches) -> tuple[_Stretches, _Stretches]:
-        """The stretches to send, and the surplus copies."""
-        if len(self._copies) > self._capacity:
-            self._copies.clear()
-        surplus = np.zeros(len(stretches.start), bool)
-        for at, (start, end) in enumerate(zip(stretches.start.tolist(), stretches.end.tolist())):
-            content = data[start:end]
-            self._copies[content] = n_copies = self._copies.get(content, 0) + 1
-            surplus[at] = n_copies > 2
-        return stretches.take(~surplus), stretches.take(surplus)
-
-
-def _single_windows(block: Ragged, stretches: _Stretches, window: int) -> _Stretches:
-    """Each window as a stretch of its own, anchored at its start and routed by all its bytes."""
-    lengths = stretches.end - stretches.start
-    content = Ragged.of_lengths(block.values[arrays.ranges(stretches.start, lengths)], lengths)
-    within = arrays.ranges(content.starts, lengths - window + 1)
-    fingerprint = arrays.hash_spans(content.values, within, within + window).view(np.int64)
-    start = arrays.ranges(stretches.start, lengths - window + 1)
-    return _Stretches(start, start, start + window, fingerprint)
+    def __init__(self, sizes: _Sizes):
+        self._window, self._n_copies = sizes.window, {}
+
+    def split(self, block: Ragged, stretches: _Stretches) -> Iterator[tuple[_Stretches, ...]]:
+        """The stretches to send and the surplus copies, in parts of bounded size."""
+        data, at_once = block.values.tobytes(), _SORTED_BYTES_AT_ONCE // self._window
+        for first in range(0, len(stretches.start), at_once):
+            if len(self._n_copies) * self._window > _REMEMBERED_BYTES:
+                self._n_copies.clear()
+            part = stretches.take(slice(first, first + at_once))
+            surplus = np.zeros(len(part.start), bool)
+            for at, (start, end) in enumerate(zip(part.start.tolist(), part.end.tolist())):
+                content = data[start:end]
+                self._n_copies[content] = n_copies = self._n_copies.get(content, 0) + 1
+                surplus[at] = n_copies > 2
+            yield part.take(~surplus), part.take(surplus)
 
 
 def _run_rows(block: Block, stretches: _Stretches, n_buckets: int) -> Iterator[Columns]:

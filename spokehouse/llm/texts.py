@@ -43,10 +43,10 @@ def valid_text() -> Column:
     return F.make_valid_utf8(text_or_empty())
 
 
-def document_key() -> Column:
+def document_key(*more: Column) -> Column:
     """The column ``key``, which tells documents apart even where ids are null or repeated."""
     doc_id, text_hash = F.col("doc_id").cast("long"), F.xxhash64(text_or_empty())
-    return F.struct(doc_id.alias("doc_id"), text_hash.alias("text_hash")).alias("key")
+    return F.struct(doc_id.alias("doc_id"), text_hash.alias("text_hash"), *more).alias("key")
 
 
 def carried(keep: Sequence[str], replaced: Iterable[str] = ()) -> Column:
@@ -83,6 +83,16 @@ def map_blocks(
 ) -> DataFrame:
     """The rows that ``job`` makes of each task's blocks, whose rows hold the ``others`` columns."""
     rows = docs.select(valid_text().alias("text"), *others)
+    return map_byte_blocks(rows, job, schema, block_bytes)
+
+
+def map_byte_blocks(
+    rows: DataFrame,
+    job: Callable[[Iterator[Block]], Iterable[Columns]],
+    schema: StructType | str,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Like :func:`map_blocks` with all columns, for a ``text`` of any bytes that is never null."""
     return map_batches(rows, lambda batches: job(_blocks(batches, block_bytes)), schema)
 
 

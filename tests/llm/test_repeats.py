@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spokehouse.llm import suffix_runs
+from spokehouse.llm import repeats, suffix_runs
 from spokehouse.llm.arrays import offsets_of
 from spokehouse.llm.repeats import remove_repeats
 from tests.llm import brute_force
@@ -71,6 +71,14 @@ def test_a_passage_in_a_third_of_the_documents(spark, crowded_above):
     assert_like_brute_force(documents(spark, rows), rows, 200, crowded_above=crowded_above)
 
 
+def test_a_crowded_line_adds_little_to_sort(spark, monkeypatch):
+    n_sorted, sort = [], repeats._sort_suffixes
+    monkeypatch.setattr(repeats, "_sort_suffixes", lambda *a: n_sorted.append(a[2]) or sort(*a))
+    rows = [(n, prose(n, 30) + prose(0)[:170] + prose(n, 30, "zé")) for n in range(1, 500)]
+    assert_like_brute_force(documents(spark, rows), rows, 200, crowded_above=20)
+    assert len(n_sorted) == 2 and sum(n_sorted) < len(rows)
+
+
 def test_a_repeat_needs_the_full_length_within_one_text(spark):
     short, enough, split = prose(1)[:199], prose(2)[:200], prose(3)[:300]
     texts = [f"1{short}1", f"2{short}2", f"3{enough}3", f"4{enough}"]
