@@ -34,6 +34,9 @@ NEAR_DUPLICATE = Similarity()
 NODES_PER_BLOCK = 256
 TEXT_BYTES_PER_BLOCK = 1 << 21
 
+# A signature is much smaller than a text, so a block of a bucket takes this many times the nodes.
+_SIGNATURES_PER_TEXT = 4
+
 # What a task handles at once.
 _PAIRS_AT_ONCE = 1 << 16
 _BYTES_AT_ONCE = 1 << 20
@@ -146,7 +149,7 @@ def _tiles_to_verify(
     """The text of each node, once for every tile in which it has a promising partner."""
     placed = scratch.store(_place(nodes, similarity, block_size, scratch), "placed")
 
-    n_parts = F.ceil(F.col("size") / block_size)
+    n_parts = F.ceil(F.col("size") / (_SIGNATURES_PER_TEXT * block_size))
     own = F.xxhash64("bucket", F.pmod(F.xxhash64("node"), n_parts))
     other = F.xxhash64("bucket", "part")
     in_buckets = (
@@ -156,11 +159,9 @@ def _tiles_to_verify(
         .select("low", "high", "block", "node", "home", "signature")
     )
     screen = partial(_promising_members, similarity)
-    needed = texts.map_batches(_by_tile(in_buckets), screen, "node long, partner long")
-    members = scratch.store(
-        needed.groupBy("node").agg(F.collect_set("partner").alias("partners")).join(placed, "node"),
-        "tile-members",
-    )
+    needed = texts.map_batches(_by_tile(in_buckets), screen, "node long, partners array<long>")
+    partners = F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners")
+    members = scratch.store(needed.groupBy("node").agg(partners).join(placed, "node"), "members")
 
     keyed, key_hash = docs.select(texts.document_key(), "text"), F.xxhash64("key")
     wanted = HashFilter.of(members, key_hash).screen(keyed, key_hash).dropDuplicates(["key"])
@@ -249,10 +250,14 @@ def _promising_members(
     for tiles in _whole_tiles(batches):
         node_of, nodes = arrays.numbered(tiles["node"])
         home_of, homes = arrays.numbered(tiles["home"])
-        for pairs in _promising_pairs(similarity, tiles):
-            found = pc.unique((node_of[pairs] * len(homes) + home_of[pairs[::-1]]).ravel())
-            node, home = np.divmod(found.to_numpy(), len(homes))
-            yield {"node": nodes.take(node), "partner": homes.take(home)}
+        found = [
+            pc.unique((node_of[pairs] * len(homes) + home_of[pairs[::-1]]).ravel())
+            for pairs in _promising_pairs(similarity, tiles)
+        ]
+        node, home = np.divmod(np.unique(np.concatenate(found)), len(homes))
+        by_node = run_offsets(node)
+        partners = arrays.lists_of(by_node, homes.take(home))
+        yield {"node": nodes.take(node[by_node[:-1]]), "partners": partners}
 
 
 def _links(
