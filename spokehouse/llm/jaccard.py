@@ -25,7 +25,7 @@ from spokehouse.llm.bounded import HashFilter
 from spokehouse.llm.minhash import VALUE_TYPE, Similarity
 from spokehouse.llm.texts import KEEP_ID, Block, Columns
 from spokehouse.operators.components import connected_components
-from spokehouse.operators.skew import lookup
+from spokehouse.operators.skew import HOT_SHARE, lookup, salted_join
 from spokehouse.session import shuffle_partitions
 from spokehouse.sources.parquet import Scratch, materialize
 
@@ -59,7 +59,9 @@ def similarity_classes(
     kept = texts.carried(keep, ["class_id", "n_links", "is_first"])
     rows = docs.select(kept, texts.document_key(), _digest())
     first = F.coalesce("first", "key")
-    return lookup(rows, classes, "digest", "left", spread_by="key").select(
+    # The copies have been counted, so finding the hot keys takes no further scan of the texts.
+    hot = [row.digest for row in classes.orderBy(F.desc("n_copies")).head(round(1 / HOT_SHARE))]
+    return salted_join(rows, classes, "digest", hot, "left", spread_by="key").select(
         "carried.*",
         first["doc_id"].alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -135,12 +137,13 @@ def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFr
             nodes.join(linked.groupBy("node").agg(F.sum("n_links").alias("n_near")), "node", "left")
             .filter(n_links > 0)
             .join(connected_components(linked, "node", "linked_to"), "node", "left")
-            .select("digest", "key", n_links.alias("n_links"), F.nvl("root", "node").alias("root"))
+            .withColumns({"n_links": n_links, "root": F.coalesce("root", "node")})
+            .select("digest", "key", "n_copies", "n_links", "root")
         )
         members = scratch.store(members, "members")
         firsts = members.groupBy("root").agg(_lowest_key("key").alias("first"))
         classes = lookup(members, firsts, "root", spread_by="digest")
-        return materialize(classes.select("digest", "first", "n_links"), "classes")
+        return materialize(classes.select("digest", "first", "n_copies", "n_links"), "classes")
 
 
 def _tiles_to_verify(
