@@ -24,7 +24,7 @@ _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
-# Words up to this length are merged side by side, one merge of each per round.
+# Words up to this length are merged side by side, one merge of each per step.
 _SHORT_WORD_BYTES = 48
 
 
@@ -81,7 +81,7 @@ class Vocabulary:
     def merge(self, words: Ragged) -> Ragged:
         """The ids of each word. The merge of lowest rank goes first, and of equal ones the left."""
         is_short = words.lengths <= _SHORT_WORD_BYTES
-        short = self._merge_in_rounds(words.take(np.flatnonzero(is_short)))
+        short = self._merge_side_by_side(words.take(np.flatnonzero(is_short)))
         long = [self._merge_by_heap(words[row]) for row in np.flatnonzero(~is_short)]
         return short.interleave(is_short, Ragged.from_lists(pa.array(long, pa.list_(pa.int32()))))
 
@@ -106,7 +106,7 @@ class Vocabulary:
     def _rank_of(self) -> dict[int, int]:
         return {pair: rank for rank, pair in enumerate(self.pairs.tolist())}
 
-    def _merge_in_rounds(self, words: Ragged) -> Ragged:
+    def _merge_side_by_side(self, words: Ragged) -> Ragged:
         never, position_mask = len(self.pairs), (1 << 32) - 1
 
         def ranks_at(at: np.ndarray) -> np.ndarray:

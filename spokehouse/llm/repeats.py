@@ -14,7 +14,7 @@ offset. Neighbouring windows mostly share it; together they form a *stretch*.
 
 A *crowded* anchor, as in a line that a third of all documents share, would overload its bucket. Its
 stretches are cut out as *pieces* and go through the same steps with longer anchors, which reach
-into the bytes that tell them apart. In the third round an anchor is a whole window.
+into the bytes that tell them apart. At the third level an anchor is a whole window.
 
 Hashes only route suffixes. Every repeat is established on the bytes, and none is missed.
 """
@@ -46,10 +46,10 @@ _SORTED_BYTES_AT_ONCE = 1 << 22
 _REMEMBERED_BYTES = 1 << 24
 _POSITION_MASK = np.uint64((1 << 24) - 1)
 
-# From round to round, a window has this many times fewer places for its anchor.
+# From level to level, a window has this many times fewer places for its anchor.
 _NARROWING = 12
 
-# A piece is named by its document and where it starts there. In the first round it is a whole text.
+# A piece is named by its document and where it starts there. At the first level it is a whole text.
 _KEY_TYPE = "struct<doc_id long, text_hash long, origin long>"
 _KEY = f"key {_KEY_TYPE}"
 _SPAN = f"{_KEY}, start long, end long"
@@ -91,7 +91,7 @@ def remove_repeats(
         .groupBy(F.col("key").withField("origin", F.lit(0)).cast(_KEY_TYPE).alias("key"))
         .agg(F.collect_set(in_document).alias("spans"))
     )
-    # This join reads the same columns as that of the first round, so Spark shuffles them only once.
+    # This join reads the same columns as that of the first level, so Spark shuffles them only once.
     spanned = keyed.join(spans, "key", "left")
     cut = texts.map_texts(spanned, partial(_cut, whole_characters), _RESULT, ["carried"], "spans")
     return cut.select("carried.*", *_RESULT_NAMES)
@@ -107,7 +107,7 @@ class _Sizes(NamedTuple):
     def n_places(self) -> int:
         return self.window - self.anchor + 1
 
-    def next_round(self) -> Self:
+    def next_level(self) -> Self:
         return _Sizes(self.window, self.window + 1 - max(self.n_places // _NARROWING, 1))
 
 
@@ -135,14 +135,13 @@ def _find_repeats(pieces: DataFrame, sizes: _Sizes, crowded_above: int) -> DataF
     key = F.col("key").withField("origin", F.col("key.origin") + F.col("start")).alias("key")
     shorter = cut_out.filter(F.isnotnull("text")).select(key, "text")
     settled = cut_out.filter(F.isnull("text")).drop("text")
-    return stack([spans, settled, _find_repeats(shorter, sizes.next_round(), crowded_above)])
+    return stack([spans, settled, _find_repeats(shorter, sizes.next_level(), crowded_above)])
 
 
 def _sort_suffixes(pieces: DataFrame, sizes: _Sizes, n_suffixes: int) -> DataFrame:
     """The repeated spans around the ``shared`` anchors of the pieces."""
     n_buckets = max(n_suffixes // SUFFIXES_PER_BUCKET, shuffle_partitions(pieces.sparkSession))
-    # What a task sends depends on what it saw before, so a retry must see the rows in the same
-    # order.
+    # What a task sends depends on what it saw before, so a retry needs the rows in the same order.
     in_order, sort = pieces.sortWithinPartitions("key"), partial(_sort_locally, sizes, n_buckets)
     return (
         texts.map_byte_blocks(in_order, sort, _RUNS, LARGE_BLOCK_BYTES)
