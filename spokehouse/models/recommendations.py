@@ -31,7 +31,7 @@ def product_recommendations(
     cutoff: date = date(2018, 6, 30),
     k: int = 10,
     n_groups: int = 16,
-    n_rounds: int = 4,
+    n_passes: int = 4,
 ) -> DataFrame:
     """``k`` unbought products for each customer, from approved purchases up to ``cutoff``.
 
@@ -44,7 +44,7 @@ def product_recommendations(
         popular, learned = side_by_side(
             purchases.sparkSession,
             lambda: scratch.store(_popular_unbought(history, k), "popular"),
-            lambda: _suggestions(learn_tastes(history, scratch, n_groups, n_rounds), k),
+            lambda: _suggestions(learn_tastes(history, scratch, n_groups, n_passes), k),
         )
         best = _best_unbought(stack([learned, popular]), history, k)
         recommendations = write_table(best, f"{target}/recommendations")

@@ -2,7 +2,7 @@
 
 The model is a mixture of multinomials, fitted by expectation maximization. Every purchase adds
 evidence about its buyer's group, and every buyer adds weight to their groups' shares of the
-product. So a round costs two joins of the purchases, and purchases are never paired with each
+product. So a pass costs two joins of the purchases, and purchases are never paired with each
 other.
 """
 
@@ -30,7 +30,7 @@ class Tastes(NamedTuple):
     products: DataFrame
 
 
-def learn_tastes(history: DataFrame, scratch: Scratch, n_groups: int, n_rounds: int) -> Tastes:
+def learn_tastes(history: DataFrame, scratch: Scratch, n_groups: int, n_passes: int) -> Tastes:
     """Learn from one row per ``customer_id`` and ``product_id``, with the ``times`` bought."""
 
     def sum_by_group(term: Callable[[int], Column]) -> Column:
@@ -61,7 +61,7 @@ def learn_tastes(history: DataFrame, scratch: Scratch, n_groups: int, n_rounds:
     hints = F.array(*((drawn == group).cast("double") for group in range(n_groups)))
     customers = scratch.store(memberships(history.withColumn("log_lifts", hints)), "customers")
     products = scratch.store(weights(customers), "products")
-    for _ in range(n_rounds - 1):
+    for _ in range(n_passes - 1):
         # Mixing in the overall share keeps one odd purchase from ruling a group out.
         log_lifts = F.transform("shares", lambda share: F.log((share / F.col("overall") + 1) / 2))
         lifts = _with_shares(products, n_groups).select("product_id", log_lifts.alias("log_lifts"))

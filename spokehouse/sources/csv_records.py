@@ -68,7 +68,7 @@ def numbered(lines: DataFrame) -> DataFrame:
 def join_lines(lines: DataFrame, sep: str) -> DataFrame:
     """The ``record``s that the :func:`numbered` lines of whole files form."""
     splits = _splits(lines).toArrow()
-    # One row per split: as many as the driver holds anyway, to plan the scan.
+    # One row per split: as many as Spark lists anyway, to plan the scan.
     offsets = F.broadcast(lines.sparkSession.createDataFrame(splits))
     body = (
         lines.join(offsets, ["file", "split"])

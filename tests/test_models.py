@@ -184,7 +184,7 @@ def test_every_purchase_shapes_its_buyers_scores(build, tmp_path):
         pairs += [(99, product_id) for product_id in bought]
         orders = [order(c, c) for c in {c for c, _ in pairs}]
         shop = build.shop(orders=orders, lines=[line(c, product_id=p) for c, p in pairs])
-        result = product_recommendations(shop, str(tmp_path), k=3, n_groups=4, n_rounds=3)
+        result = product_recommendations(shop, str(tmp_path), k=3, n_groups=4, n_passes=3)
         return dict(rows(result.filter("customer_id = 99"), "product_id", "score"))
 
     three, four, many = (scores([0, 1, 2, *range(10, end)]) for end in (10, 11, 17))
