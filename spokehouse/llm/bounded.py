@@ -18,15 +18,15 @@ MIN_SLOTS, MAX_SLOTS = 1 << 16, 1 << 22
 _BIT_FIELDS = (32, 38, 44, 50)
 
 
-def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` rows, those with the highest ``n``. A histogram finds the cut-off."""
     level = F.floor(8 * F.log2("n"))
     n_rows = 0
     for too_low, n_more in sorted(counts.groupBy(level).count().collect(), reverse=True):
         n_rows += n_more
         if n_rows > limit:
-            return counts.filter(level > too_low).toArrow()
-    return counts.toArrow()
+            return counts.filter(level > too_low)
+    return counts
 
 
 def add_missed(partial: DataFrame, values_of: Callable[[DataFrame], DataFrame]) -> DataFrame:

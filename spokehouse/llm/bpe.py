@@ -62,7 +62,8 @@ def compile_lexicon(
         .filter(F.col("n") > 1)
     )
     with Scratch() as scratch:
-        words = most_frequent(scratch.store(counts, "words"), max_words)["word"].combine_chunks()
+        frequent = most_frequent(scratch.store(counts, "words"), max_words)
+        words = frequent.toArrow()["word"].combine_chunks()
 
     name = f"lexicon-{uuid.uuid4().hex}.arrow"
     path = folders.qualified(spark, f"{folders.work_folder(spark, 'lexicon')}/{name}")

@@ -76,11 +76,10 @@ def score(
     ``broadcast_grams`` most frequent grams are looked up in the task and all others by a join, with
     the same result.
     """
-    spark = docs.sparkSession
-    common = spark.createDataFrame(most_frequent(model.counts, broadcast_grams)).select("item")
+    common = most_frequent(model.counts, broadcast_grams).select("item")
     table = code_lengths(model, common).toArrow()
     # The last length, 0, is the one that the index's -1 for a missing gram picks.
-    frequent = spark.sparkContext.broadcast(
+    frequent = docs.sparkSession.sparkContext.broadcast(
         (pd.Index(table["item"].to_numpy()), np.append(table["bits"].to_numpy(), 0.0))
     )
     order = model.order

@@ -59,7 +59,8 @@ def score(
     frequent words are looked up in the task and the others by a join, with the same result.
     """
     short = model.counts.filter(F.octet_length("item") <= MAX_BROADCAST_WORD_BYTES)
-    frequent = docs.sparkSession.sparkContext.broadcast(most_frequent(short, broadcast_words))
+    table = most_frequent(short, broadcast_words).toArrow()
+    frequent = docs.sparkSession.sparkContext.broadcast(table)
 
     def measure(block: Block) -> Columns:
         tokens, vocabulary = _tokens(block)

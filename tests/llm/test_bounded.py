@@ -2,12 +2,13 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from spokehouse.llm.bounded import HashFilter, labelled_sample, most_frequent
+from tests.builders import values
 from tests.llm.corpora import by_id, documents
 
 
 def test_the_most_frequent_rows_keep_within_the_limit_despite_ties(spark):
     counts = spark.createDataFrame([(n,) for n in [900, 50, 50, 50, 1]], "n long")
-    found = [sorted(most_frequent(counts, limit)["n"].to_pylist()) for limit in (0, 3, 4, 9)]
+    found = [values(most_frequent(counts, limit), "n") for limit in (0, 3, 4, 9)]
     assert found == [[], [900], [50, 50, 50, 900], [1, 50, 50, 50, 900]]
 
 
