@@ -4,7 +4,9 @@ from collections.abc import Callable
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,15 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     return counts
 
 
+def broadcast_table(table: DataFrame) -> Broadcast:
+    """An index of the items in a bounded table's first column, and the numbers in its second.
+
+    The numbers end with a 0, which is the one that the index's -1 for a missing item picks.
+    """
+    items, numbers = (column.to_numpy() for column in table.toArrow().columns)
+    return table.sparkSession.sparkContext.broadcast((pd.Index(items), np.append(numbers, 0)))
+
+
 def add_missed(partial: DataFrame, values_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Complete sums for which a broadcast table held only the frequent items.
 

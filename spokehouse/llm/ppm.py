@@ -15,14 +15,13 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm import texts
 from spokehouse.llm.arrays import Ragged, byte_windows, lists_of, ranges, run_offsets, structs_of
-from spokehouse.llm.bounded import add_missed, most_frequent
+from spokehouse.llm.bounded import add_missed, broadcast_table, most_frequent
 from spokehouse.llm.texts import KEEP_ID, LARGE_BLOCK_BYTES, Block, Columns
 from spokehouse.sources.parquet import materialize
 
@@ -51,7 +50,7 @@ def train(docs: DataFrame, order: int = 4) -> PpmModel:
 
     def count(blocks: Iterator[Block]) -> Iterator[Columns]:
         for block in blocks:
-            distinct, n = pa.array(_grams(block.texts, order).values).value_counts().flatten()
+            distinct, n = np.unique(_grams(block.texts, order).values, return_counts=True)
             yield {"item": distinct, "n": n}
 
     by_block = texts.map_blocks(docs, count, "item long, n long", block_bytes=LARGE_BLOCK_BYTES)
@@ -77,11 +76,7 @@ def score(
     the same result.
     """
     common = most_frequent(model.counts, broadcast_grams).select("item")
-    table = code_lengths(model, common).toArrow()
-    # The last length, 0, is the one that the index's -1 for a missing gram picks.
-    frequent = docs.sparkSession.sparkContext.broadcast(
-        (pd.Index(table["item"].to_numpy()), np.append(table["bits"].to_numpy(), 0.0))
-    )
+    frequent = broadcast_table(code_lengths(model, common))
     order = model.order
 
     def measure(block: Block) -> Columns:

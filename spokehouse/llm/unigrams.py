@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm import texts
 from spokehouse.llm.arrays import Ragged, lists_of, structs_of
-from spokehouse.llm.bounded import add_missed, most_frequent
+from spokehouse.llm.bounded import add_missed, broadcast_table, most_frequent
 from spokehouse.llm.texts import KEEP_ID, LARGE_BLOCK_BYTES, Block, Columns
 from spokehouse.sources.parquet import materialize
 
@@ -59,13 +59,11 @@ def score(
     frequent words are looked up in the task and the others by a join, with the same result.
     """
     short = model.counts.filter(F.octet_length("item") <= MAX_BROADCAST_WORD_BYTES)
-    table = most_frequent(short, broadcast_words).toArrow()
-    frequent = docs.sparkSession.sparkContext.broadcast(table)
+    frequent = broadcast_table(most_frequent(short, broadcast_words))
 
     def measure(block: Block) -> Columns:
-        tokens, vocabulary = _tokens(block)
-        found = pc.index_in(vocabulary, frequent.value["item"])
-        counts = frequent.value["n"].take(found).fill_null(0).to_numpy()
+        (index, counts), (tokens, vocabulary) = frequent.value, _tokens(block)
+        counts = counts[index.get_indexer(vocabulary.to_numpy(zero_copy_only=False))]
         known = (counts > 0)[tokens.values]
         missed, n_missed = tokens.where(~known).tally()
         return {
