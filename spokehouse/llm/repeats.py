@@ -54,7 +54,7 @@ _KEY_TYPE = "struct<doc_id long, text_hash long, origin long>"
 _KEY = f"key {_KEY_TYPE}"
 _SPAN = f"{_KEY}, start long, end long"
 _RUNS = (
-    f"bucket long, places array<struct<{_KEY}, anchor long>>, forward {RUN_TYPE}, "
+    f"bucket int, places array<struct<{_KEY}, anchor long>>, forward {RUN_TYPE}, "
     f"backward {RUN_TYPE}, settled array<struct<{_SPAN}>>"
 )
 _RESULT = "n_bytes long, n_removed long, spans array<struct<start long, end long>>, kept binary"
@@ -145,6 +145,7 @@ def _sort_suffixes(pieces: DataFrame, sizes: _Sizes, n_suffixes: int) -> DataFra
     in_order, sort = pieces.sortWithinPartitions("key"), partial(_sort_locally, sizes, n_buckets)
     return (
         texts.map_byte_blocks(in_order, sort, _RUNS, LARGE_BLOCK_BYTES)
+        .repartitionById(n_buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda bucket: _repeated_spans(bucket, sizes.window), _SPAN)
     )
