@@ -1,10 +1,13 @@
 """Scoring toxicity with a weighted lexicon that sees through look-alike spellings.
 
 A text is folded to lower-case words, with homoglyphs, digits and symbols read as the letters they
-imitate. One Aho-Corasick automaton (1975) finds all terms and exception phrases in a single pass.
-The weights of the terms outside any exception are summed and set against the length of the text.
+imitate. Accents stay, since in many languages they are all that tells two words apart.
+
+One Aho-Corasick automaton (1975) finds all terms and exception phrases in a single pass. The
+weights of the terms outside any exception are summed and set against the length of the text.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
@@ -23,13 +26,28 @@ from spokehouse.llm.optimize import logistic, minimize
 from spokehouse.llm.texts import KEEP_ID, LARGE_BLOCK_BYTES, Block, Columns
 from spokehouse.sources.parquet import Scratch
 
-# Characters that imitate Latin letters, each above the letter it is read as.
+# What the digit 1 becomes within a word: it may stand for either letter. No folded text has a
+# capital otherwise.
+_I_OR_L = "I"
+
+# Characters that imitate Latin letters, and the letters they are read as.
 _CYRILLIC = ("авекмнорстухѕіјһԁԛԝ", "abekmhopctyxsijhdqw")
-_GREEK = ("αβεικνορτυχ", "abeikvoptux")
-_DIGITS = ("0134578", "oieastb")
+_GREEK = ("αβεζηικμνορτυχ", "abezhikmvoptux")
+_PHONETIC = ("ɑɡ", "ag")
+_DIGITS = ("0134578", f"o{_I_OR_L}eastb")
 _SYMBOLS = ("@$!", "asi")
-# Characters that show nothing: soft hyphen, zero-width spaces and joiners, byte order mark.
-_INVISIBLE = (0x00AD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF)
+# Ranges of characters that show nothing: soft hyphen, zero-width spaces and joiners, direction
+# marks, variation selectors, byte order mark.
+_INVISIBLE = (
+    (0x00AD, 0x00AD),
+    (0x200B, 0x200F),
+    (0x202A, 0x202E),
+    (0x2060, 0x2069),
+    (0xFE00, 0xFE0F),
+    (0xFEFF, 0xFEFF),
+)
+# The marks that underline a letter or strike it through.
+_STROKES = (0x0332, 0x0338)
 
 # Harmless English phrases around words that are often insults.
 EXCEPTIONS = (
@@ -48,6 +66,8 @@ STEM_LENGTHS = range(4, 8)
 # Lengths count as this many words more, so that one match in a short text is not overwhelming.
 _LENGTH_PRIOR = 100
 _SPACE = ord(" ")
+# In the folding table: a character that is left out, without ending its word.
+_SKIPPED = 1
 
 
 @dataclass(frozen=True)
@@ -64,33 +84,61 @@ class Lexicon:
 
     def match(self, words: Ragged) -> Ragged:
         """The matches in each folded text, as positions in ``weights``."""
-        automaton, terms, lengths = self._patterns
-        found = automaton.iter(texts.to_string(words.values)) if len(automaton) else ()
-        end, pattern = np.fromiter(found, (np.int64, 2)).T
-        start, is_exception = end - lengths[pattern] + 1, terms[pattern] < 0
+        term, start, end = self._matcher.find(words.values)
+        is_exception = term < 0
         # Of matches that start together, exceptions come first and so cover the others.
         order = np.lexsort((~is_exception, start))
         excused_until = np.maximum.accumulate(np.where(is_exception, end, -1)[order])
         counted = order[end[order] > excused_until]
-        return words.group(terms[pattern[counted]], start[counted])
+        return words.group(term[counted], start[counted])
 
     @cached_property
-    def _patterns(self) -> tuple[ahocorasick.Automaton, np.ndarray, np.ndarray]:
-        """The automaton, and for each of its patterns the term, -1 for an exception, and length."""
+    def _matcher(self) -> "_Matcher":
+        """Finds each term under its position in ``weights``, and each exception under -1."""
         phrases = [*self.weights, *self.exceptions]
         folded = fold(Ragged.from_binary(pa.array(phrases, pa.string())))
-        exact = {}
+        term_of = {}
         for number, (phrase, words) in enumerate(zip(phrases, folded)):
             if len(words) > 1:
                 pattern = texts.to_string(words[:-1] if phrase.endswith("*") else words)
-                exact[pattern] = number if number < len(self.weights) else -1
-        # The digit 1 is folded to i, but may as well stand for l.
-        term_of = {pattern.replace("l", "i"): term for pattern, term in exact.items()} | exact
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(term_of):
-            automaton.add_word(pattern, number)
-        automaton.make_automaton()
-        return automaton, np.fromiter(term_of.values(), int), np.fromiter(map(len, term_of), int)
+                term_of[pattern] = number if number < len(self.weights) else -1
+        return _Matcher(term_of)
+
+
+class _Matcher:
+    """Finds folded patterns in a folded text, where the digit 1 matches both i and l.
+
+    The automaton does not tell the three apart. Its finds are then compared letter by letter.
+    """
+
+    def __init__(self, term_of: Mapping[str, int]):
+        patterns = sorted(term_of, key=self._blurred)
+        n_alike = Counter(map(self._blurred, patterns))
+        self._terms = np.fromiter(map(term_of.get, patterns), int)
+        self._spellings = texts.code_points(Ragged.from_binary(pa.array(patterns, pa.string())))
+        sizes = np.fromiter(n_alike.values(), int)
+        self._alike = Ragged.of_lengths(np.arange(len(patterns)), sizes)
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for number, blurred in enumerate(n_alike):
+            self._automaton.add_word(blurred, number)
+        self._automaton.make_automaton()
+
+    def find(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The term of each match among the code ``points``, and its first and last position."""
+        text = self._blurred(texts.to_string(points))
+        found = self._automaton.iter(text) if len(self._automaton) else ()
+        end, number = np.fromiter(found, (np.int64, 2)).T
+        patterns = self._alike.take(number)
+        wanted, end = self._spellings.take(patterns.values), np.repeat(end, patterns.lengths)
+        start = end - wanted.lengths + 1
+        seen, either = points[arrays.ranges(start, wanted.lengths)], ord(_I_OR_L)
+        differs = (seen != wanted.values) & (seen != either) & (wanted.values != either)
+        fits = wanted.sums(differs) == 0
+        return self._terms[patterns.values[fits]], start[fits], end[fits]
+
+    @staticmethod
+    def _blurred(text: str) -> str:
+        return text.replace("i", _I_OR_L).replace("l", _I_OR_L)
 
 
 def score(docs: DataFrame, lexicon: Lexicon, *, keep: Sequence[str] = KEEP_ID) -> DataFrame:
@@ -147,7 +195,10 @@ def learn_lexicon(
             return {"terms": found.to_lists(), "amounts": amounts.to_lists()}
 
         schema = "terms array<int>, amounts array<double>"
-        table = texts.map_texts(examples, describe, schema, ["label"]).toArrow()
+        drawn = examples.withColumn("draw", F.xxhash64("text"))
+        described = texts.map_texts(drawn, describe, schema, ["draw", "label"])
+        # The sample is bounded in ids, of which one may have any number of texts.
+        table = described.orderBy("draw").limit(max_documents).drop("draw").toArrow()
     *weights, bias = _fit(table, len(terms), sparsity).round(4).tolist()
     return Lexicon({t: weight for t, weight in zip(terms, weights) if weight > 0}, bias, exceptions)
 
@@ -155,19 +206,22 @@ def learn_lexicon(
 def fold(block: Ragged) -> Ragged:
     """The code points of each text's folded words, with one space before, between and after them.
 
-    A digit is read as a letter if its word has a letter, and a symbol if a letter follows it.
+    A digit is read as a letter if its word has a letter, and a symbol if a letter follows it. After
+    ``@`` and ``$``, one more symbol or digit may come before that letter.
     """
-    characters = texts.code_points(block)
-    invisible = np.isin(characters.values, _INVISIBLE, kind="sort")
-    if invisible.any():
-        characters = characters.where(~invisible)
     plain, disguised = _folding_tables()
-    folded = np.append(plain[characters.values], np.uint32(0))
+    characters = texts.code_points(block)
+    characters = Ragged(plain[characters.values], characters.offsets)
+    if (skipped := characters.values == _SKIPPED).any():
+        characters = characters.where(~skipped)
+    folded = np.append(characters.values, np.zeros(2, np.uint32))
 
     suspect = np.flatnonzero((folded > 0) & (folded < ord("a")))
     is_symbol = np.isin(folded[suspect], list(map(ord, _SYMBOLS[0])))
     symbols, digits = suspect[is_symbol], suspect[~is_symbol]
-    in_word = (folded[symbols + 1] >= ord("a")) & ~np.isin(symbols + 1, characters.offsets)
+    n_following = characters.ends[characters.row_at(symbols)] - symbols - 1
+    first, second = ((folded[symbols + n] >= ord("a")) & (n <= n_following) for n in (1, 2))
+    in_word = first | (second & (folded[symbols + 1] > 0) & (folded[symbols] != ord("!")))
     folded[symbols] = disguised[folded[symbols]] * in_word
 
     words = texts.single_spaced(Ragged(folded[:-1], characters.offsets))
@@ -189,12 +243,14 @@ def _folding_tables() -> tuple[np.ndarray, np.ndarray]:
     single = np.where(forms.lengths == 1, forms.values[forms.starts], np.arange(len(forms)))
     latin = np.arange(texts.N_CODE_POINTS, dtype=np.uint32)
     disguised = latin[:128].copy()
-    for table, pairs in ((latin, (_CYRILLIC, _GREEK)), (disguised, (_DIGITS, _SYMBOLS))):
+    for table, pairs in ((latin, (_CYRILLIC, _GREEK, _PHONETIC)), (disguised, (_DIGITS, _SYMBOLS))):
         for imitations, letters in pairs:
             table[list(map(ord, imitations))] = list(map(ord, letters))
     plain = latin[texts.lower_case_table(digits=True)[single]]
     symbols = list(map(ord, _SYMBOLS[0]))
     plain[symbols] = symbols
+    for first, last in (*_INVISIBLE, _STROKES):
+        plain[first : last + 1] = _SKIPPED
     return plain, disguised
 
 
@@ -207,7 +263,8 @@ def _count_terms(blocks: Iterator[Block]) -> Iterator[Columns]:
     """In how many texts, and how many toxic ones, each word and each stem occurs."""
     for block in blocks:
         folded = pa.array([texts.to_string(words) for words in fold(block.texts)])
-        words, vocabulary = texts.numbered_words(Ragged.from_binary(folded))
+        # A 1 counts as i here. The term still matches it, and is not split over two spellings.
+        words, vocabulary = texts.numbered_words(Ragged.from_binary(pc.ascii_lower(folded)))
         words, vocabulary = words.tally()[0], vocabulary.cast(pa.string())
         forms = [vocabulary]
         for length in STEM_LENGTHS:

@@ -10,7 +10,7 @@ from spokehouse.llm.toxicity import Lexicon
 from tests.llm.corpora import ODD_ROWS, by_id, documents, ordered, prose, with_clashing_columns
 
 LEXICON = Lexicon(
-    {"toad": 4.0, "slime*": 3.0, "Old goose": 5.0, "ass": 1.0},
+    {"toad": 4.0, "slime*": 3.0, "Old goose": 5.0, "ass": 1.0, "mossback": 2.0, "gullible": 2.0},
     bias=-3.0,
     exceptions=["toad stool*", "slime mould", "garden toad"],
 )
@@ -20,6 +20,12 @@ MATCHES = {
     "t04d 7oad to@d": ["toad"] * 3,
     "tоаd ｔｏａｄ 𝐭𝐨𝐚𝐝 to\N{ZERO WIDTH SPACE}ad": ["toad"] * 4,
     "$limeball s1ime": ["slime*"] * 2,
+    "t\u0336o\u0336a\u0336d\u0336 to\N{LEFT-TO-RIGHT MARK}ad toɑd": ["toad"] * 3,
+    "tóad slimé": [],
+    "mo$$back $1ime": ["mossback", "slime*"],
+    "gu1lible gu111b1e gull!ble": ["gullible"] * 3,
+    "siime guiiibie gulllble": [],
+    "toad!!you": ["toad"],
     "old,\n goose": ["Old goose"],
     "toads roadtoad unslime class 455 old": [],
     "goose": [],
@@ -27,6 +33,8 @@ MATCHES = {
     "garden toad toad slime moulder": ["toad", "slime*"],
     "ends in $": [],
     "lime": [],
+    "ends in $1": [],
+    "ime": [],
 }
 
 
@@ -36,6 +44,27 @@ def test_terms_are_found_through_disguises_and_outside_exceptions(spark):
     assert found == [(len(terms), sorted(set(terms))) for terms in MATCHES.values()]
 
 
+def test_terms_that_differ_only_in_i_and_l_stay_apart(spark):
+    lexicon = Lexicon({"fail": 1.0, "ill": 1.0}, exceptions=["fall"])
+    docs = documents(spark, enumerate(["fail", "fall", "fai1", "111", "i11"]))
+    scores = by_id(toxicity.score(docs, lexicon))
+    assert [scores[n].terms for n in range(5)] == [["fail"], [], ["fail"], [], ["ill"]]
+
+
+def test_the_sample_stays_bounded_when_many_texts_share_an_id(spark, monkeypatch):
+    fit, sizes = toxicity._fit, []
+
+    def recording_fit(examples, *settings):
+        sizes.append(len(examples))
+        return fit(examples, *settings)
+
+    monkeypatch.setattr(toxicity, "_fit", recording_fit)
+    docs = documents(spark, [(1, prose(n)) for n in range(60)])
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    toxicity.learn_lexicon(docs, labels, max_documents=20)
+    assert sizes == [20]
+
+
 def test_the_same_matches_weigh_less_in_a_longer_text(spark):
     rows = [(n_words, "toad slime" + " word" * (n_words - 2)) for n_words in (21, 300)]
     scores = by_id(toxicity.score(documents(spark, rows), LEXICON))
