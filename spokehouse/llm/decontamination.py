@@ -6,7 +6,8 @@ runs of letters and digits in lower case, or single ideographs, so layout and pu
 
 An n-gram is rare if its words, at their frequencies in the whole corpus, are unlikely to meet by
 chance. That stays true however often the item itself has leaked. The benchmark may have any size:
-only filters of bounded size are broadcast, and only documents that pass them are shuffled.
+only filters of bounded size are broadcast, and only documents that pass them are shuffled. Each of
+those is split into words once, and an item meets only the passages around its own seeds.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.llm import arrays, texts
@@ -133,19 +134,14 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
         suspects = scratch.store(_suspects(docs, seeds, rule.seed_words), "suspects")
 
         hits = lookup(suspects.select("key", F.inline("hits")), seeds, "gram", spread_by="key")
-        origins = F.sort_array(F.collect_set(F.col("at") - F.col("at_in_item")))
-        candidates = (
-            hits.groupBy("key", "item")
-            .agg(origins.alias("origins"))
-            .join(suspects.select("key", "text"), "key")
-        )
-        item_words = items.select("item", "words")
-        pairs = lookup(candidates, item_words, "item", spread_by="key", keys_from=hits)
+        passages, item_words = _passages(hits, suspects), items.select("item", "words")
+        pairs = lookup(passages, item_words, "item", spread_by="key", keys_from=hits)
         schema = f"key {KEY_TYPE}, item long, score double, first_word long, end_word long"
-        aligned = texts.map_blocks(
-            pairs, partial(map, partial(_copies, rule)), schema, "key", "item", "origins", "words"
-        )
-        leaks = scratch.store(aligned, "alignments")
+        copies = texts.map_batches(pairs, partial(map, partial(_copies, rule)), schema)
+        alignment = F.struct("score", "first_word", "end_word")
+        best = F.min_by(alignment, F.struct(-F.col("score"), "end_word")).alias("best")
+        leaks = copies.groupBy("key", "item").agg(best).select("key", "item", "best.*")
+        leaks = scratch.store(leaks, "alignments")
         named = lookup(leaks, items.select("item", "item_id"), "item", spread_by="key")
         return materialize(named, "leaks")
 
@@ -202,8 +198,12 @@ def _word_counts(docs: DataFrame, items: DataFrame) -> DataFrame:
 def _seeds(items: DataFrame, counts: DataFrame, rule: LeakRule) -> DataFrame:
     n_words = counts.agg(F.max("n")).scalar()
     n_grams = items.agg(F.sum(F.size("grams"))).scalar()
-    zipped = items.select("item", F.posexplode(F.arrays_zip("words", "grams")))
-    words = zipped.select("item", "pos", "col.*").toDF("item", "at_in_item", "word", "gram")
+    zipped = F.posexplode(F.arrays_zip("words", "grams")).alias("at_in_item", "pair")
+    words = (
+        items.select("item", F.size("words").alias("item_length"), zipped)
+        .withColumns({"word": F.col("pair.words"), "gram": F.col("pair.grams")})
+        .drop("pair")
+    )
     in_item = Window.partitionBy("item")
     in_gram = in_item.orderBy("at_in_item").rowsBetween(0, rule.seed_words - 1)
     return (
@@ -213,54 +213,80 @@ def _seeds(items: DataFrame, counts: DataFrame, rule: LeakRule) -> DataFrame:
         .filter(F.isnotnull("gram"))
         .withColumn("rank", F.percent_rank().over(in_item.orderBy("chance")))
         .filter((F.col("rank") <= 0.5) | (F.col("chance") * n_grams <= rule.chance_hits))
-        .groupBy("item", "gram")
+        .groupBy("item", "item_length", "gram")
         .agg(F.min("at_in_item").alias("at_in_item"))
     )
 
 
 def _suspects(docs: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
-    """The documents that may hold a seed, with those n-grams and their places as ``hits``."""
+    """The ``words`` of documents that may hold a seed, and those n-grams by place as ``hits``."""
     shared = docs.sparkSession.sparkContext.broadcast(HashFilter.of(seeds, F.col("gram")))
 
     def search(blocks: Iterator[Block]) -> Iterator[Columns]:
         for block in blocks:
-            grams = _grams(_words(block.texts), seed_words)
+            words = _words(block.texts)
+            grams = _grams(words, seed_words)
             found = np.flatnonzero(shared.value.may_hold(grams.values))
             row = grams.row_at(found)
             by_row = arrays.run_offsets(row)
-            suspects = block.rows.take(row[by_row[:-1]])
+            suspects = row[by_row[:-1]]
             hits = structs_of(gram=grams.values[found], at=found - grams.starts[row])
-            yield {"key": suspects["key"], "text": suspects["text"], "hits": lists_of(by_row, hits)}
+            yield {
+                "key": block.rows["key"].take(suspects),
+                "words": _narrowed(words.take(suspects)).to_lists(),
+                "hits": lists_of(by_row, hits),
+            }
 
-    schema = f"key {KEY_TYPE}, text string, hits array<struct<gram: long, at: long>>"
+    schema = f"key {KEY_TYPE}, words array<int>, hits array<struct<gram: long, at: long>>"
     return texts.map_blocks(docs, search, schema, texts.document_key()).dropDuplicates(["key"])
 
 
-def _copies(rule: LeakRule, block: Block) -> Columns:
-    """Align each row's item with its document, and keep the rows that are copies."""
-    items, origins = (Ragged.from_lists(block.rows[name]) for name in ("words", "origins"))
-    alignments = map(_best_alignment, items, _words(block.texts), origins)
+def _narrowed(words: Ragged) -> Ragged:
+    """The low half of each hash, which is enough to tell the words of two short texts apart."""
+    return Ragged(words.values.astype(np.int32), words.offsets)
+
+
+def _passages(hits: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Per document and item, each ``passage`` around its seeds, and the word at its ``start``.
+
+    A seed's *origin* is where the item would begin. Passages that would overlap are made one.
+    """
+    length, origins = F.col("item_length"), F.col("origins")
+    # An alignment that leaves out more words than this scores nothing.
+    slack = length * (MATCH // -GAP)
+
+    def outermost(side: int) -> Column:
+        def is_alone(origin: Column, place: Column) -> Column:
+            distance = F.abs(F.get(origins, place + side) - origin)
+            return F.coalesce(distance > length + 2 * slack, F.lit(True))
+
+        return F.filter(origins, is_alone)
+
+    def bounds(first: Column, last: Column) -> Column:
+        start = F.greatest(first - slack, F.lit(0))
+        return F.struct(start.alias("start"), (last + length + slack - start).alias("n_words"))
+
+    passage = F.slice("words", F.col("start").cast("int") + 1, F.col("n_words").cast("int"))
+    return (
+        hits.groupBy("key", "item", "item_length")
+        .agg(F.sort_array(F.collect_set(F.col("at") - F.col("at_in_item"))).alias("origins"))
+        .select("key", "item", F.inline(F.zip_with(outermost(-1), outermost(1), bounds)))
+        .join(suspects.select("key", "words"), "key")
+        .select("key", "item", "start", passage.alias("passage"))
+    )
+
+
+def _copies(rule: LeakRule, pairs: pa.RecordBatch) -> Columns:
+    """Align each row's item with its passage, and keep the rows that are copies."""
+    items, passages = (Ragged.from_lists(pairs[name]) for name in ("words", "passage"))
+    alignments = map(align, _narrowed(items), passages)
     score, first, end = np.fromiter(alignments, (np.int64, 3), len(items)).T
     needed = np.clip(rule.min_share * items.lengths, rule.min_words, rule.enough_words)
-    is_copy = score >= MATCH * np.minimum(needed, items.lengths)
+    is_copy, start = score >= MATCH * np.minimum(needed, items.lengths), pairs["start"].to_numpy()
     return {
-        "key": block.rows["key"].filter(is_copy),
-        "item": block.rows["item"].filter(is_copy),
+        "key": pairs["key"].filter(is_copy),
+        "item": pairs["item"].filter(is_copy),
         "score": (score / (MATCH * items.lengths))[is_copy],
-        "first_word": first[is_copy],
-        "end_word": end[is_copy],
+        "first_word": (start + first)[is_copy],
+        "end_word": (start + end)[is_copy],
     }
-
-
-def _best_alignment(
-    item: np.ndarray, document: np.ndarray, origins: np.ndarray
-) -> tuple[int, int, int]:
-    """Search the passages around ``origins``, where the seeds say that the item would start."""
-    # An alignment that leaves out more words than this scores nothing.
-    slack, best = len(item) * MATCH // -GAP, (0, 0, 0)
-    for near in np.split(origins, np.flatnonzero(np.diff(origins) > len(item) + 2 * slack) + 1):
-        start = max(near[0] - slack, 0)
-        score, first, end = align(item, document[start : near[-1] + len(item) + slack])
-        if score > best[0]:
-            best = score, start + first, start + end
-    return best

@@ -63,6 +63,21 @@ def test_an_item_that_leaked_into_a_third_of_the_corpus_is_still_rare_enough(spa
     assert ordered(kept.collect()) == ordered(row for row in rows if row[0] % 3)
 
 
+def test_the_best_and_then_the_first_of_distant_copies_counts(spark):
+    copies = [edited(ITEM, 4, 9), ITEM, ITEM]
+    text = " ".join(f"{prose(n, 1_000, 'ru')} {copy}" for n, copy in enumerate(copies))
+    leaks = decontamination.find_leaks(documents(spark, [(1, text)]), items_of(spark))
+    assert ordered(leaks.collect()) == [(1, 5, 1.0, 2_030, 2_060)]
+
+
+def test_a_long_text_with_seeds_of_many_items_leaks_only_the_copied_one(spark, either_join):
+    items = [[f"item{item}word{word}" for word in range(30)] for item in range(2_000)]
+    fragments = [f"{prose(n, 96)} {' '.join(item[5:9])}" for n, item in enumerate(items)]
+    docs = documents(spark, [(1, " ".join([*fragments, *items[7]]))])
+    leaks = decontamination.find_leaks(docs, items_of(spark, enumerate(map(" ".join, items))))
+    assert ordered(leaks.collect()) == [(1, 7, 1.0, 200_000, 200_030)]
+
+
 def test_odd_rows(spark, without_broadcasts):
     leaky = [(None, OTHER), (30, f"{prose(30, 50_000)} {OTHER} {ITEM}"), (9, OTHER), (9, OTHER)]
     docs = with_clashing_columns(documents(spark, ODD_ROWS + leaky))
