@@ -1,9 +1,9 @@
 """The daily full load: four sets of CSV files into typed, key-checked tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.plans.warehouse import Warehouse, by_table_name, count_row
+from spokehouse.plans.warehouse import Warehouse, by_table_name
 from spokehouse.quality.conform import CheckedLines, conform_all
 from spokehouse.quality.foreign_keys import judge_orphans
 from spokehouse.schemas import RETAIL_TABLES, RetailTable
@@ -24,34 +24,53 @@ def load_tables(spark: SparkSession, source: str, target: str, sep: str = ",") -
     written to ``load_report``.
     """
     warehouse = Warehouse(spark, target)
-    checked = conform_all(spark, read_feed_files(spark, source, sep))
-    judged = judge_orphans(checked)
-    with Scratch() as scratch:
+    with _CountingScratch() as scratch:
+        checked = conform_all(spark, read_feed_files(spark, source, sep), scratch.store)
+        judged = judge_orphans(checked)
 
         def publish(table: RetailTable) -> DataFrame:
-            return _publish(warehouse, checked[table], scratch.store(judged[table], table.name))
+            chosen = scratch.store(judged[table], table.name)
+            n_read, n_invalid = scratch.counts[checked[table].rows]
+            n_keys, n_orphan = scratch.counts[chosen]
+            outcomes = {
+                "n_read": n_read,
+                "n_invalid": n_invalid,
+                "n_superseded": n_read - n_invalid - n_keys,
+                "n_orphan": n_orphan,
+            }
+            return _publish(warehouse, checked[table], chosen).agg(
+                *(F.lit(n).cast("long").alias(name) for name, n in outcomes.items()),
+                F.count("*").alias("n_loaded"),
+            )
 
         report = by_table_name(for_each(spark, publish, RETAIL_TABLES))
         return write_table(report, f"{target}/load_report")
 
 
+class _CountingScratch(Scratch):
+    """Knows the ``counts`` of each stored table: all its lines, and those with a ``reason``.
+
+    They are taken in the last stage of the write, where Spark counts a repeated task only once.
+    """
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.counts: dict[DataFrame, tuple[int, int]] = {}
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        seen = Observation()
+        counted = rows.observe(seen, F.count("*").alias("all"), F.count("reason").alias("refused"))
+        table = super().store(counted, label)
+        self.counts[table] = seen.get["all"], seen.get["refused"]
+        return table
+
+
 def _publish(warehouse: Warehouse, checked: CheckedLines, judged: DataFrame) -> DataFrame:
-    """Write one table and its quarantine, and count the outcomes of its lines."""
-    table = warehouse.table(checked.table)
-    refused, every = F.isnotnull("reason"), F.lit(True)
+    """Write one table and its quarantine, and return the table's rows as written."""
+    table, refused = warehouse.table(checked.table), F.isnotnull("reason")
     side_by_side(
         warehouse.spark,
         lambda: table.replace(judged.filter(~refused)),
         lambda: warehouse.quarantine(checked, judged.filter(refused), keep_other_days=False),
     )
-    return count_row(
-        (checked.rows, {"n_read": every, "n_invalid": refused}),
-        (judged, {"n_keys": every, "n_orphan": refused}),
-        (table.read(), {"n_loaded": every}),
-    ).select(
-        "n_read",
-        "n_invalid",
-        (F.col("n_read") - F.col("n_invalid") - F.col("n_keys")).alias("n_superseded"),
-        "n_orphan",
-        "n_loaded",
-    )
+    return table.read()

@@ -33,10 +33,10 @@ def load_table_files(spark: SparkSession, source: str, target: str, sep: str = "
     to ``load_report``.
     """
     warehouse = Warehouse(spark, target)
-    checked = conform_all(spark, read_table_files(spark, source, sep))
-    marked = for_each(spark, lambda table: _with_conflicts(checked[table]), RETAIL_TABLES)
-    judged = judge_orphans(marked, choose=lambda lines: lines.valid.distinct())
     with Scratch() as scratch:
+        checked = conform_all(spark, read_table_files(spark, source, sep), scratch.store)
+        marked = for_each(spark, lambda table: _with_conflicts(checked[table]), RETAIL_TABLES)
+        judged = judge_orphans(marked, choose=lambda lines: lines.valid.distinct())
 
         def publish(table: RetailTable) -> DataFrame:
             return _publish(warehouse, marked[table], scratch.store(judged[table], table.name))

@@ -14,7 +14,7 @@ from spokehouse.schemas import LINE_COLUMNS, RETAIL_TABLES, Field, RetailTable
 from spokehouse.session import for_each, side_by_side
 from spokehouse.sources.csv_records import UNPARSED
 from spokehouse.sources.datasets import Shop
-from spokehouse.sources.parquet import materialize, write_table
+from spokehouse.sources.parquet import Store, materialize, write_table
 
 
 class Fault(NamedTuple):
@@ -101,9 +101,9 @@ class CheckedLines:
         }
         return CheckedLines(self.table, self.rows.withColumns(marks))
 
-    def materialized(self) -> "CheckedLines":
+    def materialized(self, store: Store = materialize) -> "CheckedLines":
         """The same lines, parsed once instead of on every use."""
-        return CheckedLines(self.table, materialize(self.rows, self.table.feed_name))
+        return CheckedLines(self.table, store(self.rows, self.table.feed_name))
 
 
 def conform(lines: DataFrame, table: RetailTable) -> CheckedLines:
@@ -134,9 +134,13 @@ def write_conformed(lines: DataFrame, table: RetailTable, target: str) -> DataFr
     return typed
 
 
-def conform_all(spark: SparkSession, feeds: Shop) -> dict[RetailTable, CheckedLines]:
-    """Check the four feeds side by side, and materialize them."""
-    return for_each(spark, lambda table: conform(feeds[table], table).materialized(), RETAIL_TABLES)
+def conform_all(spark: SparkSession, feeds: Shop, store: Store) -> dict[RetailTable, CheckedLines]:
+    """Check the four feeds side by side, and ``store`` their lines."""
+
+    def check(table: RetailTable) -> CheckedLines:
+        return conform(feeds[table], table).materialized(store)
+
+    return for_each(spark, check, RETAIL_TABLES)
 
 
 def reasons(possible: Iterable[Fault]) -> Column:
