@@ -1,7 +1,8 @@
 """NumPy building blocks for working on many short sequences at once, inside a task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -11,6 +12,8 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+_HASHED_AT_ONCE = 1 << 16
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -37,6 +40,12 @@ class Ragged:
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         return cls.of_lengths(lists.flatten().to_numpy(zero_copy_only=False), lengths)
 
+    @classmethod
+    def from_parts(cls, parts: Iterable[Self]) -> Self:
+        """Whole rows from their parts, each of which goes on where the one before it ended."""
+        values, offsets = zip(*((part.values, part.offsets) for part in parts))
+        return cls(np.concatenate(values), sum(offsets))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -77,6 +86,10 @@ class Ragged:
         lengths = self.offsets[rows + 1] - starts
         return self.of_lengths(self.values[ranges(starts, lengths)], lengths)
 
+    def part(self, first: int, end: int) -> Self:
+        """The same rows with only the values from ``first`` up to ``end``."""
+        return Ragged(self.values[first:end], np.clip(self.offsets, first, end) - first)
+
     def interleave(self, is_own: np.ndarray, other: Self) -> Self:
         """These rows where ``is_own`` is true and those of ``other`` elsewhere, each in order."""
         values = np.append(self.values, other.values)
@@ -177,7 +190,16 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each ``values[start:end]``, in time that ignores the spans' lengths."""
+    """A 64-bit hash of each ``values[start:end]``. Spans in order are hashed many at a time."""
+    hashes = np.empty(len(starts), np.uint64)
+    for first, end in pairwise(run_offsets(starts // _HASHED_AT_ONCE)):
+        bounds = np.stack([starts[first:end], ends[first:end]])
+        low, high = bounds.min(), bounds.max()
+        hashes[first:end] = _hash_by_prefix_sums(values[low:high], *(bounds - low))
+    return hashes
+
+
+def _hash_by_prefix_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     powers = np.cumprod(np.full(len(values) + 1, GOLDEN))
     prefixes = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(powers[:-1] * values, out=prefixes[1:])

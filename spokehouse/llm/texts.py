@@ -1,5 +1,6 @@
 """Running array code over the texts of a table, a block of bounded size at a time."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
 from typing import NamedTuple
@@ -27,6 +28,9 @@ BLOCK_ROWS = 1 << 10
 
 N_CODE_POINTS = 0x110000
 
+# The last white space before a word. Unicode's other spaces begin with one of the excluded bytes.
+_BEFORE_WORD = re.compile(rb"\s[^\s\xc2\xe1-\xe3]")
+
 
 class Block(NamedTuple):
     """Some whole ``texts`` as UTF-8 bytes, and the ``rows`` they came from."""
@@ -126,6 +130,20 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[Blo
             first += len(rows)
 
 
+def parts(texts: Ragged, part_bytes: int = BLOCK_BYTES) -> Iterator[Ragged]:
+    """Cut a block with a very long text between words, so that its working arrays stay small.
+
+    Each part has all rows, of which those that lie elsewhere are empty. No word is ever cut.
+    """
+    first, end = 0, len(texts.values)
+    while end - first > 2 * part_bytes:
+        if not (cut := _BEFORE_WORD.search(texts.values.data, first + part_bytes)):
+            break
+        yield texts.part(first, cut.start())
+        first = cut.start()
+    yield texts.part(first, end)
+
+
 def word_spans(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the words: the runs of anything but ASCII white space."""
     data = texts.values
