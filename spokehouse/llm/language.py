@@ -7,6 +7,7 @@ whose profile its own n-grams are least out of place.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,9 @@ MAX_PROFILE_ENTRIES = 5_000_000
 
 _CODE_POINT_BITS = 21
 
+# The columns group, n-gram and count, sorted by the first two.
+_Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Profiles:
@@ -89,9 +93,20 @@ def keep_recognised(
     return identified.filter(wanted & (F.col("score") >= min_score)).select("carried.*")
 
 
-def _count_grams(block: Ragged, group_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Count the n-grams per group of texts: the columns group, n-gram and count, in that order."""
-    characters = texts.code_points(block)
+def _count_grams(block: Ragged, group_of: np.ndarray) -> _Counts:
+    """Count the n-grams per group of texts. None spans two words, so the parts' counts add up."""
+    return reduce(_add_counts, (_count_part(part, group_of) for part in texts.parts(block)))
+
+
+def _add_counts(some: _Counts, more: _Counts) -> _Counts:
+    group, gram, count = map(np.append, some, more)
+    order = np.lexsort((gram, group))
+    firsts = arrays.run_offsets(group[order], gram[order])[:-1]
+    return group[order[firsts]], gram[order[firsts]], np.add.reduceat(count[order], firsts)
+
+
+def _count_part(part: Ragged, group_of: np.ndarray) -> _Counts:
+    characters = texts.code_points(part)
     letters = Ragged(texts.lower_case_table(digits=False)[characters.values], characters.offsets)
     words = texts.single_spaced(letters)
 
