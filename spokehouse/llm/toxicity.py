@@ -209,8 +209,14 @@ def fold(block: Ragged) -> Ragged:
     A digit is read as a letter if its word has a letter, and a symbol if a letter follows it. After
     ``@`` and ``$``, one more symbol or digit may come before that letter.
     """
+    words = Ragged.from_parts(map(_fold_part, texts.parts(block)))
+    return Ragged.of_lengths(np.insert(words.values, words.starts, _SPACE), words.lengths + 1)
+
+
+def _fold_part(part: Ragged) -> Ragged:
+    """The folded words, each with one space after it."""
     plain, disguised = _folding_tables()
-    characters = texts.code_points(block)
+    characters = texts.code_points(part)
     characters = Ragged(plain[characters.values], characters.offsets)
     if (skipped := characters.values == _SKIPPED).any():
         characters = characters.where(~skipped)
@@ -232,7 +238,7 @@ def fold(block: Ragged) -> Ragged:
         word = np.searchsorted(spaces, digits) - 1
         digits = digits[np.bincount(word)[word] < spaces[word + 1] - spaces[word] - 1]
         points[digits] = disguised[points[digits]]
-    return words
+    return Ragged.of_lengths(np.delete(words.values, words.starts), words.lengths - 1)
 
 
 @cache
