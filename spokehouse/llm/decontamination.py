@@ -148,7 +148,11 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
 
 def _words(block: Ragged) -> Ragged:
     """The hashes of each text's words."""
-    characters = texts.code_points(block)
+    return Ragged.from_parts(map(_words_of_part, texts.parts(block)))
+
+
+def _words_of_part(part: Ragged) -> Ragged:
+    characters = texts.code_points(part)
     folded = texts.lower_case_table(digits=True)[characters.values]
     alone = np.flatnonzero((folded >= _IDEOGRAPHS[0]) & (folded <= _IDEOGRAPHS[1]))
     cuts = np.sort(np.concatenate([characters.offsets, alone, alone + 1]))
