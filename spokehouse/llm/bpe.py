@@ -51,8 +51,9 @@ def compile_lexicon(
 
     def count(blocks: Iterator[Block]) -> Iterator[Columns]:
         for block in blocks:
-            words, n = shared.value.split(block.texts)[0].value_counts().flatten()
-            yield {"word": words, "n": n}
+            for part in shared.value.parts(block.texts):
+                words, n = shared.value.split(part)[0].value_counts().flatten()
+                yield {"word": words, "n": n}
 
     counts = (
         texts.map_blocks(docs, count, "word binary, n long", block_bytes=LARGE_BLOCK_BYTES)
@@ -120,7 +121,12 @@ def _compile(vocabulary: Vocabulary, words: pa.Array) -> Transducer:
 
 
 def _encode(vocabulary: Vocabulary, transducer: Transducer, block: Ragged) -> Ragged:
-    words, first_words = vocabulary.split(block)
+    parts = vocabulary.parts(block)
+    return Ragged.from_parts(_encode_part(vocabulary, transducer, part) for part in parts)
+
+
+def _encode_part(vocabulary: Vocabulary, transducer: Transducer, part: Ragged) -> Ragged:
+    words, first_words = vocabulary.split(part)
     numbers, distinct = arrays.numbered(words)
     distinct = Ragged.from_binary(distinct)
     is_known, known = transducer.translate(distinct)

@@ -4,6 +4,7 @@ import heapq
 import json
 import re
 from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache, cached_property
 from pathlib import Path
@@ -67,6 +68,12 @@ class Vocabulary:
     def special_tokens(self) -> dict[bytes, int]:
         return {self.tokens[number].tobytes(): number for number in self.special_ids.tolist()}
 
+    def parts(self, block: Ragged) -> Iterable[Ragged]:
+        """The block in parts that split into the same words as the whole."""
+        if any(re.search(rb"\s", token) for token in self.special_tokens):
+            return [block]
+        return texts.parts(block, texts.LARGE_BLOCK_BYTES)
+
     def split(self, block: Ragged) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, and where each text's words start. A special token is a word."""
         data, special = block.values, self._special_spans(block)
