@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from spokehouse.llm import texts
 from spokehouse.llm.arrays import Ragged, byte_windows, lists_of, ranges, run_offsets, structs_of
 from spokehouse.llm.bounded import add_missed, broadcast_table, most_frequent
-from spokehouse.llm.texts import KEEP_ID, LARGE_BLOCK_BYTES, Block, Columns
+from spokehouse.llm.texts import BLOCK_BYTES, KEEP_ID, LARGE_BLOCK_BYTES, Block, Columns
 from spokehouse.sources.parquet import materialize
 
 # UTF-8 never uses this byte. It fills the context before a text, and is predicted at its end.
@@ -50,8 +50,9 @@ def train(docs: DataFrame, order: int = 4) -> PpmModel:
 
     def count(blocks: Iterator[Block]) -> Iterator[Columns]:
         for block in blocks:
-            distinct, n = np.unique(_grams(block.texts, order).values, return_counts=True)
-            yield {"item": distinct, "n": n}
+            for grams in _grams(block.texts, order, 2 * LARGE_BLOCK_BYTES):
+                distinct, n = np.unique(grams.values, return_counts=True)
+                yield {"item": distinct, "n": n}
 
     by_block = texts.map_blocks(docs, count, "item long, n long", block_bytes=LARGE_BLOCK_BYTES)
     counts = materialize(by_block.groupBy("item").agg(F.sum("n").alias("n")), "grams")
@@ -80,12 +81,16 @@ def score(
     order = model.order
 
     def measure(block: Block) -> Columns:
-        (index, bits), grams = frequent.value, _grams(block.texts, order)
-        found = index.get_indexer(grams.values)
-        missed, n_missed = grams.where(found < 0).tally()
+        (index, bits), known_bits, tallies = frequent.value, 0.0, []
+        for grams in _grams(block.texts, order, 2 * BLOCK_BYTES):
+            found = index.get_indexer(grams.values)
+            known_bits += grams.sums(bits[found])
+            tallies.append(grams.where(found < 0).tally())
+        missed = Ragged.from_parts(distinct for distinct, _ in tallies)
+        n_missed = np.concatenate([n for _, n in tallies])
         return {
             "n_bytes": block.texts.lengths,
-            "bits": grams.sums(bits[found]),
+            "bits": known_bits,
             "missed": lists_of(missed.offsets, structs_of(item=missed.values, n=n_missed)),
         }
 
@@ -117,12 +122,15 @@ def code_lengths(model: PpmModel, grams: DataFrame) -> DataFrame:
     return leaves.cogroup(wanted).applyInArrow(code_branch, "item long, bits double")
 
 
-def _grams(block: Ragged, order: int) -> Ragged:
-    """The grams of each text: one per byte, and one for its end."""
+def _grams(block: Ragged, order: int, at_once: int) -> Iterator[Ragged]:
+    """The grams of each text, one per byte and one for its end, in parts of bounded size."""
     padded = np.insert(block.values, np.repeat(block.offsets, order), BOUNDARY)
-    starts, lengths = block.starts + order * np.arange(len(block)), block.lengths + 1
-    grams = byte_windows(padded, order + 1).view(np.int64)[ranges(starts, lengths)]
-    return Ragged.of_lengths(grams, lengths)
+    starts = block.starts + order * np.arange(len(block))
+    bounds = np.stack([starts, starts + block.lengths + 1])
+    for first in range(0, len(padded) - order, at_once):
+        windows = byte_windows(padded[first : first + at_once + order], order + 1).view(np.int64)
+        start, end = np.clip(bounds - first, 0, at_once)
+        yield Ragged.of_lengths(windows[ranges(start, end - start)], end - start)
 
 
 class _Level:
