@@ -358,7 +358,9 @@ def _cut(whole_characters: bool, block: Block) -> Columns:
     row, start, end = _maximal_spans(source, start, end)
     removed = Ragged(end - start, np.searchsorted(row, np.arange(len(source) + 1)))
     n_removed = removed.sums(removed.values)
-    kept = np.delete(source.values, arrays.ranges(source.starts[row] + start, removed.values))
+    bounds = (np.stack([start, end]) + source.starts[row]).T.ravel()
+    lengths = np.diff(bounds, prepend=0, append=len(source.values))
+    kept = source.values[np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)]
     return {
         "n_bytes": source.lengths,
         "n_removed": n_removed,
