@@ -7,6 +7,7 @@ Unless an operator says otherwise, these rules hold for all of them:
   table gives an empty result.
 - A null text counts as empty, and bytes that are not UTF-8 count as U+FFFD.
 - Texts are processed whole. A task's memory follows the longest text, not the size of the corpus.
+  The steps that need most memory per byte go through a long text in parts, with the same result.
 - The result holds the input columns named in ``keep`` and the operator's own columns, which replace
   kept columns of the same name. All other input columns are ignored, whatever they are called.
 """
