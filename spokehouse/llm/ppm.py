@@ -30,13 +30,17 @@ BOUNDARY = 0xFF
 N_SYMBOLS = 256
 ORDERS = range(2, 7)
 
+# Most branches are tiny, so they are built in bundles of about this many leaves.
+_LEAVES_PER_BUNDLE = 1 << 15
+
 
 @dataclass(frozen=True)
 class PpmModel:
-    """The count ``n`` of each gram (``item``), and the counts of the 65,536 pairs of bytes."""
+    """The count ``n`` of each of ``n_leaves`` grams (``item``), and of each pair of bytes."""
 
     order: int
     counts: DataFrame
+    n_leaves: int
     pair_counts: np.ndarray
 
 
@@ -56,10 +60,11 @@ def train(docs: DataFrame, order: int = 4) -> PpmModel:
 
     by_block = texts.map_blocks(docs, count, "item long, n long", block_bytes=LARGE_BLOCK_BYTES)
     counts = materialize(by_block.groupBy("item").agg(F.sum("n").alias("n")), "grams")
-    pairs = counts.groupBy(F.col("item").bitwiseAND(0xFFFF)).agg(F.sum("n")).toArrow()
+    pairs = counts.groupBy(F.col("item").bitwiseAND(0xFFFF)).agg(F.sum("n"), F.count("*"))
+    pair, n, n_leaves = (column.to_numpy() for column in pairs.toArrow().columns)
     pair_counts = np.zeros(N_SYMBOLS**2, np.int64)
-    pair_counts[pairs[0].to_numpy()] = pairs[1].to_numpy()
-    return PpmModel(order, counts, pair_counts)
+    pair_counts[pair] = n
+    return PpmModel(order, counts, int(n_leaves.sum()), pair_counts)
 
 
 def score(
@@ -111,15 +116,16 @@ def code_lengths(model: PpmModel, grams: DataFrame) -> DataFrame:
     order, pairs = model.order, np.flatnonzero(model.pair_counts)
     top = [_Level(depth, pairs, model.pair_counts[pairs]) for depth in range(2)]
 
-    def code_branch(leaves: pa.Table, wanted: pa.Table) -> pa.Table:
+    def code_bundle(leaves: pa.Table, wanted: pa.Table) -> pa.Table:
         seen, counts = leaves["item"].to_numpy(), leaves["n"].to_numpy()
         trie = top + [_Level(depth, seen, counts) for depth in range(2, order + 1)]
         return pa.table({"item": wanted["item"], "bits": _code(trie, wanted["item"].to_numpy())})
 
     branch = F.shiftright("item", 8).bitwiseAND(0xFFFF)
-    leaves = model.counts.withColumn("branch", branch).groupBy("branch")
-    wanted = grams.distinct().withColumn("branch", branch).groupBy("branch")
-    return leaves.cogroup(wanted).applyInArrow(code_branch, "item long, bits double")
+    bundle = F.pmod(F.xxhash64(branch), model.n_leaves // _LEAVES_PER_BUNDLE + 1)
+    leaves = model.counts.withColumn("bundle", bundle).groupBy("bundle")
+    wanted = grams.distinct().withColumn("bundle", bundle).groupBy("bundle")
+    return leaves.cogroup(wanted).applyInArrow(code_bundle, "item long, bits double")
 
 
 def _grams(block: Ragged, order: int, at_once: int) -> Iterator[Ragged]:

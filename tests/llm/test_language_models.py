@@ -24,6 +24,14 @@ def test_code_lengths_equal_those_of_a_plain_coder(spark, training, order, broad
     assert_same_rows(scores.select("doc_id", "bits").collect(), expected)
 
 
+def test_code_lengths_do_not_depend_on_how_branches_are_bundled(spark, training, monkeypatch):
+    monkeypatch.setattr(ppm, "_LEAVES_PER_BUNDLE", 10)
+    rows, coder = [(1, prose(1)), (2, prose(2, lang="ru"))], brute_force.Ppm(TRAINING, 4)
+    scores = ppm.score(documents(spark, rows), ppm.train(training), broadcast_grams=300)
+    expected = [(doc_id, coder.bits(text)) for doc_id, text in rows]
+    assert_same_rows(scores.select("doc_id", "bits").collect(), expected)
+
+
 def test_an_escape_excludes_the_symbols_of_the_longer_context(spark):
     model = ppm.train(documents(spark, [(1, "ab")]), order=2)
     score = ppm.score(documents(spark, [(1, "")]), model).first()
