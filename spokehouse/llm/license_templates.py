@@ -1,4 +1,7 @@
-"""The usual wordings of well-known licences, by SPDX name: short notices and opening terms."""
+"""The usual wordings of well-known licences, by SPDX name.
+
+These are the notices, the whole terms of a short licence, and the title of a long one.
+"""
 
 _GNU_GRANT = (
     "This program is free software: you can redistribute it and/or modify it under the terms of "
@@ -13,10 +16,32 @@ _BSD_TERMS = (
     "list of conditions and the following disclaimer in the documentation and/or other materials "
     "provided with the distribution."
 )
+_BSD_THIRD_CLAUSE = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written "
+    "permission."
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS '
+    "OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
+    "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE "
+    "COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
+    "EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+    "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED "
+    "AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING "
+    "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED "
+    "OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
 
+def _bsd(n_clauses: int, terms: str) -> tuple[str, ...]:
+    notice = f"Licensed under the BSD {n_clauses}-Clause License."
+    return notice, f"{terms} {_BSD_DISCLAIMER}", terms
 
-def _gnu(short: str, name: str, version: str) -> tuple[str, ...]:
+
+def _gnu(short: str, name: str, version: str, issued: str) -> tuple[str, ...]:
     return (
+        f"{name}, Version {version}, {issued}",
         f"Licensed under the {name}, version {version}.",
         f"Licensed under the {short} v{version} ({short}v{version}).",
         _GNU_GRANT.format(name=name, version=version),
@@ -31,8 +56,9 @@ def _creative_commons(short: str, name: str) -> tuple[str, ...]:
 
 
 TEMPLATES = {
-    "AGPL-3.0": _gnu("AGPL", "GNU Affero General Public License", "3"),
+    "AGPL-3.0": _gnu("AGPL", "GNU Affero General Public License", "3", "19 November 2007"),
     "Apache-2.0": (
+        "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/",
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
         "file except in compliance with the License. You may obtain a copy of the License. Unless "
@@ -41,27 +67,24 @@ TEMPLATES = {
         "KIND, either express or implied. See the License for the specific language governing "
         "permissions and limitations under the License.",
     ),
-    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", _BSD_TERMS),
-    "BSD-3-Clause": (
-        "Licensed under the BSD 3-Clause License.",
-        f"{_BSD_TERMS} Neither the name of the copyright holder nor the names of its contributors "
-        "may be used to endorse or promote products derived from this software without specific "
-        "prior written permission.",
-    ),
+    "BSD-2-Clause": _bsd(2, _BSD_TERMS),
+    "BSD-3-Clause": _bsd(3, f"{_BSD_TERMS} {_BSD_THIRD_CLAUSE}"),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC0-1.0": ("Dedicated to the public domain under CC0 1.0 Universal.",),
-    "GPL-2.0": _gnu("GPL", "GNU General Public License", "2"),
-    "GPL-3.0": _gnu("GPL", "GNU General Public License", "3"),
+    "CC0-1.0": ("CC0 1.0 Universal", "Dedicated to the public domain under CC0 1.0 Universal."),
+    "GPL-1.0": _gnu("GPL", "GNU General Public License", "1", "February 1989"),
+    "GPL-2.0": _gnu("GPL", "GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": _gnu("GPL", "GNU General Public License", "3", "29 June 2007"),
     "ISC": (
         "Licensed under the ISC License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies.",
     ),
-    "LGPL-2.1": _gnu("LGPL", "GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": _gnu("LGPL", "GNU Lesser General Public License", "3"),
+    "LGPL-2.0": _gnu("LGPL", "GNU Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": _gnu("LGPL", "GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("LGPL", "GNU Lesser General Public License", "3", "29 June 2007"),
     "LicenseRef-Proprietary": (
         "All rights reserved.",
         "Proprietary and confidential. Unauthorized copying of this file is strictly prohibited.",
@@ -77,7 +100,13 @@ TEMPLATES = {
         "conditions: The above copyright notice and this permission notice shall be included in "
         "all copies or substantial portions of the Software.",
     ),
+    "MPL-1.1": (
+        "Mozilla Public License, Version 1.1",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the "
+        '"License"); you may not use this file except in compliance with the License.',
+    ),
     "MPL-2.0": (
+        "Mozilla Public License, Version 2.0",
         "Licensed under the Mozilla Public License, version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),

@@ -25,7 +25,7 @@ RESERVED = "LicenseRef-Proprietary"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
 _LICENSING = (
     r"licen[cs]|copyright|rights|permission|redistribut|warrant|public domain|free software"
-    r"|proprietary|unauthori[sz]ed"
+    r"|proprietary|unauthori[sz]ed|liable|cc0 "
 )
 # A sentence ends at a full stop, other than that of "v. 2.0", or at a line without a letter.
 _SENTENCE_BREAK = r"\.(?<!\bv\.)\s+|\n[^\p{L}\n]*\n"

@@ -75,6 +75,29 @@ def test_wrapped_headers_tell_close_licences_apart(spark):
     assert [found[name][0] for name in names] == names
 
 
+def test_a_disclaimer_and_a_named_holder_do_not_hide_the_third_clause(spark):
+    files = {}
+    for name in ("BSD-2-Clause", "BSD-3-Clause"):
+        # The holder is made up for the test.
+        terms = re.sub("(?i)the copyright holders?", "Example Works", max(TEMPLATES[name], key=len))
+        files[f"{name}/a/LICENSE"] = f"Copyright 2020 Example Works. All rights reserved.\n{terms}"
+        files[f"{name}/b/main.py"] = as_header(terms)
+    found = scan(spark, files)
+    assert {path: found[path][0] for path in files} == {path: path.split("/")[0] for path in files}
+
+
+def test_a_long_licence_is_known_by_its_title(spark):
+    titles = {
+        "Apache-2.0": "Apache License\n Version 2.0, January 2004",
+        "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal",
+        "GPL-2.0": "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991",
+        "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE\n Version 2, June 1991",
+        "MPL-1.1": "MOZILLA PUBLIC LICENSE\n Version 1.1",
+    }
+    found = scan(spark, {f"{n}/LICENSE": f"{t}\n\n{prose(1, 900)}" for n, t in titles.items()})
+    assert [found[f"{name}/LICENSE"][0] for name in titles] == list(titles)
+
+
 def test_similarity_is_the_cosine_of_the_weighted_terms(spark):
     templates = {"A": ["free license for all, all free"], "B": ["license for one"]}
     text = "a free license for all"
