@@ -23,6 +23,7 @@ from spokehouse.llm import texts
 from spokehouse.llm.arrays import Ragged, byte_windows, lists_of, ranges, run_offsets, structs_of
 from spokehouse.llm.bounded import add_missed, broadcast_table, most_frequent
 from spokehouse.llm.texts import BLOCK_BYTES, KEEP_ID, LARGE_BLOCK_BYTES, Block, Columns
+from spokehouse.session import shuffle_partitions
 from spokehouse.sources.parquet import materialize
 
 # UTF-8 never uses this byte. It fills the context before a text, and is predicted at its end.
@@ -30,8 +31,9 @@ BOUNDARY = 0xFF
 N_SYMBOLS = 256
 ORDERS = range(2, 7)
 
-# Most branches are tiny, so they are built in bundles of about this many leaves.
+# Most branches are tiny, so they are built in bundles: of bounded size, and several for each task.
 _LEAVES_PER_BUNDLE = 1 << 15
+_BUNDLES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -122,7 +124,9 @@ def code_lengths(model: PpmModel, grams: DataFrame) -> DataFrame:
         return pa.table({"item": wanted["item"], "bits": _code(trie, wanted["item"].to_numpy())})
 
     branch = F.shiftright("item", 8).bitwiseAND(0xFFFF)
-    bundle = F.pmod(F.xxhash64(branch), model.n_leaves // _LEAVES_PER_BUNDLE + 1)
+    n_tasks = shuffle_partitions(grams.sparkSession)
+    n_bundles = max(model.n_leaves // _LEAVES_PER_BUNDLE, _BUNDLES_PER_TASK * n_tasks)
+    bundle = F.pmod(F.xxhash64(branch), n_bundles)
     leaves = model.counts.withColumn("bundle", bundle).groupBy("bundle")
     wanted = grams.distinct().withColumn("bundle", bundle).groupBy("bundle")
     return leaves.cogroup(wanted).applyInArrow(code_bundle, "item long, bits double")

@@ -25,7 +25,7 @@ def test_code_lengths_equal_those_of_a_plain_coder(spark, training, order, broad
 
 
 def test_code_lengths_do_not_depend_on_how_branches_are_bundled(spark, training, monkeypatch):
-    monkeypatch.setattr(ppm, "_LEAVES_PER_BUNDLE", 10)
+    monkeypatch.setattr(ppm, "_LEAVES_PER_BUNDLE", 1)
     rows, coder = [(1, prose(1)), (2, prose(2, lang="ru"))], brute_force.Ppm(TRAINING, 4)
     scores = ppm.score(documents(spark, rows), ppm.train(training), broadcast_grams=300)
     expected = [(doc_id, coder.bits(text)) for doc_id, text in rows]
