@@ -128,7 +128,9 @@ def code_lengths(model: PpmModel, grams: DataFrame) -> DataFrame:
     n_bundles = max(model.n_leaves // _LEAVES_PER_BUNDLE, _BUNDLES_PER_TASK * n_tasks)
     bundle = F.pmod(F.xxhash64(branch), n_bundles)
     leaves = model.counts.withColumn("bundle", bundle).groupBy("bundle")
-    wanted = grams.distinct().withColumn("bundle", bundle).groupBy("bundle")
+    # Without the alias, Spark may prune a column that both sides of the cogroup have in common.
+    distinct = grams.select(F.col("item").alias("item")).distinct()
+    wanted = distinct.withColumn("bundle", bundle).groupBy("bundle")
     return leaves.cogroup(wanted).applyInArrow(code_bundle, "item long, bits double")
 
 

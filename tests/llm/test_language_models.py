@@ -41,6 +41,12 @@ def test_an_escape_excludes_the_symbols_of_the_longer_context(spark):
     assert score.bits_per_byte == pytest.approx(math.log2(10))
 
 
+def test_a_model_can_be_asked_for_the_lengths_of_its_own_grams(spark):
+    model = ppm.train(documents(spark, [(1, "ab")]), order=2)
+    lengths = ppm.code_lengths(model, model.counts.select("item"))
+    assert [row.bits for row in lengths.select("bits").collect()] == [1, 1, 1]
+
+
 def test_unseen_text_of_the_same_kind_is_cheaper_than_any_other(spark, training):
     rows = [(1, prose(1)), (2, prose(1)[::-1]), (3, prose(1, lang="zé"))]
     scores = by_id(ppm.score(documents(spark, rows), ppm.train(training)))
