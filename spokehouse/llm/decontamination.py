@@ -5,9 +5,10 @@ joined to the seed's item and aligned with it word by word (Smith and Waterman,
 runs of letters and digits in lower case, or single ideographs, so layout and punctuation are free.
 
 An n-gram is rare if its words, at their frequencies in the whole corpus, are unlikely to meet by
-chance. That stays true however often the item itself has leaked. The benchmark may have any size:
-only filters of bounded size are broadcast, and only documents that pass them are shuffled. Each of
-those is split into words once, and an item meets only the passages around its own seeds.
+chance. An item's seeds do not depend on the other items, and every unedited excerpt that is long
+enough to be a copy holds one, however common its words are. The benchmark may have any size: only
+filters of bounded size are broadcast, and only documents that pass them are shuffled. Each of those
+is split into words once, and an item meets only the passages around its own seeds.
 """
 
 from collections.abc import Iterator, Sequence
@@ -45,8 +46,9 @@ class LeakRule:
         min_words: but at least this many, or all of a shorter item;
         enough_words: and in any case if it scores this many, as a part of a long item does.
         seed_words: The length of a seed. Shorter items cannot be told from chance and never match.
-        chance_hits: The chance hits per word of the corpus that all rare seeds may have together.
-            The rarer half of an item's n-grams are seeds in any case.
+        chance_hits: The chance hits per word of the corpus up to which an n-gram is rare. The rarer
+            half of an item's n-grams, and the rarest in any ``min_words`` words in a row, are seeds
+            in any case.
     """
 
     min_share: float = 0.5
@@ -201,7 +203,6 @@ def _word_counts(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def _seeds(items: DataFrame, counts: DataFrame, rule: LeakRule) -> DataFrame:
     n_words = counts.agg(F.max("n")).scalar()
-    n_grams = items.agg(F.sum(F.size("grams"))).scalar()
     zipped = F.posexplode(F.arrays_zip("words", "grams")).alias("at_in_item", "pair")
     words = (
         items.select("item", F.size("words").alias("item_length"), zipped)
@@ -209,14 +210,23 @@ def _seeds(items: DataFrame, counts: DataFrame, rule: LeakRule) -> DataFrame:
         .drop("pair")
     )
     in_item = Window.partitionBy("item")
-    in_gram = in_item.orderBy("at_in_item").rowsBetween(0, rule.seed_words - 1)
+    in_order = in_item.orderBy("at_in_item")
+    in_gram = in_order.rowsBetween(0, rule.seed_words - 1)
+    # No excerpt with fewer words is a copy. A shorter item has a seed in its rarer half.
+    excerpt_words = max(min(rule.min_words, rule.enough_words), rule.seed_words)
+    reach = excerpt_words - rule.seed_words
+    starts_excerpt = F.col("at_in_item") + excerpt_words <= F.col("item_length")
+    least_ahead = F.when(starts_excerpt, F.min("chance").over(in_order.rowsBetween(0, reach)))
+    is_rarest = F.col("chance") == F.max("least_ahead").over(in_order.rowsBetween(-reach, 0))
     return (
         lookup(words, counts, "word", "left", spread_by="item")
         .withColumn("frequency", (F.coalesce("n", F.lit(0)) + 1) / (n_words + 1))
         .withColumn("chance", F.product("frequency").over(in_gram))
         .filter(F.isnotnull("gram"))
+        .withColumn("least_ahead", least_ahead)
+        .withColumn("is_rarest", is_rarest)
         .withColumn("rank", F.percent_rank().over(in_item.orderBy("chance")))
-        .filter((F.col("rank") <= 0.5) | (F.col("chance") * n_grams <= rule.chance_hits))
+        .filter(F.col("is_rarest") | (F.col("rank") <= 0.5) | (F.col("chance") <= rule.chance_hits))
         .groupBy("item", "item_length", "gram")
         .agg(F.min("at_in_item").alias("at_in_item"))
     )

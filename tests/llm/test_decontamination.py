@@ -63,6 +63,28 @@ def test_an_item_that_leaked_into_a_third_of_the_corpus_is_still_rare_enough(spa
     assert ordered(kept.collect()) == ordered(row for row in rows if row[0] % 3)
 
 
+def test_unrelated_items_change_no_verdict(spark):
+    words = [f"word{n}" for n in range(40)]
+    excerpts = [" ".join(words[:13]), edited(" ".join(words[:19]), 3, 7, 11, 15), ""]
+    docs = documents(spark, [(n, f"{prose(n, 200)} {excerpts[n % 3]}") for n in range(60)])
+    unrelated = [(n, " ".join(f"item{n}word{at}" for at in range(30))) for n in range(2, 4_000)]
+    alone, among_others = (
+        ordered(decontamination.find_leaks(docs, items_of(spark, items)).collect())
+        for items in ([(1, " ".join(words))], [(1, " ".join(words)), *unrelated])
+    )
+    assert {leak[0] for leak in alone} == {n for n in range(60) if excerpts[n % 3]}
+    assert among_others == alone
+
+
+@pytest.mark.parametrize("n_words", [13, 5])
+def test_every_unedited_excerpt_is_found_however_common_its_words_are(spark, n_words):
+    words = [f"word{n}" for n in range(60)]
+    docs = documents(spark, [(at, " ".join(words[at : at + n_words])) for at in range(20, 24)])
+    rule = decontamination.LeakRule(enough_words=n_words)
+    leaks = decontamination.find_leaks(docs, items_of(spark, [(1, " ".join(words))]), rule)
+    assert ordered(leaks.collect()) == [(at, 1, n_words / 60, 0, n_words) for at in range(20, 24)]
+
+
 def test_the_best_and_then_the_first_of_distant_copies_counts(spark):
     copies = [edited(ITEM, 4, 9), ITEM, ITEM]
     text = " ".join(f"{prose(n, 1_000, 'ru')} {copy}" for n, copy in enumerate(copies))
