@@ -12,7 +12,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm import arrays, texts
@@ -25,6 +25,9 @@ MAX_PROFILE_ENTRIES = 5_000_000
 
 _CODE_POINT_BITS = 21
 
+# Texts that share only an alphabet with a language score about 0.25, and its own texts over 0.4.
+_RECOGNISED_FROM = 0.33
+
 # The columns group, n-gram and count, sorted by the first two.
 _Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -83,14 +86,32 @@ def identify(docs: DataFrame, profiles: Profiles, *, keep: Sequence[str] = KEEP_
 def keep_recognised(
     docs: DataFrame,
     profiles: Profiles,
-    min_score: float = 0.1,
+    min_score: float | None = None,
     languages: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The rows of ``docs`` whose text reaches ``min_score``, in one of ``languages`` or in any."""
+    """The rows of ``docs`` whose text reaches ``min_score``, in one of ``languages`` or in any.
+
+    By default that is about 0.3, and less for a script with very many letters. A text of only a few
+    words can reach it by chance.
+    """
+    needed = _least_score(profiles) if min_score is None else min_score
     packed = docs.select(texts.carried(docs.columns), "text")
     wanted = F.col("lang_pred").isin(*(profiles.languages if languages is None else languages))
     identified = identify(packed, profiles, keep=["carried"])
-    return identified.filter(wanted & (F.col("score") >= min_score)).select("carried.*")
+    return identified.filter(wanted & (F.col("score") >= needed)).select("carried.*")
+
+
+def _least_score(profiles: Profiles) -> Column:
+    """The score from which a text counts as written in its ``lang_pred``.
+
+    Where single letters fill a profile, as in Chinese, it lacks most n-grams even of the language's
+    own texts. So the score asked for falls with the share of the places that they take.
+    """
+    letters = profiles.places.take(np.flatnonzero(profiles.grams < 1 << _CODE_POINT_BITS))
+    n_letters = np.bincount(letters.values // profiles.size, minlength=len(profiles.languages))
+    scores = F.lit((_RECOGNISED_FROM * (1 - n_letters / profiles.size)).tolist())
+    names = F.lit(profiles.languages).cast("array<string>")
+    return F.map_from_arrays(names, scores.cast("array<double>"))[F.col("lang_pred")]
 
 
 def _count_grams(block: Ragged, group_of: np.ndarray) -> _Counts:

@@ -1,3 +1,6 @@
+import random
+from string import ascii_lowercase
+
 import pytest
 
 from spokehouse.llm import language
@@ -45,3 +48,31 @@ def test_only_texts_in_a_wanted_language_are_kept(spark):
     docs, profiles = documents(spark, enumerate(texts)), learn(spark, TRAINING)
     assert sorted(by_id(language.keep_recognised(docs, profiles))) == [0, 1]
     assert sorted(by_id(language.keep_recognised(docs, profiles, languages=["ru"]))) == [1]
+
+
+def test_an_unlearned_language_and_random_letters_are_dropped_but_short_texts_kept(spark, samples):
+    corpus = spark.read.parquet(f"{samples}/sf0.01/documents.parquet")
+    profiles = language.learn_profiles(corpus.filter("lang != 'es'"))
+    kept = language.keep_recognised(corpus, profiles)
+    assert kept.filter("lang != 'es'").count() >= 0.995 * corpus.filter("lang != 'es'").count()
+    assert kept.filter("lang = 'es'").count() <= 0.15 * corpus.filter("lang = 'es'").count()
+
+    # The random letters are made up for the test.
+    draw = random.Random(1)
+    noise = ["".join(draw.choices(ascii_lowercase + " " * 5, k=n)) for n in (150, 500, 5_000)]
+    docs = documents(spark, enumerate(["The", "Avec.", "und der", *noise]))
+    assert sorted(by_id(language.keep_recognised(docs, profiles))) == [0, 1, 2]
+    assert language.keep_recognised(docs, profiles, min_score=0.1).count() == 6
+
+
+def test_a_language_with_thousands_of_letters_is_still_recognised(spark):
+    # The texts are made up for the test.
+    letters, weights = [chr(0x4E00 + n) for n in range(3_000)], [1 / (n + 20) for n in range(3_000)]
+    rows = [(n, "".join(random.Random(n).choices(letters, weights, k=99)), "zh") for n in range(99)]
+    docs, profiles = documents(spark, rows, "lang"), learn(spark, TRAINING + rows)
+    assert language.keep_recognised(docs, profiles).count() == 99
+    assert language.keep_recognised(docs, profiles, min_score=0.3).count() == 0
+
+
+def test_without_profiles_no_text_is_recognised(spark):
+    assert language.keep_recognised(documents(spark, [(1, "a")]), learn(spark, UNUSABLE)).isEmpty()
