@@ -1,12 +1,16 @@
 """Finding the licence of each file, from its own notices or from the folders above it.
 
 A file's *passages* are compared with templates by the cosine of their TF-IDF vectors over words and
-pairs of words. The passages are each sentence and line that speaks of licensing, wherever it
-stands; all those sentences together, as a header has several; and the whole text of a licence file.
+pairs of words. The passages are each sentence and line, wherever it stands, and the whole text of a
+licence file. Those without a *telling word* of the templates cannot be similar enough and are not
+scored. As a header has several sentences, all those with a telling word together are a passage too,
+and so are all those that speak of licensing.
 
-Everything here is DataFrame code. Only passages are shuffled, never the texts of ordinary files.
+Files are read by DataFrame code alone. Only passages are shuffled, not the rest of the texts.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,6 +34,8 @@ _LICENSING = (
 # A sentence ends at a full stop, other than that of "v. 2.0", or at a line without a letter.
 _SENTENCE_BREAK = r"\.(?<!\bv\.)\s+|\n[^\p{L}\n]*\n"
 _WORD = r"\d++(?:\.\d++)++|[\p{L}\d]+"
+# Similarities are rounded to this many decimals.
+_DECIMALS = 9
 
 _RESULT_NAMES = ("license", "similarity", "origin", "license_path")
 
@@ -56,17 +62,17 @@ def scan_licenses(
     or folder the most similar wins, and then the licence and the path that sort first.
     """
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    described = files.select(
-        texts.carried(keep, _RESULT_NAMES),
-        F.monotonically_increasing_id().alias("file"),
-        "path",
-        _folder().alias("folder"),
-        is_license_file.alias("is_license_file"),
-        _passages(is_license_file).alias("passages"),
-    )
     with Scratch() as scratch:
-        described = scratch.store(described, "passages")
         weights = scratch.store(_template_weights(files.sparkSession, templates), "templates")
+        described = files.select(
+            texts.carried(keep, _RESULT_NAMES),
+            F.monotonically_increasing_id().alias("file"),
+            "path",
+            _folder().alias("folder"),
+            is_license_file.alias("is_license_file"),
+            _passages(is_license_file, _telling_words(weights, min_similarity)).alias("passages"),
+        )
+        described = scratch.store(described, "passages")
         matches = _best_matches(described, weights, min_similarity)
         license_name = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
         own = F.struct(
@@ -98,20 +104,48 @@ def _folder() -> Column:
     return F.regexp_replace(F.regexp_replace("path", r"(?<=^|/)\.?/", ""), r"[^/]+\z", "")
 
 
-def _passages(is_license_file: Column) -> Column:
-    def speaks_of_licensing(text: Column) -> Column:
-        return F.lower(text).rlike(_LICENSING)
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
-    def all_forms(notices: Column) -> Column:
-        lines = F.filter(F.split(F.array_join(notices, "\n"), "\n"), speaks_of_licensing)
-        whole = F.when(is_license_file, text)
-        return F.concat(notices, lines, F.array(F.array_join(notices, " "), whole))
+
+def _telling_words(weights: DataFrame, min_similarity: float) -> list[str]:
+    """Words of which a passage needs at least one to reach ``min_similarity`` with any template.
+
+    A cosine is at most the length of that part of the template's unit vector whose terms the
+    passage has. So words are taken from each template until the terms without them fall short.
+    """
+    idf, vectors = {}, defaultdict(dict)
+    for row in weights.collect():
+        idf[row.term] = row.idf
+        for posting in row.postings:
+            vectors[posting.template][tuple(row.term.split(" "))] = posting.unit_weight
+
+    telling = set()
+    for rest in vectors.values():
+        while rest and math.hypot(*rest.values()) >= min_similarity - 10**-_DECIMALS:
+            # Any order is right; long words of few licences let the least other text through.
+            word = max((w for term in rest for w in term), key=lambda w: (len(w) * idf[w], w))
+            rest = {term: weight for term, weight in rest.items() if word not in term}
+            telling.add(word)
+    return sorted(telling)
+
+
+def _passages(is_license_file: Column, telling_words: list[str]) -> Column:
+    def may_match(text: Column) -> Column:
+        return F.exists(_words(text), lambda word: word.isin(telling_words))
+
+    def all_forms(sentences: Column) -> Column:
+        notices = F.filter(sentences, may_match)
+        lines = F.filter(F.split(F.array_join(notices, "\n"), "\n"), may_match)
+        on_licensing = F.filter(sentences, lambda sentence: F.lower(sentence).rlike(_LICENSING))
+        together = (F.array_join(some, " ") for some in (notices, on_licensing))
+        return F.concat(notices, lines, F.array(*together, F.when(is_license_file, text)))
 
     text = texts.valid_text()
-    notices = F.filter(F.split(text, _SENTENCE_BREAK), speaks_of_licensing)
-    # Passing the notices through a function of one element computes them only once.
-    passages = F.array_distinct(F.array_compact(F.transform(F.array(notices), all_forms)[0]))
-    return F.when(is_license_file | speaks_of_licensing(text), passages)
+    sentences = F.split(text, _SENTENCE_BREAK)
+    # Passing the sentences through a function of one element computes them only once.
+    passages = F.array_distinct(F.array_compact(F.transform(F.array(sentences), all_forms)[0]))
+    return F.when(is_license_file | may_match(text), passages)
 
 
 def _term_frequencies(passages: DataFrame, *key: str) -> DataFrame:
@@ -121,7 +155,7 @@ def _term_frequencies(passages: DataFrame, *key: str) -> DataFrame:
         F.slice(words, 1, n_pairs), F.slice(words, 2, n_pairs), lambda a, b: F.concat_ws(" ", a, b)
     )
     return (
-        passages.withColumn("words", F.regexp_extract_all(F.lower("passage"), F.lit(_WORD), 0))
+        passages.withColumn("words", _words(F.col("passage")))
         .select(*key, F.explode(F.concat(words, pairs)).alias("term"))
         .groupBy(*key, "term")
         .agg((1 + F.log(F.count("*"))).alias("tf"))
@@ -157,7 +191,7 @@ def _best_matches(described: DataFrame, weights: DataFrame, min_similarity: floa
     # A term that no template has is as telling as the rarest that one has.
     weight = F.col("tf") * F.coalesce("idf", weights.agg(F.max("idf")).scalar())
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("file", "number")))
-    cosine = F.round(F.sum(F.col("weight") / F.col("length") * F.col("unit_weight")), 9)
+    cosine = F.round(F.sum(F.col("weight") / F.col("length") * F.col("unit_weight")), _DECIMALS)
     # The broadcast table is as small as the templates, which were given as Python strings.
     return (
         terms.join(F.broadcast(weights), "term", "left")

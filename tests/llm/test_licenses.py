@@ -69,6 +69,36 @@ def test_a_file_takes_its_own_notice_or_that_of_the_nearest_folder(spark, either
     ]
 
 
+def test_a_notice_needs_no_word_about_licensing(spark):
+    files = {
+        "p/LICENSE": MIT,
+        "p/a.md": f"CC BY-NC 4.0\n{prose(1)}",
+        "p/b.md": f"{prose(2, 2_000)} Released under CC BY-SA 4.0. {prose(3)}",
+    }
+    found = scan(spark, files)
+    assert found["p/a.md"] == ("CC-BY-NC-4.0", "header", "p/a.md")
+    assert found["p/b.md"] == ("CC-BY-SA-4.0", "header", "p/b.md")
+
+
+def test_the_given_templates_decide_what_is_a_notice(spark):
+    # The terms are made up for the test.
+    terms = "Share it gladly. Name every author. Never sell copies. Send us postcards. Be kind."
+    templates = {"Tea": ["Buy me a cup of tea"], "Postcard": [terms]}
+    files = {"a": f"{prose(1)}\nBuy me a cup of tea", "b": f"{terms}\n{prose(2)}", "c": prose(3)}
+    found = scan(spark, files, templates=templates)
+    assert [found[path][0] for path in files] == ["Tea", "Postcard", None]
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, 0.6])
+def test_a_line_matches_in_any_file_as_it_does_as_a_whole_licence_file(spark, min_similarity):
+    wordings = [w.replace(". ", " ").split() for given in TEMPLATES.values() for w in given]
+    lines = sorted({" ".join(w[at : at + 4]) for w in wordings for at in range(len(w))})
+    files = {f"{n}/{name}": line for n, line in enumerate(lines) for name in ("a/LICENSE", "b")}
+    found = scan(spark, files, min_similarity=min_similarity)
+    for n, line in enumerate(lines):
+        assert (found[f"{n}/b"][0] or "NOASSERTION") == found[f"{n}/a/LICENSE"][0], line
+
+
 def test_wrapped_headers_tell_close_licences_apart(spark):
     names = "BSD-2-Clause BSD-3-Clause GPL-2.0 GPL-3.0 LGPL-3.0 ISC MIT MPL-2.0".split()
     found = scan(spark, {name: as_header(TEMPLATES[name][-1]) for name in names})
