@@ -18,6 +18,7 @@ from spokehouse.llm.arrays import Ragged
 from spokehouse.llm.bounded import labelled_sample
 from spokehouse.llm.crf import ChainCrf
 from spokehouse.llm.texts import KEEP_ID, Block, Columns
+from spokehouse.operators.skew import lookup, measured
 from spokehouse.sources.parquet import materialize
 
 # The kinds of ASCII bytes whose shares describe a line. The first are the counted symbols.
@@ -48,15 +49,18 @@ def weak_examples(
 ) -> DataFrame:
     """Derive ``line_labels`` from the ``quality`` of at most ``max_documents`` labelled documents.
 
-    A line is content if its document is good, unless ``min_repeats`` different texts of the sample
-    have that line too, as they have a site's header or footer.
+    A line is content if its document is good, unless ``min_repeats`` different texts among all
+    ``docs``, labelled or not, have that line, as they have a site's header or footer.
     """
     sample = materialize(labelled_sample(docs, labels, "quality", max_documents), "examples")
     hashes = F.transform(worded_lines(), lambda line: F.xxhash64(line))
+    sampled_lines = measured(sample.select(F.explode(hashes).alias("line")).distinct())
+    all_lines = docs.select(F.xxhash64("text").alias("digest"), hashes.alias("lines"))
+    all_lines = all_lines.select("digest", F.explode_outer("lines").alias("line"))
     repeated = (
-        sample.select(F.xxhash64("text").alias("text"), F.explode(hashes).alias("line"))
+        lookup(all_lines, sampled_lines, "line", "left_semi", spread_by="digest")
         .groupBy("line")
-        .agg(F.count_distinct("text").alias("n_texts"))
+        .agg(F.count_distinct("digest").alias("n_texts"))
         .filter(F.col("n_texts") >= min_repeats)
     )
     lines = sample.select(texts.document_key(), "label", F.posexplode(hashes).alias("at", "line"))

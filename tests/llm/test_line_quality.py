@@ -77,6 +77,14 @@ def test_a_line_that_many_texts_share_is_taught_as_boilerplate(spark):
     assert [row.line_labels for row in examples.collect()] == [[True, False]] * 10
 
 
+def test_shared_lines_are_counted_over_the_distinct_texts_of_the_whole_corpus(spark, either_join):
+    texts = [f"{prose(n, 20)}\nBack to the top" + "\nIn nine texts" * (n < 9) for n in range(10)]
+    docs = documents(spark, enumerate(texts * 2))
+    labels = spark.createDataFrame([(n, 1) for n in range(5)], "doc_id long, quality int")
+    examples = line_quality.weak_examples(docs, labels, max_documents=3)
+    assert [row.line_labels for row in examples.collect()] == [[True, False, True]] * 3
+
+
 def test_without_examples_every_line_is_content(spark):
     no_examples = spark.createDataFrame([], "text string, line_labels array<boolean>")
     untrained = line_quality.train(no_examples)
