@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.operators.key_ranges import near_keys, range_start
+from spokehouse.operators.keys import sift
 from spokehouse.quality.conform import conform
 from spokehouse.schemas import BOOKING_CSV_LINES, CUSTOMER, ORDERS
 from spokehouse.sources import folders, keyed_table
@@ -174,6 +175,38 @@ def test_no_key_is_lost_among_more_gaps_than_a_filter_lists(spark):
     assert set(rows(keys)) < set(rows(near_keys(ids, keys, "id"))) < set(rows(ids))
 
 
+def test_sifting_loses_no_key_and_passes_few_others(spark, either_join):
+    ids = spark.range(-50_000, 50_000)
+    keys = ids.filter("id % 10 = 0").select(F.col("id").cast("int"))
+    passed = values(sift(ids, keys, "id"), "id")
+    assert set(range(-50_000, 50_000, 10)) <= set(passed) and len(passed) < 10_100
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_a_series_sees_its_upserts_and_rewrites_at_its_end(build, tmp_path, either_join, copies):
+    table = KeyedTable(build.spark, str(tmp_path), StructType.fromDDL(PAIRS), "k")
+    table.create(build.frame(PAIRS, [(1, "old")] * copies + [(2, "kept"), (None, "odd")]))
+    keys, files = build.frame("k long", zip([1, 5])), data_files(table.path)
+    with table.series(keys, build.frame("k long", zip([2, 5, 6]))) as series:
+        series.upsert(build.frame(f"{PAIRS}, is_new boolean", [(1, "a", False), (5, "a", True)]))
+        series.upsert(build.frame(f"{PAIRS}, is_new boolean", [(5, "b", False)]))
+        assert bag(series.read_near(keys)) == [(1, "a"), (5, "b")] and series.count() == 4
+        assert set(values(series.keys_near(build.frame("k long", zip([2, 5, 6]))), "k")) == {2, 5}
+        assert files < data_files(table.path) and not table.is_whole()
+    assert table.is_whole() and not data_files(f"{table.path}/_logs")
+    assert bag(table.read(), "v", "k") == [("a", 1), ("b", 5), ("kept", 2), ("odd", None)]
+
+
+def test_a_stopped_series_is_finished_by_the_next_use_and_only_once(build, table):
+    keys = build.frame("k long", zip([1, 2]))
+    with stopped_at(keyed_table.UpsertLog, "append", call=2), table.series(keys, keys) as series:
+        for key in (1, 2):
+            series.upsert(build.frame(f"{PAIRS}, is_new boolean", [(key, "new", False)]))
+    assert not table.is_whole() and bag(table.read()) == [(1, "new"), (2, "kept"), (FAR, "far")]
+    table.upsert(build.frame(PAIRS, [(1, "newer")]))
+    assert table.is_whole() and bag(table.read()) == [(1, "newer"), (2, "kept"), (FAR, "far")]
+
+
 def test_upsert_rewrites_only_touched_partitions(build, table):
     untouched = data_files(table.path) - data_files(f"{table.path}/key_range=0")
     table.upsert(build.frame(PAIRS, [(1, "new"), (-1, None)]), "first")
