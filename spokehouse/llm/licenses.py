@@ -187,7 +187,12 @@ def _template_weights(spark: SparkSession, templates: Mapping[str, Sequence[str]
 def _best_matches(described: DataFrame, weights: DataFrame, min_similarity: float) -> DataFrame:
     # All later steps group within a file, so this is their only shuffle.
     passages = described.select("file", F.posexplode("passages").alias("number", "passage"))
-    terms = _term_frequencies(passages.repartition("file"), "file", "number")
+    # One word of a longer template may be ordinary prose, as the German "Mit." is. It counts only
+    # in capitals, or in a passage that speaks of licensing.
+    stands_out = (F.upper("passage") == F.col("passage")) | F.lower("passage").rlike(_LICENSING)
+    passages = passages.withColumn("stands_out", stands_out).repartition("file")
+    is_notice = (F.count("*") > 1) | F.bool_or(F.col("stands_out") | (F.col("unit_weight") == 1))
+    terms = _term_frequencies(passages, "file", "number", "stands_out")
     # A term that no template has is as telling as the rarest that one has.
     weight = F.col("tf") * F.coalesce("idf", weights.agg(F.max("idf")).scalar())
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("file", "number")))
@@ -196,11 +201,11 @@ def _best_matches(described: DataFrame, weights: DataFrame, min_similarity: floa
     return (
         terms.join(F.broadcast(weights), "term", "left")
         .withColumn("weight", weight)
-        .select("file", "number", "weight", length.alias("length"), "postings")
-        .select("file", "number", "weight", "length", F.inline("postings"))
+        .select("file", "number", "stands_out", "weight", length.alias("length"), "postings")
+        .select("file", "number", "stands_out", "weight", "length", F.inline("postings"))
         .groupBy("file", "number", "template", "license")
-        .agg(cosine.alias("similarity"))
-        .filter(F.col("similarity") >= min_similarity)
+        .agg(cosine.alias("similarity"), is_notice.alias("is_notice"))
+        .filter(F.col("is_notice") & (F.col("similarity") >= min_similarity))
         .groupBy("file")
         .agg(F.min_by(F.struct("license", "similarity"), _preference()).alias("best"))
         .select("file", "best.*")

@@ -80,6 +80,12 @@ def test_a_notice_needs_no_word_about_licensing(spark):
     assert found["p/b.md"] == ("CC-BY-SA-4.0", "header", "p/b.md")
 
 
+def test_an_ordinary_word_that_spells_a_licence_is_no_notice(spark):
+    files = {"a": "Ohne Milch? Nein. Mit. Danke.", "b": "MIT", "c": "mit license"}
+    found = scan(spark, files)
+    assert [found[path][0] for path in files] == [None, "MIT", "MIT"]
+
+
 def test_the_given_templates_decide_what_is_a_notice(spark):
     # The terms are made up for the test.
     terms = "Share it gladly. Name every author. Never sell copies. Send us postcards. Be kind."
