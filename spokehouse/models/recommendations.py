@@ -13,15 +13,22 @@ from pyspark.sql import functions as F
 
 from spokehouse.models.tastes import Tastes, learn_tastes
 from spokehouse.operators.ranking import list_heads, top_k_per_group
+from spokehouse.operators.skew import lookup, measured
 from spokehouse.operators.stacking import stack, stack_labelled
 from spokehouse.retail import sales
-from spokehouse.session import side_by_side
 from spokehouse.sources.datasets import Shop
-from spokehouse.sources.parquet import Scratch, write_table
+from spokehouse.sources.parquet import Scratch, Store, write_table
 
 POPULARITY_WEIGHT = 0.2
 
+# How far beyond its first k products each list is broadcast. Results do not depend on it.
+HEAD_MARGIN = 200
+
 _PAIR = ["customer_id", "product_id"]
+_READER = ["customer_id", "group", "certainty"]
+
+# The group that all customers belong to. Its list holds the products with most buyers.
+_EVERYONE = -1
 
 
 def product_recommendations(
@@ -41,14 +48,12 @@ def product_recommendations(
     with Scratch() as scratch:
         purchases = scratch.store(_purchases(shop, cutoff), "purchases")
         history, later = purchases.filter("times > 0"), purchases.filter("times = 0")
-        popular, learned = side_by_side(
-            purchases.sparkSession,
-            lambda: scratch.store(_popular_unbought(history, k), "popular"),
-            lambda: _suggestions(learn_tastes(history, scratch, n_groups, n_passes), k),
-        )
-        best = _best_unbought(stack([learned, popular]), history, k)
-        recommendations = write_table(best, f"{target}/recommendations")
+        tastes = learn_tastes(history, scratch, n_groups, n_passes)
+        lists = stack([_favourites(tastes), scratch.store(_bestsellers(history), "bestsellers")])
+        shortlists = _shortlists(_readers(tastes), lists, history, k, scratch.store)
+        recommendations = write_table(_best_offers(shortlists, k), f"{target}/recommendations")
 
+        popular = _offers(shortlists.filter(F.col("group") == _EVERYONE))
         hits = {
             name: offers.join(later, _PAIR, "left_semi").agg(F.count("*").alias("n_hits"))
             for name, offers in {"model": recommendations, "baseline": popular}.items()
@@ -67,40 +72,89 @@ def _purchases(shop: Shop, cutoff: date) -> DataFrame:
     )
 
 
-def _popular_unbought(history: DataFrame, k: int) -> DataFrame:
-    """Each customer's ``k`` unbought products with most buyers, as if all were in one group."""
+def _bestsellers(history: DataFrame) -> DataFrame:
+    """The products by their number of buyers, as if all customers were in one group."""
     score = POPULARITY_WEIGHT * F.count("*") / max(history.count(), 1)
-    everyone = history.withColumn("group", F.lit(0))
-    bestsellers = everyone.groupBy("group", "product_id").agg(score.alias("score"))
-    customers = everyone.groupBy("group", "customer_id").agg(F.count("*").alias("n_bought"))
-    return _best_unbought(_candidates(bestsellers, customers, k), history, k)
+    return history.groupBy("product_id").agg(F.lit(_EVERYONE).alias("group"), score.alias("score"))
 
 
-def _suggestions(tastes: Tastes, k: int) -> DataFrame:
-    """What each customer's likeliest group buys most."""
+def _favourites(tastes: Tastes) -> DataFrame:
+    """What each group buys most."""
     lists = tastes.products.select("*", F.posexplode("shares").alias("group", "share"))
     score = F.col("share") + POPULARITY_WEIGHT * F.col("overall")
+    return lists.select("group", "product_id", score.alias("score"))
+
+
+def _readers(tastes: Tastes) -> DataFrame:
+    """Each customer twice: in their likeliest group, and in that of everyone."""
     certainty = F.array_max("membership")
-    group = F.array_position("membership", certainty) - 1
-    members = tastes.customers.select(
-        "customer_id", "n_bought", group.cast("int").alias("group"), certainty.alias("certainty")
+    group = (F.array_position("membership", certainty) - 1).cast("int")
+    both = F.stack(F.lit(2), group, certainty, F.lit(_EVERYONE), F.lit(1.0))
+    return tastes.customers.select("customer_id", "n_bought", both.alias("group", "certainty"))
+
+
+def _shortlists(
+    readers: DataFrame, lists: DataFrame, history: DataFrame, k: int, store: Store
+) -> DataFrame:
+    """Each reader's ``offers``: the ``k`` best unbought products in the list of their group.
+
+    The heads of the lists are broadcast. Only a reader who has bought nearly all of a head is
+    joined to the whole list.
+    """
+    length = k + HEAD_MARGIN
+    top = store(top_k_per_group(lists, ["group"], _best_first(), length), "heads")
+    heads = top.groupBy("group").agg(_in_rank_order().alias("head"))
+    bought_of_heads = (
+        history.join(F.broadcast(top), "product_id", "left_semi")
+        .groupBy("customer_id")
+        .agg(F.collect_list("product_id").alias("bought"))
     )
-    found = _candidates(lists.select("group", "product_id", score.alias("score")), members, k)
-    return found.select(*_PAIR, (F.col("certainty") * F.col("score")).alias("score"))
+    bought = F.coalesce("bought", F.array())
+    in_reach = F.slice("head", 1, F.size(bought) + k)
+    unbought = F.filter(in_reach, lambda entry: ~F.array_contains(bought, entry["product_id"]))
+    is_short = (F.size("offers") < k) & (F.size("head") == length)
+    found = store(
+        readers.join(bought_of_heads, "customer_id", "left")
+        .join(F.broadcast(heads), "group")
+        .withColumn("offers", F.slice(unbought, 1, k))
+        .select(*_READER, "n_bought", "offers", is_short.alias("is_short")),
+        "shortlists",
+    )
+    short = found.filter("is_short").select(*_READER, "n_bought")
+    if short.isEmpty():
+        return found
+    deep = store(_deep_shortlists(measured(short), lists, history, k), "deep_shortlists")
+    return stack([found.filter(~F.col("is_short")), deep])
 
 
-def _candidates(lists: DataFrame, customers: DataFrame, k: int) -> DataFrame:
-    """The head of each group's list, long enough to hold the customer's ``k`` best unbought."""
+def _deep_shortlists(readers: DataFrame, lists: DataFrame, history: DataFrame, k: int) -> DataFrame:
+    """The ``offers`` from as much of each list as is sure to hold ``k`` unbought products."""
+    wanted = lists.join(F.broadcast(readers.select("group").distinct()), "group", "left_semi")
     depth = F.col("n_bought") + k
-    return list_heads(customers, lists, "group", _best_first(), depth, spread_by="customer_id")
+    candidates = list_heads(readers, wanted, "group", _best_first(), depth, spread_by="customer_id")
+    customers = readers.select("customer_id")
+    bought = lookup(history, customers, "customer_id", "left_semi", spread_by="product_id")
+    best = top_k_per_group(candidates.join(bought, _PAIR, "left_anti"), _READER, _best_first(), k)
+    return best.groupBy(*_READER).agg(_in_rank_order().alias("offers"))
+
 
+def _offers(shortlists: DataFrame) -> DataFrame:
+    listed = shortlists.select("customer_id", "certainty", F.inline("offers"))
+    return listed.select(*_PAIR, (F.col("certainty") * F.col("score")).alias("score"))
 
-def _best_unbought(candidates: DataFrame, history: DataFrame, k: int) -> DataFrame:
-    scores = candidates.groupBy(*_PAIR).agg(F.max("score").alias("score"))
-    unbought = scores.join(history, _PAIR, "left_anti")
-    best = top_k_per_group(unbought, ["customer_id"], _best_first(), k, "rec_rank")
+
+def _best_offers(shortlists: DataFrame, k: int) -> DataFrame:
+    # A customer has two shortlists, so one shuffle of those serves the grouping and the ranking.
+    offers = _offers(shortlists.repartition("customer_id"))
+    scores = offers.groupBy(*_PAIR).agg(F.max("score").alias("score"))
+    best = top_k_per_group(scores, ["customer_id"], _best_first(), k, "rec_rank")
     return best.select("customer_id", "rec_rank", "product_id", "score")
 
 
+def _in_rank_order() -> Column:
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "product_id", "score")))
+    return F.transform(ranked, lambda entry: entry.dropFields("rank"))
+
+
 def _best_first() -> list[Column]:
     return [F.desc("score"), F.asc("product_id")]

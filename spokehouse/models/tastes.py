@@ -2,8 +2,8 @@
 
 The model is a mixture of multinomials, fitted by expectation maximization. Every purchase adds
 evidence about its buyer's group, and every buyer adds weight to their groups' shares of the
-product. So a pass costs two joins of the purchases, and purchases are never paired with each
-other.
+product. So a pass costs two joins of the purchases, which are partitioned for them once, and
+purchases are never paired with each other.
 """
 
 from collections.abc import Callable
@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.skew import lookup
+from spokehouse.operators.skew import repeated_lookup
 from spokehouse.sources.parquet import Scratch
 
 # Terms are summed as whole numbers, so that no tie depends on the order of the rows.
@@ -33,12 +33,11 @@ class Tastes(NamedTuple):
 def learn_tastes(history: DataFrame, scratch: Scratch, n_groups: int, n_passes: int) -> Tastes:
     """Learn from one row per ``customer_id`` and ``product_id``, with the ``times`` bought."""
 
-    def sum_by_group(term: Callable[[int], Column]) -> Column:
-        in_units = (F.sum(F.floor(term(group) * _UNITS)) for group in range(n_groups))
-        return F.array(*(total / _UNITS for total in in_units))
+    def sum_by_group(units: Callable[[int], Column]) -> Column:
+        return F.array(*(F.sum(units(group)) / _UNITS for group in range(n_groups)))
 
     def memberships(described: DataFrame) -> DataFrame:
-        evidence = sum_by_group(lambda group: F.col("log_lifts")[group] * F.sqrt("times"))
+        evidence = sum_by_group(lambda group: _units(F.col("log_lifts")[group] * F.sqrt("times")))
         odds = F.transform("evidence", lambda own: F.exp(own - F.array_max("evidence")))
         total = F.aggregate("odds", F.lit(0.0), lambda so_far, own: so_far + own)
         membership = F.zip_with("odds", F.array_repeat(total, n_groups), F.try_divide)
@@ -52,25 +51,37 @@ def learn_tastes(history: DataFrame, scratch: Scratch, n_groups: int, n_passes:
 
     def weights(customers: DataFrame) -> DataFrame:
         # A customer gives each of n purchases 1 / sqrt(n), so that no fleet account sets the taste.
-        weight = sum_by_group(lambda group: F.col("membership")[group] / F.sqrt("n_bought"))
-        bought = lookup(history, customers, "customer_id", spread_by="product_id")
+        parts = F.transform("membership", lambda own: _units(own / F.sqrt("n_bought")).cast("int"))
+        bought = with_customers(customers.select("customer_id", parts.alias("parts")))
+        weight = sum_by_group(lambda group: F.col("parts")[group])
         return bought.groupBy("product_id").agg(weight.alias("weights"))
 
     # At first each product hints at one group, drawn by its id.
     drawn = F.pmod(F.xxhash64("product_id"), n_groups)
     hints = F.array(*((drawn == group).cast("double") for group in range(n_groups)))
-    customers = scratch.store(memberships(history.withColumn("log_lifts", hints)), "customers")
-    products = scratch.store(weights(customers), "products")
-    for _ in range(n_passes - 1):
-        # Mixing in the overall share keeps one odd purchase from ruling a group out.
-        log_lifts = F.transform("shares", lambda share: F.log((share / F.col("overall") + 1) / 2))
-        lifts = _with_shares(products, n_groups).select("product_id", log_lifts.alias("log_lifts"))
-        described = lookup(history, lifts, "product_id", spread_by="customer_id")
-        customers = scratch.replace(customers, memberships(described), "customers")
+    described, products = history.withColumn("log_lifts", hints), None
+    with (
+        repeated_lookup(history.drop("times"), "customer_id") as with_customers,
+        repeated_lookup(history, "product_id") as with_products,
+    ):
+        for _ in range(n_passes - 1):
+            products = scratch.replace(products, weights(memberships(described)), "products")
+            described = with_products(_log_lifts(products, n_groups))
+        customers = scratch.store(memberships(described), "customers")
         products = scratch.replace(products, weights(customers), "products")
     return Tastes(customers, _with_shares(products, n_groups))
 
 
+def _units(term: Column) -> Column:
+    return F.floor(term * _UNITS)
+
+
+def _log_lifts(products: DataFrame, n_groups: int) -> DataFrame:
+    # Mixing in the overall share keeps one odd purchase from ruling a group out.
+    log_lifts = F.transform("shares", lambda share: F.log((share / F.col("overall") + 1) / 2))
+    return _with_shares(products, n_groups).select("product_id", log_lifts.alias("log_lifts"))
+
+
 def _with_shares(products: DataFrame, n_groups: int) -> DataFrame:
     weights = [F.col("weights")[group] for group in range(n_groups)]
     in_units = products.agg(*(F.sum(F.round(weight * _UNITS).cast("long")) for weight in weights))

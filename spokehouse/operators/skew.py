@@ -1,16 +1,21 @@
 """Joins that stay balanced when one customer, order or product holds much of a table."""
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.session import shuffle_partitions
+from spokehouse.session import cached, shuffle_partitions
 from spokehouse.sources.parquet import materialize
 
 # A key on more than this share of the rows is salted. Spark's adaptive skew join splits the rest.
 HOT_SHARE = 0.02
 
+# The more rows a task of a repeated join has, the more a sum after it combines before its shuffle.
+ROWS_PER_TASK = 1_000_000
+
 _MAX_KNOWN = 1_000
 _known_hot_keys: dict[tuple, list] = {}
 
@@ -102,6 +107,31 @@ def lookup(
     return salted_join(rows, table, key, hot, how, spread_by=spread_by, where=where)
 
 
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner join of ``rows`` to one table after the other, each with one row per ``key``.
+
+    The rows are shuffled once and kept, so that only the tables move. Those of the few keys that
+    would weigh on a task are not shuffled at all, and get their part of each table by broadcast.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, math.ceil(rows.count() / ROWS_PER_TASK))
+    hot = frequent_keys(rows, key, share=max(min(HOT_SHARE, 1 / n_tasks), 1e-4))
+    is_hot = F.col(key).isin(hot)
+
+    with cached(rows.filter(F.isnotnull(key) & ~is_hot).repartition(n_tasks, key)) as usual:
+        # Spark relies on the partitioning of cached rows only once they have been computed.
+        usual.count()
+
+        def join(table: DataFrame) -> DataFrame:
+            joined = usual.join(table.repartition(n_tasks, key), key)
+            if not hot:
+                return joined
+            return joined.union(rows.filter(is_hot).join(F.broadcast(table.filter(is_hot)), key))
+
+        yield join
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

@@ -1,6 +1,7 @@
 """Each model is judged on data it has not seen, and must not be able to see it."""
 
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from spokehouse.models import queries
+from spokehouse.models import queries, recommendations
 from spokehouse.models.bookings import cancellation_model, room_price_model
 from spokehouse.models.forecast import occupancy_forecast
 from spokehouse.models.lapse import customer_lapse_model
@@ -191,6 +192,24 @@ def test_every_purchase_shapes_its_buyers_scores(build, tmp_path):
     assert max(three) < 10 <= min(many) and max(four.values()) != max(three.values())
 
 
+def test_only_buyers_of_a_whole_head_are_joined_to_the_lists(build, tmp_path, monkeypatch):
+    pairs = [(c, (c + n * n) % 20) for c in range(30) for n in range(c % 6 + 1)]
+    pairs += [(c, product_id) for c, end in [(98, 19), (99, 20)] for product_id in range(end)]
+    orders = [order(c, c) for c in {c for c, _ in pairs}]
+    shop = build.shop(orders=orders, lines=[line(c, product_id=p) for c, p in pairs])
+    whole_lists = Mock(wraps=recommendations.list_heads)
+    monkeypatch.setattr(recommendations, "list_heads", whole_lists)
+
+    def offers() -> list[tuple]:
+        result = product_recommendations(shop, str(tmp_path), k=3, n_groups=2, n_passes=1)
+        return sorted(rows(result))
+
+    from_heads = offers()
+    assert len(from_heads) == 30 * 3 + 1 and not whole_lists.called
+    monkeypatch.setattr(recommendations, "HEAD_MARGIN", 1)
+    assert offers() == from_heads and whole_lists.called
+
+
 def test_recommendations_for_a_buyer_of_nearly_everything(
     spark, awkward_export, without_broadcasts
 ):

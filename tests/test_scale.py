@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.catalog import all_queries
-from spokehouse.operators.skew import fits_broadcast, lookup, measured
+from spokehouse.operators.skew import fits_broadcast, lookup, measured, repeated_lookup
 from spokehouse.plans.colocation import colocate_orders
 from spokehouse.plans.line_tables import order_line_facts
 from spokehouse.plans.reports import retail_reports
@@ -128,6 +128,18 @@ def test_lookup_spreads_a_hot_key(spark, sample, many_tasks, key):
     assert largest_task_share(spread) < 0.2
 
 
+def test_a_repeated_lookup_moves_only_the_table_and_spreads_a_hot_key(spark, many_tasks):
+    ids = spark.range(30_000, numPartitions=16)
+    rows = with_hot_key(ids.withColumn("k", F.nullif(F.col("id") % 1_000, F.lit(5))), "k", 1)
+    table = spark.range(1_800).groupBy((F.col("id") % 900).alias("k")).agg(F.max("id").alias("v"))
+    with repeated_lookup(rows, "k") as join:
+        joined = join(table)
+        above_the_rows, kept, _ = plan(joined).partition("InMemoryTableScan")
+        assert kept and "Exchange" not in above_the_rows
+        assert largest_task_share(joined) < 1 / 3
+        assert bag(joined) == bag(rows.join(table, "k"))
+
+
 def test_fact_table_is_built_evenly_around_one_huge_order(spark, sample, many_tasks):
     shop = read_shop(spark, sample)
     skewed = Shop.of(
