@@ -50,7 +50,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     lexicon = bpe.compile_lexicon(docs, tokenizer_file())
     digest = F.xxhash64(texts.valid_text())
     digested = docs.select("doc_id", "text", digest.alias("digest"))
-    encoded = bpe.encode(digested, lexicon, keep=["doc_id", "digest"])
+    # A task that both encoded and decoded would need two Python workers. An executor keeps all its
+    # workers and uses them in turn, so twice as many would hold memory in every later job too.
+    encoded = materialize(bpe.encode(digested, lexicon, keep=["doc_id", "digest"]), "token-ids")
     decoded = bpe.decode(encoded, lexicon, keep=encoded.columns)
     round_trip = (F.col("digest") == digest).alias("round_trip")
     return decoded.select("doc_id", "n_tokens", "token_ids", round_trip)

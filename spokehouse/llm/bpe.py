@@ -99,13 +99,17 @@ def decode(encoded: DataFrame, lexicon: Lexicon, *, keep: Sequence[str] = KEEP_I
     """
     rows = encoded.select(texts.carried(keep, ["text"]), "token_ids")
     packed = rows.schema["token_ids"].dataType == BinaryType()
+    # Ids that are kept are read where they are carried, so that a batch holds them only once.
+    if ids_kept := "token_ids" in keep:
+        rows = rows.select("carried")
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         vocabulary, _ = _open(lexicon.file_name)
         for batch in batches:
             for first in range(0, len(batch), texts.BLOCK_ROWS):
                 part = batch.slice(first, texts.BLOCK_ROWS)
-                ids = (_unpack if packed else Ragged.from_lists)(part["token_ids"])
+                sent = part["carried"].field("token_ids") if ids_kept else part["token_ids"]
+                ids = (_unpack if packed else Ragged.from_lists)(sent)
                 yield {"carried": part["carried"], "text": vocabulary.spell(ids).to_binary()}
 
     schema = StructType([rows.schema["carried"], StructField("text", BinaryType())])

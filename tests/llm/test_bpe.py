@@ -1,4 +1,5 @@
 import struct
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +99,18 @@ def test_any_ids_decode_as_in_the_library(spark, library):
     assert ordered(bpe.decode(encoded, lexicon).collect()) == ordered(expected)
 
 
+def test_kept_ids_are_sent_to_the_decoder_once(spark, library):
+    lexicon = bpe.compile_lexicon(documents(spark, [(1, prose(1))]), tokenizer_file())
+    numbers = range(3 * texts.BLOCK_ROWS)
+    rows = [(n, ids_of(library, f"no. {n}") if n % 7 else None) for n in numbers]
+    encoded = spark.createDataFrame(rows, "doc_id long, token_ids array<int>").coalesce(1)
+    with patch.object(texts, "map_batches", wraps=texts.map_batches) as map_batches:
+        decoded = bpe.decode(encoded, lexicon, keep=encoded.columns)
+    expected = [(n, ids, f"no. {n}" if ids else "") for n, ids in rows]
+    assert ordered(decoded.collect()) == ordered(expected)
+    assert map_batches.call_args.args[0].schema.simpleString().count("array<int>") == 1
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary.from_file(tokenizer_file().with_name("word_bpe_49k.json"))

@@ -47,5 +47,11 @@ def test_a_stage_takes_odd_rows_and_passes_extra_columns_on(spark, odd_corpus, n
         assert all(row.key == "key" and (row.n_chars or 0) == len(row.text or "") for row in rows)
 
 
+def test_a_tokenizing_task_needs_only_one_python_worker(spark, odd_corpus):
+    tokens = corpus_pipeline.tokenize(spark, read(spark, odd_corpus), odd_corpus)
+    assert [row.round_trip for row in tokens.collect()] == [True] * len(ODD_ROWS)
+    assert tokens._jdf.queryExecution().sparkPlan().toString().count("MapInArrow") == 1
+
+
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
